@@ -1,0 +1,46 @@
+"""Connected components, by the alternating star method of Kiveris et al. (2014)."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wattmill.operators.joins import lookup
+from wattmill.sources.scratch import pin
+
+
+def smallest_connected(edges: DataFrame) -> DataFrame:
+    """Map each ``node`` to the smallest node ``root`` it is connected to. Roots get no row.
+
+    ``edges`` holds distinct pairs with ``high`` greater than ``low``. Every pass shortens chains by
+    a constant factor and never adds edges, so a long chain takes only logarithmically many passes.
+    """
+    edges = pin(edges)
+    while not _is_stars(edges):
+        edges = pin(_link_lower_neighbours(_link_higher_neighbours(edges)))
+    return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
+
+
+def _lowest_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
+
+
+def _link_higher_neighbours(edges: DataFrame) -> DataFrame:
+    """Every node hands its higher neighbours over to its lowest one."""
+    lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
+    handed = lookup(edges, lowest, ["low"], "left")
+    return handed.select("high", F.coalesce("lowest", "low").alias("low"))
+
+
+def _link_lower_neighbours(edges: DataFrame) -> DataFrame:
+    """Every node links itself and its lower neighbours to the lowest of them."""
+    linked = lookup(edges, _lowest_neighbours(edges), ["high"])
+    other = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
+    return linked.select(other.alias("high"), F.col("lowest").alias("low")).distinct()
+
+
+def _is_stars(edges: DataFrame) -> bool:
+    """Whether every node with a lower neighbour has no other edge."""
+    ends = edges.unpivot([], ["high", "low"], "end", "node")
+    nodes = ends.groupBy("node").agg(
+        F.count("*").alias("degree"), F.bool_or(F.col("end") == "high").alias("has_lower")
+    )
+    return nodes.where(F.col("has_lower") & (F.col("degree") > 1)).isEmpty()

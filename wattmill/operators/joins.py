@@ -1,0 +1,72 @@
+"""Many-to-one joins that hold up when one key owns a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wattmill.functions.arithmetic import single_bit
+from wattmill.session import shuffle_partitions
+
+# A key outside the most frequent thousand holds about a thousandth of the rows at most.
+_HOT_KEYS = 1_000
+_HOT_KEY_SAMPLE = 0.01
+
+# The Bloom filter never has more than this many 64-bit words, whatever the number of keys.
+_FILTER_WORDS = 1 << 22
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark plans joins, derived from file sizes; it costs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    few_match: bool = False,
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` with one row per key; ``how`` is ``inner`` or ``left``.
+
+    A table that fits is broadcast. Otherwise the most frequent keys are salted: their rows stay
+    spread over many tasks, and their table row is copied to each. The sample that finds those
+    keys decides only where rows go, never what comes out.
+
+    With ``few_match``, an inner join drops most rows without a partner before they are shuffled.
+    """
+    keys = list(keys)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
+    if few_match and how == "inner":
+        rows = _bloom_filtered(rows, table, keys)
+    salts = shuffle_partitions(rows.sparkSession)
+    is_hot = F.xxhash64(*keys).isin(_frequent_key_hashes(rows, keys))
+    # The input partition is a salt that splits identical rows and is the same on a task's retry.
+    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    last_salt = F.when(is_hot, salts - 1).otherwise(0)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _frequent_key_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
+    drawn = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(_HOT_KEY_SAMPLE, seed=0)
+    frequent = drawn.groupBy("key_hash").count().orderBy(F.desc("count")).limit(_HOT_KEYS)
+    return [row.key_hash for row in frequent.collect()]
+
+
+def _bloom_filtered(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """Every row whose key is in the table, and few of the others."""
+    key_hash = F.xxhash64(*keys)
+    word = F.pmod(key_hash, F.lit(_FILTER_WORDS))
+    bits = single_bit(F.shiftright(key_hash, 32)).bitwiseOR(single_bit(F.shiftright(key_hash, 48)))
+    words = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), may_match, "left_semi")

@@ -1,0 +1,120 @@
+"""Running totals over groups that are too large for one task.
+
+A window sends a whole group to one task. Here the ordered rows are cut into slices of about equal
+size, whatever their group. Windows run within a slice, and one summary row per slice carries a
+group's total across the cut.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from wattmill.functions.arithmetic import ColumnOrName, any_of, or_zero
+from wattmill.sources.scratch import pin
+
+SLICE = "_slice"
+
+# ``F.sum``, ``F.min`` or ``F.max``, and the value to which it is applied.
+Aggregate = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
+
+# How two partial results of an aggregate combine. Like the aggregates, these skip nulls.
+_COMBINE = {
+    F.sum: lambda one, other: F.coalesce(one + other, one, other),
+    F.min: F.least,
+    F.max: F.greatest,
+}
+
+_EARLIER = (Window.unboundedPreceding, -1)
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_LATER = (1, Window.unboundedFollowing)
+
+
+@dataclass(frozen=True)
+class Ordering:
+    """Rows grouped by the non-null columns ``group``, each group ascending by ``order``.
+
+    ``order`` must tell the rows of a group apart. Call ``sliced`` once; the other methods take its
+    result, also after rows were filtered out or columns added.
+    """
+
+    group: Sequence[str]
+    order: Sequence[str]
+
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """The rows with their slice. It is pinned because range bounds come from a sample."""
+        ranges = rows.repartitionByRange(*self.group, *self.order)
+        return pin(ranges.withColumn(SLICE, F.spark_partition_id()))
+
+    def earlier(self, rows: DataFrame, **aggregates: Aggregate) -> DataFrame:
+        """Add aggregates over the rows of the group that come before each row."""
+        return self._accumulate(rows, aggregates, _EARLIER, _EARLIER)
+
+    def so_far(self, rows: DataFrame, **aggregates: Aggregate) -> DataFrame:
+        """Add aggregates over the rows of the group up to and including each row."""
+        return self._accumulate(rows, aggregates, _SO_FAR, _EARLIER)
+
+    def later(self, rows: DataFrame, **aggregates: Aggregate) -> DataFrame:
+        """Add aggregates over the rows of the group that come after each row."""
+        return self._accumulate(rows, aggregates, _LATER, _LATER)
+
+    def _accumulate(
+        self,
+        rows: DataFrame,
+        aggregates: dict[str, Aggregate],
+        row_frame: tuple[int, int],
+        slice_frame: tuple[int, int],
+    ) -> DataFrame:
+        part = [*self.group, SLICE]
+        own_rows = Window.partitionBy(*part).orderBy(*self.order).rowsBetween(*row_frame)
+        other_slices = Window.partitionBy(*self.group).orderBy(SLICE).rowsBetween(*slice_frame)
+        carried = {name: f"_carried_{name}" for name in aggregates}
+        # Only one group can cross each cut, so there are fewer carries than slices.
+        carries = (
+            _slice_totals(rows, part, aggregates, other_slices)
+            .where(any_of(F.col(name).isNotNull() for name in aggregates))
+            .withColumnsRenamed(carried)
+        )
+        results = {
+            name: _COMBINE[function](function(value).over(own_rows), F.col(carried[name]))
+            for name, (function, value) in aggregates.items()
+        }
+        joined = rows.join(F.broadcast(carries), part, "left")
+        return joined.withColumns(results).drop(*carried.values())
+
+
+def with_group_totals(rows: DataFrame, group: Sequence[str], **aggregates: Aggregate) -> DataFrame:
+    """Give each sliced row aggregates over its whole group; the slice salts the join."""
+    part = [*group, SLICE]
+    return rows.join(_slice_totals(rows, part, aggregates, Window.partitionBy(*group)), part)
+
+
+def _slice_totals(
+    rows: DataFrame, part: list[str], aggregates: dict[str, Aggregate], slices: Window
+) -> DataFrame:
+    """One row per group and slice, aggregating the slices in the window ``slices``."""
+    partial = [function(value).alias(name) for name, (function, value) in aggregates.items()]
+    merged = {name: function(name).over(slices) for name, (function, _) in aggregates.items()}
+    return rows.groupBy(*part).agg(*partial).withColumns(merged)
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Number all rows from 1 in the given order, with one shuffle and no single-task window."""
+    # Ordering ties by input partition lets a flood of identical rows be cut into slices too.
+    ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
+    positioned = pin(
+        ranges.sortWithinPartitions(*order).select(
+            *rows.columns,
+            F.spark_partition_id().alias(SLICE),
+            F.monotonically_increasing_id().alias("_position"),
+        )
+    )
+    slices = positioned.groupBy(SLICE).agg(F.count("*"), F.min("_position")).collect()
+    shifts, numbered = {}, 0
+    for slice_id, size, first_position in sorted(slices):
+        shifts[slice_id] = numbered + 1 - first_position
+        numbered += size
+    by_slice = ", ".join(f"{shifts.get(at, 0)}L" for at in range(max(shifts, default=0) + 1))
+    number = F.col("_position") + or_zero(F.expr(f"array({by_slice})[{SLICE}]"))
+    return positioned.select(number.alias(name), *rows.columns)

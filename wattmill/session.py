@@ -1,0 +1,61 @@
+"""Starting a Spark session and running independent jobs on it side by side."""
+
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import Any
+
+from pyspark import SparkConf, inheritable_thread_target
+from pyspark.sql import SparkSession
+
+# Settings that only affect speed and display. Results are the same in any session.
+PREFERRED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Readings compress to about four bytes a row, so even small files are worth splitting.
+    "spark.sql.files.openCostInBytes": "1m",
+    # A store write gives each task one folder; open writers save it a sort by folder name.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Unlike the legacy default, this type has min/max statistics for a lookback to skip by.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+_MAX_CONCURRENT_JOBS = 8
+
+
+def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the preferred settings, unless the cluster or ``settings`` choose others."""
+    builder = SparkSession.builder.appName("wattmill").config(map=dict(settings or {}))
+    spark = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false").getOrCreate()
+    chosen: SparkConf = spark.sparkContext.getConf()
+    for name, value in PREFERRED_SETTINGS.items():
+        if not chosen.contains(name):
+            spark.conf.set(name, value)
+    return spark
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at once, so that the tail of one leaves no executor idle."""
+    with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in futures]

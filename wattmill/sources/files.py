@@ -1,0 +1,53 @@
+"""File system access through Hadoop, so that any path Spark can read works here too."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that serves ``path``, and the path in Hadoop's form."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    system, location = locate(spark, path)
+    return system.exists(location)
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values in the ``column=value`` folder names under ``path``, without opening a file."""
+    system, location = locate(spark, path)
+    if not system.exists(location):
+        return []
+    names = (status.getPath().getName() for status in system.listStatus(location))
+    prefix = f"{column}="
+    return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file; empty if there is none."""
+    system, location = locate(spark, path)
+    if not system.exists(location):
+        return ""
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Set the content of a small text file."""
+    system, location = locate(spark, path)
+    stream = system.create(location, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table. The limit lets Catalyst drop the joins and unions that involve it."""
+    return spark.createDataFrame([], schema).limit(0)

@@ -1,0 +1,40 @@
+"""Working space in the cluster's shared checkpoint folder."""
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wattmill.sources import files
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder that every executor can reach. It goes when the application ends."""
+    path = f"{_shared_folder(spark).rstrip('/')}/wattmill-{purpose}-{uuid4().hex}"
+    system, location = files.locate(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
+
+
+def pin(rows: DataFrame) -> DataFrame:
+    """Compute rows once, as a written table, and continue from there.
+
+    The result outlives any executor, no longer changes with its inputs, and has a known size by
+    which later joins are planned.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "pinned")
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if named:
+        return named
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="wattmill-"))
+    return context.getCheckpointDir()
