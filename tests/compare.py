@@ -35,7 +35,7 @@ def assert_matches_specification(result: DataFrame, name: str, folder: str) -> N
 
 
 def _without_zones(table: pa.Table) -> pa.Table:
-    types = (pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types)
+    types = [pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in table.schema.types]
     columns = (
         column.cast(pa.list_(kind.value_type) if pa.types.is_list(kind) else kind)
         for column, kind in zip(table.columns, types)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattmill.operators.joins import lookup
-from wattmill.sources.scratch import pin
+from wattmill.core.joins import lookup
+from wattmill.core.scratch import pin
 
 
 def smallest_connected(edges: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattmill.core.session import shuffle_partitions
+from wattmill.core.sizing import fits_broadcast
 from wattmill.functions.arithmetic import single_bit
-from wattmill.session import shuffle_partitions
 
 # A key outside the most frequent thousand holds about a thousandth of the rows at most.
 _HOT_KEYS = 1_000
@@ -16,17 +17,6 @@ _HOT_KEY_SAMPLE = 0.01
 _FILTER_WORDS = 1 << 22
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size by which Spark plans joins, derived from file sizes; it costs no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,

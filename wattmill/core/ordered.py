@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattmill.core.scratch import pin
 from wattmill.functions.arithmetic import ColumnOrName, any_of, or_zero
-from wattmill.sources.scratch import pin
 
 SLICE = "_slice"
 
@@ -102,7 +102,8 @@ def _slice_totals(
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Number all rows from 1 in the given order, with one shuffle and no single-task window."""
     # Ordering ties by input partition lets a flood of identical rows be cut into slices too.
-    ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
+    marked = rows.withColumn("_origin", F.spark_partition_id())
+    ranges = marked.repartitionByRange(*order, "_origin")
     positioned = pin(
         ranges.sortWithinPartitions(*order).select(
             *rows.columns,

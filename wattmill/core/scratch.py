@@ -5,7 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattmill.sources import files
+from wattmill.core import files
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -1,7 +1,7 @@
 """Small numeric and logical expressions shared by the operators."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -15,6 +15,16 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Each column under its name."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def summed(amounts: Mapping[str, Column]) -> list[Column]:
+    """The aggregate sum of each amount, under its name."""
+    return [F.sum(amount).alias(name) for name, amount in amounts.items()]
+
+
 def floor_to(value: ColumnOrName, step: int) -> Column:
     """The greatest multiple of ``step`` not above ``value``; exact for 64-bit integers."""
     value = as_column(value)

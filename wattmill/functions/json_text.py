@@ -28,13 +28,16 @@ def once(expression: Column) -> Column:
 def is_object(text: ColumnOrName) -> Column:
     """True if the text is exactly one well-formed JSON object; never null.
 
-    The text is put into an array ahead of an end mark. The parser finds the mark in second place
-    only if nothing else follows the object.
+    The text is put into an array, followed by its own hash as an end mark. The parser finds that
+    mark in second place only if nothing else follows the object.
     """
-    framed = F.concat(F.lit("["), text, F.lit(',{"_end":"here"}]'))
-    items = F.from_json(framed, "array<struct<_end: string>>", _STRICT)
-    expected = "array(named_struct('_end', string(NULL)), named_struct('_end', 'here'))"
-    return items.eqNullSafe(F.expr(expected))
+    mark = F.xxhash64(text).cast(STRING)
+    framed = F.concat(F.lit("["), text, F.lit(',{"_end":"'), mark, F.lit('"}]'))
+    as_expected = F.transform(
+        F.from_json(framed, "array<struct<_end: string>>", _STRICT),
+        lambda item, at: F.when(at == 0, item.isNotNull()).otherwise(item["_end"] == mark),
+    )
+    return as_expected.eqNullSafe(F.lit([True, True]))
 
 
 def parse_fields(text: ColumnOrName, schema: StructType) -> Column:

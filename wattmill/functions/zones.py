@@ -1,5 +1,6 @@
 """Intensity zones: intervals of a reading that are open below and closed above."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -55,10 +56,20 @@ MAX_WATTS = 1000
 MAX_HEARTRATE = 210
 
 
+def indexes(zones: Sequence[Zones]) -> dict[str, Column]:
+    """The zone of a sample in each series, by the name of the series."""
+    return {scale.series: scale.index() for scale in zones}
+
+
 def index_among(reading: ColumnOrName, breaks: ColumnOrName) -> Column:
-    """The zone of a reading under breaks that differ from row to row."""
+    """The zone of a reading under breaks that differ from row to row; null if either is null.
+
+    It is the reading's place when sorted among the breaks. Unlike a filter over the array, that
+    compiles to generated code.
+    """
     reading = as_column(reading)
-    return F.when(reading.isNotNull(), F.array_size(F.filter(breaks, lambda edge: edge < reading)))
+    place = F.array_position(F.sort_array(F.array_append(breaks, reading)), reading)
+    return (place - 1).cast("int")
 
 
 def lower_bound(label: ColumnOrName) -> Column:

@@ -1,7 +1,7 @@
 """The batch ingest: store the workouts that start after the newest stored one.
 
 The cursor comes from the stored records alone, and records are written last and all at once. A run
-that stops early therefore leaves the cursor where it was, and the next run does the same work again.
+that stops early therefore leaves the cursor where it was, and the next run does its work again.
 
 By design a cursor misses backdated uploads, edits and deletions. ``jobs.maintenance`` and
 ``streaming.ingest`` take those up.
@@ -13,12 +13,12 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattmill.core.joins import lookup
+from wattmill.core.scratch import pin
+from wattmill.core.session import concurrently
 from wattmill.functions.dates import instant
 from wattmill.operators import bundles as bundle_ops
 from wattmill.operators import feed as feed_ops
-from wattmill.operators.joins import lookup
-from wattmill.session import concurrently
-from wattmill.sources.scratch import pin
 from wattmill.sources.warehouse import Warehouse
 
 # Where the first ingest starts.

@@ -1,14 +1,14 @@
-"""Building and saving the reports. Each job returns its report as read back from the saved files."""
+"""Building and saving the reports. Each job returns its report as read back from the files."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from wattmill.core.scratch import pin
+from wattmill.core.session import concurrently
 from wattmill.jobs.ingest import ingest
 from wattmill.operators import distributions, energy
-from wattmill.session import concurrently
 from wattmill.sources.reports import ReportFolder
-from wattmill.sources.scratch import pin
 from wattmill.sources.warehouse import Warehouse
 
 PUBLISHED_LOOKBACK_WEEKS = 24

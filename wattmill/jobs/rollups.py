@@ -1,8 +1,8 @@
 """Stored weekly totals that stay right when workouts are added, edited, moved or deleted.
 
 Beside the totals lies what each workout contributes to them. A change replaces a workout's
-contribution and sums the weeks it left or entered afresh. No old samples are read, no rounding error
-builds up from adding and subtracting, and a change that is applied twice counts once.
+contribution and sums the weeks it left or entered afresh. No old samples are read, no error builds
+up from adding and subtracting, and a change that is applied twice counts once.
 """
 
 from collections.abc import Mapping
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from wattmill.core.scratch import pin
 from wattmill.functions.dates import week_start
 from wattmill.functions.zones import POWER
 from wattmill.operators import bundles as bundle_ops
@@ -19,7 +20,6 @@ from wattmill.operators.distributions import zone_seconds
 from wattmill.operators.totals import records
 from wattmill.schemas import DATE, DOUBLE, INT, LONG, struct
 from wattmill.sources.keyed import KeyedTable
-from wattmill.sources.scratch import pin
 
 
 class Rollup:
@@ -78,7 +78,8 @@ class WeeklyEnergy(Rollup):
         parts = self._contributions(deliveries.select("*", "record.kilojoules"))
         counted = self._parts.read().select("activity_id", F.col("delivery_id").alias("counted_id"))
         is_outdated = F.coalesce(F.col("delivery_id") < F.col("counted_id"), F.lit(False))
-        parts = pin(parts.join(counted, "activity_id", "left").where(~is_outdated).drop("counted_id"))
+        newer = parts.join(counted, "activity_id", "left").where(~is_outdated)
+        parts = pin(newer.drop("counted_id"))
         changed = parts.select("activity_id")
         if deletions is not None:
             changed = changed.union(deletions.select("activity_id")).distinct()

@@ -2,12 +2,12 @@
 
 Both recommendations work alike. Every training week gets an outcome. Its response to the week's mix
 is first estimated across all athletes, comparing each only with their own other weeks, so that
-strong athletes' habits do not pass for causes. An athlete's own weeks then adjust that response, the
-more the more they have varied their training.
+strong athletes' habits do not pass for causes. An athlete's own weeks then adjust that response,
+the more so the more they have varied their training.
 
 A linear response would always point to an extreme, so the choice is among mixes the athlete has
-already kept up for a block of weeks at a normal volume. The data is observational: treat the gain as
-a reason to try a mix, not as a promise.
+already kept up for a block of weeks at a normal volume. The data is observational: treat the gain
+as a reason to try a mix, not as a promise.
 """
 
 from collections.abc import Sequence
@@ -15,13 +15,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wattmill.functions.arithmetic import or_zero, total
+from wattmill.core.scratch import pin
+from wattmill.functions.arithmetic import or_zero, summed, total
 from wattmill.functions.dates import seconds_to_hours
 from wattmill.models.curves import performance_trend
 from wattmill.models.linear import fit_ridge, plane_moments, solve_plane
 from wattmill.operators.energy import weekly_energy
 from wattmill.operators.intensity import BAND_SECONDS, BAND_SHARES, weekly_bands
-from wattmill.sources.scratch import pin
 
 BLOCK_WEEKS = 4
 
@@ -39,7 +39,7 @@ def for_performance(samples: DataFrame, activities: DataFrame) -> DataFrame:
     ``expected_heartrate_drop`` is in beats per minute, from the block before a week to the block
     after it, beyond what the athlete's usual mix brings.
     """
-    trend = performance_trend(samples, activities).select(*_WEEK, "sample_count", "normalized_heartrate")
+    trend = performance_trend(samples, activities)
     weeks = weekly_bands(samples, activities).join(trend, _WEEK, "left")
 
     def heartrate(block: WindowSpec) -> Column:
@@ -64,7 +64,8 @@ def for_energy(samples: DataFrame, activities: DataFrame) -> DataFrame:
     open_week = energy.agg(F.max("week_start")).scalar()
     is_over = F.date_add("week_start", 7 * BLOCK_WEEKS) <= F.col("open_week")
     sustained = F.sum("energy").over(_weeks_around(0, BLOCK_WEEKS - 1)) / BLOCK_WEEKS
-    weeks = weeks.withColumn("open_week", open_week).withColumn("outcome", F.when(is_over, sustained))
+    weeks = weeks.withColumn("open_week", open_week)
+    weeks = weeks.withColumn("outcome", F.when(is_over, sustained))
     advice = recommend(weeks.where(F.col("low_seconds").isNotNull()))
     return advice.withColumnRenamed("expected_gain", "expected_energy_gain")
 
@@ -83,7 +84,8 @@ def recommend(weeks: DataFrame, controls: Sequence[str] = ()) -> DataFrame:
     preference = Window.partitionBy("athlete_id").orderBy(
         F.desc("expected_gain"), F.desc_nulls_first("block_end")
     )
-    best = rated.withColumn("expected_gain", gain).withColumn("place", F.row_number().over(preference))
+    best = rated.withColumn("expected_gain", gain)
+    best = best.withColumn("place", F.row_number().over(preference))
     return best.where(F.col("place") == 1).select(
         "athlete_id",
         *BAND_SHARES,
@@ -113,7 +115,7 @@ def _responses(weeks: DataFrame, controls: Sequence[str]) -> DataFrame:
     common = fit_ridge(deviations.where(is_known), "outcome", features, _PRIOR_VARIATION)
     unexplained = F.col("outcome") - (common.predict() if common else 0.0)
     moments = plane_moments(*map(F.col, _FREE_SHARES), unexplained, F.when(is_known, 1))
-    sums = deviations.groupBy("athlete_id").agg(*(F.sum(value).alias(name) for name, value in moments.items()))
+    sums = deviations.groupBy("athlete_id").agg(*summed(moments))
     responses = (
         (or_zero(own) + (common.coefficients[name] if common else 0.0)).alias(f"per_{name}")
         for name, own in zip(_FREE_SHARES, ("slope_a", "slope_b"))

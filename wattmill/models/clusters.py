@@ -5,9 +5,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattmill.core.scratch import pin
 from wattmill.functions.arithmetic import total
 from wattmill.operators.intensity import BAND_SHARES, weekly_bands
-from wattmill.sources.scratch import pin
 
 PATTERN_COUNT = 4
 
@@ -18,11 +18,12 @@ _WEEKS_PER_TASK = 200_000
 def weekly_patterns(
     samples: DataFrame, activities: DataFrame, patterns: int = PATTERN_COUNT, seed: int = 0
 ) -> DataFrame:
-    """Assign each athlete's week to a ``cluster``, with its ``distance`` from the cluster's mean."""
+    """Assign each athlete's week to a ``cluster``, with its ``distance`` from the centre."""
     weeks = pin(weekly_bands(samples, activities).select(*_WEEK, *BAND_SHARES))
     assigned = _clustered(weeks, patterns, seed)
     # One row per pattern.
-    centres = assigned.groupBy("cluster").agg(*(F.avg(name).alias(f"mean_{name}") for name in BAND_SHARES))
+    means = (F.avg(name).alias(f"mean_{name}") for name in BAND_SHARES)
+    centres = assigned.groupBy("cluster").agg(*means)
     distance = F.sqrt(total((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in BAND_SHARES))
     return assigned.join(F.broadcast(centres), "cluster").select(
         *weeks.columns, "cluster", distance.alias("distance")
@@ -36,6 +37,7 @@ def _clustered(weeks: DataFrame, patterns: int, seed: int) -> DataFrame:
     vectors = VectorAssembler(inputCols=BAND_SHARES, outputCol="features").transform(weeks)
     # The starting centres are drawn partition by partition. A layout that depends on nothing but
     # the rows gives the same groups on every run and on every cluster.
-    laid_out = vectors.repartition(1 + week_count // _WEEKS_PER_TASK, *_WEEK).sortWithinPartitions(*_WEEK)
+    tasks = 1 + week_count // _WEEKS_PER_TASK
+    laid_out = vectors.repartition(tasks, *_WEEK).sortWithinPartitions(*_WEEK)
     means = KMeans(k=patterns, seed=seed, tol=1e-3, maxIter=300, predictionCol="cluster")
     return means.fit(laid_out).transform(vectors).drop("features")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattmill.functions.arithmetic import one_if, total
+from wattmill.functions.arithmetic import named, one_if, total
 from wattmill.functions.dates import month_start, seconds_to_hours, week_start
 from wattmill.functions.zones import POWER_BANDS, is_working
 from wattmill.models.linear import coefficient_table
@@ -25,7 +25,7 @@ def on_weekly_energy(activities: DataFrame) -> DataFrame:
     weeks = (
         activities.dropna(subset=["kilojoules", "moving_time", "average_watts"])
         .groupBy("athlete_id", week_start("start_date"))
-        .agg(F.sum("kilojoules").alias("energy"), *(value.alias(name) for name, value in features.items()))
+        .agg(F.sum("kilojoules").alias("energy"), *named(features))
     )
     return coefficient_table(weeks, "energy", list(features))
 

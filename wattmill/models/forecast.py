@@ -11,9 +11,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattmill.core.scratch import pin
 from wattmill.functions.arithmetic import or_zero
 from wattmill.operators.energy import weekly_energy
-from wattmill.sources.scratch import pin
 
 # An athlete is forecast for a week if they trained in this many weeks before it.
 ACTIVE_WEEKS = 4

@@ -9,14 +9,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattmill.functions.arithmetic import floor_to, or_zero, whole_quotient
+from wattmill.core.joins import lookup
+from wattmill.core.scratch import pin
+from wattmill.functions.arithmetic import floor_to, or_zero, summed, whole_quotient
 from wattmill.functions.dates import instant
 from wattmill.functions.zones import MAX_WATTS, is_working
 from wattmill.models.curves import STANDARD_TEMP, STANDARD_WATTS
 from wattmill.models.linear import fill_with_means, fit_ridge, plane_moments, solve_plane
-from wattmill.operators.joins import lookup
 from wattmill.operators.totals import records
-from wattmill.sources.scratch import pin
 
 MIN_SAMPLES_PER_MINUTE = 30
 FEATURES = ("power", "power_squared", "earlier_power", "warmth", "cadence", "drift", "warming_up")
@@ -62,10 +62,13 @@ def minutes(samples: DataFrame) -> DataFrame:
     )
 
 
-def score_later_workouts(samples: DataFrame, activities: DataFrame, learn_before: datetime) -> DataFrame:
-    """Learn from workouts that start before ``learn_before``, and predict the minutes of the rest."""
+def score_later_workouts(
+    samples: DataFrame, activities: DataFrame, learn_before: datetime
+) -> DataFrame:
+    """Learn from workouts that start before ``learn_before``; predict the minutes of the rest."""
     is_training = (F.col("start_date") < instant(learn_before)).alias("is_training")
-    examples = pin(lookup(pin(minutes(samples)), records(activities, "athlete_id", is_training), ["activity_id"]))
+    workouts = records(activities, "athlete_id", is_training)
+    examples = pin(lookup(pin(minutes(samples)), workouts, ["activity_id"]))
     training, later = examples.where("is_training"), examples.where(~F.col("is_training"))
     keep = ["activity_id", "minute", "athlete_id", "actual"]
 
@@ -78,7 +81,7 @@ def score_later_workouts(samples: DataFrame, activities: DataFrame, learn_before
     errors = (
         training.withColumn("error", F.col("actual") - common.predict())
         .groupBy("athlete_id")
-        .agg(*(F.sum(value).alias(name) for name, value in moments.items()))
+        .agg(*summed(moments))
     )
     personal = solve_plane(errors, _POWER_PENALTY, _WARMTH_PENALTY)
     trust = F.col("sum_1") / (F.col("sum_1") + _PRIOR_MINUTES)

@@ -9,11 +9,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattmill.core.joins import lookup
+from wattmill.core.scratch import pin
 from wattmill.functions.arithmetic import ColumnOrName, as_column, or_zero
-from wattmill.functions.dates import instant
+from wattmill.functions.dates import instant, week_start
 from wattmill.functions.zones import MAX_HEARTRATE
 from wattmill.models.linear import fill_with_means, fit_ridge
-from wattmill.operators.joins import lookup
 from wattmill.operators.totals import records
 
 # An offset gets half its weight after this many training workouts.
@@ -61,6 +62,23 @@ def estimate_energy(activities: DataFrame, learn_before: datetime) -> DataFrame:
     return others.select("activity_id", "role", "kilojoules", predicted.alias("predicted"))
 
 
+def completed_weekly_energy(activities: DataFrame, learn_before: datetime) -> DataFrame:
+    """Each athlete's weekly energy over all training: as reported, plus estimates for the rest."""
+    estimates = estimate_energy(activities, learn_before).where(F.col("role") == "missing")
+    week = week_start("start_date").alias("week_start")
+    return (
+        records(activities, "athlete_id", week, "kilojoules")
+        .join(estimates.select("activity_id", "predicted"), "activity_id", "left")
+        .groupBy("athlete_id", "week_start")
+        .agg(
+            F.count("*").alias("activity_count"),
+            F.count("predicted").alias("estimated_count"),
+            F.sum("kilojoules").alias("reported_energy"),
+            F.sum(F.coalesce("kilojoules", "predicted")).alias("energy"),
+        )
+    )
+
+
 def _features() -> dict[str, Column]:
     """What a record tells about its energy without any of its power fields."""
 
@@ -85,5 +103,6 @@ def _features() -> dict[str, Column]:
 def _with_offset(workouts: DataFrame, is_training: Column, group: str) -> DataFrame:
     error = F.col("log_energy") - F.col("estimate")
     offset = (F.sum(error) / (F.count("*") + _PRIOR_WORKOUTS)).alias("offset")
-    shifted = lookup(workouts, workouts.where(is_training).groupBy(group).agg(offset), [group], "left")
+    offsets = pin(workouts.where(is_training).groupBy(group).agg(offset))
+    shifted = lookup(workouts, offsets, [group], "left")
     return shifted.withColumn("estimate", F.col("estimate") + or_zero("offset")).drop("offset")

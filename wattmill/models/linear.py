@@ -11,9 +11,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattmill.core.files import no_rows
 from wattmill.functions.arithmetic import total
 from wattmill.schemas import DOUBLE, LONG, STRING, struct
-from wattmill.sources.files import no_rows
 
 _TERMS = struct(term=STRING, coefficient=DOUBLE, example_count=LONG)
 
@@ -57,7 +57,8 @@ def fit_ridge(
         scatter[i, j] = scatter[j, i] = covariance * count
     weights = np.linalg.solve(scatter[:-1, :-1] + penalty * np.eye(len(features)), scatter[:-1, -1])
     intercept = float(means[-1] - weights @ means[:-1])
-    return LinearModel(intercept, dict(zip(features, weights.tolist())), dict(zip(features, means)), count)
+    coefficients = dict(zip(features, weights.tolist()))
+    return LinearModel(intercept, coefficients, dict(zip(features, means)), count)
 
 
 def fill_with_means(examples: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -74,23 +75,29 @@ def coefficient_table(examples: DataFrame, target: str, features: Sequence[str])
     if model is None:
         return no_rows(spark, _TERMS)
     terms = {"intercept": model.intercept, **model.coefficients}
-    rows = (F.struct(*map(F.lit, (*term, model.example_count))).cast(_TERMS) for term in terms.items())
+    rows = (
+        F.struct(F.lit(term), F.lit(value), F.lit(model.example_count)).cast(_TERMS)
+        for term, value in terms.items()
+    )
     return spark.tvf.inline(F.array(*rows))
 
 
 def plane_moments(a: Column, b: Column, y: Column, weight: Column | int = 1) -> dict[str, Column]:
     """The per-row amounts whose sums over a group determine its fit of ``y`` to ``a`` and ``b``."""
     values = {"a": a, "b": b, "y": y}
-    moments = {"sum_1": F.lit(weight)} | {f"sum_{name}": weight * value for name, value in values.items()}
-    products = ("aa", "ab", "bb", "ay", "by")
-    return moments | {f"sum_{one}{other}": weight * values[one] * values[other] for one, other in products}
+    moments = {"sum_1": F.lit(weight)}
+    for name, value in values.items():
+        moments[f"sum_{name}"] = weight * value
+    for one, other in ("aa", "ab", "bb", "ay", "by"):
+        moments[f"sum_{one}{other}"] = moments[f"sum_{one}"] * values[other]
+    return moments
 
 
 def solve_plane(sums: DataFrame, penalty_a: Column | float, penalty_b: Column | float) -> DataFrame:
     """Add ``level``, ``slope_a`` and ``slope_b`` to rows of summed ``plane_moments``.
 
-    They minimise the squared errors of ``level + slope_a * a + slope_b * b`` plus each penalty times
-    its squared slope. Positive penalties make the fit unique even if a feature never varies.
+    They minimise the squared errors of ``level + slope_a * a + slope_b * b`` plus each penalty
+    times its squared slope. Positive penalties make the fit unique even if a feature never varies.
     """
     # Sums of whole numbers are centred exactly, where doubles would lose digits to cancellation.
     exact = "decimal(19,0)" if sums.schema["sum_ay"].dataType == LONG else "double"

@@ -1,27 +1,37 @@
 """A fit of heart rate to power and temperature that dropouts and spikes barely bend.
 
-The Huber loss is minimised by reweighted least squares. Each pass is one join and one aggregation
-for all athletes at once, so no athlete's samples have to fit in a task. An athlete is done when the
-dual problem proves that no other fit is better by more than the tolerance.
+The Huber loss is minimised by reweighted least squares. Equal samples are first counted into
+points, which leaves even the busiest account with few. An athlete whose points are checked to fit
+in a task is solved there; the others are solved by passes of joins and aggregations.
+
+Both ways stop on a proof. The weighted residuals of a least-squares fit are orthogonal to its
+features. Scaled to stay within the threshold, they are a feasible point of the dual problem, and
+its value is a floor that no fit's loss can go below.
 """
 
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattmill.functions.arithmetic import or_zero
+from wattmill.core.joins import lookup
+from wattmill.core.scratch import pin
+from wattmill.functions.arithmetic import or_zero, summed
 from wattmill.functions.zones import MAX_WATTS
 from wattmill.models.curves import STANDARD_TEMP
 from wattmill.models.linear import plane_moments, solve_plane
-from wattmill.operators.joins import lookup
-from wattmill.operators.totals import records
-from wattmill.sources.scratch import pin
+from wattmill.operators.totals import sum_by_record
+from wattmill.schemas import DOUBLE, LONG, struct
 
 # Residuals beyond this many beats per minute count linearly instead of by their square.
-HUBER_THRESHOLD = 10.0
+THRESHOLD = 10.0
+
+# About 64 MB of points.
+MAX_POINTS_IN_TASK = 2_000_000
 
-_RELATIVE_TOLERANCE = 9e-4
+_RELATIVE_TOLERANCE = 5e-4
 _ABSOLUTE_TOLERANCE = 5e-7
 
 # A pass that gains less than this share of the loss has reached the limits of floating point.
@@ -30,65 +40,100 @@ _STALLED = 1e-12
 # Just enough penalty to solve for a feature that never varies.
 _JITTER = 1e-11
 
+_FIT = struct(
+    athlete_id=LONG,
+    sample_count=LONG,
+    intercept=DOUBLE,
+    watts_slope=DOUBLE,
+    temp_slope=DOUBLE,
+    mean_loss=DOUBLE,
+)
 
-def huber_fits(samples: DataFrame, activities: DataFrame) -> DataFrame:
-    """Each athlete's intercept, slopes for power and temperature, and mean Huber loss."""
-    usable = samples.where(F.col("watts").between(1, MAX_WATTS)).dropna(subset=["heartrate", "temp"])
-    owned = lookup(usable, records(activities, "athlete_id"), ["activity_id"])
-    warmth = (F.col("temp") - STANDARD_TEMP).alias("warmth")
-    points = pin(owned.select("athlete_id", "watts", warmth, "heartrate"))
 
+def huber_fits(
+    samples: DataFrame, activities: DataFrame, max_points_in_task: int = MAX_POINTS_IN_TASK
+) -> DataFrame:
+    """Each athlete's intercept, slopes for power and temperature, and mean Huber loss."""
+    usable = samples.where(
+        F.col("watts").between(1, MAX_WATTS) & F.isnotnull("heartrate") & F.isnotnull("temp")
+    )
+    point = {
+        "watts": F.col("watts"),
+        "warmth": F.col("temp") - STANDARD_TEMP,
+        "heartrate": F.col("heartrate"),
+    }
+    points = pin(sum_by_record(usable, activities, {"repeats": F.lit(1)}, ["athlete_id"], point))
+    large = pin(points.groupBy("athlete_id").count().where(F.col("count") > max_points_in_task))
+    if large.isEmpty():
+        return _fit_in_tasks(points)
+    marked = lookup(points, large, ["athlete_id"], "left")
+    small_fits = _fit_in_tasks(marked.where(F.isnull("count")).drop("count"))
+    return small_fits.union(_fit_in_passes(pin(marked.where(F.isnotnull("count")).drop("count"))))
+
+
+def _fit_in_tasks(points: DataFrame) -> DataFrame:
+    def fit(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
+        watts, warmth, heartrate, repeats = (
+            group[name].to_numpy() for name in ("watts", "warmth", "heartrate", "repeats")
+        )
+        share = repeats / repeats.sum()
+        means = np.array([np.sum(share * watts), np.sum(share * warmth)])
+        features = np.stack([np.ones(len(share)), watts - means[0], warmth - means[1]])
+        weight, last_loss = 1.0, np.inf
+        while True:
+            weighted = features * (share * weight)
+            scatter = np.einsum("in,jn->ij", weighted, features)
+            coefficients = np.linalg.lstsq(scatter, np.sum(weighted * heartrate, axis=1))[0]
+            residual = heartrate - np.einsum("i,in->n", coefficients, features)
+            pull = weight * residual
+            pull *= THRESHOLD / max(THRESHOLD, np.abs(pull).max())
+            clipped = np.clip(residual, -THRESHOLD, THRESHOLD)
+            loss = np.sum(share * clipped * (residual - clipped / 2))
+            floor = np.sum(share * pull * (residual - pull / 2))
+            proven = loss <= floor * (1 + _RELATIVE_TOLERANCE) + _ABSOLUTE_TOLERANCE
+            if proven or not loss < last_loss * (1 - _STALLED):
+                break
+            weight, last_loss = THRESHOLD / np.maximum(np.abs(residual), THRESHOLD), loss
+        level, *slopes = coefficients
+        row = (key[0].as_py(), repeats.sum(), level - means @ slopes, *slopes, loss)
+        return pa.table([[value] for value in row], _FIT.names)
+
+    return points.groupBy("athlete_id").applyInArrow(fit, _FIT)
+
+
+def _fit_in_passes(points: DataFrame) -> DataFrame:
     unfitted = F.lit(None).cast("struct<level: double, slope_a: double, slope_b: double>")
     start = {"fit": unfitted, "loss": F.lit(float("inf"))}
     open_fits = pin(_with_next_fit(points.withColumn("weight", F.lit(1.0))).withColumns(start))
-    finished, held_points = [], None
-    while True:
+    finished = []
+    while not open_fits.isEmpty():
         fits = pin(_improve(points, open_fits))
-        finished.append(fits.where("done"))
+        finished.append(fits.where("done").select("athlete_id", "sample_count", "fit.*", "loss"))
         open_fits = fits.where(~F.col("done"))
-        seen_points, open_points = fits.select(
-            F.sum("sample_count"), F.sum(F.when(~F.col("done"), F.col("sample_count")))
-        ).first()
-        if not open_points:
-            break
-        held_points = held_points or seen_points
-        # A few slow athletes must not keep the passes reading everyone's samples.
-        if open_points < held_points / 10:
-            points = pin(lookup(points, open_fits.select("athlete_id"), ["athlete_id"], few_match=True))
-            held_points = open_points
-
-    return reduce(DataFrame.union, finished).select(
-        "athlete_id",
-        "sample_count",
-        F.col("fit.level").alias("intercept"),
-        F.col("fit.slope_a").alias("watts_slope"),
-        F.col("fit.slope_b").alias("temp_slope"),
-        F.col("loss").alias("mean_loss"),
-    )
+    return reduce(DataFrame.union, finished).toDF(*_FIT.names)
 
 
 def _improve(points: DataFrame, fits: DataFrame) -> DataFrame:
     """Move each athlete on to their ``next_fit``, measure it, and propose the one after."""
     state = fits.selectExpr("athlete_id", "fit AS last_fit", "loss AS last_loss", "next_fit AS fit")
-    residual = F.col("residual")
-    size = F.abs(residual)
-    loss = F.when(size <= HUBER_THRESHOLD, residual * residual / 2).otherwise(
-        HUBER_THRESHOLD * (size - HUBER_THRESHOLD / 2)
-    )
-    # The weighted residuals of a least-squares fit are orthogonal to its features. Scaled to stay
-    # within the threshold they are a feasible dual point, whose value no fit can go below.
-    pull = F.col("pull")
-    scale = F.least(F.lit(1.0), F.try_divide(F.lit(HUBER_THRESHOLD), F.max(F.abs(pull))))
-    floor = scale * F.avg(pull * residual) - scale * scale * F.avg(pull * pull) / 2
-
+    residual, pull = F.col("residual"), F.col("pull")
     weighted = (
         lookup(points, state, ["athlete_id"])
         .withColumn("residual", _residual("fit"))
         .withColumn("weight", _weight(residual))
         .withColumn("pull", _weight(or_zero(_residual("last_fit"))) * residual)
     )
+
+    def mean(value: Column) -> Column:
+        return F.sum(F.col("repeats") * value) / F.sum("repeats")
+
+    clipped = F.col("weight") * residual
+    scale = _weight(F.max(F.abs(pull)))
     measured = _with_next_fit(
-        weighted, F.count("*").alias("sample_count"), F.avg(loss).alias("loss"), floor.alias("floor")
+        weighted,
+        F.sum("repeats").alias("sample_count"),
+        mean(clipped * (residual - clipped / 2)).alias("loss"),
+        (scale * mean(pull * residual) - scale * scale * mean(pull * pull) / 2).alias("floor"),
     )
     proven = F.col("loss") <= F.col("floor") * (1 + _RELATIVE_TOLERANCE) + _ABSOLUTE_TOLERANCE
     stalled = F.col("loss") >= F.col("last_loss") * (1 - _STALLED)
@@ -99,10 +144,9 @@ def _improve(points: DataFrame, fits: DataFrame) -> DataFrame:
 
 def _with_next_fit(points: DataFrame, *measures: Column) -> DataFrame:
     """Each athlete's least-squares fit under the points' ``weight``, beside other aggregates."""
-    moments = plane_moments(F.col("watts"), F.col("warmth"), F.col("heartrate"), F.col("weight"))
-    sums = points.groupBy("athlete_id").agg(
-        *measures, *(F.sum(value).alias(name) for name, value in moments.items())
-    )
+    weight = F.col("weight") * F.col("repeats")
+    moments = plane_moments(F.col("watts"), F.col("warmth"), F.col("heartrate"), weight)
+    sums = points.groupBy("athlete_id").agg(*measures, *summed(moments))
     jitters = (_JITTER * (F.col(name) + F.col("sum_1")) for name in ("sum_aa", "sum_bb"))
     coefficients = ["level", "slope_a", "slope_b"]
     solved = solve_plane(sums, *jitters).withColumn("next_fit", F.struct(*coefficients))
@@ -114,4 +158,4 @@ def _residual(fit: str) -> Column:
 
 
 def _weight(residual: Column) -> Column:
-    return HUBER_THRESHOLD / F.greatest(F.abs(residual), F.lit(HUBER_THRESHOLD))
+    return THRESHOLD / F.greatest(F.abs(residual), F.lit(THRESHOLD))

@@ -46,7 +46,7 @@ def field_profile(activities: DataFrame) -> DataFrame:
     months = activities.groupBy(month_start("start_date").alias("month_start")).agg(
         F.count("*").alias("record_count"), filled.alias("filled")
     )
-    fields = months.select("month_start", "record_count", F.explode("filled").alias("field", "count"))
+    fields = months.select("*", F.explode("filled").alias("field", "count"))
     return fields.select(
         "month_start",
         "field",
@@ -59,7 +59,7 @@ def field_profile(activities: DataFrame) -> DataFrame:
 def cursor_misses(
     activities: DataFrame, feed: DataFrame, deletions: DataFrame, cursor: Column
 ) -> DataFrame:
-    """The ``backdated``, ``edited`` and ``deleted`` workouts that an ingest by cursor never sees."""
+    """The ``backdated``, ``edited`` and ``deleted`` workouts that an ingest by cursor misses."""
     content = feed_ops.editable_content()
     stored = records(activities, content.alias("stored"))
     behind = feed_ops.current(feed).where(F.col("start_date") <= cursor)
@@ -92,7 +92,9 @@ def integrity_faults(samples: DataFrame, activities: DataFrame) -> DataFrame:
         F.count("watts").alias("power_count"),
         F.count("heartrate").alias("pulse_count"),
     )
-    claims = records(activities, "athlete_id", "start_date", "manual", "device_watts", "has_heartrate")
+    claims = records(
+        activities, "athlete_id", "start_date", "manual", "device_watts", "has_heartrate"
+    )
     faults = {
         "orphan_samples": F.col("start_date").isNull(),
         "missing_samples": F.col("sample_count").isNull() & ~F.col("manual").eqNullSafe(True),

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattmill.functions.arithmetic import floor_to
+from wattmill.core.joins import lookup
+from wattmill.functions.arithmetic import floor_to, summed
 from wattmill.functions.zones import HEART_RATE, MAX_HEARTRATE, MAX_WATTS, POWER, is_working
-from wattmill.operators.joins import lookup
 from wattmill.operators.seconds import along_block, in_blocks, is_own, per_second
 from wattmill.operators.signals import time_spans
 from wattmill.operators.totals import records, sum_by_record
@@ -26,7 +26,10 @@ def zone_matrix(samples: DataFrame, activities: DataFrame) -> DataFrame:
         return F.col("seconds") / F.sum("seconds").over(Window.partitionBy("athlete_id", zone))
 
     return cells.withColumns(
-        {"share_of_power_zone": share_of("power_zone_idx"), "share_of_hr_zone": share_of("hr_zone_idx")}
+        {
+            "share_of_power_zone": share_of("power_zone_idx"),
+            "share_of_hr_zone": share_of("hr_zone_idx"),
+        }
     )
 
 
@@ -53,7 +56,7 @@ def temperature_table(samples: DataFrame, activities: DataFrame) -> DataFrame:
 
 
 def decoupling(samples: DataFrame, min_seconds: int = DECOUPLING_MIN_SECONDS) -> DataFrame:
-    """Power per heartbeat in each half of a workout. Fatigue and heat push ``retention`` below 1."""
+    """Power per heartbeat in each half of a workout. Fatigue and heat lower the ``retention``."""
     working = samples.where(is_working() & F.col("time").isNotNull())
     long_enough = time_spans(working).where(F.col("last") - F.col("first") >= min_seconds)
     in_first_half = 2 * F.col("time") <= F.col("first") + F.col("last")
@@ -92,7 +95,7 @@ def lag_correlations(
     moments = {"pair_count": F.lit(1), "x": x, "y": y, "xx": x * x, "yy": y * y, "xy": x * y}
     sums = (
         pairs.groupBy("activity_id", "lag_seconds")
-        .agg(*(F.sum(value).alias(name) for name, value in moments.items()))
+        .agg(*summed(moments))
         .join(records(activities, "athlete_id"), "activity_id")
         .groupBy("athlete_id", "lag_seconds")
         .agg(*(F.sum(F.col(name).cast("decimal(19,0)")).alias(name) for name in moments))
@@ -104,7 +107,10 @@ def lag_correlations(
 
     correlation = F.try_divide(spread("x", "y"), F.sqrt(spread("x", "x") * spread("y", "y")))
     return sums.select(
-        "athlete_id", "lag_seconds", F.col("pair_count").cast("long"), correlation.alias("correlation")
+        "athlete_id",
+        "lag_seconds",
+        F.col("pair_count").cast("long"),
+        correlation.alias("correlation"),
     )
 
 
@@ -115,18 +121,16 @@ def _lagged_pairs(seconds: DataFrame, step: int, max_lag: int) -> DataFrame:
     so one window replaces a self-join per lag.
     """
     comb = along_block(F.pmod("time", F.lit(step)))
-    partners = [
-        F.struct(
-            (F.col("time") - F.lag("time", back).over(comb)).alias("lag_seconds"),
-            F.lag("power", back).over(comb).alias("power"),
-        )
-        for back in range(max_lag // step + 1)
-    ]
+    partners = {}
+    for back in range(max_lag // step + 1):
+        partners[f"lag_{back}"] = F.col("time") - F.lag("time", back).over(comb)
+        partners[f"power_{back}"] = F.lag("power", back).over(comb)
+    one_per_row = F.stack(F.lit(len(partners) // 2), *partners).alias("lag_seconds", "power")
     return (
         in_blocks(seconds, look_back=max_lag)
-        .withColumn("partners", F.array(*partners))
+        .withColumns(partners)
         .where(is_own() & F.col("pulse").isNotNull())
-        .select("activity_id", "pulse", F.inline("partners"))
+        .select("activity_id", "pulse", one_per_row)
         .where((F.col("lag_seconds") <= max_lag) & F.col("power").isNotNull())
         .withColumn("lag_seconds", F.col("lag_seconds").cast("int"))
     )

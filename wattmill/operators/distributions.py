@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from wattmill.functions.arithmetic import any_of
 from wattmill.functions.dates import seconds_to_hours
-from wattmill.functions.zones import DEFAULT_ZONES, POWER, Zones, lower_bound
+from wattmill.functions.zones import DEFAULT_ZONES, POWER, Zones, indexes, lower_bound
 from wattmill.operators.energy import weekly_energy
-from wattmill.operators.timeline import recent
+from wattmill.operators.timeline import lookback
 from wattmill.operators.totals import sum_by_week
 
 ENERGY_SERIES = "energy"
@@ -32,14 +32,13 @@ def zone_seconds(
     zones: Sequence[Zones] = DEFAULT_ZONES,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """Count ``seconds`` per ``series``, ``week_start`` and ``zone_idx``, in one pass for all series.
+    """Count ``seconds`` per ``series``, ``week_start`` and ``zone_idx``, all series in one pass.
 
     A sample that lacks one reading still counts for the others.
     """
     recorded = samples.where(any_of(F.col(scale.channel).isNotNull() for scale in zones))
-    indexes = {scale.series: scale.index() for scale in zones}
-    joint = sum_by_week(recorded, activities, {"seconds": F.lit(1)}, by, indexes)
-    stacked = joint.unpivot([*by, "week_start", "seconds"], list(indexes), "series", "zone_idx")
+    joint = sum_by_week(recorded, activities, {"seconds": F.lit(1)}, by, indexes(zones))
+    stacked = joint.unpivot([*by, "week_start", "seconds"], None, "series", "zone_idx")
     stacked = stacked.where(F.col("zone_idx").isNotNull())
     keys = [*by, "series", "week_start", "zone_idx"]
     if len(zones) == 1:
@@ -101,7 +100,7 @@ def weekly_report(
     by: Sequence[str] = (),
 ) -> DataFrame:
     """Energy and time in zones on one week axis. ``value`` is in kilojoules or in hours."""
-    kept = recent(activities, lookback_weeks, as_of)
+    samples, kept = lookback(samples, activities, lookback_weeks, as_of)
     hours = zone_hours(samples, kept, zones, by).withColumnRenamed("hours", "value")
     energy = weekly_energy(kept, by).select(
         *by, F.lit(ENERGY_SERIES).alias("series"), "week_start", F.col("energy").alias("value")
@@ -126,7 +125,7 @@ def latest_week_report(
     by: Sequence[str] = (),
 ) -> DataFrame:
     """Hours per zone in the last recent week with power data; no rows if there is no such week."""
-    histogram = zone_hours(samples, recent(activities, LATEST_WEEK_LOOKBACK, as_of), zones, by)
+    histogram = zone_hours(*lookback(samples, activities, LATEST_WEEK_LOOKBACK, as_of), zones, by)
     latest = in_latest_power_week(histogram, by).withColumnRenamed("hours", "value")
     return latest.withColumn("title", latest_week_title())
 

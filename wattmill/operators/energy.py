@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattmill.core.ordered import Ordering, with_group_totals
 from wattmill.functions.arithmetic import floor_to, or_zero
 from wattmill.functions.dates import days_between, seconds_to_hours, utc_day, week_start
-from wattmill.operators.ordered import Ordering, with_group_totals
 
 # Time constants, in days, of the long-term and the short-term training load.
 FITNESS_DAYS = 42
@@ -95,11 +95,12 @@ def weekly_ranking(activities: DataFrame) -> DataFrame:
     greatest_first = Ordering(["week_start"], ["deficit", "athlete_id"])
     weeks = comparable_weekly_energy(activities).withColumn("deficit", -F.col("energy"))
     weeks = greatest_first.sliced(weeks)
-    weeks = with_group_totals(weeks, ["week_start"], athlete_count=(F.sum, F.lit(1)))
+    # One row per calendar week.
+    fields = F.broadcast(weeks.groupBy("week_start").agg(F.count("*").alias("athlete_count")))
     weeks = greatest_first.so_far(weeks, place=(F.sum, F.lit(1)))
     weeks = with_group_totals(weeks, ["week_start", "energy"], energy_rank=(F.min, "place"))
     at_or_below = F.col("athlete_count") - F.col("energy_rank") + 1
-    return weeks.select(
+    return weeks.join(fields, "week_start").select(
         "week_start",
         "athlete_id",
         "energy",
@@ -149,7 +150,8 @@ def _with_exponential_mean(days: DataFrame, name: str, time_constant: int) -> Da
     day = F.unix_date("day")
     block = floor_to(day, _DECAY_BLOCK_DAYS)
     in_block = Window.partitionBy("athlete_id", block).orderBy("day")
-    before = Window.partitionBy("athlete_id").orderBy(block).rangeBetween(Window.unboundedPreceding, -1)
+    by_block = Window.partitionBy("athlete_id").orderBy(block)
+    before = by_block.rangeBetween(Window.unboundedPreceding, -1)
 
     scaled_sum = F.sum(F.col("energy") * F.pow(keep, block - day)).over(in_block)
     days = days.withColumn(name, scaled_sum * F.pow(keep, day - block) / time_constant)
@@ -157,6 +159,8 @@ def _with_exponential_mean(days: DataFrame, name: str, time_constant: int) -> Da
     closing = F.when(closes_block, F.struct(day.alias("day"), F.col(name).alias("mean")))
     days = days.withColumn("closings", F.collect_list(closing).over(before))
     with_earlier_blocks = F.aggregate(
-        "closings", F.col(name), lambda mean, end: mean + end["mean"] * F.pow(keep, day - end["day"])
+        "closings",
+        F.col(name),
+        lambda mean, end: mean + end["mean"] * F.pow(keep, day - end["day"]),
     )
     return days.withColumn(name, with_earlier_blocks).drop("closings")

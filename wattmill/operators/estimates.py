@@ -1,12 +1,13 @@
-"""Approximate views that take a fixed amount of memory per week, however many athletes there are."""
+"""Approximate views that take a fixed amount of memory per week, for any number of athletes."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattmill.functions.arithmetic import named
 from wattmill.functions.dates import days_between, week_start
-from wattmill.functions.zones import DEFAULT_ZONES, Zones
+from wattmill.functions.zones import DEFAULT_ZONES, Zones, indexes
 from wattmill.operators.timeline import on_timeline
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -23,11 +24,12 @@ def weekly_quantiles(
     samples: DataFrame, activities: DataFrame, zones: Sequence[Zones] = DEFAULT_ZONES
 ) -> DataFrame:
     """Percentiles of each series per week, from summaries that are built in the scan and merged."""
+    fractions = list(QUANTILES.values())
     summaries = [
         F.struct(
             F.lit(scale.series).alias("series"),
             F.count(scale.channel).alias("reading_count"),
-            F.percentile_approx(scale.channel, list(QUANTILES.values()), _QUANTILE_ACCURACY).alias("at"),
+            F.percentile_approx(scale.channel, fractions, _QUANTILE_ACCURACY).alias("at"),
         )
         for scale in zones
     ]
@@ -72,7 +74,7 @@ def sampled_zone_time(
     seed: int = 0,
 ) -> DataFrame:
     """Estimate the seconds in every zone from a random draw, as when trying out new breaks."""
-    drawn = samples.sample(1 / one_in, seed).select(*(scale.index().alias(scale.series) for scale in zones))
+    drawn = samples.sample(1 / one_in, seed).select(*named(indexes(zones)))
     counts = [
         F.struct(
             F.lit(scale.series).alias("series"),

@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmill import schemas
+from wattmill.core.joins import lookup
+from wattmill.core.ordered import Ordering
+from wattmill.core.scratch import pin
+from wattmill.core.sizing import spread
 from wattmill.functions.json_text import is_object, once, parse_fields, typed_field
-from wattmill.operators.joins import lookup
-from wattmill.operators.ordered import Ordering
-from wattmill.sources.scratch import pin
 
 # The fields in which a change counts as an edit of the workout.
 EDITABLE_FIELDS = ("start_date", "name", "sport_type", "kilojoules")
@@ -25,8 +26,10 @@ _ALL_FIELDS = tuple(schemas.RECORD_FIELDS)
 def checked(feed: DataFrame) -> DataFrame:
     """Add the payload's ``start_date``, and the ``reason`` why a delivery is unreadable, if any."""
     parsed = parse_fields("payload", schemas.struct(start_date=schemas.INSTANT))
+    feed = spread(feed, "delivery_id")
     shaped = feed.withColumn("_parsed", once(F.when(is_object("payload"), parsed)))
-    dated = shaped.withColumn("start_date", typed_field(F.col("_parsed.start_date"), schemas.INSTANT))
+    start_date = typed_field(F.col("_parsed.start_date"), schemas.INSTANT)
+    dated = shaped.withColumn("start_date", start_date)
     reason = (
         F.when(F.col("payload").isNull() | (F.col("payload") == ""), "empty")
         .when(F.col("_parsed").isNull(), "malformed")
@@ -95,7 +98,9 @@ def version_history(feed: DataFrame) -> DataFrame:
     """
     arrival = Ordering(["activity_id"], ["delivery_id"])
     deliveries = with_record(readable(feed), EDITABLE_FIELDS)
-    deliveries = arrival.sliced(deliveries.select("activity_id", "delivery_id", "landed_at", "record"))
+    # Slicing reads its input twice, so the parsed payloads are pinned first.
+    deliveries = pin(deliveries.select("activity_id", "delivery_id", "landed_at", "record"))
+    deliveries = arrival.sliced(deliveries)
     deliveries = arrival.earlier(deliveries, previous=(F.max, F.struct("delivery_id", "record")))
     opens = ~F.col("record").eqNullSafe(F.col("previous.record"))
     deliveries = pin(deliveries.withColumn("opens", opens).drop("previous"))

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattmill.core.components import smallest_connected
+from wattmill.core.joins import lookup
+from wattmill.core.ordered import Ordering, with_group_totals
+from wattmill.core.scratch import pin
 from wattmill.functions.arithmetic import all_of, floor_to
 from wattmill.functions.dates import MICROS_PER_SECOND
-from wattmill.operators.components import smallest_connected
-from wattmill.operators.joins import lookup
-from wattmill.operators.ordered import Ordering, with_group_totals
 from wattmill.operators.totals import records
-from wattmill.sources.scratch import pin
 
 _CELLS_PER_DEGREE = 100
 _AXES = {
@@ -30,7 +30,11 @@ def overlaps(activities: DataFrame) -> DataFrame:
     duration = F.greatest("elapsed_time", F.lit(1)).cast("decimal(19,0)") * MICROS_PER_SECOND
     in_time = Ordering(["athlete_id"], ["begins", "activity_id"])
     workouts = records(
-        activities, "athlete_id", "kilojoules", begins.alias("begins"), (begins + duration).alias("ends")
+        activities,
+        "athlete_id",
+        "kilojoules",
+        begins.alias("begins"),
+        (begins + duration).alias("ends"),
     )
     workouts = in_time.earlier(in_time.sliced(workouts), busy_until=(F.max, "ends"))
     opens = F.coalesce(F.col("begins") >= F.col("busy_until"), F.lit(True))
@@ -79,9 +83,11 @@ def repeated_routes(activities: DataFrame) -> DataFrame:
 
 def _placed(activities: DataFrame) -> DataFrame:
     """Workouts with a proper start and end point, and the numbers of their cells."""
-    paired = activities.where((F.array_size("start_latlng") == 2) & (F.array_size("end_latlng") == 2))
+    is_paired = (F.array_size("start_latlng") == 2) & (F.array_size("end_latlng") == 2)
+    paired = activities.where(is_paired)
     cells = [
-        F.round(F.get(point, at) * _CELLS_PER_DEGREE).alias(axis) for axis, (point, at) in _AXES.items()
+        F.round(F.get(point, at) * _CELLS_PER_DEGREE).alias(axis)
+        for axis, (point, at) in _AXES.items()
     ]
     return records(paired, "athlete_id", "kilojoules", *cells).dropna(subset=list(_AXES))
 

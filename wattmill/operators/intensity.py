@@ -3,9 +3,17 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattmill.functions.arithmetic import one_if, or_zero, total
+from wattmill.functions.arithmetic import named, one_if, or_zero, total
 from wattmill.functions.dates import week_start
-from wattmill.functions.zones import BANDS, DEFAULT_ZONES, HEART_RATE_BANDS, POWER, POWER_BANDS, Zones
+from wattmill.functions.zones import (
+    BANDS,
+    DEFAULT_ZONES,
+    HEART_RATE_BANDS,
+    POWER,
+    POWER_BANDS,
+    Zones,
+    indexes,
+)
 from wattmill.operators.energy import comparable_weekly_energy
 from wattmill.operators.totals import records, sum_by_week
 
@@ -24,10 +32,13 @@ def band_counters(bands: Zones) -> dict[str, Column]:
 
 def band_shares() -> dict[str, Column]:
     """Each band's share of the seconds in all three."""
-    return {share: F.col(name) / total(BAND_SECONDS) for share, name in zip(BAND_SHARES, BAND_SECONDS)}
+    seconds = total(BAND_SECONDS)
+    return {share: F.col(name) / seconds for share, name in zip(BAND_SHARES, BAND_SECONDS)}
 
 
-def weekly_bands(samples: DataFrame, activities: DataFrame, bands: Zones = POWER_BANDS) -> DataFrame:
+def weekly_bands(
+    samples: DataFrame, activities: DataFrame, bands: Zones = POWER_BANDS
+) -> DataFrame:
     """Each athlete's weekly seconds and shares in the low, the mid and the high band."""
     recorded = samples.where(F.col(bands.channel).isNotNull())
     weeks = sum_by_week(recorded, activities, band_counters(bands), ["athlete_id"])
@@ -44,7 +55,7 @@ def training_patterns(samples: DataFrame, activities: DataFrame) -> DataFrame:
         .when((mid >= low) & (mid >= high), "threshold")
         .otherwise("high_intensity")
     )
-    return weeks.select("athlete_id", "week_start", *BAND_SECONDS, "low_share", pattern.alias("pattern"))
+    return weeks.drop("mid_share", "high_share").withColumn("pattern", pattern)
 
 
 def peak_weeks(samples: DataFrame, activities: DataFrame, weeks: int = PEAK_WEEKS) -> DataFrame:
@@ -52,7 +63,8 @@ def peak_weeks(samples: DataFrame, activities: DataFrame, weeks: int = PEAK_WEEK
     by_energy = Window.partitionBy("athlete_id").orderBy(F.desc("energy"), "week_start")
     peaks = comparable_weekly_energy(activities).withColumn("place", F.row_number().over(by_energy))
     peaks = peaks.where(F.col("place") <= weeks)
-    return peaks.join(weekly_bands(samples, activities), ["athlete_id", "week_start"], "left").select(
+    bands = weekly_bands(samples, activities)
+    return peaks.join(bands, ["athlete_id", "week_start"], "left").select(
         "athlete_id",
         "place",
         "week_start",
@@ -66,7 +78,8 @@ def zone_energy_correlations(samples: DataFrame, activities: DataFrame) -> DataF
     """Correlate each power zone's share of an athlete's week with the week's energy."""
     index = POWER.index()
     counters = {f"zone_{zone}": one_if(index == zone) for zone in range(len(POWER.labels))}
-    weeks = sum_by_week(samples.where(F.col("watts").isNotNull()), activities, counters, ["athlete_id"])
+    powered = samples.where(F.col("watts").isNotNull())
+    weeks = sum_by_week(powered, activities, counters, ["athlete_id"])
     weeks = weeks.join(comparable_weekly_energy(activities), ["athlete_id", "week_start"])
     seconds = total(counters)
     shares = F.posexplode(F.array(*(F.col(name) / seconds for name in counters)))
@@ -75,7 +88,8 @@ def zone_energy_correlations(samples: DataFrame, activities: DataFrame) -> DataF
         return F.min(name) < F.max(name)
 
     is_defined = (F.count("*") >= MIN_CORRELATED_WEEKS) & varies("share") & varies("energy")
-    pearson = F.try_divide(F.covar_pop("share", "energy"), F.stddev_pop("share") * F.stddev_pop("energy"))
+    spreads = F.stddev_pop("share") * F.stddev_pop("energy")
+    pearson = F.try_divide(F.covar_pop("share", "energy"), spreads)
     return (
         weeks.select("athlete_id", "energy", shares.alias("zone_idx", "share"))
         .groupBy("athlete_id", "zone_idx")
@@ -89,10 +103,11 @@ def zone_energy_correlations(samples: DataFrame, activities: DataFrame) -> DataF
 
 def workout_zones(samples: DataFrame, activities: DataFrame) -> DataFrame:
     """Every workout with its seconds per zone, as one array for power and one for heart rate."""
-    indexed = samples.select("activity_id", *(scale.index().alias(scale.series) for scale in DEFAULT_ZONES))
+    indexed = samples.select("activity_id", *named(indexes(DEFAULT_ZONES)))
 
     def histogram(scale: Zones) -> Column:
-        return F.array(*(F.count_if(F.col(scale.series) == zone) for zone in range(len(scale.labels))))
+        zones = range(len(scale.labels))
+        return F.array(*(F.count_if(F.col(scale.series) == zone) for zone in zones))
 
     def or_zeros(scale: Zones) -> Column:
         return F.coalesce(scale.series, F.array_repeat(F.lit(0).cast("long"), len(scale.labels)))
@@ -101,7 +116,8 @@ def workout_zones(samples: DataFrame, activities: DataFrame) -> DataFrame:
         F.count("*").alias("sample_count"),
         *(histogram(scale).alias(scale.series) for scale in DEFAULT_ZONES),
     )
-    workouts = records(activities, "athlete_id", "sport_type", week_start("start_date").alias("week_start"))
+    week = week_start("start_date").alias("week_start")
+    workouts = records(activities, "athlete_id", "sport_type", week)
     return workouts.join(recorded, "activity_id", "left").select(
         *workouts.columns,
         or_zero("sample_count").alias("sample_count"),

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattmill.core.joins import lookup
+from wattmill.core.ordered import Ordering
+from wattmill.core.scratch import pin
 from wattmill.functions.dates import sample_timestamp, seconds_to_hours, week_start
 from wattmill.functions.zones import DEFAULT_ZONES, Zones, index_among
-from wattmill.operators.joins import lookup
-from wattmill.operators.ordered import Ordering
 from wattmill.operators.totals import records
-from wattmill.sources.scratch import pin
 
 
 def usable(schemes: DataFrame, zones: Sequence[Zones] = DEFAULT_ZONES) -> DataFrame:
@@ -53,21 +53,31 @@ def zone_hours(
     schemes: DataFrame,
     zones: Sequence[Zones] = DEFAULT_ZONES,
 ) -> DataFrame:
-    """Weekly time per athlete, scheme and zone. Without a scheme ``zones`` apply, under a null id."""
+    """Weekly time per athlete, scheme and zone. A null ``scheme_id`` stands for ``zones``."""
     workouts = pin(schemes_in_force(activities, schemes, zones))
-    placements = [
+    placement = {"week_start": week_start(sample_timestamp())}
+    for scale in zones:
+        own_zone = index_among(scale.channel, f"{scale.series}.breaks")
+        placement[f"{scale.series}_scheme"] = F.col(f"{scale.series}.scheme_id")
+        placement[f"{scale.series}_zone"] = F.coalesce(own_zone, scale.index())
+    joint = (
+        lookup(samples.where(F.col("time").isNotNull()), workouts, ["activity_id"])
+        .withColumns(placement)
+        .groupBy("athlete_id", *placement)
+        .count()
+    )
+    per_series = (
         F.struct(
             F.lit(scale.series).alias("series"),
-            F.col(f"{scale.series}.scheme_id").alias("scheme_id"),
-            F.coalesce(index_among(scale.channel, f"{scale.series}.breaks"), scale.index()).alias("zone_idx"),
+            F.col(f"{scale.series}_scheme").alias("scheme_id"),
+            F.col(f"{scale.series}_zone").alias("zone_idx"),
         )
         for scale in zones
-    ]
+    )
     return (
-        lookup(samples.where(F.col("time").isNotNull()), workouts, ["activity_id"])
-        .select("athlete_id", week_start(sample_timestamp()).alias("week_start"), F.inline(F.array(*placements)))
+        joint.select("*", F.inline(F.array(*per_series)))
         .where(F.col("zone_idx").isNotNull())
         .groupBy("athlete_id", "series", "week_start", "scheme_id", "zone_idx")
-        .agg(F.count("*").alias("seconds"))
+        .agg(F.sum("count").alias("seconds"))
         .withColumn("hours", seconds_to_hours("seconds"))
     )

@@ -8,8 +8,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattmill.operators.ordered import Ordering
-from wattmill.operators.seconds import along_block, in_blocks, is_own, merge_spans, per_second
+from wattmill.core.ordered import Ordering
+from wattmill.functions.arithmetic import floor_to, named, whole_quotient
+from wattmill.operators.seconds import (
+    BLOCK_SECONDS,
+    along_block,
+    in_blocks,
+    is_own,
+    merge_spans,
+    own_block,
+    per_second,
+)
 from wattmill.operators.totals import records
 
 CURVE_DURATIONS = (5, 60, 300, 1200)
@@ -18,6 +27,12 @@ WEIGHTING_DURATION = 30
 HARD_WATTS = 263
 HARD_MIN_SECONDS = 30
 
+# Threshold power is customarily 95 percent of the best 20 minutes, and the power zones end at these
+# percentages of it (Allen and Coggan, Training and Racing with a Power Meter).
+THRESHOLD_DURATION = 1200
+THRESHOLD_SHARE = 0.95
+ZONE_PERCENTAGES = (55, 75, 90, 105, 120, 150)
+
 
 def rolling_work(samples: DataFrame, durations: Sequence[int]) -> DataFrame:
     """Each powered second with ``joules_N``, the work of the N seconds that end with it.
@@ -39,18 +54,27 @@ def rolling_work(samples: DataFrame, durations: Sequence[int]) -> DataFrame:
     return seconds.withColumns(work).where(is_own()).drop("block", "running")
 
 
-def best_efforts(samples: DataFrame, durations: Sequence[int] = CURVE_DURATIONS) -> DataFrame:
-    """Each workout's greatest ``joules`` per ``duration``, and the earliest such ``start_time``."""
-    work = rolling_work(samples, durations)
-    options = F.array(
-        *(F.struct(F.lit(n).alias("duration"), F.col(f"joules_{n}").alias("joules")) for n in durations)
+def _best_of_each_block(samples: DataFrame, durations: Sequence[int]) -> DataFrame:
+    """A block's greatest ``joules`` per ``duration``, and the earliest such ``start_time``."""
+    # Work and earliness within the block are packed into one integer, which a hash aggregation
+    # can maximise. A struct of the two would make Spark sort all the seconds again.
+    earliness = own_block() + (BLOCK_SECONDS - 1) - F.col("time")
+    merits = {str(n): F.max(F.col(f"joules_{n}") * BLOCK_SECONDS + earliness) for n in durations}
+    best = (
+        rolling_work(samples, durations)
+        .groupBy("activity_id", own_block().alias("block"))
+        .agg(*named(merits))
+        .unpivot(["activity_id", "block"], None, "duration", "merit")
+        .where(F.col("merit").isNotNull())
+        .withColumn("duration", F.col("duration").cast("int"))
     )
-    efforts = work.select("activity_id", "time", F.inline(options)).where(F.col("joules").isNotNull())
-    best = efforts.groupBy("activity_id", "duration").agg(
-        F.max(F.struct("joules", (-F.col("time")).alias("earliness"))).alias("best")
+    end = F.col("block") + BLOCK_SECONDS - F.pmod("merit", F.lit(BLOCK_SECONDS))
+    return best.select(
+        "activity_id",
+        "duration",
+        whole_quotient(floor_to("merit", BLOCK_SECONDS), BLOCK_SECONDS).alias("joules"),
+        (end - F.col("duration")).alias("start_time"),
     )
-    start_time = 1 - F.col("best.earliness") - F.col("duration")
-    return best.select("activity_id", "duration", "best.joules", start_time.alias("start_time"))
 
 
 def duration_curve(
@@ -60,7 +84,7 @@ def duration_curve(
     owners = records(activities, "athlete_id", "start_date")
     merit = F.struct((-F.col("joules")).alias("deficit"), "start_date", "activity_id", "start_time")
     best = (
-        best_efforts(samples, durations)
+        _best_of_each_block(samples, durations)
         .join(owners, "activity_id")
         .groupBy("athlete_id", "duration")
         .agg(F.min(merit).alias("best"))
@@ -69,10 +93,23 @@ def duration_curve(
     return best.select("athlete_id", "duration", best_watts, "best.activity_id", "best.start_time")
 
 
+def suggested_zones(samples: DataFrame, activities: DataFrame) -> DataFrame:
+    """Power zone ``breaks`` for each athlete with an effort long enough to show their threshold."""
+    efforts = duration_curve(samples, activities, [THRESHOLD_DURATION])
+    threshold = F.floor(F.col("best_watts") * THRESHOLD_SHARE + 0.5)
+    edges = (whole_quotient(threshold * percent + 50, 100) for percent in ZONE_PERCENTAGES)
+    return efforts.where(threshold > 0).select(
+        "athlete_id",
+        "activity_id",
+        threshold.alias("threshold_watts"),
+        F.array_distinct(F.array(*edges)).alias("breaks"),
+    )
+
+
 def record_history(
     samples: DataFrame, activities: DataFrame, duration: int = RECORD_DURATION
 ) -> DataFrame:
-    """The workouts in which an athlete beat, not just equalled, their best power over a duration."""
+    """The workouts in which an athlete beat, not just equalled, their best mean power."""
     career = Ordering(["athlete_id"], ["start_date", "activity_id"])
     work = f"joules_{duration}"
     bests = (
@@ -126,7 +163,8 @@ def hard_efforts(
     seconds = F.col("last") - F.col("first") + 1
     runs = merge_spans(hard, 1, joules=F.sum, max_watts=F.max).where(seconds >= min_seconds)
     in_time = Ordering(["activity_id"], ["first"])
-    runs = in_time.earlier(in_time.sliced(runs), before=(F.sum, F.lit(1)), rested_from=(F.max, "last"))
+    runs = in_time.sliced(runs)
+    runs = in_time.earlier(runs, before=(F.sum, F.lit(1)), rested_from=(F.max, "last"))
     return runs.select(
         "activity_id",
         F.coalesce(F.col("before") + 1, F.lit(1)).cast("int").alias("effort_no"),

@@ -58,7 +58,8 @@ def merge_spans(spans: DataFrame, max_step: int, **merges: Callable[[str], Colum
     """
     joined = merge_spans_within_blocks(spans, max_step, **merges)
     block = own_block("first")
-    is_inner = (F.col("first") - max_step >= block) & (F.col("last") + max_step < block + BLOCK_SECONDS)
+    next_block = block + BLOCK_SECONDS
+    is_inner = (F.col("first") - max_step >= block) & (F.col("last") + max_step < next_block)
     return _merge_within(joined, F.when(is_inner, block), max_step, merges)
 
 

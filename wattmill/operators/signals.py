@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattmill.core.joins import lookup
+from wattmill.core.scratch import pin
 from wattmill.functions.arithmetic import (
     any_of,
     floor_to,
+    named,
     one_if,
     or_zero,
     single_bit,
@@ -13,10 +16,8 @@ from wattmill.functions.arithmetic import (
 )
 from wattmill.functions.dates import seconds_to_hours
 from wattmill.functions.zones import HEART_RATE, MAX_HEARTRATE, MAX_WATTS, Zones
-from wattmill.operators.joins import lookup
 from wattmill.operators.seconds import along_block, in_blocks, is_own, per_second
 from wattmill.operators.totals import sum_by_week
-from wattmill.sources.scratch import pin
 
 CARRY_SECONDS = 10
 MAX_READING_SECONDS = 15
@@ -44,7 +45,7 @@ def quality(samples: DataFrame) -> DataFrame:
         F.min("time").alias("first"),
         F.max("time").alias("last"),
         F.bit_or(single_bit(F.col("time"))).alias("bits"),
-        *(count.alias(name) for name, count in counts.items()),
+        *named(counts),
     )
     holes = F.regexp_extract_all(F.bin("bits"), F.lit("0+1"), 0)
     seconds = or_zero(F.bit_count("bits"))
@@ -52,7 +53,9 @@ def quality(samples: DataFrame) -> DataFrame:
         {
             "second_count": seconds,
             "gap_count": or_zero(F.array_size(holes)),
-            "longest_step": F.greatest(F.array_max(F.transform(holes, F.length)), F.when(seconds > 1, 1)),
+            "longest_step": F.greatest(
+                F.array_max(F.transform(holes, F.length)), F.when(seconds > 1, 1)
+            ),
         }
     )
     sums = [*counts, "second_count"]
@@ -103,7 +106,10 @@ def resampled(samples: DataFrame, carry_seconds: int = CARRY_SECONDS) -> DataFra
         "time",
         until.alias("until"),
         *(F.last(name, ignorenulls=True).over(so_far).alias(name) for name in channels),
-        *(F.max(F.when(F.isnotnull(name), time)).over(so_far).alias(f"{name}_at") for name in channels),
+        *(
+            F.max(F.when(F.isnotnull(name), time)).over(so_far).alias(f"{name}_at")
+            for name in channels
+        ),
     )
     second = F.col("second")
     filled = held.where(is_own()).withColumn("second", F.explode(F.sequence("time", "until")))
@@ -144,7 +150,7 @@ def clock_zone_hours(
 
 def chart_points(samples: DataFrame, points: int = CHART_POINTS) -> DataFrame:
     """Cut each recording into equally long buckets. Their extremes keep the peaks visible."""
-    timed = samples.where(F.col("time").isNotNull()).select("activity_id", "time", "watts", "heartrate")
+    timed = samples.where(F.col("time").isNotNull())
     elapsed, length = F.col("time") - F.col("first"), F.col("last") - F.col("first") + 1
     bucket = whole_quotient(points * elapsed, length).cast("int").alias("bucket")
     return (

@@ -6,10 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattmill.core.joins import lookup
+from wattmill.core.ordered import number_rows
 from wattmill.functions.dates import lookback_cutoff, sample_timestamp
 from wattmill.functions.zones import DEFAULT_ZONES, Zones
-from wattmill.operators.joins import lookup
-from wattmill.operators.ordered import number_rows
 from wattmill.operators.totals import records
 
 ANALYSIS_LOOKBACK_WEEKS = 52
@@ -23,6 +23,27 @@ def recent(activities: DataFrame, lookback_weeks: int, as_of: datetime | None =
     return activities.where(F.col("start_date") >= lookback_cutoff(as_of, lookback_weeks))
 
 
+def lookback(
+    samples: DataFrame, activities: DataFrame, weeks: int, as_of: datetime | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The samples that may belong to ``recent`` workouts, and those workouts, to be joined.
+
+    Samples carry no date to prune by. But the smallest recent id is pushed down to their scan,
+    which then skips the files of older ids. Ids need not follow time for the result to be right;
+    the more they do, the less is read.
+    """
+    kept = recent(activities, weeks, as_of)
+    return samples.where(F.col("activity_id") >= kept.agg(F.min("id")).scalar()), kept
+
+
+def recent_samples(
+    samples: DataFrame, activities: DataFrame, weeks: int, as_of: datetime | None = None
+) -> DataFrame:
+    """All samples of the ``recent`` workouts, unchanged."""
+    candidates, kept = lookback(samples, activities, weeks, as_of)
+    return lookup(candidates, records(kept), ["activity_id"], few_match=True)
+
+
 def with_start(samples: DataFrame, activities: DataFrame, how: str = "inner") -> DataFrame:
     """Give each sample its workout's ``start_date``. A left join keeps samples without a record."""
     return lookup(samples, records(activities, "start_date"), ["activity_id"], how)
@@ -46,7 +67,7 @@ def enriched(
     zones: Sequence[Zones] = DEFAULT_ZONES,
 ) -> DataFrame:
     """The table for free analysis: every recent reading with its instant and zones, unsorted."""
-    return with_zones(on_timeline(samples, recent(activities, lookback_weeks, as_of)), zones)
+    return with_zones(on_timeline(*lookback(samples, activities, lookback_weeks, as_of)), zones)
 
 
 def countable(enriched_samples: DataFrame, zones: Zones) -> DataFrame:

@@ -10,10 +10,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattmill.functions.arithmetic import floor_to
+from wattmill.core.joins import lookup
+from wattmill.core.scratch import pin
+from wattmill.core.sizing import fits_broadcast
+from wattmill.functions.arithmetic import floor_to, named
 from wattmill.functions.dates import SECONDS_PER_HOUR, sample_timestamp, week_start
-from wattmill.operators.joins import fits_broadcast, lookup
-from wattmill.sources.scratch import pin
 
 _BLOCK_SECONDS = 4 * SECONDS_PER_HOUR
 _BLOCK = ["activity_id", "_block"]
@@ -36,7 +37,7 @@ def sum_by_record(
     Samples without a record count nowhere.
     """
     within = within or {}
-    rows = samples.select("activity_id", *_named(within), *_named(amounts))
+    rows = samples.select("activity_id", *named(within), *named(amounts))
     owners = records(activities, *by)
     if fits_broadcast(owners):
         owners = F.broadcast(owners)
@@ -58,7 +59,7 @@ def sum_by_week(
     """
     within = within or {}
     timed = samples.where(F.col("time").isNotNull())
-    rows = timed.select("activity_id", "time", *_named(within), *_named(amounts))
+    rows = timed.select("activity_id", "time", *named(within), *named(amounts))
     starts = records(activities, "start_date", *by)
     if fits_broadcast(starts):
         placed = rows.join(F.broadcast(starts), "activity_id")
@@ -90,9 +91,5 @@ def _placed_by_block(
     return blocks.where(in_one_week).drop("_last").unionByName(single_rows)
 
 
-def _named(columns: Mapping[str, Column]) -> list[Column]:
-    return [column.alias(name) for name, column in columns.items()]
-
-
 def _sums(amounts: Mapping[str, Column]) -> list[Column]:
     return [F.sum(name).alias(name) for name in amounts]

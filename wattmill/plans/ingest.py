@@ -5,12 +5,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattmill.core.scratch import pin
+from wattmill.core.session import concurrently
 from wattmill.functions.arithmetic import or_zero
 from wattmill.jobs import ingest
 from wattmill.operators import audits, bundles, feed, recordings
 from wattmill.plans.workspace import new_warehouse
-from wattmill.session import concurrently
-from wattmill.sources.scratch import pin
 from wattmill.sources.tables import Tables
 from wattmill.sources.warehouse import Warehouse
 
@@ -50,13 +50,15 @@ def validate_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The status of every delivery. Unreadable ones are quarantined."""
     landed, quarantine = Tables(spark, folder).feed, new_warehouse(spark).rejected_deliveries
     statuses, _ = concurrently(
-        spark, lambda: feed.statuses(landed), lambda: quarantine.insert_missing(feed.unreadable(landed))
+        spark,
+        lambda: feed.statuses(landed),
+        lambda: quarantine.insert_missing(feed.unreadable(landed)),
     )
     return statuses
 
 
 def validate_bundles(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each bundle's channels line up and its clock runs forward. Ragged ones are quarantined."""
+    """Whether each bundle lines up and its clock runs forward. Ragged ones are quarantined."""
     landed = Tables(spark, folder).bundles
     new_warehouse(spark).rejected_bundles.insert_missing(bundles.ragged(landed))
     return bundles.statuses(landed)
@@ -80,7 +82,8 @@ def ingest_cursor(spark: SparkSession, folder: str) -> DataFrame:
 def source_activity_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The landed workouts that start after the cursor, each in its newest version."""
     tables = Tables(spark, folder)
-    return feed.as_activities(ingest.after_cursor(tables.feed, tables.activities), feed.EDITABLE_FIELDS)
+    listed = ingest.after_cursor(tables.feed, tables.activities)
+    return feed.as_activities(listed, feed.EDITABLE_FIELDS)
 
 
 def source_activity_channels(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,12 +95,13 @@ def source_activity_channels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily ingest into existing stores: every record afterwards, with totals of its samples."""
+    """The daily ingest into existing stores: every record afterwards, with its sample totals."""
     tables = Tables(spark, folder)
     warehouse = new_warehouse(spark, tables.activities, tables.samples)
     due = ingest.ingest(warehouse, tables.feed, tables.bundles).due
     stored = audits.with_sample_totals(warehouse.records.read(), warehouse.samples.read(), "watts")
-    return stored.join(due.select("activity_id"), F.col("id") == F.col("activity_id"), "left").select(
+    was_due = F.col("id") == F.col("activity_id")
+    return stored.join(due.select("activity_id"), was_due, "left").select(
         "id",
         "athlete_id",
         "start_date",
@@ -119,7 +123,7 @@ def ingest_first_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """A recovery drill: the stores after an ingest that left records unwritten, and after the next."""
+    """A recovery drill: the stores after an ingest that stops halfway, and after the next one."""
     tables, warehouse = Tables(spark, folder), new_warehouse(spark)
     first_run = ingest.Increment.find(warehouse, tables.feed, tables.bundles)
     first_run.write_samples()
@@ -130,7 +134,7 @@ def ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_per_athlete(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily ingest with a cursor per account: what each athlete gained, and their new cursor."""
+    """The daily ingest with a cursor per account: what each athlete gained, and their cursors."""
     tables = Tables(spark, folder)
     warehouse = new_warehouse(spark, tables.activities)
     due = ingest.ingest(warehouse, tables.feed, tables.bundles, per_athlete=True).due

@@ -56,13 +56,18 @@ def impute_missing_energy(spark: SparkSession, folder: str) -> DataFrame:
     return imputation.estimate_energy(Tables(spark, folder).activities, LEARN_BEFORE)
 
 
+def weekly_energy_completed(spark: SparkSession, folder: str) -> DataFrame:
+    """Each athlete's weekly energy, with estimates for the workouts that report none."""
+    return imputation.completed_weekly_energy(Tables(spark, folder).activities, LEARN_BEFORE)
+
+
 def weekly_energy_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """One-week-ahead forecasts of each active athlete's energy, tested on four past weeks."""
     return forecast.forecast_weeks(Tables(spark, folder).activities, FORECAST_WEEKS)
 
 
 def energy_drivers(spark: SparkSession, folder: str) -> DataFrame:
-    """What goes with more weekly energy: more, longer or harder workouts, commutes or indoor work."""
+    """What goes with more weekly energy: more, longer, harder, commuting or indoor workouts."""
     return effects.on_weekly_energy(Tables(spark, folder).activities)
 
 

@@ -33,6 +33,12 @@ def power_duration_curve(spark: SparkSession, folder: str) -> DataFrame:
     return power.duration_curve(tables.samples, tables.activities)
 
 
+def suggested_power_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """Power zones that suit each athlete, scaled to the threshold of their best 20 minutes."""
+    tables = Tables(spark, folder)
+    return power.suggested_zones(tables.samples, tables.activities)
+
+
 def power_record_history(spark: SparkSession, folder: str) -> DataFrame:
     """The workouts in which an athlete set a new five-minute power record."""
     tables = Tables(spark, folder)

@@ -11,6 +11,7 @@ from wattmill.jobs.reports import PUBLISHED_LOOKBACK_WEEKS
 from wattmill.operators import distributions, energy, timeline
 from wattmill.operators.distributions import LATEST_WEEK_LOOKBACK
 from wattmill.plans.workspace import REFRESH_AS_OF, REPORT_AS_OF, new_report_folder, new_warehouse
+from wattmill.sources import layouts
 from wattmill.sources.tables import Tables
 
 
@@ -88,6 +89,15 @@ def report_weekly_dists(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def weekly_dists_from_compacted(spark: SparkSession, folder: str) -> DataFrame:
+    """The main report from samples laid out by week, opening only the folders of its lookback."""
+    tables, root = Tables(spark, folder), new_warehouse(spark).week_folders_path
+    layouts.write_week_folders(tables.samples, tables.activities, root)
+    period = (PUBLISHED_LOOKBACK_WEEKS, REPORT_AS_OF)
+    samples = layouts.read_week_folders(spark, root, *period)
+    return distributions.weekly_report(samples, tables.activities, *period)
+
+
 def report_latest_week(spark: SparkSession, folder: str) -> DataFrame:
     """The latest-week report, built and saved with its caption."""
     tables = Tables(spark, folder)
@@ -102,7 +112,8 @@ def report_week_archive(spark: SparkSession, folder: str) -> DataFrame:
     saved = reports.publish_archive(archive, tables.samples, tables.activities)
     newest_first = F.split(F.lit(",".join(map(str, archive.weeks()))), ",")
     rank = F.array_position(newest_first, F.col("week_start").cast("string")).cast("int")
-    return saved.select("week_start", "series", "zone_idx", "zone", "seconds", "hours", rank.alias("week_rank"))
+    columns = ("week_start", "series", "zone_idx", "zone", "seconds", "hours")
+    return saved.select(*columns, rank.alias("week_rank"))
 
 
 def sink_report_json(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,16 +133,22 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     warehouse = new_warehouse(spark, tables.activities, tables.samples)
     saved = reports.refresh(warehouse, tables.feed, tables.bundles, as_of=REFRESH_AS_OF)
+    saved["weekly_energy"] = saved["weekly_energy"].select(
+        F.lit(distributions.ENERGY_SERIES).alias("series"),
+        "week_start",
+        F.col("energy").alias("value"),
+    )
     named = (report.withColumn("report", F.lit(name)) for name, report in saved.items())
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
-    stacked = stacked.fillna({"series": distributions.ENERGY_SERIES})
     return stacked.select("report", "series", "week_start", "zone_idx", "seconds", "value")
 
 
 def athlete_weekly_dists(spark: SparkSession, folder: str) -> DataFrame:
     """The weekly report for every athlete at once, with each zone's share of its week."""
     tables, by = Tables(spark, folder), ["athlete_id"]
-    report = distributions.weekly_report(tables.samples, tables.activities, as_of=REPORT_AS_OF, by=by)
+    report = distributions.weekly_report(
+        tables.samples, tables.activities, as_of=REPORT_AS_OF, by=by
+    )
     return distributions.with_weekly_share(report.drop("zone", "zone_lower"), by)
 
 
@@ -147,5 +164,5 @@ def athlete_latest_week(spark: SparkSession, folder: str) -> DataFrame:
 
 def _histogram(spark: SparkSession, folder: str, lookback_weeks: int, *zones: Zones) -> DataFrame:
     tables = Tables(spark, folder)
-    recent = timeline.recent(tables.activities, lookback_weeks, REPORT_AS_OF)
-    return distributions.zone_hours(tables.samples, recent, zones)
+    recent = timeline.lookback(tables.samples, tables.activities, lookback_weeks, REPORT_AS_OF)
+    return distributions.zone_hours(*recent, zones)

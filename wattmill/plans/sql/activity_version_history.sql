@@ -1,7 +1,7 @@
 WITH marked AS (
     SELECT *, {'s': start_date, 'n': name, 't': sport_type, 'k': kilojoules} AS content,
-           content IS DISTINCT FROM lag(content) OVER (PARTITION BY activity_id ORDER BY delivery_id)
-               AS opens
+           content IS DISTINCT FROM
+               lag(content) OVER (PARTITION BY activity_id ORDER BY delivery_id) AS opens
     FROM readable_deliveries
 ),
 numbered AS (

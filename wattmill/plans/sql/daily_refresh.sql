@@ -1,5 +1,6 @@
 WITH placed AS (
-    SELECT start_date, series, date_trunc('week', start_date + to_seconds(time))::DATE AS week_start,
+    SELECT start_date, series,
+           date_trunc('week', start_date + to_seconds(time))::DATE AS week_start,
            CASE series WHEN 'power' THEN watts ELSE heartrate END AS reading, breaks
     FROM ingested_samples JOIN ingested_records ON id = activity_id, default_breaks
 ),

@@ -15,5 +15,6 @@ weeks AS (
            avg(heartrate - b * (watts - 200) - c * (temp - 20)) AS normalized_heartrate
     FROM taken JOIN fits USING (athlete_id) GROUP BY ALL
 )
-SELECT *, normalized_heartrate / nullif(first(normalized_heartrate) OVER career, 0) AS ratio_to_first
+SELECT *,
+       normalized_heartrate / nullif(first(normalized_heartrate) OVER career, 0) AS ratio_to_first
 FROM weeks WINDOW career AS (PARTITION BY athlete_id ORDER BY week_start)

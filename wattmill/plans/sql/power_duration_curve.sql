@@ -1,5 +1,6 @@
 WITH efforts AS (
-    SELECT activity_id, duration, time AS start_time, sum(watts) OVER effort / duration AS best_watts
+    SELECT activity_id, duration, time AS start_time,
+           sum(watts) OVER effort / duration AS best_watts
     FROM (SELECT *, unnest([5, 60, 300, 1200]) AS duration FROM powered_seconds)
     WINDOW effort AS (PARTITION BY activity_id, duration ORDER BY time
                       RANGE BETWEEN CURRENT ROW AND duration - 1 FOLLOWING)

@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmill.functions.arithmetic import or_zero
+from wattmill.core.joins import lookup
+from wattmill.core.scratch import pin, scratch_folder
 from wattmill.jobs import ingest, maintenance
 from wattmill.jobs.rollups import WeeklyEnergy, WeeklyPowerZones
 from wattmill.operators import audits, recordings, timeline
 from wattmill.operators.distributions import LATEST_WEEK_LOOKBACK
-from wattmill.operators.joins import lookup
 from wattmill.operators.totals import records
 from wattmill.plans.workspace import REPORT_AS_OF, new_warehouse
 from wattmill.schemas import DOUBLE, LONG, struct
 from wattmill.sources import layouts, mixed
-from wattmill.sources.scratch import pin, scratch_folder
 from wattmill.sources.tables import Tables
 
 _CHECKSUM_CHANNELS = ("time", "watts", "heartrate")
@@ -46,8 +45,9 @@ def sink_activities_json(spark: SparkSession, folder: str) -> DataFrame:
 def scan_samples_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     """Last week's recordings, exported with a folder per workout and read back as one table."""
     tables, root = Tables(spark, folder), scratch_folder(spark, "export")
-    recent = records(timeline.recent(tables.activities, LATEST_WEEK_LOOKBACK, REPORT_AS_OF))
-    layouts.write_workout_folders(lookup(tables.samples, recent, ["activity_id"], few_match=True), root)
+    stores = (tables.samples, tables.activities)
+    recent = timeline.recent_samples(*stores, LATEST_WEEK_LOOKBACK, REPORT_AS_OF)
+    layouts.write_workout_folders(recent, root)
     return layouts.read_workout_folders(spark, root)
 
 
@@ -65,7 +65,8 @@ def sink_samples_partitioned(spark: SparkSession, folder: str) -> DataFrame:
 def union_samples_by_name(spark: SparkSession, folder: str) -> DataFrame:
     """Kept recordings, stored with their own channels and number types and read as one table."""
     root = scratch_folder(spark, "recordings")
-    parsed = recordings.typed(recordings.checked(Tables(spark, folder).channel_files), _DRIFTING_CHANNELS)
+    checked = recordings.checked(Tables(spark, folder).channel_files)
+    parsed = recordings.typed(checked, _DRIFTING_CHANNELS)
     usable = parsed.where(F.col("reason").isNull()).drop("body", "reason")
     mixed.write_with_own_types(usable, list(_DRIFTING_CHANNELS), root)
     return mixed.read_by_name(spark, root, struct(activity_id=LONG, **_DRIFTING_CHANNELS))
@@ -73,7 +74,7 @@ def union_samples_by_name(spark: SparkSession, folder: str) -> DataFrame:
 
 def compact_sample_store(spark: SparkSession, folder: str) -> DataFrame:
     """Totals of each week's folder after the samples were rewritten by starting week."""
-    tables, root = Tables(spark, folder), f"{scratch_folder(spark, 'compacted')}/samples"
+    tables, root = Tables(spark, folder), new_warehouse(spark).week_folders_path
     layouts.write_week_folders(tables.samples, tables.activities, root)
     workouts = audits.sample_totals(
         layouts.read_week_folders(spark, root), *_CHECKSUM_CHANNELS, by=["start_week"]
@@ -144,7 +145,8 @@ def weekly_zones_merge(spark: SparkSession, folder: str) -> DataFrame:
     before = pin(table.read().withColumnRenamed("seconds", "seconds_before"))
     table.merge(tables.bundles, tables.deletions, tables.activities)
     after = table.read().withColumnRenamed("seconds", "seconds_after")
-    return before.join(after, list(table.group), "full").fillna(0, ["seconds_before", "seconds_after"])
+    both = before.join(after, list(table.group), "full")
+    return both.fillna(0, ["seconds_before", "seconds_after"])
 
 
 def activity_field_profile(spark: SparkSession, folder: str) -> DataFrame:

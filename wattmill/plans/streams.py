@@ -9,10 +9,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattmill.core.scratch import scratch_folder
+from wattmill.core.session import concurrently
 from wattmill.operators import audits, timeline
 from wattmill.plans.workspace import new_warehouse
-from wattmill.session import concurrently
-from wattmill.sources.scratch import scratch_folder
 from wattmill.sources.tables import Tables
 from wattmill.streaming.ingest import IngestStream
 from wattmill.streaming.landing import Landing, instalments

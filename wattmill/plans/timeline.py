@@ -25,7 +25,8 @@ def lookback_cutoff(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_lookback(spark: SparkSession, folder: str) -> DataFrame:
     """The workouts within the published lookback."""
-    recent = timeline.recent(Tables(spark, folder).activities, PUBLISHED_LOOKBACK_WEEKS, REPORT_AS_OF)
+    activities = Tables(spark, folder).activities
+    recent = timeline.recent(activities, PUBLISHED_LOOKBACK_WEEKS, REPORT_AS_OF)
     return recent.select("id", "athlete_id", "start_date", "kilojoules")
 
 

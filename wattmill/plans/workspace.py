@@ -4,8 +4,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattmill.core.scratch import scratch_folder
 from wattmill.sources.reports import ReportFolder
-from wattmill.sources.scratch import scratch_folder
 from wattmill.sources.warehouse import Warehouse
 
 # Named queries report as of fixed days, so that they give the same rows whenever they are run.

@@ -13,25 +13,30 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from uuid import uuid4
+from secrets import randbits
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from wattmill.operators.joins import fits_broadcast, lookup
-from wattmill.schemas import STRING
-from wattmill.session import concurrently
-from wattmill.sources import files
+from wattmill.core import files
+from wattmill.core.joins import lookup
+from wattmill.core.session import concurrently
+from wattmill.core.sizing import estimated_bytes, fits_broadcast
+from wattmill.schemas import LONG
 
 SEGMENT = "segment"
 
+# A table this small is rewritten whole, which is quicker than searching it and keeps it compact.
+_SMALL_TABLE_BYTES = 1 << 20
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A Parquet table at ``path``, in which any number of rows may share the non-null ``key``.
 
-    A missing folder is an empty table. A DataFrame from ``read`` is valid until the next write.
+    A missing folder is an empty table. A DataFrame from ``read`` is valid until the next write
+    begins, so pin whatever is derived from it before writing that back.
     """
 
     spark: SparkSession
@@ -56,6 +61,7 @@ class KeyedTable:
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet."""
+        self._finish_swap()
         self.append(rows.join(self.read().select(*self.key), list(self.key), "left_anti"))
 
     def upsert(self, rows: DataFrame) -> None:
@@ -73,15 +79,18 @@ class KeyedTable:
         That halves the writing, and is safe if the call is repeated after a stop.
         """
         self._finish_swap()
+        if keys.isEmpty():
+            return
         marks = keys.select(*self.key, F.lit(True).alias("_replaced"))
         stored = self._stored()
-        outdated = self._segments_holding(stored, marks) if self._segments(self.path) else []
+        outdated = self._segments_to_rewrite(stored, marks)
         if not outdated and not atomic_insert:
             self.append(rows)
             return
         rows = self._conformed(rows)
         if outdated:
-            neighbours = lookup(stored.where(F.col(SEGMENT).isin(outdated)), marks, self.key, "left")
+            rewritten = stored.where(F.col(SEGMENT).isin(outdated))
+            neighbours = lookup(rewritten, marks, self.key, "left")
             rows = rows.unionByName(self._conformed(neighbours.where(F.col("_replaced").isNull())))
         segmented = rows.withColumn(SEGMENT, _segment_per_task(reuse=outdated))
         _replacing(segmented.write, "static").partitionBy(SEGMENT).parquet(self._journal)
@@ -104,13 +113,13 @@ class KeyedTable:
 
     @property
     def _segmented_schema(self) -> StructType:
-        return StructType([*self.schema.fields, StructField(SEGMENT, STRING)])
+        return StructType([*self.schema.fields, StructField(SEGMENT, LONG)])
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(self.schema.names).to(self.schema)
+        return rows.selectExpr(*self.schema.names).to(self.schema)
 
-    def _segments(self, folder: str) -> list[str]:
-        return files.partition_values(self.spark, folder, SEGMENT)
+    def _segments(self, folder: str) -> list[int]:
+        return list(map(int, files.partition_values(self.spark, folder, SEGMENT)))
 
     def _stored(self) -> DataFrame:
         if not files.exists(self.spark, self.path):
@@ -120,15 +129,17 @@ class KeyedTable:
     def _journaled(self) -> DataFrame:
         return self.spark.read.schema(self._segmented_schema).parquet(self._journal)
 
-    def _segments_holding(self, stored: DataFrame, keys: DataFrame) -> list[str]:
-        """Found from the key columns alone, which are a small part of the files."""
+    def _segments_to_rewrite(self, stored: DataFrame, keys: DataFrame) -> list[int]:
+        """Those that hold a key. Only the key columns are read, a small part of the files."""
+        if estimated_bytes(stored) <= _SMALL_TABLE_BYTES:
+            return self._segments(self.path)
         held = stored.select(*self.key, SEGMENT)
         if not fits_broadcast(keys):
             held = held.distinct()
         found = held.join(keys, list(self.key), "left_semi").select(SEGMENT).distinct()
         return sorted(row[SEGMENT] for row in found.collect())
 
-    def _pending(self) -> list[str] | None:
+    def _pending(self) -> list[int] | None:
         """The segments that a committed journal supersedes. A torn marker commits nothing."""
         try:
             return json.loads(files.read_text(self.spark, self._marker))
@@ -155,8 +166,8 @@ def _replacing(writer: DataFrameWriter, partitions: str) -> DataFrameWriter:
     return writer.mode("overwrite").option("partitionOverwriteMode", partitions)
 
 
-def _segment_per_task(reuse: Sequence[str] = ()) -> Column:
-    """A segment name for each write task. Outdated names are used first, so few are left empty."""
+def _segment_per_task(reuse: Sequence[int] = ()) -> Column:
+    """A segment number for each write task. Outdated ones are used first, so few are left empty."""
     task = F.spark_partition_id()
-    reused = F.get(F.from_json(F.lit(json.dumps(list(reuse))), "array<string>"), task)
-    return F.coalesce(reused, F.concat(F.lit(f"{uuid4().hex[:16]}-"), task.cast("string")))
+    reused = F.get(F.from_json(F.lit(json.dumps(list(reuse))), "array<bigint>"), task)
+    return F.coalesce(reused, F.lit(randbits(62)).cast(LONG) + task)

@@ -6,19 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmill import schemas
-from wattmill.functions.dates import lookback_cutoff, utc_day, week_start
+from wattmill.functions.arithmetic import floor_to, or_zero
+from wattmill.functions.dates import SECONDS_PER_DAY, lookback_cutoff, utc_day, week_start
 from wattmill.operators.timeline import with_start
 
 _BY_WEEK = schemas.struct(activity_id=schemas.LONG, **schemas.CHANNELS, start_week=schemas.DATE)
 
 
 def write_workout_folders(samples: DataFrame, root: str) -> None:
-    """Write ``activity_id=ID`` folders, replacing those of the given workouts and no others.
-
-    Rebalancing gives an ordinary workout one file and splits a huge one over several tasks.
-    """
+    """Write ``activity_id=ID`` folders, replacing those of the given workouts and no others."""
     (
-        samples.hint("rebalance", "activity_id")
+        _gathered(samples, "activity_id")
         .sortWithinPartitions("activity_id", "time")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -40,10 +38,10 @@ def write_week_folders(samples: DataFrame, activities: DataFrame, root: str) ->
 
     Files hold many workouts, in order. Samples without a record go to the folder for a null week.
     """
+    dated = with_start(samples, activities, how="left")
+    dated = dated.select(*samples.columns, week_start("start_date").alias("start_week"))
     (
-        with_start(samples, activities, how="left")
-        .select(*samples.columns, week_start("start_date").alias("start_week"))
-        .hint("rebalance", "start_week")
+        _gathered(dated, "start_week")
         .sortWithinPartitions("start_week", "activity_id", "time")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
@@ -60,3 +58,12 @@ def read_week_folders(
     if lookback_weeks is None:
         return samples
     return samples.where(F.col("start_week") >= utc_day(lookback_cutoff(as_of, lookback_weeks)))
+
+
+def _gathered(samples: DataFrame, folder: str) -> DataFrame:
+    """Bring a folder's rows together, so that it gets few files.
+
+    A recording that runs for days is split by day, and Spark splits whatever is still too large.
+    """
+    day = floor_to(or_zero("time"), SECONDS_PER_DAY)
+    return samples.withColumn("_day", day).hint("rebalance", folder, "_day").drop("_day")

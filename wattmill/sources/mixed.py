@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from wattmill.core import files
+from wattmill.core.scratch import scratch_folder
+from wattmill.core.session import concurrently
 from wattmill.functions.json_text import once
 from wattmill.operators.bundles import positions
 from wattmill.schemas import LONG, struct
-from wattmill.session import concurrently
-from wattmill.sources import files
-from wattmill.sources.scratch import scratch_folder
 
 _ABSENT = "absent"
 
@@ -36,7 +36,8 @@ def write_with_own_types(recordings: DataFrame, channels: Sequence[str], root: s
         types = {name: kind for name, kind in zip(channels, shape.split("-")) if kind != _ABSENT}
         alike = spark.read.schema(recordings.schema).parquet(f"{staged}/shape={shape}")
         rows = positions(alike, ["activity_id"], list(types), F.col("length"))
-        typed = rows.select("activity_id", *(F.col(name).cast(kind) for name, kind in types.items()))
+        narrowed = (F.col(name).cast(kind) for name, kind in types.items())
+        typed = rows.select("activity_id", *narrowed)
         typed.write.mode("overwrite").parquet(f"{root}/{shape}")
 
     shapes = files.partition_values(spark, staged, "shape")
@@ -72,13 +73,17 @@ def _files_by_schema(spark: SparkSession, root: str) -> list[tuple[StructType, l
 
     def footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            described = []
+            found = {"path": [], "footer": []}
             for path in batch["path"].to_pylist():
-                footer = pq.read_schema(path.removeprefix("file:").replace("s3a://", "s3://", 1))
+                footer = pq.read_metadata(path.removeprefix("file:").replace("s3a://", "s3://", 1))
+                if footer.num_rows == 0:
+                    continue
                 # A column that holds only nulls has no type and is as good as absent.
-                typed = [(f.name, f.type) for f in footer if not pa.types.is_null(f.type)]
-                described.append(pa.schema(sorted(typed)).serialize().to_pybytes())
-            yield pa.record_batch([batch["path"], pa.array(described)], ["path", "footer"])
+                fields = footer.schema.to_arrow_schema()
+                typed = sorted((f.name, f.type) for f in fields if not pa.types.is_null(f.type))
+                found["path"].append(path)
+                found["footer"].append(pa.schema(typed).serialize().to_pybytes())
+            yield pa.record_batch(found, schema=pa.schema({"path": "string", "footer": "binary"}))
 
     options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
     listing = spark.read.format("binaryFile").options(**options).load(root).select("path")

@@ -16,7 +16,9 @@ _READ_OPTIONS = {
 }
 
 
-def read_records(spark: SparkSession, path: str, schema: StructType = schemas.ACTIVITY) -> DataFrame:
+def read_records(
+    spark: SparkSession, path: str, schema: StructType = schemas.ACTIVITY
+) -> DataFrame:
     """Read a folder of JSON records, whether each has a file of its own or many share one."""
     return spark.read.schema(schema).options(**_READ_OPTIONS).json(path)
 

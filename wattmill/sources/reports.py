@@ -5,8 +5,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattmill.core import files
 from wattmill.schemas import DATE, DOUBLE, INT, LONG, STRING, struct
-from wattmill.sources import files
 
 _WEEK_REPORT = struct(
     series=STRING, zone_idx=INT, zone=STRING, seconds=LONG, hours=DOUBLE, week_start=DATE

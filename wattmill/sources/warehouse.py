@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wattmill import schemas
-from wattmill.session import concurrently
+from wattmill.core.session import concurrently
+from wattmill.core.sizing import spread
+from wattmill.operators.seconds import own_block
 from wattmill.sources.keyed import KeyedTable
 from wattmill.sources.records import RecordStore
 from wattmill.sources.reports import ReportFolder
@@ -44,6 +46,15 @@ class Warehouse:
         """The Parquet list of new workouts for which the last ingest had no sound bundle."""
         return f"{self.root}/held_back"
 
+    @property
+    def week_folders_path(self) -> str:
+        """The copy of the samples that the last compaction laid out by starting week."""
+        return f"{self.root}/samples_by_week"
+
+    def stream_path(self, name: str) -> str:
+        """The folder for one streaming job's progress and tables."""
+        return f"{self.root}/streams/{name}"
+
     @property
     def rejected_deliveries(self) -> KeyedTable:
         """Deliveries that cannot be read, with their payload and the reason."""
@@ -61,6 +72,8 @@ class Warehouse:
 
     def load(self, activities: DataFrame | None, samples: DataFrame | None) -> None:
         """Fill a new warehouse with existing history, before anything reads it."""
+        if samples is not None:
+            samples = spread(samples, "activity_id", own_block())
         history = ((self.samples, samples), (self.records, activities))
         loads = (partial(store.append, rows) for store, rows in history if rows is not None)
         concurrently(self.spark, *loads)

@@ -10,12 +10,13 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from wattmill import schemas
+from wattmill.core.scratch import pin
 from wattmill.operators import bundles as bundle_ops
 from wattmill.operators import feed as feed_ops
 from wattmill.sources.keyed import KeyedTable
-from wattmill.sources.scratch import pin
 from wattmill.sources.warehouse import Warehouse
 from wattmill.streaming.landing import Landing, drain
 
@@ -31,38 +32,53 @@ class IngestStream:
     def run(self) -> None:
         """Take up what has landed since the last run."""
         warehouse = self.warehouse
+        unreadable = feed_ops.unreadable(self.feed.stream())
         drain(
             warehouse.spark,
-            warehouse.root,
+            warehouse.stream_path("ingest"),
             workouts=self._newest().writeStream.outputMode("update").foreachBatch(self.store),
-            unreadable=_into(warehouse.rejected_deliveries, feed_ops.unreadable(self.feed.stream())),
+            unreadable=_into(warehouse.rejected_deliveries, unreadable),
             ragged=_into(warehouse.rejected_bundles, bundle_ops.ragged(self.bundles.stream())),
         )
 
     def store(self, workouts: DataFrame, batch_id: int) -> None:
         """Store the complete ones among the workouts that a batch touched; safe to repeat."""
         complete = workouts.where(F.col("delivery").isNotNull() & F.col("bundle").isNotNull())
-        due = pin(complete.select("activity_id", "delivery.*", "bundle.*"))
-        bundle_files = [unquote(row.file) for row in due.select("file").distinct().collect()]
-        if not bundle_files:
-            return
-        bundles = self.warehouse.spark.read.schema(schemas.BUNDLE).parquet(*bundle_files)
-        samples = bundle_ops.as_samples(bundle_ops.chosen(bundles, due))
-        self.warehouse.samples.replace(due, samples, atomic_insert=False)
+        due = pin(complete.select("activity_id", "delivery.*", "bundle.*", "needs_samples"))
+        self._store_samples(due.where("needs_samples"))
         ids = due.select(F.col("activity_id").alias("id"))
         self.warehouse.records.replace(ids, feed_ops.as_activities(due), atomic_insert=False)
 
+    def _store_samples(self, due: DataFrame) -> None:
+        bundle_files = [unquote(row.file) for row in due.select("file").distinct().collect()]
+        if bundle_files:
+            bundles = self.warehouse.spark.read.schema(schemas.BUNDLE).parquet(*bundle_files)
+            samples = bundle_ops.as_samples(bundle_ops.chosen(bundles, due))
+            self.warehouse.samples.replace(due, samples, atomic_insert=False)
+
     def _newest(self) -> DataFrame:
-        delivery = F.struct("delivery_id", "athlete_id", "payload").alias("delivery")
-        bundle = F.struct("bundle_id", F.col("_metadata.file_path").alias("file")).alias("bundle")
-        deliveries = feed_ops.readable(self.feed.stream()).select("activity_id", delivery)
-        bundles = self.bundles.stream().where(bundle_ops.is_sound()).select("activity_id", bundle)
+        """Each workout's newest delivery and bundle. A mere edit of the record needs no samples."""
+        # In a stream this is the batch's own time, which a replay of the batch keeps.
+        now = F.current_timestamp()
+        deliveries = feed_ops.readable(self.feed.stream()).select(
+            "activity_id",
+            F.struct("delivery_id", "athlete_id", "payload").alias("delivery"),
+            now.alias("delivered"),
+        )
+        place = F.struct("bundle_id", F.col("_metadata.file_path").alias("file"), now.alias("seen"))
+        bundles = self.bundles.stream().where(bundle_ops.is_sound())
+        bundles = bundles.select("activity_id", place.alias("bundle"))
         return (
             deliveries.unionByName(bundles, allowMissingColumns=True)
             .groupBy("activity_id")
-            .agg(F.max("delivery").alias("delivery"), F.max("bundle").alias("bundle"))
+            .agg(
+                F.max("delivery").alias("delivery"),
+                F.max("bundle").alias("bundle"),
+                F.min("delivered").alias("first_delivered"),
+            )
+            .withColumn("needs_samples", now.isin(F.col("bundle.seen"), F.col("first_delivered")))
         )
 
 
-def _into(quarantine: KeyedTable, rejected: DataFrame):
+def _into(quarantine: KeyedTable, rejected: DataFrame) -> DataStreamWriter:
     return rejected.writeStream.foreachBatch(lambda rows, _: quarantine.insert_missing(rows))

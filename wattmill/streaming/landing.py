@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructField, StructType
 
+from wattmill.core import files
+from wattmill.core.session import overridden, shuffle_partitions
 from wattmill.schemas import LONG
-from wattmill.session import overridden, shuffle_partitions
-from wattmill.sources import files
 
 
 @dataclass(frozen=True)

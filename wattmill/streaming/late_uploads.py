@@ -1,4 +1,4 @@
-"""Alerts for workouts that first arrive behind their athlete's cursor and so change a past report."""
+"""Alerts for workouts that first arrive behind their athlete's cursor and so change a past week."""
 
 from dataclasses import dataclass
 from functools import partial
@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattmill.core.joins import lookup
+from wattmill.core.ordered import Ordering
+from wattmill.core.session import concurrently
 from wattmill.functions.dates import week_start
 from wattmill.operators import feed as feed_ops
-from wattmill.operators.joins import lookup
-from wattmill.operators.ordered import Ordering
 from wattmill.schemas import DATE, INSTANT, LONG, struct
-from wattmill.session import concurrently
 from wattmill.streaming.landing import BatchLog, Landing, drain
 
 _ALERT = struct(
@@ -42,13 +42,14 @@ class LateUploadStream:
 
     def run(self) -> None:
         """Take up what has landed since the last run."""
-        drain(self.feed.spark, self.root, alerts=self.feed.stream().writeStream.foreachBatch(self.watch))
+        writer = self.feed.stream().writeStream.foreachBatch(self.watch)
+        drain(self.feed.spark, self.root, alerts=writer)
 
     def watch(self, feed: DataFrame, batch_id: int) -> None:
-        """Raise the alerts of one batch. It reads only earlier batches' state, so it can be replayed."""
+        """Raise one batch's alerts. Only earlier batches' state is read, so a replay is safe."""
         cursors, seen = self._log("cursors", _CURSOR), self._log("seen", _SEEN)
         arrival = Ordering(["athlete_id"], ["delivery_id"])
-        kept = feed_ops.readable(feed).select("activity_id", "delivery_id", "athlete_id", "start_date")
+        kept = feed_ops.readable(feed).drop("payload", "landed_at")
         kept = arrival.sliced(kept)
 
         earliest = F.min(F.struct("delivery_id", "athlete_id", "start_date", "batch_cursor"))
@@ -60,11 +61,12 @@ class LateUploadStream:
             .join(seen.read(before=batch_id).distinct(), "activity_id", "left_anti")
         )
         stored = _newest_starts(cursors.read(before=batch_id)).toDF("athlete_id", "stored_cursor")
+        behind = F.unix_seconds("cursor_ts") - F.unix_seconds("start_date")
         alerts = (
             lookup(newcomers, stored, ["athlete_id"], "left")
             .withColumn("cursor_ts", F.greatest("batch_cursor", "stored_cursor"))
             .where(F.col("start_date") <= F.col("cursor_ts"))
-            .withColumn("behind_seconds", F.unix_seconds("cursor_ts") - F.unix_seconds("start_date"))
+            .withColumn("behind_seconds", behind)
             .withColumn("week_start", week_start("start_date"))
         )
         concurrently(

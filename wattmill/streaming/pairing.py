@@ -52,7 +52,8 @@ class PairingStream:
             F.col("landed_at").alias("delivered_at"),
             floor_to(landed, slot_seconds).alias("slot"),
         )
-        within_reach = F.array(*(floor_to(landed + side * patience, slot_seconds) for side in (-1, 1)))
+        reach = (landed - patience, landed + patience)
+        within_reach = F.array(*(floor_to(edge, slot_seconds) for edge in reach))
         bundles = self.bundles.stream().select(
             "bundle_id",
             F.col("activity_id").alias("bundle_activity_id"),
@@ -74,8 +75,8 @@ class PairingStream:
     def _unsettled(self) -> DataFrame:
         """The newest unmatched deliveries, which the join holds until its watermark passes them."""
         landed = self.feed.read().select("delivery_id", "activity_id")
-        waiting = landed.join(self._settled.read().select("delivery_id").distinct(), "delivery_id", "left_anti")
-        return waiting.to(_PAIR)
+        settled = self._settled.read().select("delivery_id").distinct()
+        return landed.join(settled, "delivery_id", "left_anti").to(_PAIR)
 
     @property
     def _settled(self) -> BatchLog:

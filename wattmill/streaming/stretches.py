@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattmill.core.joins import lookup
 from wattmill.functions.arithmetic import floor_to
 from wattmill.functions.dates import sample_timestamp
-from wattmill.operators.joins import lookup
 from wattmill.operators.seconds import merge_spans, merge_spans_within_blocks, own_block
 from wattmill.operators.timeline import with_start
 from wattmill.schemas import LONG, struct
@@ -20,7 +20,7 @@ _SPAN = struct(activity_id=LONG, first=LONG, last=LONG, **dict.fromkeys(_MERGES,
 
 @dataclass(frozen=True)
 class StretchStream:
-    """Keeps the stretches of each recording in which samples are at most ``max_pause`` seconds apart.
+    """Keeps each recording's stretches, within which no pause exceeds ``max_pause`` seconds.
 
     Each batch is condensed into spans, and the stretches of the workouts it touches are merged anew
     from all their spans. Unlike a session window, this never closes a stretch: a sample may come

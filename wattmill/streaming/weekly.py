@@ -9,14 +9,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattmill.functions.arithmetic import or_zero
+from wattmill.core.scratch import pin
+from wattmill.functions.arithmetic import named, or_zero
 from wattmill.functions.dates import seconds_to_hours, week_start
-from wattmill.functions.zones import DEFAULT_ZONES
+from wattmill.functions.zones import DEFAULT_ZONES, indexes
 from wattmill.jobs.rollups import WeeklyEnergy
 from wattmill.operators.distributions import ENERGY_SERIES, zone_seconds
 from wattmill.schemas import DATE, DOUBLE, INT, LONG, STRING, struct
 from wattmill.sources.keyed import KeyedTable
-from wattmill.sources.scratch import pin
 from wattmill.streaming.landing import Landing, drain
 
 _ZONE_KEY = {"athlete_id": LONG, "week_start": DATE, "series": STRING, "zone_idx": INT}
@@ -32,7 +32,8 @@ class WeeklyEnergyStream:
 
     def run(self) -> None:
         """Take up what has landed since the last run."""
-        writer = self.feed.stream().writeStream.foreachBatch(lambda rows, _: self._table.merge(rows))
+        table = self._table
+        writer = self.feed.stream().writeStream.foreachBatch(lambda rows, _: table.merge(rows))
         drain(self.feed.spark, self.root, energy=writer)
 
     def read(self) -> DataFrame:
@@ -54,7 +55,8 @@ class WeeklyZonesStream:
 
     def run(self) -> None:
         """Take up what has landed since the last run."""
-        drain(self.samples.spark, self.root, zones=self.samples.stream().writeStream.foreachBatch(self.add))
+        writer = self.samples.stream().writeStream.foreachBatch(self.add)
+        drain(self.samples.spark, self.root, zones=writer)
 
     def add(self, samples: DataFrame, batch_id: int) -> None:
         """Add a batch to the totals. Each row notes its last batch, so a replay adds nothing."""
@@ -107,7 +109,7 @@ class PooledReportStream:
         zones = (
             self.timeline.stream()
             .where(F.col("ts").isNotNull())
-            .select("ts", *(scale.index().alias(scale.series) for scale in DEFAULT_ZONES))
+            .select("ts", *named(indexes(DEFAULT_ZONES)))
             .unpivot("ts", None, "series", "zone_idx")
             .where(F.col("zone_idx").isNotNull())
         )
