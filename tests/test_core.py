@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import frame, values
 from wattmill.core.components import smallest_connected
-from wattmill.core.joins import lookup
+from wattmill.core.joins import lookup, probably_in
 from wattmill.core.ordered import SLICE, Ordering, number_rows, with_group_totals
 from wattmill.core.scratch import pin, scratch_folder
 from wattmill.core.session import concurrently
@@ -29,14 +29,17 @@ def largest_share(rows, part):
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize("how, few_match", [("left", False), ("inner", False), ("inner", True)])
-def test_a_salted_lookup_equals_a_plain_join_and_splits_the_hot_key(
-    spark, skewed, at_scale, how, few_match
-):
-    table = spark.range(0, 100, 2).selectExpr("id AS key", "-id AS found")
-    joined = lookup(skewed, table, ["key"], how, few_match)
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_salted_lookup_equals_a_plain_join_and_splits_the_hot_key(spark, skewed, at_scale, how):
+    table = spark.range(0, 100, 2).selectExpr("int(id) AS key", "-id AS found")
+    joined = lookup(skewed.coalesce(1), table, ["key"], how)
     assert values(joined) == values(skewed.join(table, "key", how))
-    assert largest_share(joined, F.spark_partition_id()) < 0.6
+    assert largest_share(joined, F.spark_partition_id()) < 0.45
+
+
+def test_a_bloom_filter_keeps_every_match_and_drops_the_rest(spark, skewed, at_scale):
+    table = spark.range(1, 100, 7).selectExpr("int(id) AS key")
+    assert values(probably_in(skewed, table, ["key"])) == values(skewed.where("key % 7 = 1"))
 
 
 def test_running_totals_cross_slices(skewed, at_scale):

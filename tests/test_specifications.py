@@ -22,6 +22,7 @@ SCALE_SENSITIVE = [
     "power_record_history",
     "sort_samples_by_time",
     "weekly_energy_ranking",
+    "weekly_rollups_stream",
 ]
 
 

@@ -95,6 +95,14 @@ def test_a_stop_at_any_moment_loses_and_doubles_nothing(
     assert content(store) == [*expected, (9, 9)]
 
 
+def test_task_output_left_by_a_killed_write_is_never_published(spark, store):
+    before = content(store)
+    for staging in ("_temporary/0/task_1_0_m_0", ".spark-staging-1/_temporary/0/task_1_0_m_0"):
+        readings(spark, (9, 9)).write.parquet(f"{store.path}/{staging}/segment=1")
+    store.append(readings(spark, (9, 9)))
+    assert content(store) == [*before, (9, 9)]
+
+
 def test_all_record_fields_survive_the_json_store(spark, warehouse, odd):
     activities = Tables(spark, odd).activities
     warehouse.records.append(activities)

@@ -8,7 +8,7 @@ from tests.rows import LANDED, activity, bundle, delivery, frame, payload, sampl
 from wattmill import schemas
 from wattmill.sources.warehouse import Warehouse
 from wattmill.streaming.ingest import IngestStream
-from wattmill.streaming.landing import Landing, instalments
+from wattmill.streaming.landing import Landing, even_cuts, instalments
 from wattmill.streaming.late_uploads import LateUploadStream
 from wattmill.streaming.pairing import PairingStream
 from wattmill.streaming.stretches import StretchStream
@@ -50,7 +50,7 @@ def replay_last_batch(job, root):
 
 def test_instalments_hold_every_row_once_and_in_order(spark):
     rows = spark.range(30).selectExpr("if(id % 10 > 0, id DIV 4, NULL) AS at")
-    parts = [values(part) for part in instalments(rows, "at", 3)]
+    parts = [values(part) for part in instalments(rows, "at", even_cuts(rows, "at", 3))]
     assert all(parts)
     assert parts[2][:3] + parts[0] + parts[1] + parts[2][3:] == values(rows)
 

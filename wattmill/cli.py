@@ -48,7 +48,7 @@ def _weekly_energy(warehouse: Warehouse) -> None:
 
 def _distributions(warehouse: Warehouse, lookback_weeks: int, as_of: datetime | None) -> None:
     """Save the weekly distributions and those of the latest week."""
-    stores = (warehouse.reports, warehouse.samples.read(), warehouse.records.read())
+    stores = (warehouse.reports, warehouse.samples.read(), reports.reported_fields(warehouse))
     reports.publish_weekly_distributions(*stores, lookback_weeks, as_of)
     _preview(reports.publish_latest_week(*stores, as_of))
 
@@ -98,11 +98,9 @@ def _export_folders(
     layouts.write_workout_folders(recent, workout_folders)
 
 
-def _compact(warehouse: Warehouse) -> None:
-    """Rewrite the samples into the warehouse's folders by starting week."""
-    stores = (warehouse.samples.read(), warehouse.records.read())
-    layouts.write_week_folders(*stores, warehouse.week_folders_path)
-    print(f"samples by week saved under {warehouse.week_folders_path}")
+def _compact(warehouse: Warehouse, week_folders: str) -> None:
+    """Write a copy of the samples in folders by starting week."""
+    layouts.write_week_folders(warehouse.samples.read(), warehouse.records.read(), week_folders)
 
 
 def _stream_ingest(warehouse: Warehouse, feed: Landing, bundles: Landing) -> None:
@@ -184,6 +182,7 @@ _PATH_HELP = {
     "recordings": "Parquet of recordings kept as raw JSON",
     "record_files": "folder of JSON records",
     "workout_folders": "folder of activity_id=ID folders",
+    "week_folders": "new folder for the start_week=DATE folders",
 }
 
 _LANDED_SCHEMAS = {

@@ -2,17 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.core.session import shuffle_partitions
-from wattmill.core.sizing import fits_broadcast
+from wattmill.core.sizing import fits_broadcast, sized_for_join
 from wattmill.functions.arithmetic import single_bit
 
-# A key outside the most frequent thousand holds about a thousandth of the rows at most.
-_HOT_KEYS = 1_000
+# A key is hot if it holds one in this many rows, so there are never more hot keys than that.
+_HOT_ONE_IN = 1_000
 _HOT_KEY_SAMPLE = 0.01
 
+# Salts are hashed to tasks, so it takes several per task to fill the tasks evenly.
+_SALTS_PER_TASK = 8
+
 # The Bloom filter never has more than this many 64-bit words, whatever the number of keys.
 _FILTER_WORDS = 1 << 22
 
@@ -22,41 +25,56 @@ def lookup(
     table: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    few_match: bool = False,
+    salt_by: Sequence[str] | None = None,
+    typical_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key; ``how`` is ``inner`` or ``left``.
 
-    A table that fits is broadcast. Otherwise the most frequent keys are salted: their rows stay
-    spread over many tasks, and their table row is copied to each. The sample that finds those
-    keys decides only where rows go, never what comes out.
+    A table that fits is broadcast. Otherwise the hot keys are salted: their rows are spread over
+    all tasks, and their table row is copied to each. The sample that finds those keys decides only
+    where rows go, never what comes out. A stream cannot be sampled and needs ``typical_rows``.
 
-    With ``few_match``, an inner join drops most rows without a partner before they are shuffled.
+    The salt is a hash of the row. Naming a few ``salt_by`` columns lets the scan skip the others.
     """
-    keys = list(keys)
+    keys, table = list(keys), sized_for_join(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    if few_match and how == "inner":
-        rows = _bloom_filtered(rows, table, keys)
-    salts = shuffle_partitions(rows.sparkSession)
-    is_hot = F.xxhash64(*keys).isin(_frequent_key_hashes(rows, keys))
-    # The input partition is a salt that splits identical rows and is the same on a task's retry.
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    hot = _hot_key_hashes(rows if typical_rows is None else typical_rows, keys)
+    is_hot = _key_hash(rows, keys).isin(hot)
+    salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    # The input partition splits even identical rows. Unlike a random number, a retry repeats it.
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *(salt_by or rows.columns)), F.lit(salts))
+    salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _frequent_key_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
-    drawn = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(_HOT_KEY_SAMPLE, seed=0)
-    frequent = drawn.groupBy("key_hash").count().orderBy(F.desc("count")).limit(_HOT_KEYS)
-    return [row.key_hash for row in frequent.collect()]
-
+def probably_in(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every row whose key is in the table, and few of the others, without a shuffle.
 
-def _bloom_filtered(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
-    """Every row whose key is in the table, and few of the others."""
-    key_hash = F.xxhash64(*keys)
+    It goes ahead of a join in which most rows have no partner. Keys that do not fit a broadcast
+    are condensed into a Bloom filter of bounded size.
+    """
+    table = sized_for_join(table.select(*keys))
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), "left_semi")
+    key_hash = _key_hash(rows, keys)
     word = F.pmod(key_hash, F.lit(_FILTER_WORDS))
     bits = single_bit(F.shiftright(key_hash, 32)).bitwiseOR(single_bit(F.shiftright(key_hash, 48)))
     words = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
     return rows.join(F.broadcast(words), may_match, "left_semi")
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys in the types they have in ``rows``, so that both sides agree on it."""
+    return F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
+
+
+def _hot_key_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
+    drawn = rows.select(_key_hash(rows, keys).alias("key_hash")).sample(_HOT_KEY_SAMPLE, seed=0)
+    counts = drawn.rollup("key_hash").count()
+    largest = dict(counts.orderBy(F.desc("count")).limit(1 + _HOT_ONE_IN).collect())
+    total = largest.pop(None, 0)
+    return [key_hash for key_hash, count in largest.items() if count * _HOT_ONE_IN >= total]

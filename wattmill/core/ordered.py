@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattmill.core.scratch import pin
-from wattmill.functions.arithmetic import ColumnOrName, any_of, or_zero
+from wattmill.functions.arithmetic import ColumnOrName, any_of
 
 SLICE = "_slice"
 
@@ -117,5 +117,5 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
         shifts[slice_id] = numbered + 1 - first_position
         numbered += size
     by_slice = ", ".join(f"{shifts.get(at, 0)}L" for at in range(max(shifts, default=0) + 1))
-    number = F.col("_position") + or_zero(F.expr(f"array({by_slice})[{SLICE}]"))
+    number = F.col("_position") + F.expr(f"array({by_slice})[{SLICE}]")
     return positioned.select(number.alias(name), *rows.columns)

@@ -6,6 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from wattmill.core import files
+from wattmill.core.session import is_local
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -34,7 +35,7 @@ def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return named
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="wattmill-"))
     return context.getCheckpointDir()

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Settings that only affect speed and display. Results are the same in any session.
@@ -26,13 +26,18 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the preferred settings, unless the cluster or ``settings`` choose others."""
     builder = SparkSession.builder.appName("wattmill").config(map=dict(settings or {}))
     spark = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false").getOrCreate()
-    chosen: SparkConf = spark.sparkContext.getConf()
+    chosen = spark.sparkContext.getConf()
     for name, value in PREFERRED_SETTINGS.items():
         if not chosen.contains(name):
             spark.conf.set(name, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on one machine rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,28 +1,46 @@
-"""Decisions that depend on how large a table is. They use file sizes and so cost no job."""
+"""Decisions that depend on how large a table is."""
 
 from pyspark.sql import Column, DataFrame
 
-# Below this many stored bytes per core, a scan has too few splits to keep all cores busy.
+from wattmill.core.scratch import pin
+
+# Spark's scans give a task about this many stored bytes at least, however many cores are idle.
 _BYTES_PER_SPLIT = 4 << 20
 
+# Costly work on each row already pays for a task of its own at this size.
+_BYTES_WORTH_A_TASK = 128 << 10
+
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The size by which Spark itself plans joins."""
+    """The size by which Spark itself plans joins. It comes from file sizes and costs no job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= _broadcast_limit(rows)
+
+
+def sized_for_join(table: DataFrame) -> DataFrame:
+    """The smaller side of a join, pinned if its estimate alone would rule out a broadcast.
+
+    Estimates ignore how much filters and aggregations remove. Writing the small side to learn its
+    true size costs little against shuffling the large one.
+    """
+    return pin(table) if 0 <= _broadcast_limit(table) < estimated_bytes(table) else table
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Share out a table of few splits over all cores, ahead of costly work on each row.
+    """Share out a table of few splits over the idle cores, ahead of costly work on each row.
 
     A large table already has enough splits and is not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) >= cores * _BYTES_PER_SPLIT:
+    if rows.isStreaming:
         return rows
-    return rows.repartition(cores, *keys)
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks, *keys) if tasks > 1 + size // _BYTES_PER_SPLIT else rows
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -14,6 +14,11 @@ from wattmill.sources.warehouse import Warehouse
 PUBLISHED_LOOKBACK_WEEKS = 24
 
 
+def reported_fields(warehouse: Warehouse) -> DataFrame:
+    """The record fields that reports use, pinned so that several reports parse the JSON once."""
+    return pin(warehouse.records.read().select("id", "start_date", "kilojoules"))
+
+
 def publish_weekly_energy(folder: ReportFolder, activities: DataFrame) -> DataFrame:
     """Save kilojoules per week over all history."""
     return _publish(folder, "weekly-energy", energy.weekly_energy(activities))
@@ -58,8 +63,7 @@ def refresh(
     """
     ingest(warehouse, feed, bundles)
     folder, samples = warehouse.reports, warehouse.samples.read()
-    # The reports read the records four times between them; the JSON is parsed only once.
-    activities = pin(warehouse.records.read().select("id", "start_date", "kilojoules"))
+    activities = reported_fields(warehouse)
     jobs = {
         "weekly_energy": lambda: publish_weekly_energy(folder, activities),
         "weekly_dists": lambda: publish_weekly_distributions(

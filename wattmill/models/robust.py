@@ -72,6 +72,7 @@ def huber_fits(
 
 
 def _fit_in_tasks(points: DataFrame) -> DataFrame:
+    # Nested, so that it is sent whole and executors need not have this package installed.
     def fit(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
         watts, warmth, heartrate, repeats = (
             group[name].to_numpy() for name in ("watts", "warmth", "heartrate", "repeats")

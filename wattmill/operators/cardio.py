@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattmill.core.joins import lookup
 from wattmill.functions.arithmetic import floor_to, summed
 from wattmill.functions.zones import HEART_RATE, MAX_HEARTRATE, MAX_WATTS, POWER, is_working
 from wattmill.operators.seconds import along_block, in_blocks, is_own, per_second
 from wattmill.operators.signals import time_spans
-from wattmill.operators.totals import records, sum_by_record
+from wattmill.operators.totals import attach, records, sum_by_record
 
 TEMPERATURE_BAND = 5
 DECOUPLING_MIN_SECONDS = 600
@@ -65,7 +64,7 @@ def decoupling(samples: DataFrame, min_seconds: int = DECOUPLING_MIN_SECONDS) ->
         return F.sum(F.when(half, F.col("watts"))) / F.sum(F.when(half, F.col("heartrate")))
 
     return (
-        lookup(working, long_enough, ["activity_id"])
+        attach(working, long_enough)
         .groupBy("activity_id")
         .agg(
             F.count("*").alias("sample_count"),

@@ -5,12 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattmill.core.joins import lookup
 from wattmill.core.ordered import Ordering
 from wattmill.core.scratch import pin
 from wattmill.functions.dates import sample_timestamp, seconds_to_hours, week_start
 from wattmill.functions.zones import DEFAULT_ZONES, Zones, index_among
-from wattmill.operators.totals import records
+from wattmill.operators.totals import attach, records
 
 
 def usable(schemes: DataFrame, zones: Sequence[Zones] = DEFAULT_ZONES) -> DataFrame:
@@ -61,7 +60,7 @@ def zone_hours(
         placement[f"{scale.series}_scheme"] = F.col(f"{scale.series}.scheme_id")
         placement[f"{scale.series}_zone"] = F.coalesce(own_zone, scale.index())
     joint = (
-        lookup(samples.where(F.col("time").isNotNull()), workouts, ["activity_id"])
+        attach(samples.where(F.col("time").isNotNull()), workouts)
         .withColumns(placement)
         .groupBy("athlete_id", *placement)
         .count()

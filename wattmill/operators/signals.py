@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattmill.core.joins import lookup
 from wattmill.core.scratch import pin
 from wattmill.functions.arithmetic import (
     any_of,
@@ -17,7 +16,7 @@ from wattmill.functions.arithmetic import (
 from wattmill.functions.dates import seconds_to_hours
 from wattmill.functions.zones import HEART_RATE, MAX_HEARTRATE, MAX_WATTS, Zones
 from wattmill.operators.seconds import along_block, in_blocks, is_own, per_second
-from wattmill.operators.totals import sum_by_week
+from wattmill.operators.totals import attach, sum_by_week
 
 CARRY_SECONDS = 10
 MAX_READING_SECONDS = 15
@@ -95,7 +94,7 @@ def resampled(samples: DataFrame, carry_seconds: int = CARRY_SECONDS) -> DataFra
     Nothing is interpolated, carried backwards or carried past the end of the recording.
     """
     channels = ("watts", "heartrate")
-    seconds = lookup(per_second(samples, *channels), time_spans(samples), ["activity_id"])
+    seconds = attach(per_second(samples, *channels), time_spans(samples))
     block = along_block()
     so_far = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     time = F.col("time")
@@ -154,7 +153,7 @@ def chart_points(samples: DataFrame, points: int = CHART_POINTS) -> DataFrame:
     elapsed, length = F.col("time") - F.col("first"), F.col("last") - F.col("first") + 1
     bucket = whole_quotient(points * elapsed, length).cast("int").alias("bucket")
     return (
-        lookup(timed, time_spans(samples), ["activity_id"])
+        attach(timed, time_spans(samples))
         .groupBy("activity_id", bucket)
         .agg(
             F.min("time").alias("first_time"),

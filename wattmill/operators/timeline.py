@@ -6,11 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattmill.core.joins import lookup
 from wattmill.core.ordered import number_rows
 from wattmill.functions.dates import lookback_cutoff, sample_timestamp
 from wattmill.functions.zones import DEFAULT_ZONES, Zones
-from wattmill.operators.totals import records
+from wattmill.operators.totals import attach, records, samples_of
 
 ANALYSIS_LOOKBACK_WEEKS = 52
 
@@ -41,12 +40,12 @@ def recent_samples(
 ) -> DataFrame:
     """All samples of the ``recent`` workouts, unchanged."""
     candidates, kept = lookback(samples, activities, weeks, as_of)
-    return lookup(candidates, records(kept), ["activity_id"], few_match=True)
+    return samples_of(candidates, records(kept))
 
 
 def with_start(samples: DataFrame, activities: DataFrame, how: str = "inner") -> DataFrame:
     """Give each sample its workout's ``start_date``. A left join keeps samples without a record."""
-    return lookup(samples, records(activities, "start_date"), ["activity_id"], how)
+    return attach(samples, records(activities, "start_date"), how)
 
 
 def on_timeline(samples: DataFrame, activities: DataFrame) -> DataFrame:

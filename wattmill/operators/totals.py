@@ -10,9 +10,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattmill.core.joins import lookup
+from wattmill.core.joins import lookup, probably_in
 from wattmill.core.scratch import pin
-from wattmill.core.sizing import fits_broadcast
+from wattmill.core.sizing import fits_broadcast, sized_for_join
 from wattmill.functions.arithmetic import floor_to, named
 from wattmill.functions.dates import SECONDS_PER_HOUR, sample_timestamp, week_start
 
@@ -25,6 +25,16 @@ def records(activities: DataFrame, *columns: Column | str) -> DataFrame:
     return activities.select(F.col("id").alias("activity_id"), *columns)
 
 
+def attach(samples: DataFrame, workouts: DataFrame, how: str = "inner") -> DataFrame:
+    """Give each sample the columns of its workout's row, however many samples a workout has."""
+    return lookup(samples, workouts, ["activity_id"], how, salt_by=["time"])
+
+
+def samples_of(samples: DataFrame, ids: DataFrame) -> DataFrame:
+    """The samples of a small share of the workouts, given by distinct ``activity_id``."""
+    return attach(probably_in(samples, ids, ["activity_id"]), ids.select("activity_id"))
+
+
 def sum_by_record(
     samples: DataFrame,
     activities: DataFrame,
@@ -60,7 +70,7 @@ def sum_by_week(
     within = within or {}
     timed = samples.where(F.col("time").isNotNull())
     rows = timed.select("activity_id", "time", *named(within), *named(amounts))
-    starts = records(activities, "start_date", *by)
+    starts = sized_for_join(records(activities, "start_date", *by))
     if fits_broadcast(starts):
         placed = rows.join(F.broadcast(starts), "activity_id")
     else:
@@ -75,7 +85,7 @@ def _placed_by_block(
     """Join rows to their starts, a few hours of a recording at a time.
 
     A block that lies within one week is represented by its sums. Only the rare blocks that hold a
-    Monday midnight are read again and joined row by row.
+    Monday midnight are read again and joined second by second.
     """
     rows = rows.withColumn("_block", floor_to("time", _BLOCK_SECONDS))
     block = Window.partitionBy(*_BLOCK)
@@ -87,8 +97,9 @@ def _placed_by_block(
     blocks = pin(sums.join(starts, "activity_id"))
     in_one_week = week_start(sample_timestamp()) == week_start(sample_timestamp(time="_last"))
     divided = pin(blocks.where(~in_one_week).select(*starts.columns, "_block").distinct())
-    single_rows = lookup(rows, divided, _BLOCK, few_match=True)
-    return blocks.where(in_one_week).drop("_last").unionByName(single_rows)
+    seconds = probably_in(rows, divided, _BLOCK).groupBy(*_BLOCK, "time", *within)
+    seconds = seconds.agg(*_sums(amounts)).join(divided, _BLOCK)
+    return blocks.where(in_one_week).drop("_last").unionByName(seconds)
 
 
 def _sums(amounts: Mapping[str, Column]) -> list[Column]:

@@ -10,7 +10,13 @@ from wattmill.jobs import reports
 from wattmill.jobs.reports import PUBLISHED_LOOKBACK_WEEKS
 from wattmill.operators import distributions, energy, timeline
 from wattmill.operators.distributions import LATEST_WEEK_LOOKBACK
-from wattmill.plans.workspace import REFRESH_AS_OF, REPORT_AS_OF, new_report_folder, new_warehouse
+from wattmill.plans.workspace import (
+    REFRESH_AS_OF,
+    REPORT_AS_OF,
+    new_report_folder,
+    new_sample_path,
+    new_warehouse,
+)
 from wattmill.sources import layouts
 from wattmill.sources.tables import Tables
 
@@ -91,7 +97,7 @@ def report_weekly_dists(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_dists_from_compacted(spark: SparkSession, folder: str) -> DataFrame:
     """The main report from samples laid out by week, opening only the folders of its lookback."""
-    tables, root = Tables(spark, folder), new_warehouse(spark).week_folders_path
+    tables, root = Tables(spark, folder), new_sample_path(spark)
     layouts.write_week_folders(tables.samples, tables.activities, root)
     period = (PUBLISHED_LOOKBACK_WEEKS, REPORT_AS_OF)
     samples = layouts.read_week_folders(spark, root, *period)

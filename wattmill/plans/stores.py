@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmill.core.joins import lookup
 from wattmill.core.scratch import pin, scratch_folder
 from wattmill.jobs import ingest, maintenance
 from wattmill.jobs.rollups import WeeklyEnergy, WeeklyPowerZones
 from wattmill.operators import audits, recordings, timeline
 from wattmill.operators.distributions import LATEST_WEEK_LOOKBACK
-from wattmill.operators.totals import records
-from wattmill.plans.workspace import REPORT_AS_OF, new_warehouse
+from wattmill.operators.totals import records, samples_of
+from wattmill.plans.workspace import REPORT_AS_OF, new_sample_path, new_warehouse
 from wattmill.schemas import DOUBLE, LONG, struct
 from wattmill.sources import layouts, mixed
 from wattmill.sources.tables import Tables
@@ -74,7 +73,7 @@ def union_samples_by_name(spark: SparkSession, folder: str) -> DataFrame:
 
 def compact_sample_store(spark: SparkSession, folder: str) -> DataFrame:
     """Totals of each week's folder after the samples were rewritten by starting week."""
-    tables, root = Tables(spark, folder), new_warehouse(spark).week_folders_path
+    tables, root = Tables(spark, folder), new_sample_path(spark)
     layouts.write_week_folders(tables.samples, tables.activities, root)
     workouts = audits.sample_totals(
         layouts.read_week_folders(spark, root), *_CHECKSUM_CHANNELS, by=["start_week"]
@@ -124,7 +123,7 @@ def backfill_missing_samples(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     warehouse = new_warehouse(spark, tables.activities, tables.samples)
     filled = maintenance.backfill_samples(warehouse, tables.channel_files)
-    return lookup(warehouse.samples.read(), filled, ["activity_id"], few_match=True)
+    return samples_of(warehouse.samples.read(), filled)
 
 
 def weekly_energy_merge(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattmill.core.scratch import scratch_folder
 from wattmill.core.session import concurrently
-from wattmill.operators import audits, timeline
+from wattmill.operators import audits
 from wattmill.plans.workspace import new_warehouse
 from wattmill.sources.tables import Tables
 from wattmill.streaming.ingest import IngestStream
-from wattmill.streaming.landing import Landing, instalments
+from wattmill.streaming.landing import Landing, even_cuts, instalments
 from wattmill.streaming.late_uploads import LateUploadStream
 from wattmill.streaming.pairing import PairingStream
 from wattmill.streaming.stretches import StretchStream
@@ -55,11 +55,10 @@ def weekly_zones_stream(spark: SparkSession, folder: str) -> DataFrame:
 def weekly_rollups_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The pooled weekly report over all history, kept current from records and readings."""
     tables = Tables(spark, folder)
-    starts = _Replay(tables.activities.select("start_date", "kilojoules"), "start_date")
-    readings = timeline.on_timeline(tables.samples, tables.activities)
-    readings = _Replay(readings.select("ts", "watts", "heartrate"), "ts")
-    job = PooledReportStream(scratch_folder(spark, "report"), starts.landing, readings.landing)
-    _play(job.run, starts, readings)
+    workouts = _Replay(tables.activities.select("id", "start_date", "kilojoules"), "id")
+    samples = _Replay(tables.samples.select(*_READINGS), "activity_id", workouts.cuts)
+    job = PooledReportStream(scratch_folder(spark, "report"), workouts.landing, samples.landing)
+    _play(job.run, workouts, samples)
     return job.read()
 
 
@@ -91,12 +90,16 @@ def recording_stretches_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class _Replay:
-    """A table, and the folder in which it lands unchanged in the order of one of its columns."""
+    """A table, and the folder in which it lands unchanged in the order of one of its columns.
 
-    def __init__(self, rows: DataFrame, order: str) -> None:
+    Tables that share their ``cuts`` land in step.
+    """
+
+    def __init__(self, rows: DataFrame, order: str, cuts: list[int] | None = None) -> None:
         spark = rows.sparkSession
         self.landing = Landing(spark, scratch_folder(spark, "landing"), rows.schema)
-        self.parts = instalments(rows, order, INSTALMENTS)
+        self.cuts = cuts or even_cuts(rows, order, INSTALMENTS)
+        self.parts = instalments(rows, order, self.cuts)
 
 
 def _play(run: Callable[[], None], *replays: _Replay) -> None:

@@ -22,6 +22,11 @@ def new_warehouse(
     return warehouse
 
 
+def new_sample_path(spark: SparkSession) -> str:
+    """A path that does not exist yet, for another layout of the samples."""
+    return scratch_folder(spark, "layout") + "/samples"
+
+
 def new_report_folder(spark: SparkSession) -> ReportFolder:
     """An empty folder for reports."""
     return ReportFolder(spark, scratch_folder(spark, "reports"))

@@ -57,7 +57,7 @@ class KeyedTable:
         """Add rows without looking at the stored ones. A stop may leave some of them added."""
         self._finish_swap()
         segmented = self._conformed(rows).withColumn(SEGMENT, _segment_per_task())
-        self._writer(segmented).mode("append").partitionBy(SEGMENT).save(self.path)
+        self._write_segments(segmented)
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet."""
@@ -150,7 +150,7 @@ class KeyedTable:
         outdated = self._pending()
         if outdated is None:
             return
-        _replacing(self._writer(self._journaled()), "dynamic").partitionBy(SEGMENT).save(self.path)
+        self._write_segments(self._journaled())
         # A dynamic overwrite does not touch a folder for which there are no rows.
         emptied = set(outdated) - set(self._segments(self._journal))
         folders = [f"{self.path}/{SEGMENT}={name}" for name in emptied]
@@ -158,6 +158,10 @@ class KeyedTable:
         files.write_text(self.spark, self._marker, "")
         self._write_empty(self._journal)
 
+    def _write_segments(self, rows: DataFrame) -> None:
+        """Even for new segments, since append mode would also publish a killed job's leftovers."""
+        _replacing(self._writer(rows), "dynamic").partitionBy(SEGMENT).save(self.path)
+
     def _write_empty(self, folder: str) -> None:
         _replacing(self._writer(files.no_rows(self.spark, self.schema)), "static").save(folder)
 

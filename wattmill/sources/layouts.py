@@ -34,7 +34,7 @@ def read_workout_folders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_week_folders(samples: DataFrame, activities: DataFrame, root: str) -> None:
-    """Rewrite samples into one folder per week in which their workout starts.
+    """Write samples to a new ``root``, with one folder per week in which their workout starts.
 
     Files hold many workouts, in order. Samples without a record go to the folder for a null week.
     """
@@ -43,9 +43,7 @@ def write_week_folders(samples: DataFrame, activities: DataFrame, root: str) ->
     (
         _gathered(dated, "start_week")
         .sortWithinPartitions("start_week", "activity_id", "time")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("start_week")
+        .write.partitionBy("start_week")
         .parquet(root)
     )
 

@@ -22,7 +22,7 @@ _ABSENT = "absent"
 
 
 def write_with_own_types(recordings: DataFrame, channels: Sequence[str], root: str) -> None:
-    """Write each recording with just the channels it has, as integers where all values are whole.
+    """Fill an empty ``root`` with each recording's own channels, as integers where all are whole.
 
     ``recordings`` has ``activity_id``, ``length`` and an array of doubles per channel. Recordings
     of the same shape share a folder, so the number of writes does not grow with the data.
@@ -38,7 +38,7 @@ def write_with_own_types(recordings: DataFrame, channels: Sequence[str], root: s
         rows = positions(alike, ["activity_id"], list(types), F.col("length"))
         narrowed = (F.col(name).cast(kind) for name, kind in types.items())
         typed = rows.select("activity_id", *narrowed)
-        typed.write.mode("overwrite").parquet(f"{root}/{shape}")
+        typed.write.parquet(f"{root}/{shape}")
 
     shapes = files.partition_values(spark, staged, "shape")
     concurrently(spark, *(partial(write, shape) for shape in shapes))
@@ -71,26 +71,26 @@ def _files_by_schema(spark: SparkSession, root: str) -> list[tuple[StructType, l
     if not files.exists(spark, root):
         return []
 
-    def footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = {"path": [], "footer": []}
-            for path in batch["path"].to_pylist():
-                footer = pq.read_metadata(path.removeprefix("file:").replace("s3a://", "s3://", 1))
-                if footer.num_rows == 0:
-                    continue
+    # Nested, so that it is sent whole and executors need not have this package installed.
+    def group_by_footer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        alike = defaultdict(list)
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            footer = pq.read_metadata(path.removeprefix("file:").replace("s3a://", "s3://", 1))
+            if footer.num_rows > 0:
                 # A column that holds only nulls has no type and is as good as absent.
                 fields = footer.schema.to_arrow_schema()
                 typed = sorted((f.name, f.type) for f in fields if not pa.types.is_null(f.type))
-                found["path"].append(path)
-                found["footer"].append(pa.schema(typed).serialize().to_pybytes())
-            yield pa.record_batch(found, schema=pa.schema({"path": "string", "footer": "binary"}))
+                alike[pa.schema(typed).serialize().to_pybytes()].append(path)
+        for schema, paths in alike.items():
+            yield pa.record_batch({"schema": [schema], "paths": [paths]})
 
     options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
     listing = spark.read.format("binaryFile").options(**options).load(root).select("path")
+    found = listing.mapInArrow(group_by_footer, "schema binary, paths array<string>")
     groups = defaultdict(list)
-    for path, footer in listing.mapInArrow(footers, "path string, footer binary").collect():
-        groups[bytes(footer)].append(path)
+    for schema, paths in found.collect():
+        groups[bytes(schema)] += paths
     return [
-        (from_arrow_schema(pa.ipc.read_schema(pa.py_buffer(footer))), paths)
-        for footer, paths in sorted(groups.items())
+        (from_arrow_schema(pa.ipc.read_schema(pa.py_buffer(schema))), paths)
+        for schema, paths in sorted(groups.items())
     ]

@@ -46,11 +46,6 @@ class Warehouse:
         """The Parquet list of new workouts for which the last ingest had no sound bundle."""
         return f"{self.root}/held_back"
 
-    @property
-    def week_folders_path(self) -> str:
-        """The copy of the samples that the last compaction laid out by starting week."""
-        return f"{self.root}/samples_by_week"
-
     def stream_path(self, name: str) -> str:
         """The folder for one streaming job's progress and tables."""
         return f"{self.root}/streams/{name}"

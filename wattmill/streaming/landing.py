@@ -1,5 +1,6 @@
 """Folders in which Parquet files land, and the streams that work them off."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -9,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructField, StructType
 
 from wattmill.core import files
-from wattmill.core.session import overridden, shuffle_partitions
+from wattmill.core.session import is_local, overridden, shuffle_partitions
 from wattmill.schemas import LONG
 
 
@@ -68,8 +69,10 @@ def drain(spark: SparkSession, root: str, **writers: DataStreamWriter) -> None:
 
     Each keeps its progress under ``root`` by its name, and resumes from there on the next call.
     """
-    # Streaming state is not coalesced adaptively, and more partitions than cores only add commits.
-    partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    partitions = shuffle_partitions(spark)
+    if is_local(spark):
+        # State is not coalesced adaptively; on one machine, more partitions only add commits.
+        partitions = min(partitions, spark.sparkContext.defaultParallelism)
     queries = []
     try:
         with overridden(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
@@ -83,13 +86,18 @@ def drain(spark: SparkSession, root: str, **writers: DataStreamWriter) -> None:
             query.stop()
 
 
-def instalments(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
-    """Split a table into parts of about equal size, ascending by a column, to land one by one.
+def even_cuts(rows: DataFrame, column: str, parts: int) -> list[int]:
+    """The values of an integer or timestamp column that cut a table into about equal parts."""
+    fractions = [part / parts for part in range(1, parts + 1)]
+    quantiles = rows.select(F.percentile_approx(F.col(column).cast(LONG), fractions, 100)).first()
+    return (quantiles[0] or [0] * parts)[:-1]
+
+
+def instalments(rows: DataFrame, column: str, cuts: Sequence[int]) -> list[DataFrame]:
+    """Split a table at ascending values of a column, to land it part by part.
 
     Every row is in exactly one part. Rows without a value come last.
     """
     position = F.col(column).cast(LONG)
-    fractions = [part / count for part in range(1, count + 1)]
-    quantiles = rows.select(F.percentile_approx(position, fractions, 100)).first()[0] or [0] * count
-    reached = [F.lit(False), *(position <= cut for cut in quantiles[:-1]), F.lit(True)]
+    reached = [F.lit(False), *(position <= cut for cut in cuts), F.lit(True)]
     return [rows.where((~before | position.isNull()) & now) for before, now in pairwise(reached)]

@@ -5,11 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattmill.core.joins import lookup
+from wattmill.core.joins import lookup, probably_in
+from wattmill.core.scratch import pin
 from wattmill.functions.arithmetic import floor_to
 from wattmill.functions.dates import sample_timestamp
 from wattmill.operators.seconds import merge_spans, merge_spans_within_blocks, own_block
-from wattmill.operators.timeline import with_start
+from wattmill.operators.totals import records
 from wattmill.schemas import LONG, struct
 from wattmill.sources.keyed import KeyedTable
 from wattmill.streaming.landing import BatchLog, Landing, drain
@@ -41,14 +42,15 @@ class StretchStream:
         """Work one batch into the stored stretches; safe to repeat."""
         log = BatchLog(self.samples.spark, f"{self.root}/spans", _SPAN)
         log.write(self._condensed(samples), batch_id)
-        touched = log.read_batch(batch_id).select("activity_id").distinct()
-        spans = lookup(log.read(), touched, ["activity_id"], few_match=True)
+        touched = pin(log.read_batch(batch_id).select("activity_id").distinct())
+        spans = lookup(probably_in(log.read(), touched, ["activity_id"]), touched, ["activity_id"])
         stretches = merge_spans(spans, self.max_pause, **_MERGES)
         self._table.replace(touched, stretches, atomic_insert=False)
 
     def read(self) -> DataFrame:
         """The stretches so far of all workouts that have a record, the open ones included."""
-        return with_start(self._table.read(), self.activities).select(
+        starts = records(self.activities, "start_date")
+        return lookup(self._table.read(), starts, ["activity_id"]).select(
             "activity_id",
             sample_timestamp(time="first").alias("first_ts"),
             sample_timestamp(time="last").alias("last_ts"),

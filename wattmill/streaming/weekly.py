@@ -9,12 +9,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattmill.core.joins import lookup
 from wattmill.core.scratch import pin
 from wattmill.functions.arithmetic import named, or_zero
-from wattmill.functions.dates import seconds_to_hours, week_start
+from wattmill.functions.dates import sample_timestamp, seconds_to_hours, week_start
 from wattmill.functions.zones import DEFAULT_ZONES, indexes
 from wattmill.jobs.rollups import WeeklyEnergy
 from wattmill.operators.distributions import ENERGY_SERIES, zone_seconds
+from wattmill.operators.totals import records
 from wattmill.schemas import DATE, DOUBLE, INT, LONG, STRING, struct
 from wattmill.sources.keyed import KeyedTable
 from wattmill.streaming.landing import Landing, drain
@@ -83,14 +85,15 @@ class WeeklyZonesStream:
 
 @dataclass(frozen=True)
 class PooledReportStream:
-    """The weekly report over all athletes, from streams of records and of samples with a ``ts``.
+    """The weekly report over all athletes, from streams of records and of samples.
 
-    The state is the report itself, 17 rows a week at most, and is stored whole after each batch.
+    Each record lands once, and before the run that takes up its samples. The state is the report
+    itself, 17 rows a week at most, and is stored whole after each batch.
     """
 
     root: str
     activities: Landing
-    timeline: Landing
+    samples: Landing
 
     def run(self) -> None:
         """Take up what has landed since the last run."""
@@ -106,10 +109,11 @@ class PooledReportStream:
         energy = self.activities.stream().select(
             F.col("start_date").alias("ts"), F.lit(ENERGY_SERIES).alias("series"), "kilojoules"
         )
+        timed = self.samples.stream().where(F.col("time").isNotNull())
+        starts = records(self.activities.read(), "start_date")
         zones = (
-            self.timeline.stream()
-            .where(F.col("ts").isNotNull())
-            .select("ts", *named(indexes(DEFAULT_ZONES)))
+            lookup(timed, starts, ["activity_id"], typical_rows=self.samples.read())
+            .select(sample_timestamp().alias("ts"), *named(indexes(DEFAULT_ZONES)))
             .unpivot("ts", None, "series", "zone_idx")
             .where(F.col("zone_idx").isNotNull())
         )
