@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wattmill.functions.arithmetic import floor_to, summed
 from wattmill.functions.zones import HEART_RATE, MAX_HEARTRATE, MAX_WATTS, POWER, is_working
-from wattmill.operators.seconds import along_block, in_blocks, is_own, per_second
+from wattmill.operators.seconds import along_block, is_own, seconds_in_blocks
 from wattmill.operators.signals import time_spans
 from wattmill.operators.totals import attach, records, sum_by_record
 
@@ -89,7 +89,7 @@ def lag_correlations(
         F.when(F.col("watts").between(0, MAX_WATTS), F.col("watts")).alias("power"),
         F.when(F.col("heartrate").between(1, MAX_HEARTRATE), F.col("heartrate")).alias("pulse"),
     )
-    pairs = _lagged_pairs(per_second(plausible, "power", "pulse"), step, max_lag)
+    pairs = _lagged_pairs(plausible, step, max_lag)
     x, y = F.col("power"), F.col("pulse")
     moments = {"pair_count": F.lit(1), "x": x, "y": y, "xx": x * x, "yy": y * y, "xy": x * y}
     sums = (
@@ -113,7 +113,7 @@ def lag_correlations(
     )
 
 
-def _lagged_pairs(seconds: DataFrame, step: int, max_lag: int) -> DataFrame:
+def _lagged_pairs(samples: DataFrame, step: int, max_lag: int) -> DataFrame:
     """Each second's pulse with the power of exactly ``lag_seconds`` earlier.
 
     Among seconds that are a multiple of ``step`` apart, all partners are within the last few rows,
@@ -126,7 +126,7 @@ def _lagged_pairs(seconds: DataFrame, step: int, max_lag: int) -> DataFrame:
         partners[f"power_{back}"] = F.lag("power", back).over(comb)
     one_per_row = F.stack(F.lit(len(partners) // 2), *partners).alias("lag_seconds", "power")
     return (
-        in_blocks(seconds, look_back=max_lag)
+        seconds_in_blocks(samples, ["power", "pulse"], look_back=max_lag)
         .withColumns(partners)
         .where(is_own() & F.col("pulse").isNotNull())
         .select("activity_id", "pulse", one_per_row)

@@ -13,11 +13,10 @@ from wattmill.functions.arithmetic import floor_to, named, whole_quotient
 from wattmill.operators.seconds import (
     BLOCK_SECONDS,
     along_block,
-    in_blocks,
     is_own,
     merge_spans,
     own_block,
-    per_second,
+    seconds_in_blocks,
 )
 from wattmill.operators.totals import records
 
@@ -40,10 +39,11 @@ def rolling_work(samples: DataFrame, durations: Sequence[int]) -> DataFrame:
     The work is null unless all N have a power. It is the difference of two running sums, so a long
     duration costs no more than a short one.
     """
-    seconds = per_second(samples.where(F.col("watts").isNotNull()), "watts")
+    powered = samples.where(F.col("watts").isNotNull())
+    seconds = seconds_in_blocks(powered, ["watts"], look_back=max(durations) - 1)
     block = along_block()
     running = F.sum("watts").over(block.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    seconds = in_blocks(seconds, look_back=max(durations) - 1).withColumn("running", running)
+    seconds = seconds.withColumn("running", running)
     work = {
         f"joules_{n}": F.when(
             F.lag("time", n - 1).over(block) == F.col("time") - (n - 1),
@@ -153,7 +153,9 @@ def hard_efforts(
     samples: DataFrame, above_watts: int = HARD_WATTS, min_seconds: int = HARD_MIN_SECONDS
 ) -> DataFrame:
     """The unbroken stretches of high power in each workout, and the rest before each."""
-    hard = per_second(samples.where(F.col("watts") > above_watts), "watts").select(
+    hard = samples.where((F.col("watts") > above_watts) & F.col("time").isNotNull())
+    hard = hard.groupBy("activity_id", "time").agg(F.max("watts").alias("watts"))
+    hard = hard.select(
         "activity_id",
         F.col("time").alias("first"),
         F.col("time").alias("last"),

@@ -5,20 +5,18 @@ first reduced to one row per second, and the seconds are cut into blocks of two
 partition then holds a few thousand rows at most, however long or repetitive the recording is.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wattmill.functions.arithmetic import floor_to, one_if
+from wattmill.core.session import shuffle_partitions
+from wattmill.functions.arithmetic import floor_to, one_if, single_bit
 
 BLOCK_SECONDS = 7_200
 
-
-def per_second(samples: DataFrame, *channels: str) -> DataFrame:
-    """One row per workout and ``time``, with the greatest reading of each channel."""
-    timed = samples.where(F.col("time").isNotNull())
-    return timed.groupBy("activity_id", "time").agg(*(F.max(name).alias(name) for name in channels))
+# Seconds travel through the shuffles packed this many to a row. It divides the block evenly.
+_SLOT_SECONDS = 16
 
 
 def own_block(time: str = "time") -> Column:
@@ -26,17 +24,46 @@ def own_block(time: str = "time") -> Column:
     return floor_to(time, BLOCK_SECONDS)
 
 
-def in_blocks(seconds: DataFrame, look_back: int = 0, look_ahead: int = 0) -> DataFrame:
-    """Add ``block``, and lend each block the neighbouring seconds that its windows reach for.
+def seconds_in_blocks(
+    samples: DataFrame, channels: Sequence[str], look_back: int = 0, look_ahead: int = 0
+) -> DataFrame:
+    """One row per workout and ``time``, with each channel's greatest reading and its ``block``.
 
-    Drop the borrowed rows with ``is_own`` once the windows are computed.
+    A block also borrows the neighbouring seconds that its windows reach for. Drop those with
+    ``is_own`` once the windows are computed.
     """
-    if look_back + look_ahead > BLOCK_SECONDS:
-        raise ValueError(f"a window cannot reach over more than {BLOCK_SECONDS} seconds")
-    first = floor_to(F.col("time") - look_ahead, BLOCK_SECONDS)
-    last = floor_to(F.col("time") + look_back, BLOCK_SECONDS)
-    blocks = F.when(first == last, F.array(first)).otherwise(F.array(first, last))
-    return seconds.withColumn("block", F.explode(blocks))
+    slot = F.col("slot")
+    first = floor_to(slot - look_ahead, BLOCK_SECONDS)
+    last = floor_to(slot + (_SLOT_SECONDS - 1 + look_back), BLOCK_SECONDS)
+    return (
+        _packed(samples, channels)
+        .withColumn("block", F.explode(F.sequence(first, last, F.lit(BLOCK_SECONDS))))
+        .repartition(shuffle_partitions(samples.sparkSession), "activity_id", "block")
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(_SLOT_SECONDS - 1))))
+        .where(F.bit_get("present", "offset") == 1)
+        .select(
+            "activity_id",
+            "block",
+            (slot + F.col("offset")).alias("time"),
+            *(F.get(name, "offset").alias(name) for name in channels),
+        )
+    )
+
+
+def _packed(samples: DataFrame, channels: Sequence[str]) -> DataFrame:
+    """Drop repeats during the scan, and give each ``slot`` of seconds one array per channel."""
+
+    def greatest_per_second(name: str) -> Column:
+        seconds = (f"max(if(offset = {at}, `{name}`, NULL))" for at in range(_SLOT_SECONDS))
+        return F.expr(f"array({', '.join(seconds)})").alias(name)
+
+    present = F.bit_or(single_bit(F.col("offset"))).alias("present")
+    return (
+        samples.where(F.col("time").isNotNull())
+        .withColumn("offset", F.pmod("time", F.lit(_SLOT_SECONDS)))
+        .groupBy("activity_id", floor_to("time", _SLOT_SECONDS).alias("slot"))
+        .agg(present, *map(greatest_per_second, channels))
+    )
 
 
 def is_own() -> Column:

@@ -15,7 +15,7 @@ from wattmill.functions.arithmetic import (
 )
 from wattmill.functions.dates import seconds_to_hours
 from wattmill.functions.zones import HEART_RATE, MAX_HEARTRATE, MAX_WATTS, Zones
-from wattmill.operators.seconds import along_block, in_blocks, is_own, per_second
+from wattmill.operators.seconds import along_block, is_own, seconds_in_blocks
 from wattmill.operators.totals import attach, sum_by_week
 
 CARRY_SECONDS = 10
@@ -94,12 +94,12 @@ def resampled(samples: DataFrame, carry_seconds: int = CARRY_SECONDS) -> DataFra
     Nothing is interpolated, carried backwards or carried past the end of the recording.
     """
     channels = ("watts", "heartrate")
-    seconds = attach(per_second(samples, *channels), time_spans(samples))
+    seconds = seconds_in_blocks(samples, channels, carry_seconds, carry_seconds)
     block = along_block()
     so_far = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     time = F.col("time")
-    until = F.least(F.lead("time").over(block) - 1, time + carry_seconds, F.col("last"))
-    held = in_blocks(seconds, look_back=carry_seconds, look_ahead=carry_seconds).select(
+    until = F.least(F.lead("time").over(block) - 1, time + carry_seconds)
+    held = seconds.select(
         "activity_id",
         "block",
         "time",
@@ -111,7 +111,8 @@ def resampled(samples: DataFrame, carry_seconds: int = CARRY_SECONDS) -> DataFra
         ),
     )
     second = F.col("second")
-    filled = held.where(is_own()).withColumn("second", F.explode(F.sequence("time", "until")))
+    held = attach(held.where(is_own()), time_spans(samples))
+    filled = held.withColumn("second", F.explode(F.sequence("time", F.least("until", "last"))))
     filled = filled.select(
         "activity_id",
         second.alias("time"),
@@ -134,9 +135,10 @@ def clock_zone_hours(
 
     A reading lasts until the next one. Before a pause, and at the end, it lasts one second.
     """
-    readings = per_second(samples.where(F.col(zones.channel).isNotNull()), zones.channel)
+    recorded = samples.where(F.col(zones.channel).isNotNull())
+    readings = seconds_in_blocks(recorded, [zones.channel], look_ahead=max_reading_seconds)
     step = F.lead("time").over(along_block()) - F.col("time")
-    readings = in_blocks(readings, look_ahead=max_reading_seconds).withColumn("step", step)
+    readings = readings.withColumn("step", step)
     amounts = {
         "reading_count": F.lit(1),
         "seconds": F.when(F.col("step") <= max_reading_seconds, F.col("step")).otherwise(1),
