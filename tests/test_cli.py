@@ -46,8 +46,11 @@ def test_every_query_is_listed_with_its_purpose(capsys):
         ["distributions", "--warehouse=x", "--lookback-weeks=-1"],
         ["distributions", "--warehouse=x", "--as-of=yesterday"],
         ["ingest", "--warehouse=x"],
+        ["ingest", "--warehouse=x", "--feed=no/such/feed", "--bundles=no/such/bundles"],
+        ["weekly-energy", "--warehouse=no/such/warehouse"],
+        ["stream-late", "--warehouse=x", f"--feed={__file__}"],
     ],
 )
-def test_bad_arguments_are_refused_before_spark_starts(arguments):
+def test_bad_arguments_are_refused(spark, arguments):
     with pytest.raises(SystemExit):
         main(arguments)

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wattmill import schemas
+from wattmill.core import files
 from wattmill.core.session import get_session
 from wattmill.jobs import ingest, maintenance, reports
 from wattmill.operators import timeline
@@ -16,7 +17,7 @@ from wattmill.sources import layouts
 from wattmill.sources.tables import Tables
 from wattmill.sources.warehouse import Warehouse
 from wattmill.streaming.ingest import IngestStream
-from wattmill.streaming.landing import Landing
+from wattmill.streaming.landing import Landing, TableStream
 from wattmill.streaming.late_uploads import LateUploadStream
 from wattmill.streaming.pairing import PairingStream
 from wattmill.streaming.stretches import StretchStream
@@ -29,9 +30,10 @@ def _refresh(
     bundles: Landing,
     lookback_weeks: int,
     as_of: datetime | None,
+    per_athlete: bool,
 ) -> None:
     """The daily run: ingest what has landed, then rebuild the three reports."""
-    reports.refresh(warehouse, feed.read(), bundles.read(), lookback_weeks, as_of)
+    reports.refresh(warehouse, feed.read(), bundles.read(), lookback_weeks, as_of, per_athlete)
     print(f"reports saved under {warehouse.reports.root}")
 
 
@@ -172,6 +174,17 @@ _COMMANDS: dict[str, Callable[..., None]] = {
     "queries": _queries,
 }
 
+_NEED_NO_RECORDS = {
+    "refresh",
+    "ingest",
+    "import-tables",
+    "import-folders",
+    "stream-ingest",
+    "stream-energy",
+    "stream-pairs",
+    "stream-late",
+}
+
 _PATH_HELP = {
     "warehouse": "folder of the stores and reports",
     "tables": "folder of input tables, each named like activities.parquet",
@@ -214,12 +227,16 @@ _SETTINGS = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
-    options = vars(_parser().parse_args(arguments))
-    command = _COMMANDS[options.pop("command")]
+    parser = _parser()
+    options = vars(parser.parse_args(arguments))
+    command = options.pop("command")
     if options:
         spark = SparkSession.getActiveSession() or get_session()
         options = {name: _opened(spark, name, value) for name, value in options.items()}
-    command(**options)
+        for opened in options.values():
+            if problem := _problem(command, opened):
+                parser.error(problem)
+    _COMMANDS[command](**options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -238,7 +255,7 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _opened(spark: SparkSession, option: str, value: str):
+def _opened(spark: SparkSession, option: str, value: str) -> object:
     """The object that a path option stands for; any other option as it is."""
     if option in _LANDED_SCHEMAS:
         return Landing(spark, value, _LANDED_SCHEMAS[option])
@@ -249,7 +266,20 @@ def _opened(spark: SparkSession, option: str, value: str):
     return value
 
 
-def _advance(stream) -> None:
+def _problem(command: str, opened: object) -> str | None:
+    """Why a path cannot serve the command. A mistyped warehouse must not pass for an empty one."""
+    if isinstance(opened, Warehouse) and command not in _NEED_NO_RECORDS:
+        if not files.exists(opened.spark, opened.records.path):
+            return f"no records under {opened.root}; ingest or import some first"
+    if isinstance(opened, Landing):
+        if not files.exists(opened.spark, opened.path):
+            return f"nothing has landed at {opened.path}"
+        if command.startswith("stream-") and not files.is_folder(opened.spark, opened.path):
+            return f"a stream watches a folder, but {opened.path} is a file"
+    return None
+
+
+def _advance(stream: TableStream) -> None:
     stream.run()
     _preview(stream.read())
 

@@ -1,10 +1,11 @@
 """File system access through Hadoop, so that any path Spark can read works here too."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves ``path``, and the path in Hadoop's form."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -16,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder."""
+    system, location = locate(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """The values in the ``column=value`` folder names under ``path``, without opening a file."""
     system, location = locate(spark, path)

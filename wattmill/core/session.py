@@ -8,7 +8,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Settings that only affect speed and display. Results are the same in any session.
+# Settings that only affect speed, memory and display. Results are the same in any session.
 PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Readings compress to about four bytes a row, so even small files are worth splitting.
@@ -17,6 +17,11 @@ PREFERRED_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Unlike the legacy default, this type has min/max statistics for a lookback to skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streaming state grows with the number of workouts, so it is kept off the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 _MAX_CONCURRENT_JOBS = 8

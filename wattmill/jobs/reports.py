@@ -56,12 +56,13 @@ def refresh(
     bundles: DataFrame,
     lookback_weeks: int = PUBLISHED_LOOKBACK_WEEKS,
     as_of: datetime | None = None,
+    per_athlete: bool = False,
 ) -> dict[str, DataFrame]:
     """The daily run: ingest what has landed, then rebuild the three reports from the stores.
 
     Every stage can be repeated, so after a stop the same call completes what is missing.
     """
-    ingest(warehouse, feed, bundles)
+    ingest(warehouse, feed, bundles, per_athlete)
     folder, samples = warehouse.reports, warehouse.samples.read()
     activities = reported_fields(warehouse)
     jobs = {

@@ -1,8 +1,8 @@
 """The streaming ingest: keep both stores current as records and bundles land, in any order.
 
-There is no cursor, so backdated and edited workouts are taken up too. Spark's state holds each
-workout's newest delivery and the place of its newest bundle. Readings never enter the state; they
-are fetched from the landing folder when they are due, so landed bundle files must be kept.
+There is no cursor, so backdated and edited workouts are taken up too. Spark's state holds only
+where each workout's newest delivery and newest bundle landed. Their content is fetched from there
+when both have come, so landed files must be kept.
 """
 
 from dataclasses import dataclass
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wattmill import schemas
+from wattmill.core import files
 from wattmill.core.scratch import pin
 from wattmill.operators import bundles as bundle_ops
 from wattmill.operators import feed as feed_ops
@@ -44,41 +44,48 @@ class IngestStream:
     def store(self, workouts: DataFrame, batch_id: int) -> None:
         """Store the complete ones among the workouts that a batch touched; safe to repeat."""
         complete = workouts.where(F.col("delivery").isNotNull() & F.col("bundle").isNotNull())
-        due = pin(complete.select("activity_id", "delivery.*", "bundle.*", "needs_samples"))
-        self._store_samples(due.where("needs_samples"))
+        due = pin(complete.select("activity_id", "delivery", "bundle", "needs_samples"))
+        refetched = due.where("needs_samples")
+        samples = bundle_ops.as_samples(_fetched(self.bundles, refetched, "bundle"))
+        self.warehouse.samples.replace(refetched, samples, atomic_insert=False)
+        records = feed_ops.as_activities(_fetched(self.feed, due, "delivery"))
         ids = due.select(F.col("activity_id").alias("id"))
-        self.warehouse.records.replace(ids, feed_ops.as_activities(due), atomic_insert=False)
-
-    def _store_samples(self, due: DataFrame) -> None:
-        bundle_files = [unquote(row.file) for row in due.select("file").distinct().collect()]
-        if bundle_files:
-            bundles = self.warehouse.spark.read.schema(schemas.BUNDLE).parquet(*bundle_files)
-            samples = bundle_ops.as_samples(bundle_ops.chosen(bundles, due))
-            self.warehouse.samples.replace(due, samples, atomic_insert=False)
+        self.warehouse.records.replace(ids, records, atomic_insert=False)
 
     def _newest(self) -> DataFrame:
         """Each workout's newest delivery and bundle. A mere edit of the record needs no samples."""
         # In a stream this is the batch's own time, which a replay of the batch keeps.
         now = F.current_timestamp()
-        deliveries = feed_ops.readable(self.feed.stream()).select(
-            "activity_id",
-            F.struct("delivery_id", "athlete_id", "payload").alias("delivery"),
-            now.alias("delivered"),
-        )
-        place = F.struct("bundle_id", F.col("_metadata.file_path").alias("file"), now.alias("seen"))
-        bundles = self.bundles.stream().where(bundle_ops.is_sound())
-        bundles = bundles.select("activity_id", place.alias("bundle"))
+
+        def places(landed: DataFrame, kind: str) -> DataFrame:
+            place = F.struct(f"{kind}_id", "file", now.alias("seen"))
+            return landed.select("activity_id", place.alias(kind))
+
+        file = F.col("_metadata.file_path")
+        deliveries = feed_ops.readable(self.feed.stream().withColumn("file", file))
+        bundles = self.bundles.stream().withColumn("file", file).where(bundle_ops.is_sound())
         return (
-            deliveries.unionByName(bundles, allowMissingColumns=True)
+            places(deliveries, "delivery")
+            .unionByName(places(bundles, "bundle"), allowMissingColumns=True)
             .groupBy("activity_id")
             .agg(
                 F.max("delivery").alias("delivery"),
                 F.max("bundle").alias("bundle"),
-                F.min("delivered").alias("first_delivered"),
+                F.min("delivery.seen").alias("first_delivered"),
             )
             .withColumn("needs_samples", now.isin(F.col("bundle.seen"), F.col("first_delivered")))
         )
 
 
+def _fetched(landing: Landing, workouts: DataFrame, kind: str) -> DataFrame:
+    """The landed rows at the places in column ``kind``. Only their files are opened."""
+    places = workouts.select(f"{kind}.*")
+    paths = [unquote(row.file) for row in places.select("file").distinct().collect()]
+    if not paths:
+        return files.no_rows(landing.spark, landing.schema)
+    landed = landing.spark.read.schema(landing.schema).parquet(*paths)
+    return landed.join(places, f"{kind}_id", "left_semi")
+
+
 def _into(quarantine: KeyedTable, rejected: DataFrame) -> DataStreamWriter:
     return rejected.writeStream.foreachBatch(lambda rows, _: quarantine.insert_missing(rows))

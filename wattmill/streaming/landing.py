@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,16 @@ from wattmill.core.session import is_local, overridden, shuffle_partitions
 from wattmill.schemas import LONG
 
 
+class TableStream(Protocol):
+    """A streaming job that keeps one table current."""
+
+    def run(self) -> None:
+        """Take up what has landed since the last run."""
+
+    def read(self) -> DataFrame:
+        """The table as of the last run."""
+
+
 @dataclass(frozen=True)
 class Landing:
     """A folder to which files of one schema are only ever added."""
@@ -73,9 +84,14 @@ def drain(spark: SparkSession, root: str, **writers: DataStreamWriter) -> None:
     if is_local(spark):
         # State is not coalesced adaptively; on one machine, more partitions only add commits.
         partitions = min(partitions, spark.sparkContext.defaultParallelism)
+    settings = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        # A run ends with its data. Expired state can wait for the next one.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
     queries = []
     try:
-        with overridden(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        with overridden(spark, settings):
             for name, writer in writers.items():
                 resumable = writer.option("checkpointLocation", f"{root}/progress/{name}")
                 queries.append(resumable.trigger(availableNow=True).start())
