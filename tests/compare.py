@@ -25,6 +25,11 @@ def ask(folder: str, sql: str) -> pd.DataFrame:
     return connect(folder).sql(catalog.over_shared_tables(sql)).df()
 
 
+def specified(folder: str, name: str) -> pd.DataFrame:
+    """The rows of one SQL specification."""
+    return connect(folder).sql(catalog.specification(name)).df()
+
+
 def assert_matches_specification(result: DataFrame, name: str, folder: str) -> None:
     """Same column names, types and rows, in any order; doubles to nine digits."""
     actual = _without_zones(result.toArrow())

@@ -76,9 +76,9 @@ ODD_BODIES = [
 ]
 
 
-def write(folder: Path) -> str:
+def write(folder: Path, seed: int = 1) -> str:
     """Write all tables and return their folder."""
-    draw = Random(1)
+    draw = Random(seed)
     return write_tables(
         folder,
         activities=_activities(draw),

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import ask
+from tests.compare import ask, specified
 from tests.rows import activity, frame, sample, utc, values
 from wattmill import schemas
 from wattmill.models import advice, clusters, forecast, heart_rate, imputation, robust
@@ -17,25 +17,6 @@ from wattmill.plans import models
 from wattmill.plans.models import FORECAST_WEEKS, LEARN_BEFORE
 from wattmill.sources.tables import Tables
 
-WEEKLY_EXAMPLES = """
-    SELECT sum(kilojoules) AS target, count(*) AS workouts, avg(moving_time / 60) AS mean_minutes,
-           avg(average_watts) AS mean_watts, avg((commute IS TRUE)::INT) AS commute_share,
-           avg((trainer IS TRUE)::INT) AS trainer_share
-    FROM workouts WHERE kilojoules + moving_time + average_watts IS NOT NULL
-    GROUP BY athlete_id, start_week"""
-MONTHLY_EXAMPLES = """
-    WITH months AS (
-        SELECT athlete_id, date_trunc('month', start_date) AS month,
-               sum(watts) / sum(heartrate) AS efficiency, count(*) / 3600 AS hours,
-               avg((watts BETWEEN 189 AND 263)::INT) AS mid, avg((watts > 263)::INT) AS high
-        FROM working GROUP BY ALL HAVING count(*) >= 600)
-    SELECT b.efficiency / a.efficiency AS target, a.mid AS mid_share, a.high AS high_share, a.hours
-    FROM months a JOIN months b USING (athlete_id) WHERE b.month = a.month + INTERVAL 1 MONTH"""
-MINUTES = """
-    SELECT activity_id, floor(time / 60)::BIGINT AS minute, avg(heartrate) AS actual,
-           start_date < TIMESTAMP '2025-05-19' AS is_training
-    FROM working WHERE time IS NOT NULL GROUP BY ALL HAVING count(*) >= 30 ORDER BY ALL"""
-
 
 @pytest.fixture(params=["ordinary", "odd"])
 def folder(request):
@@ -47,12 +28,15 @@ def ordered(rows, *key):
 
 
 @pytest.mark.parametrize(
-    "query, sql",
-    [(models.energy_drivers, WEEKLY_EXAMPLES), (models.distribution_response, MONTHLY_EXAMPLES)],
+    "query, examples_name",
+    [
+        (models.energy_drivers, "weekly_energy_examples"),
+        (models.distribution_response, "monthly_efficiency_examples"),
+    ],
     ids=["energy", "efficiency"],
 )
-def test_ridge_fits_equal_a_direct_solution(spark, folder, query, sql):
-    examples = ask(folder, sql).assign(intercept=1.0)
+def test_ridge_fits_equal_a_direct_solution(spark, folder, query, examples_name):
+    examples = specified(folder, examples_name).assign(intercept=1.0)
     target = examples.pop("target")
     penalty = np.eye(len(examples.columns))[:-1]
     solution = np.linalg.lstsq(np.r_[examples, penalty], np.r_[target, [0] * len(penalty)])[0]
@@ -105,13 +89,7 @@ def test_robust_fits_cope_with_spikes_and_features_that_never_vary(spark, max_po
 
 def test_weeks_lie_in_the_cluster_with_the_nearest_mean(spark, folder):
     weeks = ordered(models.weekly_pattern_clusters(spark, folder), "athlete_id", "week_start")
-    expected = ask(
-        folder,
-        """SELECT avg((watts <= 188)::INT), avg((watts BETWEEN 189 AND 263)::INT),
-                  avg((watts > 263)::INT)
-           FROM readings WHERE series = 'power'
-           GROUP BY athlete_id, week_start ORDER BY athlete_id, week_start""",
-    )
+    expected = specified(folder, "weekly_power_shares")[BAND_SHARES]
     shares = weeks[BAND_SHARES].to_numpy()
     np.testing.assert_allclose(shares, expected)
     centres = weeks.groupby("cluster")[BAND_SHARES].mean()
@@ -132,7 +110,7 @@ def test_clusters_do_not_depend_on_how_the_input_is_split(spark, ordinary):
 
 
 def test_heart_rate_is_predicted_for_every_later_minute(spark, folder):
-    minutes = ask(folder, MINUTES)
+    minutes = specified(folder, "heart_rate_minutes")
     later = minutes[~minutes.is_training].drop(columns="is_training").reset_index(drop=True)
     scored = ordered(models.heart_rate_model(spark, folder), "activity_id", "minute")
     pd.testing.assert_frame_equal(scored[later.columns], later)
@@ -140,7 +118,7 @@ def test_heart_rate_is_predicted_for_every_later_minute(spark, folder):
 
 
 def test_heart_rate_predictions_are_good_without_seeing_the_answer(spark, ordinary):
-    minutes, tables = ask(ordinary, MINUTES), Tables(spark, ordinary)
+    minutes, tables = specified(ordinary, "heart_rate_minutes"), Tables(spark, ordinary)
     scored = ordered(models.heart_rate_model(spark, ordinary), "activity_id", "minute")
     baseline = np.linalg.norm(scored.actual - minutes.actual[minutes.is_training].mean())
     assert np.linalg.norm(scored.actual - scored.predicted) <= 0.6 * baseline
@@ -154,13 +132,7 @@ def test_heart_rate_predictions_are_good_without_seeing_the_answer(spark, ordina
 
 
 def test_energy_is_estimated_for_every_workout_not_learned_from(spark, folder):
-    expected = ask(
-        folder,
-        """SELECT id AS activity_id,
-                  CASE WHEN kilojoules IS NULL THEN 'missing' WHEN device_watts THEN 'holdout'
-                       ELSE 'estimated' END AS role, kilojoules
-           FROM workouts WHERE role <> 'holdout' OR start_date >= '2025-05-19' ORDER BY id""",
-    )
+    expected = specified(folder, "imputation_roles")
     estimates = ordered(models.impute_missing_energy(spark, folder), "activity_id")
     pd.testing.assert_frame_equal(estimates[expected.columns], expected)
     assert estimates.predicted.between(0, 1e6).all()
@@ -193,15 +165,8 @@ def test_completed_weeks_add_the_estimates_to_the_reported_energy(spark, odd):
 
 
 def test_every_active_athlete_gets_a_forecast(spark, folder):
-    expected = ask(
-        folder,
-        """SELECT athlete_id,
-                  coalesce(sum(kilojoules) FILTER (start_week = monday), 0) AS actual,
-                  coalesce(sum(kilojoules) FILTER (start_week = monday - 7), 0) AS previous
-           FROM workouts, (SELECT DATE '2025-05-26' + unnest([0, 7, 14, 21]) AS monday)
-           GROUP BY athlete_id, monday
-           HAVING bool_or(monday - start_week BETWEEN 1 AND 28) ORDER BY athlete_id, monday""",
-    )
+    expected = specified(folder, "forecast_targets")
+    expected["week_start"] = expected.week_start.dt.date
     forecasts = ordered(models.weekly_energy_forecast(spark, folder), "athlete_id", "week_start")
     pd.testing.assert_frame_equal(forecasts[expected.columns], expected)
     assert forecasts.predicted.between(0, 1e6).all()

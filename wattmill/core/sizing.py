@@ -1,5 +1,6 @@
 """Decisions that depend on how large a table is."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 
 from wattmill.core.scratch import pin
@@ -13,7 +14,7 @@ _BYTES_WORTH_A_TASK = 128 << 10
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size by which Spark itself plans joins. It comes from file sizes and costs no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return int(str(_plan(rows).stats().sizeInBytes()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -27,7 +28,10 @@ def sized_for_join(table: DataFrame) -> DataFrame:
     Estimates ignore how much filters and aggregations remove. Writing the small side to learn its
     true size costs little against shuffling the large one.
     """
-    return pin(table) if 0 <= _broadcast_limit(table) < estimated_bytes(table) else table
+    is_plain_scan = _plan(table).children().isEmpty()
+    if is_plain_scan or _broadcast_limit(table) < 0 or fits_broadcast(table):
+        return table
+    return pin(table)
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -42,5 +46,9 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(tasks, *keys) if tasks > 1 + size // _BYTES_PER_SPLIT else rows
 
 
+def _plan(rows: DataFrame) -> JavaObject:
+    return rows._jdf.queryExecution().optimizedPlan()
+
+
 def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

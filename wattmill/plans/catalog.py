@@ -31,7 +31,8 @@ def specified_queries() -> list[str]:
 def specification(name: str) -> str:
     """DuckDB SQL that gives a query's rows from views named after the input tables.
 
-    It is written for clarity, with no thought for scale, and the tests hold the query to it.
+    It is written for clarity, with no thought for scale, and the tests hold the query to it. For a
+    model, only the examples it works on can be stated; those have names of their own.
     """
     return over_shared_tables((_SQL / f"{name}.sql").read_text())
 
