@@ -30,6 +30,11 @@ def specified(folder: str, name: str) -> pd.DataFrame:
     return connect(folder).sql(catalog.specification(name)).df()
 
 
+def ordered(rows: DataFrame, *key: str) -> pd.DataFrame:
+    """A small result in pandas, sorted by its key."""
+    return rows.toPandas().sort_values(list(key), ignore_index=True)
+
+
 def assert_matches_specification(result: DataFrame, name: str, folder: str) -> None:
     """Same column names, types and rows, in any order; doubles to nine digits."""
     actual = _without_zones(result.toArrow())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.rows import frame, values
 from wattmill.core.components import smallest_connected
 from wattmill.core.joins import lookup, probably_in
-from wattmill.core.ordered import SLICE, Ordering, number_rows, with_group_totals
+from wattmill.core.ordered import SLICE, Ordering, number_rows, sorted_evenly, with_group_totals
 from wattmill.core.scratch import pin, scratch_folder
 from wattmill.core.session import concurrently
 from wattmill.schemas import LONG, struct
@@ -64,6 +64,10 @@ def test_running_totals_cross_slices(skewed, at_scale):
         assert values(result, "id", *plain) == values(skewed.withColumns(plain), "id", *plain)
 
 
+def test_a_flood_of_identical_rows_is_sorted_by_several_tasks(skewed):
+    assert largest_share(sorted_evenly(skewed.select("key"), "key"), F.spark_partition_id()) < 0.45
+
+
 def test_identical_rows_are_numbered_without_gaps(skewed, at_scale):
     numbered = values(number_rows(skewed.select("key"), [F.col("key")], "number"))
     assert numbered == [(at, key) for at, (key,) in enumerate(values(skewed, "key"), 1)]

@@ -1,6 +1,5 @@
 """The models, against brute-force fits, held-out data and histories with a known answer."""
 
-from datetime import timedelta
 from random import Random
 
 import numpy as np
@@ -8,10 +7,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import ask, specified
+from tests.compare import ask, ordered, specified
 from tests.rows import activity, frame, sample, utc, values
 from wattmill import schemas
-from wattmill.models import advice, clusters, forecast, heart_rate, imputation, robust
+from wattmill.models import clusters, forecast, heart_rate, imputation, robust
 from wattmill.operators.intensity import BAND_SHARES
 from wattmill.plans import models
 from wattmill.plans.models import FORECAST_WEEKS, LEARN_BEFORE
@@ -23,10 +22,6 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
-def ordered(rows, *key):
-    return rows.toPandas().sort_values(list(key), ignore_index=True)
-
-
 @pytest.mark.parametrize(
     "query, examples_name",
     [
@@ -181,50 +176,3 @@ def test_forecasts_beat_last_week_without_seeing_the_future(spark, plentiful):
     past = Tables(spark, plentiful).activities.where(F.col("start_date") < utc(str(monday)))
     blind = ordered(forecast.forecast_weeks(past, [monday]), "athlete_id")
     np.testing.assert_allclose(blind.predicted, forecasts.predicted[forecasts.week_start == monday])
-
-
-@pytest.fixture(scope="module")
-def responders(spark):
-    """Made-up athletes who train in easy and hard blocks.
-
-    Hard weeks make athlete 1 fitter and athlete 2 less fit, and cost athlete 1 their energy while
-    they raise athlete 2's. Athlete 3 has ridden once.
-    """
-    draw = Random(0)
-    workouts, readings = [activity(0, "2024-01-01", 50.0, athlete_id=3)], [sample(0, 0, 200)]
-    for athlete, benefit in ((1, 1), (2, -1)):
-        fitness = 0
-        blocks = [draw.random() < 0.5 for _ in range(12)]
-        for week, is_hard in enumerate(np.repeat(blocks, 5).tolist()):
-            key, start = 1_000 * athlete + week, utc("2024-01-02") + timedelta(weeks=week)
-            energy = 500.0 - 200 * benefit * is_hard
-            workouts.append(activity(key, start, energy, athlete_id=athlete))
-            for time, watts in enumerate([150] * 2 + [220] * 2 + [300 if is_hard else 150] * 6):
-                readings.append(sample(key, time, watts, 90 + watts // 5 - fitness, temp=20))
-            fitness += benefit if is_hard else -benefit
-    return frame(spark, schemas.SAMPLE, readings), frame(spark, schemas.ACTIVITY, workouts)
-
-
-@pytest.mark.parametrize(
-    "recommend, gain, high_shares",
-    [
-        (advice.for_performance, "expected_heartrate_drop", [0.6, 0, 0]),
-        (advice.for_energy, "expected_energy_gain", [0, 0.6, 0]),
-    ],
-    ids=["performance", "energy"],
-)
-def test_advice_follows_what_has_worked_for_each_athlete(responders, recommend, gain, high_shares):
-    advised = ordered(recommend(*responders), "athlete_id")
-    assert list(advised.high_share) == pytest.approx(high_shares)
-    assert list(np.sign(advised[gain])) == [1, 1, 0]
-
-
-@pytest.mark.parametrize(
-    "query", [models.best_distribution_for_performance, models.best_distribution_for_energy]
-)
-def test_every_athlete_with_power_gets_a_mix_no_worse_than_their_usual(spark, odd, query):
-    advised = ordered(query(spark, odd), "athlete_id")
-    powered = ask(odd, "SELECT DISTINCT athlete_id FROM readings WHERE series = 'power' ORDER BY 1")
-    assert list(advised.athlete_id) == list(powered.athlete_id)
-    np.testing.assert_allclose(advised[BAND_SHARES].sum(axis=1), 1)
-    assert (advised.filter(like="expected_") >= 0).all(axis=None)

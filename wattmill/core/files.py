@@ -1,9 +1,13 @@
 """File system access through Hadoop, so that any path Spark can read works here too."""
 
+from contextlib import AbstractContextManager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wattmill.core.session import overridden
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves ``path``, and the path in Hadoop's form."""
@@ -33,6 +37,12 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
 
+def listing_many_folders(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block a scan lists its folders in a few tasks per core, not in one task each."""
+    tasks = str(4 * spark.sparkContext.defaultParallelism)
+    return overridden(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file; empty if there is none."""
     system, location = locate(spark, path)

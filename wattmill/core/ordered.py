@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattmill.core.scratch import pin
+from wattmill.core.session import shuffle_partitions
 from wattmill.functions.arithmetic import ColumnOrName, any_of
 
 SLICE = "_slice"
@@ -99,13 +100,21 @@ def _slice_totals(
     return rows.groupBy(*part).agg(*partial).withColumns(merged)
 
 
+def sorted_evenly(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
+    """Sort rows over tasks of about equal size, even if a flood of them is identical.
+
+    The input partition breaks ties, so that such a flood can be cut. The number of tasks is fixed,
+    because Spark would merge the pieces again on seeing how well they compress.
+    """
+    marked = rows.withColumn("_origin", F.spark_partition_id())
+    ranges = marked.repartitionByRange(shuffle_partitions(rows.sparkSession), *order, "_origin")
+    return ranges.drop("_origin").sortWithinPartitions(*order)
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Number all rows from 1 in the given order, with one shuffle and no single-task window."""
-    # Ordering ties by input partition lets a flood of identical rows be cut into slices too.
-    marked = rows.withColumn("_origin", F.spark_partition_id())
-    ranges = marked.repartitionByRange(*order, "_origin")
     positioned = pin(
-        ranges.sortWithinPartitions(*order).select(
+        sorted_evenly(rows, *order).select(
             *rows.columns,
             F.spark_partition_id().alias(SLICE),
             F.monotonically_increasing_id().alias("_position"),

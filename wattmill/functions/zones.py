@@ -55,6 +55,8 @@ HEART_RATE_BANDS = Zones("hr", "heartrate", (140, 157))
 MAX_WATTS = 1000
 MAX_HEARTRATE = 210
 
+_USUAL_BREAK_COUNT = 8
+
 
 def indexes(zones: Sequence[Zones]) -> dict[str, Column]:
     """The zone of a sample in each series, by the name of the series."""
@@ -64,12 +66,15 @@ def indexes(zones: Sequence[Zones]) -> dict[str, Column]:
 def index_among(reading: ColumnOrName, breaks: ColumnOrName) -> Column:
     """The zone of a reading under breaks that differ from row to row; null if either is null.
 
-    It is the reading's place when sorted among the breaks. Unlike a filter over the array, that
-    compiles to generated code.
+    The first breaks are compared one by one. Past those, the zone is the reading's place when
+    sorted among the breaks. Unlike a filter over the array, both compile to generated code.
     """
     reading = as_column(reading)
+    index = F.when(reading.isNull() | F.isnull(breaks), None)
+    for zone in range(_USUAL_BREAK_COUNT):
+        index = index.when(reading <= F.get(breaks, zone), zone)
     place = F.array_position(F.sort_array(F.array_append(breaks, reading)), reading)
-    return (place - 1).cast("int")
+    return index.otherwise((place - 1).cast("int"))
 
 
 def lower_bound(label: ColumnOrName) -> Column:

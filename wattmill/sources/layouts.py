@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmill import schemas
-from wattmill.functions.arithmetic import floor_to, or_zero
-from wattmill.functions.dates import SECONDS_PER_DAY, lookback_cutoff, utc_day, week_start
+from wattmill.core.files import listing_many_folders
+from wattmill.core.ordered import sorted_evenly
+from wattmill.functions.dates import lookback_cutoff, utc_day, week_start
 from wattmill.operators.timeline import with_start
 
 _BY_WEEK = schemas.struct(activity_id=schemas.LONG, **schemas.CHANNELS, start_week=schemas.DATE)
@@ -16,8 +17,7 @@ _BY_WEEK = schemas.struct(activity_id=schemas.LONG, **schemas.CHANNELS, start_we
 def write_workout_folders(samples: DataFrame, root: str) -> None:
     """Write ``activity_id=ID`` folders, replacing those of the given workouts and no others."""
     (
-        _gathered(samples, "activity_id")
-        .sortWithinPartitions("activity_id", "time")
+        sorted_evenly(samples, "activity_id", "time")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("activity_id")
@@ -30,7 +30,8 @@ def read_workout_folders(spark: SparkSession, root: str) -> DataFrame:
 
     A channel that a file lacks is null. If number types differ too, use ``mixed.read_by_name``.
     """
-    return spark.read.schema(schemas.SAMPLE).parquet(root).select(schemas.SAMPLE.names)
+    with listing_many_folders(spark):
+        return spark.read.schema(schemas.SAMPLE).parquet(root).select(schemas.SAMPLE.names)
 
 
 def write_week_folders(samples: DataFrame, activities: DataFrame, root: str) -> None:
@@ -40,28 +41,16 @@ def write_week_folders(samples: DataFrame, activities: DataFrame, root: str) ->
     """
     dated = with_start(samples, activities, how="left")
     dated = dated.select(*samples.columns, week_start("start_date").alias("start_week"))
-    (
-        _gathered(dated, "start_week")
-        .sortWithinPartitions("start_week", "activity_id", "time")
-        .write.partitionBy("start_week")
-        .parquet(root)
-    )
+    in_order = sorted_evenly(dated, "start_week", "activity_id", "time")
+    in_order.write.partitionBy("start_week").parquet(root)
 
 
 def read_week_folders(
     spark: SparkSession, root: str, lookback_weeks: int | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Read samples with their ``start_week``. A lookback opens only the folders of its weeks."""
-    samples = spark.read.schema(_BY_WEEK).parquet(root)
+    with listing_many_folders(spark):
+        samples = spark.read.schema(_BY_WEEK).parquet(root)
     if lookback_weeks is None:
         return samples
     return samples.where(F.col("start_week") >= utc_day(lookback_cutoff(as_of, lookback_weeks)))
-
-
-def _gathered(samples: DataFrame, folder: str) -> DataFrame:
-    """Bring a folder's rows together, so that it gets few files.
-
-    A recording that runs for days is split by day, and Spark splits whatever is still too large.
-    """
-    day = floor_to(or_zero("time"), SECONDS_PER_DAY)
-    return samples.withColumn("_day", day).hint("rebalance", folder, "_day").drop("_day")

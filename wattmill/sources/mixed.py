@@ -59,10 +59,11 @@ def read_by_name(spark: SparkSession, root: str, base: StructType | None = None)
     files are grouped by schema and each group gets its own scan.
     """
     table = files.no_rows(spark, base or struct(activity_id=LONG))
-    scans = (
-        spark.read.schema(schema).option("basePath", root).parquet(*paths)
-        for schema, paths in _files_by_schema(spark, root)
-    )
+    with files.listing_many_folders(spark):
+        scans = [
+            spark.read.schema(schema).option("basePath", root).parquet(*paths)
+            for schema, paths in _files_by_schema(spark, root)
+        ]
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans, table)
 
 

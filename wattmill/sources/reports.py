@@ -46,7 +46,8 @@ class ReportFolder:
     def archived(self, monday: date | None = None) -> DataFrame:
         """The archived report of one week, or of all weeks."""
         path = self._archive if monday is None else f"{self._archive}/week_start={monday}"
-        return self.spark.read.schema(_WEEK_REPORT).option("basePath", self._archive).json(path)
+        with files.listing_many_folders(self.spark):
+            return self.spark.read.schema(_WEEK_REPORT).option("basePath", self._archive).json(path)
 
     @property
     def _archive(self) -> str:

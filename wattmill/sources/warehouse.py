@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattmill import schemas
@@ -68,7 +69,7 @@ class Warehouse:
     def load(self, activities: DataFrame | None, samples: DataFrame | None) -> None:
         """Fill a new warehouse with existing history, before anything reads it."""
         if samples is not None:
-            samples = spread(samples, "activity_id", own_block())
+            samples = spread(samples, "activity_id", own_block(), F.spark_partition_id())
         history = ((self.samples, samples), (self.records, activities))
         loads = (partial(store.append, rows) for store, rows in history if rows is not None)
         concurrently(self.spark, *loads)
