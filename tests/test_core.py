@@ -37,6 +37,15 @@ def test_a_salted_lookup_equals_a_plain_join_and_splits_the_hot_key(spark, skewe
     assert largest_share(joined, F.spark_partition_id()) < 0.45
 
 
+def test_a_salted_lookup_survives_the_loss_of_its_shuffle_output(spark, skewed, at_scale):
+    joined = lookup(skewed.repartition(4, "amount"), spark.range(100).toDF("key"), ["key"])
+    rows = joined.toLocalIterator()
+    first = next(rows)
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(row.id for row in (first, *rows)) == list(range(3_000))
+
+
 def test_a_bloom_filter_keeps_every_match_and_drops_the_rest(spark, skewed, at_scale):
     table = spark.range(1, 100, 7).selectExpr("int(id) AS key")
     assert values(probably_in(skewed, table, ["key"])) == values(skewed.where("key % 7 = 1"))

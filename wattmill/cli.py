@@ -21,7 +21,7 @@ from wattmill.streaming.landing import Landing, TableStream
 from wattmill.streaming.late_uploads import LateUploadStream
 from wattmill.streaming.pairing import PairingStream
 from wattmill.streaming.stretches import StretchStream
-from wattmill.streaming.weekly import WeeklyEnergyStream, WeeklyZonesStream
+from wattmill.streaming.weekly import PooledReportStream, WeeklyEnergyStream, WeeklyZonesStream
 
 
 def _refresh(
@@ -120,6 +120,11 @@ def _stream_zones(warehouse: Warehouse, samples: Landing) -> None:
     _advance(WeeklyZonesStream(warehouse.stream_path("zones"), samples, warehouse.records.read()))
 
 
+def _stream_report(warehouse: Warehouse, activities: Landing, samples: Landing) -> None:
+    """Bring the pooled weekly report over all history up to date."""
+    _advance(PooledReportStream(warehouse.stream_path("report"), activities, samples))
+
+
 def _stream_stretches(warehouse: Warehouse, samples: Landing) -> None:
     """Bring the stretches between the pauses of each recording up to date."""
     _advance(StretchStream(warehouse.stream_path("stretches"), samples, warehouse.records.read()))
@@ -167,6 +172,7 @@ _COMMANDS: dict[str, Callable[..., None]] = {
     "stream-ingest": _stream_ingest,
     "stream-energy": _stream_energy,
     "stream-zones": _stream_zones,
+    "stream-report": _stream_report,
     "stream-stretches": _stream_stretches,
     "stream-pairs": _stream_pairs,
     "stream-late": _stream_late,
@@ -181,6 +187,7 @@ _NEED_NO_RECORDS = {
     "import-folders",
     "stream-ingest",
     "stream-energy",
+    "stream-report",
     "stream-pairs",
     "stream-late",
 }
@@ -190,6 +197,7 @@ _PATH_HELP = {
     "tables": "folder of input tables, each named like activities.parquet",
     "feed": "Parquet of landed record deliveries",
     "bundles": "Parquet of landed channel bundles",
+    "activities": "Parquet of landed typed records",
     "samples": "Parquet of landed readings",
     "deletions": "Parquet of deletion notices",
     "recordings": "Parquet of recordings kept as raw JSON",
@@ -201,6 +209,7 @@ _PATH_HELP = {
 _LANDED_SCHEMAS = {
     "feed": schemas.DELIVERY,
     "bundles": schemas.BUNDLE,
+    "activities": schemas.ACTIVITY,
     "samples": schemas.SAMPLE,
     "deletions": schemas.DELETION,
     "recordings": schemas.CHANNEL_FILE,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wattmill.functions.arithmetic import floor_to, summed
 from wattmill.functions.zones import HEART_RATE, MAX_HEARTRATE, MAX_WATTS, POWER, is_working
-from wattmill.operators.seconds import along_block, is_own, seconds_in_blocks
+from wattmill.operators.seconds import along_block, is_own, slots_in_blocks, unpacked
 from wattmill.operators.signals import time_spans
 from wattmill.operators.totals import attach, records, sum_by_record
 
@@ -116,20 +116,20 @@ def lag_correlations(
 def _lagged_pairs(samples: DataFrame, step: int, max_lag: int) -> DataFrame:
     """Each second's pulse with the power of exactly ``lag_seconds`` earlier.
 
-    Among seconds that are a multiple of ``step`` apart, all partners are within the last few rows,
-    so one window replaces a self-join per lag.
+    In slots that are ``step`` seconds wide, a second's partners have its own place in the last few
+    slots. One window over the slots thus replaces a self-join for every lag.
     """
-    comb = along_block(F.pmod("time", F.lit(step)))
+    channels, block = ["power", "pulse"], along_block()
     partners = {}
     for back in range(max_lag // step + 1):
-        partners[f"lag_{back}"] = F.col("time") - F.lag("time", back).over(comb)
-        partners[f"power_{back}"] = F.lag("power", back).over(comb)
+        partners[f"lag_{back}"] = (F.col("time") - F.lag("time", back).over(block)).cast("int")
+        partners[f"power_{back}"] = F.lag("power", back).over(block)
     one_per_row = F.stack(F.lit(len(partners) // 2), *partners).alias("lag_seconds", "power")
-    return (
-        seconds_in_blocks(samples, ["power", "pulse"], look_back=max_lag)
+    paired = (
+        slots_in_blocks(samples, channels, step, look_back=max_lag)
         .withColumns(partners)
-        .where(is_own() & F.col("pulse").isNotNull())
-        .select("activity_id", "pulse", one_per_row)
-        .where((F.col("lag_seconds") <= max_lag) & F.col("power").isNotNull())
-        .withColumn("lag_seconds", F.col("lag_seconds").cast("int"))
+        .where(is_own())
+        .select("activity_id", "time", "present", "pulse", one_per_row)
+        .where(F.col("lag_seconds") <= max_lag)
     )
+    return unpacked(paired, channels, step).where(F.isnotnull("power") & F.isnotnull("pulse"))

@@ -32,37 +32,40 @@ def seconds_in_blocks(
     A block also borrows the neighbouring seconds that its windows reach for. Drop those with
     ``is_own`` once the windows are computed.
     """
-    slot = F.col("slot")
-    first = floor_to(slot - look_ahead, BLOCK_SECONDS)
-    last = floor_to(slot + (_SLOT_SECONDS - 1 + look_back), BLOCK_SECONDS)
-    return (
-        _packed(samples, channels)
-        .withColumn("block", F.explode(F.sequence(first, last, F.lit(BLOCK_SECONDS))))
-        .repartition(shuffle_partitions(samples.sparkSession), "activity_id", "block")
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(_SLOT_SECONDS - 1))))
-        .where(F.bit_get("present", "offset") == 1)
-        .select(
-            "activity_id",
-            "block",
-            (slot + F.col("offset")).alias("time"),
-            *(F.get(name, "offset").alias(name) for name in channels),
-        )
-    )
+    slots = slots_in_blocks(samples, channels, _SLOT_SECONDS, look_back, look_ahead)
+    return unpacked(slots, channels, _SLOT_SECONDS)
 
 
-def _packed(samples: DataFrame, channels: Sequence[str]) -> DataFrame:
-    """Drop repeats during the scan, and give each ``slot`` of seconds one array per channel."""
+def slots_in_blocks(
+    samples: DataFrame, channels: Sequence[str], width: int, look_back: int = 0, look_ahead: int = 0
+) -> DataFrame:
+    """Like ``seconds_in_blocks``, but a row holds ``width`` seconds from ``time`` on, as arrays."""
 
     def greatest_per_second(name: str) -> Column:
-        seconds = (f"max(if(offset = {at}, `{name}`, NULL))" for at in range(_SLOT_SECONDS))
+        seconds = (f"max(if(offset = {at}, `{name}`, NULL))" for at in range(width))
         return F.expr(f"array({', '.join(seconds)})").alias(name)
 
     present = F.bit_or(single_bit(F.col("offset"))).alias("present")
+    first = floor_to(F.col("time") - look_ahead, BLOCK_SECONDS)
+    last = floor_to(F.col("time") + (width - 1 + look_back), BLOCK_SECONDS)
     return (
         samples.where(F.col("time").isNotNull())
-        .withColumn("offset", F.pmod("time", F.lit(_SLOT_SECONDS)))
-        .groupBy("activity_id", floor_to("time", _SLOT_SECONDS).alias("slot"))
+        .withColumn("offset", F.pmod("time", F.lit(width)))
+        .groupBy("activity_id", floor_to("time", width).alias("time"))
         .agg(present, *map(greatest_per_second, channels))
+        .withColumn("block", F.explode(F.sequence(first, last, F.lit(BLOCK_SECONDS))))
+        .repartition(shuffle_partitions(samples.sparkSession), "activity_id", "block")
+    )
+
+
+def unpacked(slots: DataFrame, channels: Sequence[str], width: int) -> DataFrame:
+    """One row for each second that is present in a slot. A slot is at most 64 seconds wide."""
+    readings = {name: F.get(name, "offset") for name in channels}
+    return (
+        slots.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(width - 1))))
+        .where(F.bit_get("present", "offset") == 1)
+        .withColumns({"time": F.col("time") + F.col("offset"), **readings})
+        .drop("offset", "present")
     )
 
 
@@ -71,9 +74,9 @@ def is_own() -> Column:
     return F.col("block") == own_block()
 
 
-def along_block(*also_by: Column) -> WindowSpec:
+def along_block() -> WindowSpec:
     """The window over one block's seconds in time order."""
-    return Window.partitionBy("activity_id", "block", *also_by).orderBy("time")
+    return Window.partitionBy("activity_id", "block").orderBy("time")
 
 
 def merge_spans(spans: DataFrame, max_step: int, **merges: Callable[[str], Column]) -> DataFrame:
