@@ -110,5 +110,6 @@ def _links(nodes: DataFrame) -> DataFrame:
         either_side = F.array(floor_to(F.col(axis) - 1, 2), floor_to(F.col(axis) + 1, 2))
         visitors = visitors.withColumn(box, F.explode(either_side))
     adjacent = all_of(F.abs(F.col(axis) - F.col(f"other.{axis}")) <= 1 for axis in _AXES)
-    met = visitors.join(residents, ["athlete_id", *boxes.values()])
+    # Spark's size estimate misses that the visitors were multiplied, and might broadcast them.
+    met = visitors.join(residents.hint("merge"), ["athlete_id", *boxes.values()])
     return met.where(adjacent & (F.col("high") > F.col("low"))).select("high", "low")

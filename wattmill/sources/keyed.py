@@ -79,11 +79,13 @@ class KeyedTable:
         That halves the writing, and is safe if the call is repeated after a stop.
         """
         self._finish_swap()
-        if keys.isEmpty():
+        leading = F.col(self.key[0])
+        lowest, highest = keys.agg(F.min(leading), F.max(leading)).first()
+        if lowest is None:
             return
         marks = keys.select(*self.key, F.lit(True).alias("_replaced"))
         stored = self._stored()
-        outdated = self._segments_to_rewrite(stored, marks)
+        outdated = self._segments_to_rewrite(stored.where(leading.between(lowest, highest)), marks)
         if not outdated and not atomic_insert:
             self.append(rows)
             return
@@ -129,11 +131,11 @@ class KeyedTable:
     def _journaled(self) -> DataFrame:
         return self.spark.read.schema(self._segmented_schema).parquet(self._journal)
 
-    def _segments_to_rewrite(self, stored: DataFrame, keys: DataFrame) -> list[int]:
-        """Those that hold a key. Only the key columns are read, a small part of the files."""
-        if estimated_bytes(stored) <= _SMALL_TABLE_BYTES:
+    def _segments_to_rewrite(self, candidates: DataFrame, keys: DataFrame) -> list[int]:
+        """Those that hold a key. Of Parquet, only key columns within the keys' range are read."""
+        if estimated_bytes(candidates) <= _SMALL_TABLE_BYTES:
             return self._segments(self.path)
-        held = stored.select(*self.key, SEGMENT)
+        held = candidates.select(*self.key, SEGMENT)
         if not fits_broadcast(keys):
             held = held.distinct()
         found = held.join(keys, list(self.key), "left_semi").select(SEGMENT).distinct()
@@ -159,7 +161,7 @@ class KeyedTable:
         self._write_empty(self._journal)
 
     def _write_segments(self, rows: DataFrame) -> None:
-        """Even for new segments, since append mode would also publish a killed job's leftovers."""
+        """Overwrite even new segments: append mode would publish a killed job's leftovers too."""
         _replacing(self._writer(rows), "dynamic").partitionBy(SEGMENT).save(self.path)
 
     def _write_empty(self, folder: str) -> None:
