@@ -25,6 +25,8 @@ def spark() -> SparkSession:
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/Los_Angeles",
+            # A plan that does not compile fails here, instead of quietly running slowly.
+            "spark.sql.codegen.fallback": "false",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         }

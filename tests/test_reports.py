@@ -12,6 +12,7 @@ from wattmill.jobs import reports
 from wattmill.operators import distributions, energy, timeline
 from wattmill.plans.reports import sort_week_zone, sort_weeks
 from wattmill.sources.reports import ReportFolder
+from wattmill.sources.tables import Tables
 
 AS_OF = utc("2024-01-10 12:00")
 FIRST, SECOND, THIRD = date(2024, 1, 1), date(2024, 1, 8), date(2024, 1, 15)
@@ -60,6 +61,11 @@ def test_the_workouts_start_decides_the_lookback(samples, activities):
     assert [row[0] for row in values(enriched, "activity_id")] == [2, 2, 2, 2, 3, 3, 3, 4, 4, 5]
 
 
+def test_a_lookback_after_all_workouts_is_empty(spark, odd):
+    tables = Tables(spark, odd)
+    assert timeline.enriched(tables.samples, tables.activities, 1, utc("2030-01-01")).isEmpty()
+
+
 def test_each_sample_is_one_second_in_its_own_week(samples, activities, either_scale):
     report = distributions.weekly_report(samples, activities, 1, AS_OF)
     seconds = {}

@@ -13,6 +13,8 @@ from wattmill.operators.totals import attach, records, samples_of
 
 ANALYSIS_LOOKBACK_WEEKS = 52
 
+_LARGEST_ID = 2**63 - 1
+
 
 def recent(activities: DataFrame, lookback_weeks: int, as_of: datetime | None = None) -> DataFrame:
     """Workouts that start in the week of ``as_of``, in the full weeks before it, or later.
@@ -32,7 +34,9 @@ def lookback(
     the more they do, the less is read.
     """
     kept = recent(activities, weeks, as_of)
-    return samples.where(F.col("activity_id") >= kept.agg(F.min("id")).scalar()), kept
+    # Spark cannot compile a pushed-down null, so an empty lookback gets the largest bound instead.
+    smallest_id = kept.agg(F.coalesce(F.min("id"), F.lit(_LARGEST_ID))).scalar()
+    return samples.where(F.col("activity_id") >= smallest_id), kept
 
 
 def recent_samples(
