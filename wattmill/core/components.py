@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.core.joins import lookup
-from wattmill.core.scratch import pin
+from wattmill.core.scratch import pin, unpin
 
 
 def smallest_connected(edges: DataFrame) -> DataFrame:
@@ -15,7 +15,11 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     """
     edges = pin(edges)
     while not _is_stars(edges):
-        edges = pin(_link_lower_neighbours(_link_higher_neighbours(edges)))
+        lowest_before = pin(_lowest_neighbours(edges))
+        handed = _link_higher_neighbours(edges, lowest_before)
+        lowest_after = pin(_lowest_neighbours(handed))
+        previous, edges = edges, pin(_link_lower_neighbours(handed, lowest_after))
+        unpin(previous, lowest_before, lowest_after)
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
@@ -23,16 +27,15 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 
 
-def _link_higher_neighbours(edges: DataFrame) -> DataFrame:
+def _link_higher_neighbours(edges: DataFrame, lowest: DataFrame) -> DataFrame:
     """Every node hands its higher neighbours over to its lowest one."""
-    lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    handed = lookup(edges, lowest, ["low"], "left")
+    handed = lookup(edges, lowest.withColumnRenamed("high", "low"), ["low"], "left")
     return handed.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
-def _link_lower_neighbours(edges: DataFrame) -> DataFrame:
+def _link_lower_neighbours(edges: DataFrame, lowest: DataFrame) -> DataFrame:
     """Every node links itself and its lower neighbours to the lowest of them."""
-    linked = lookup(edges, _lowest_neighbours(edges), ["high"])
+    linked = lookup(edges, lowest, ["high"])
     other = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return linked.select(other.alias("high"), F.col("lowest").alias("low")).distinct()
 

@@ -1,13 +1,20 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattmill.core import files
 from wattmill.core.session import is_local
 
+_FOLDER_OF: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_SCOPE: ContextVar[list[DataFrame] | None] = ContextVar("pins", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder that every executor can reach. It goes when the application ends."""
@@ -18,7 +25,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def pin(rows: DataFrame) -> DataFrame:
+def pin(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     """Compute rows once, as a written table, and continue from there.
 
     The result outlives any executor, no longer changes with its inputs, and has a known size by
@@ -26,8 +33,33 @@ def pin(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "pinned")
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.mode("append").parquet(path, compression=compression)
+    pinned = spark.read.schema(rows.schema).parquet(path)
+    _FOLDER_OF[pinned] = path
+    if (scope := _SCOPE.get()) is not None:
+        scope.append(pinned)
+    return pinned
+
+
+def unpin(*pinned: DataFrame) -> None:
+    """Give back the space of tables that ``pin`` returned. Any other table is left alone."""
+    for rows in pinned:
+        if path := _FOLDER_OF.pop(rows, None):
+            system, location = files.locate(rows.sparkSession, path)
+            system.cancelDeleteOnExit(location)
+            system.delete(location, True)
+
+
+@contextmanager
+def temporary_pins() -> Iterator[None]:
+    """Free whatever is pinned within a block, or within a function that this decorates."""
+    pinned: list[DataFrame] = []
+    token = _SCOPE.set(pinned)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        unpin(*pinned)
 
 
 def _shared_folder(spark: SparkSession) -> str:

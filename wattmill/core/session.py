@@ -1,8 +1,11 @@
 """Starting a Spark session and running independent jobs on it side by side."""
 
+import os
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -43,6 +46,17 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let the Python workers of a local session import this package from where it lies.
+
+    On a cluster it is installed on the executors or passed with ``--py-files``.
+    """
+    home, environment = str(Path(__file__).resolve().parents[2]), spark.sparkContext.environment
+    searched = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if is_local(spark) and home not in searched:
+        environment["PYTHONPATH"] = os.pathsep.join([*searched, home])
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -67,5 +81,6 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that the tail of one leaves no executor idle."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        in_session = inheritable_thread_target(spark)
+        futures = [pool.submit(copy_context().run, in_session(action)) for action in actions]
         return [future.result() for future in futures]
