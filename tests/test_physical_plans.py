@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from wattmill.plans import recordings, reports, timeline
+from wattmill.plans import ingest, recordings, reports, timeline
 
 
 @pytest.fixture
@@ -45,3 +45,7 @@ def test_a_lookback_opens_only_its_own_week_folders(spark, odd, plan_of):
 def test_no_window_spans_a_whole_recording(spark, odd, plan_of, query):
     windows = re.findall(r"windowspecdefinition\(\w+#\w+, (\w+)#", plan_of(query(spark, odd)))
     assert set(windows) == {"block"}
+
+
+def test_no_window_frame_shrinks(spark, odd, plan_of):
+    assert "unboundedfollowing" not in plan_of(ingest.activity_version_history(spark, odd))

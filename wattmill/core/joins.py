@@ -28,7 +28,7 @@ def lookup(
     salt_by: Sequence[str] | None = None,
     typical_rows: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` with one row per key; ``how`` is ``inner`` or ``left``.
+    """Join ``rows`` to a ``table`` with few rows per key; ``how`` is ``inner`` or ``left``.
 
     A table that fits is broadcast. Otherwise the hot keys are salted: their rows are spread over
     all tasks, and their table row is copied to each. The sample that finds those keys decides only
@@ -69,7 +69,8 @@ def probably_in(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataF
 
 def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A hash of the keys in the types they have in ``rows``, so that both sides agree on it."""
-    return F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
+    types = (rows.schema[name].dataType.simpleString() for name in keys)
+    return F.xxhash64(*(F.col(name).try_cast(kind) for name, kind in zip(keys, types)))
 
 
 def _hot_key_hashes(rows: DataFrame, keys: list[str]) -> list[int]:

@@ -29,7 +29,6 @@ _COMBINE = {
 
 _EARLIER = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
-_LATER = (1, Window.unboundedFollowing)
 
 
 @dataclass(frozen=True)
@@ -50,26 +49,28 @@ class Ordering:
 
     def earlier(self, rows: DataFrame, **aggregates: Aggregate) -> DataFrame:
         """Add aggregates over the rows of the group that come before each row."""
-        return self._accumulate(rows, aggregates, _EARLIER, _EARLIER)
+        return self._accumulate(rows, aggregates, _EARLIER, F.asc)
 
     def so_far(self, rows: DataFrame, **aggregates: Aggregate) -> DataFrame:
         """Add aggregates over the rows of the group up to and including each row."""
-        return self._accumulate(rows, aggregates, _SO_FAR, _EARLIER)
+        return self._accumulate(rows, aggregates, _SO_FAR, F.asc)
 
     def later(self, rows: DataFrame, **aggregates: Aggregate) -> DataFrame:
         """Add aggregates over the rows of the group that come after each row."""
-        return self._accumulate(rows, aggregates, _LATER, _LATER)
+        # Read backwards the frame grows. A frame that shrinks is summed anew for every row.
+        return self._accumulate(rows, aggregates, _EARLIER, F.desc)
 
     def _accumulate(
         self,
         rows: DataFrame,
         aggregates: dict[str, Aggregate],
         row_frame: tuple[int, int],
-        slice_frame: tuple[int, int],
+        direction: Callable[[str], Column],
     ) -> DataFrame:
         part = [*self.group, SLICE]
-        own_rows = Window.partitionBy(*part).orderBy(*self.order).rowsBetween(*row_frame)
-        other_slices = Window.partitionBy(*self.group).orderBy(SLICE).rowsBetween(*slice_frame)
+        order, slices = map(direction, self.order), direction(SLICE)
+        own_rows = Window.partitionBy(*part).orderBy(*order).rowsBetween(*row_frame)
+        other_slices = Window.partitionBy(*self.group).orderBy(slices).rowsBetween(*_EARLIER)
         carried = {name: f"_carried_{name}" for name in aggregates}
         # Only one group can cross each cut, so there are fewer carries than slices.
         carries = (

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattmill.core.joins import lookup
 from wattmill.core.scratch import pin
 from wattmill.functions.arithmetic import (
     any_of,
@@ -111,7 +112,8 @@ def resampled(samples: DataFrame, carry_seconds: int = CARRY_SECONDS) -> DataFra
         ),
     )
     second = F.col("second")
-    held = attach(held.where(is_own()), time_spans(samples))
+    own, spans = held.where(is_own()), time_spans(samples)
+    held = lookup(own, spans, ["activity_id"], salt_by=["time"], typical_rows=samples)
     filled = held.withColumn("second", F.explode(F.sequence("time", F.least("until", "last"))))
     filled = filled.select(
         "activity_id",
