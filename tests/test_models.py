@@ -67,8 +67,7 @@ def test_robust_fits_reach_the_least_loss(spark, folder):
     assert_least_huber_loss(models.robust_power_hr_fit(spark, folder).collect(), points)
 
 
-@pytest.mark.parametrize("max_points_in_task", [1, 1_000])
-def test_robust_fits_cope_with_spikes_and_features_that_never_vary(spark, max_points_in_task):
+def test_robust_fits_cope_with_spikes_and_features_that_never_vary(spark, either_scale):
     draw = Random(0)
     rows = [sample(0, 0, 200, 150, temp=20)]
     for watts in range(100, 300):
@@ -77,11 +76,22 @@ def test_robust_fits_cope_with_spikes_and_features_that_never_vary(spark, max_po
         rows += [sample(key, None, watts, pulse, temp=temp) for key, temp in temps.items()]
     workouts = [activity(key, "2025-01-06", athlete_id=key) for key in range(4)]
     stores = frame(spark, schemas.SAMPLE, rows), frame(spark, schemas.ACTIVITY, workouts)
-    fits = robust.huber_fits(*stores, max_points_in_task).orderBy("athlete_id").collect()
+    fits = robust.huber_fits(*stores).orderBy("athlete_id").collect()
     assert_least_huber_loss(fits, pd.DataFrame(rows).rename(columns={"activity_id": "athlete_id"}))
     assert fits[1].watts_slope == pytest.approx(0.5, abs=0.02)
 
 
+def test_energy_is_completed_in_a_history_that_has_only_just_begun(spark):
+    measured = [
+        activity(hours, "2026-01-06", 600.0 * hours, device_watts=True, moving_time=3_600 * hours)
+        for hours in range(1, 9)
+    ]
+    unmeasured = activity(9, "2026-01-13", moving_time=14_400)
+    workouts = frame(spark, schemas.ACTIVITY, [*measured, unmeasured])
+    week = imputation.completed_weekly_energy(workouts).where("estimated_count = 1").first()
+    assert week.energy == pytest.approx(2_400, rel=0.05)
+
+
 def test_weeks_lie_in_the_cluster_with_the_nearest_mean(spark, folder):
     weeks = ordered(models.weekly_pattern_clusters(spark, folder), "athlete_id", "week_start")
     expected = specified(folder, "weekly_power_shares")[BAND_SHARES]

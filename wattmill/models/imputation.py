@@ -24,8 +24,8 @@ _PRIOR_WORKOUTS = 2
 _MAX_LOG_ENERGY = 50.0
 
 
-def estimate_energy(activities: DataFrame, learn_before: datetime) -> DataFrame:
-    """Learn from measured workouts that start before ``learn_before``, and predict all others.
+def estimate_energy(activities: DataFrame, learn_before: datetime | None = None) -> DataFrame:
+    """Learn from all measured workouts, or those before ``learn_before``, and predict the others.
 
     ``role`` is ``holdout`` for a later measured workout, by which the model can be checked,
     ``missing`` for one without energy, and ``estimated`` for one whose energy the service guessed.
@@ -33,8 +33,9 @@ def estimate_energy(activities: DataFrame, learn_before: datetime) -> DataFrame:
     features = _features()
     energy = F.col("kilojoules")
     is_measured = F.col("device_watts") & energy.isNotNull()
+    is_early = F.col("start_date") < instant(learn_before) if learn_before else F.lit(True)
     role = (
-        F.when(is_measured & (F.col("start_date") < instant(learn_before)), "training")
+        F.when(is_measured & is_early, "training")
         .when(is_measured, "holdout")
         .when(energy.isNull(), "missing")
         .otherwise("estimated")
@@ -62,9 +63,9 @@ def estimate_energy(activities: DataFrame, learn_before: datetime) -> DataFrame:
     return others.select("activity_id", "role", "kilojoules", predicted.alias("predicted"))
 
 
-def completed_weekly_energy(activities: DataFrame, learn_before: datetime) -> DataFrame:
+def completed_weekly_energy(activities: DataFrame) -> DataFrame:
     """Each athlete's weekly energy over all training: as reported, plus estimates for the rest."""
-    estimates = estimate_energy(activities, learn_before).where(F.col("role") == "missing")
+    estimates = estimate_energy(activities).where(F.col("role") == "missing")
     week = week_start("start_date").alias("week_start")
     return (
         records(activities, "athlete_id", week, "kilojoules")

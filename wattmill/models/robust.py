@@ -1,35 +1,32 @@
 """A fit of heart rate to power and temperature that dropouts and spikes barely bend.
 
-The Huber loss is minimised by reweighted least squares. Equal samples are first counted into
-points, which leaves even the busiest account with few. An athlete whose points are checked to fit
-in a task is solved there; the others are solved by passes of joins and aggregations.
+The Huber loss is minimised for all athletes at once, by passes of one join and one aggregation, so
+no athlete's points gather in a task. Equal samples are first counted into points. Each pass tries
+a few steps between reweighted least squares, which always gains, and Newton's method, which ends
+quickly. They differ in how much curvature they grant to the residuals beyond the threshold.
 
-Both ways stop on a proof. The weighted residuals of a least-squares fit are orthogonal to its
+An athlete is done on a proof. The linearised pulls after such a step are orthogonal to the
 features. Scaled to stay within the threshold, they are a feasible point of the dual problem, and
 its value is a floor that no fit's loss can go below.
 """
 
-from functools import reduce
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattmill.core.joins import lookup
-from wattmill.core.scratch import pin
+from wattmill.core.scratch import pin, unpin
+from wattmill.core.sizing import spread
 from wattmill.functions.arithmetic import or_zero, summed
 from wattmill.functions.zones import MAX_WATTS
 from wattmill.models.curves import STANDARD_TEMP
 from wattmill.models.linear import plane_moments, solve_plane
 from wattmill.operators.totals import sum_by_record
-from wattmill.schemas import DOUBLE, LONG, struct
 
 # Residuals beyond this many beats per minute count linearly instead of by their square.
 THRESHOLD = 10.0
 
-# About 64 MB of points.
-MAX_POINTS_IN_TASK = 2_000_000
+# The shares of their reweighted curvature that outlying residuals keep in the steps of a pass.
+_DAMPINGS = [1.0, 0.25, 0.04, 0.002]
 
 _RELATIVE_TOLERANCE = 5e-4
 _ABSOLUTE_TOLERANCE = 5e-7
@@ -40,19 +37,11 @@ _STALLED = 1e-12
 # Just enough penalty to solve for a feature that never varies.
 _JITTER = 1e-11
 
-_FIT = struct(
-    athlete_id=LONG,
-    sample_count=LONG,
-    intercept=DOUBLE,
-    watts_slope=DOUBLE,
-    temp_slope=DOUBLE,
-    mean_loss=DOUBLE,
-)
+_COEFFICIENTS = ("level", "slope_a", "slope_b")
+_CURVATURE = ("sum_1", "sum_a", "sum_b", "sum_aa", "sum_ab", "sum_bb")
 
 
-def huber_fits(
-    samples: DataFrame, activities: DataFrame, max_points_in_task: int = MAX_POINTS_IN_TASK
-) -> DataFrame:
+def huber_fits(samples: DataFrame, activities: DataFrame) -> DataFrame:
     """Each athlete's intercept, slopes for power and temperature, and mean Huber loss."""
     usable = samples.where(
         F.col("watts").between(1, MAX_WATTS) & F.isnotnull("heartrate") & F.isnotnull("temp")
@@ -63,95 +52,85 @@ def huber_fits(
         "heartrate": F.col("heartrate"),
     }
     points = pin(sum_by_record(usable, activities, {"repeats": F.lit(1)}, ["athlete_id"], point))
-    large = pin(points.groupBy("athlete_id").count().where(F.col("count") > max_points_in_task))
-    if large.isEmpty():
-        return _fit_in_tasks(points)
-    marked = lookup(points, large, ["athlete_id"], "left")
-    small_fits = _fit_in_tasks(marked.where(F.isnull("count")).drop("count"))
-    return small_fits.union(_fit_in_passes(pin(marked.where(F.isnotnull("count")).drop("count"))))
-
-
-def _fit_in_tasks(points: DataFrame) -> DataFrame:
-    # Nested, so that it is sent whole and executors need not have this package installed.
-    def fit(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
-        watts, warmth, heartrate, repeats = (
-            group[name].to_numpy() for name in ("watts", "warmth", "heartrate", "repeats")
-        )
-        share = repeats / repeats.sum()
-        means = np.array([np.sum(share * watts), np.sum(share * warmth)])
-        features = np.stack([np.ones(len(share)), watts - means[0], warmth - means[1]])
-        weight, last_loss = 1.0, np.inf
-        while True:
-            weighted = features * (share * weight)
-            scatter = np.einsum("in,jn->ij", weighted, features)
-            coefficients = np.linalg.lstsq(scatter, np.sum(weighted * heartrate, axis=1))[0]
-            residual = heartrate - np.einsum("i,in->n", coefficients, features)
-            pull = weight * residual
-            pull *= THRESHOLD / max(THRESHOLD, np.abs(pull).max())
-            clipped = np.clip(residual, -THRESHOLD, THRESHOLD)
-            loss = np.sum(share * clipped * (residual - clipped / 2))
-            floor = np.sum(share * pull * (residual - pull / 2))
-            proven = loss <= floor * (1 + _RELATIVE_TOLERANCE) + _ABSOLUTE_TOLERANCE
-            if proven or not loss < last_loss * (1 - _STALLED):
-                break
-            weight, last_loss = THRESHOLD / np.maximum(np.abs(residual), THRESHOLD), loss
-        level, *slopes = coefficients
-        row = (key[0].as_py(), repeats.sum(), level - means @ slopes, *slopes, loss)
-        return pa.table([[value] for value in row], _FIT.names)
-
-    return points.groupBy("athlete_id").applyInArrow(fit, _FIT)
-
-
-def _fit_in_passes(points: DataFrame) -> DataFrame:
-    unfitted = F.lit(None).cast("struct<level: double, slope_a: double, slope_b: double>")
-    start = {"fit": unfitted, "loss": F.lit(float("inf"))}
-    open_fits = pin(_with_next_fit(points.withColumn("weight", F.lit(1.0))).withColumns(start))
-    finished = []
-    while not open_fits.isEmpty():
-        fits = pin(_improve(points, open_fits))
-        finished.append(fits.where("done").select("athlete_id", "sample_count", "fit.*", "loss"))
-        open_fits = fits.where(~F.col("done"))
-    return reduce(DataFrame.union, finished).toDF(*_FIT.names)
-
-
-def _improve(points: DataFrame, fits: DataFrame) -> DataFrame:
-    """Move each athlete on to their ``next_fit``, measure it, and propose the one after."""
-    state = fits.selectExpr("athlete_id", "fit AS last_fit", "loss AS last_loss", "next_fit AS fit")
-    residual, pull = F.col("residual"), F.col("pull")
-    weighted = (
-        lookup(points, state, ["athlete_id"])
-        .withColumn("residual", _residual("fit"))
-        .withColumn("weight", _weight(residual))
-        .withColumn("pull", _weight(or_zero(_residual("last_fit"))) * residual)
+    fits = pin(_least_squares(points))
+    while not (trials := fits.where(~F.col("done"))).isEmpty():
+        improved = _improve(points, trials).unionByName(fits.where("done"), True)
+        previous, fits = fits, pin(improved.hint("rebalance"))
+        unpin(previous)
+    unpin(points)
+    return fits.select("athlete_id", "sample_count", "fit.*", "loss").toDF(
+        "athlete_id", "sample_count", "intercept", "watts_slope", "temp_slope", "mean_loss"
+    )
+
+
+def _least_squares(points: DataFrame) -> DataFrame:
+    """Each athlete without a ``fit`` yet, and the plain least-squares fit as their ``trial``."""
+    sums = points.groupBy("athlete_id").agg(*summed(_moments(F.col("heartrate"), F.lit(1.0))))
+    trial = F.struct(*_COEFFICIENTS)
+    return _solved(sums).select(
+        "athlete_id",
+        F.when(F.lit(False), trial).alias("fit"),
+        F.lit(float("inf")).alias("loss"),
+        F.lit(False).alias("done"),
+        F.lit(1.0).alias("damping"),
+        trial.alias("trial"),
+    )
+
+
+def _improve(points: DataFrame, trials: DataFrame) -> DataFrame:
+    """Make each athlete's best trial their fit, and unless they are done, propose the next ones."""
+    athlete = Window.partitionBy("athlete_id")
+    floor = F.max("floor").over(athlete)
+    proven = F.col("loss") <= floor * (1 + _RELATIVE_TOLERANCE) + _ABSOLUTE_TOLERANCE
+    stalled = F.col("loss") >= F.col("last_loss") * (1 - _STALLED)
+    place = F.row_number().over(athlete.orderBy("loss", "damping"))
+    dampings = F.when(F.col("done"), F.lit(_DAMPINGS[:1])).otherwise(F.lit(_DAMPINGS))
+    curvature = {name: F.expr(f"damping * {name} + (1 - damping) * in_{name}") for name in _CURVATURE}
+    steps = _solved(
+        _measured(points, trials)
+        .withColumns({"done": proven | stalled, "place": place})
+        .where(F.col("place") == 1)
+        .withColumn("damping", F.explode(dampings))
+        .withColumns(curvature)
+    )
+    trial = F.struct(*(F.expr(f"fit.{name} + {name} AS {name}") for name in _COEFFICIENTS))
+    state = ("athlete_id", "sample_count", "fit", "loss", "done", "damping")
+    return steps.select(*state, trial.alias("trial"))
+
+
+def _measured(points: DataFrame, trials: DataFrame) -> DataFrame:
+    """Each trial as a ``fit``, with its loss, its floor and the sums for the steps from there."""
+    residual, before, pull = F.col("residual"), F.col("before"), F.col("pull")
+    kept_curvature = F.when(F.abs(before) > THRESHOLD, F.col("damping")).otherwise(1.0)
+    tried = (
+        lookup(spread(points), trials, ["athlete_id"], typical_rows=points)
+        .withColumns({"residual": _residual("trial"), "before": or_zero(_residual("fit"))})
+        .withColumn("pull", _weight(before) * (before + kept_curvature * (residual - before)))
     )
 
     def mean(value: Column) -> Column:
         return F.sum(F.col("repeats") * value) / F.sum("repeats")
 
-    clipped = F.col("weight") * residual
-    scale = _weight(F.max(F.abs(pull)))
-    measured = _with_next_fit(
-        weighted,
+    clipped, scale = _weight(residual) * residual, _weight(F.max(F.abs(pull)))
+    inlying = _moments(residual, (F.abs(residual) <= THRESHOLD).cast("double"))
+    sums = tried.groupBy("athlete_id", "damping").agg(
         F.sum("repeats").alias("sample_count"),
         mean(clipped * (residual - clipped / 2)).alias("loss"),
         (scale * mean(pull * residual) - scale * scale * mean(pull * pull) / 2).alias("floor"),
+        *summed(_moments(residual, _weight(residual))),
+        *summed({f"in_{name}": inlying[name] for name in _CURVATURE}),
     )
-    proven = F.col("loss") <= F.col("floor") * (1 + _RELATIVE_TOLERANCE) + _ABSOLUTE_TOLERANCE
-    stalled = F.col("loss") >= F.col("last_loss") * (1 - _STALLED)
-    return measured.join(state, "athlete_id").select(
-        "athlete_id", "sample_count", "fit", "loss", "next_fit", (proven | stalled).alias("done")
-    )
+    fits = trials.selectExpr("athlete_id", "damping", "trial AS fit", "loss AS last_loss")
+    return sums.join(fits, ["athlete_id", "damping"])
+
+
+def _moments(target: Column, weight: Column) -> dict[str, Column]:
+    return plane_moments(F.col("watts"), F.col("warmth"), target, weight * F.col("repeats"))
 
 
-def _with_next_fit(points: DataFrame, *measures: Column) -> DataFrame:
-    """Each athlete's least-squares fit under the points' ``weight``, beside other aggregates."""
-    weight = F.col("weight") * F.col("repeats")
-    moments = plane_moments(F.col("watts"), F.col("warmth"), F.col("heartrate"), weight)
-    sums = points.groupBy("athlete_id").agg(*measures, *summed(moments))
+def _solved(sums: DataFrame) -> DataFrame:
     jitters = (_JITTER * (F.col(name) + F.col("sum_1")) for name in ("sum_aa", "sum_bb"))
-    coefficients = ["level", "slope_a", "slope_b"]
-    solved = solve_plane(sums, *jitters).withColumn("next_fit", F.struct(*coefficients))
-    return solved.drop(*moments, *coefficients)
+    return solve_plane(sums, *jitters)
 
 
 def _residual(fit: str) -> Column:

@@ -58,7 +58,7 @@ def impute_missing_energy(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_energy_completed(spark: SparkSession, folder: str) -> DataFrame:
     """Each athlete's weekly energy, with estimates for the workouts that report none."""
-    return imputation.completed_weekly_energy(Tables(spark, folder).activities, LEARN_BEFORE)
+    return imputation.completed_weekly_energy(Tables(spark, folder).activities)
 
 
 def weekly_energy_forecast(spark: SparkSession, folder: str) -> DataFrame:
