@@ -8,6 +8,9 @@ from typing import NamedTuple
 
 import xxhash
 
+# The key of every page's first token.
+ROOT = 0
+
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|</?\Z"
     r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?""",
@@ -92,7 +95,7 @@ class _Page:
     """The tokens so far, the open elements, and the text since the last block boundary."""
 
     def __init__(self) -> None:
-        self.tokens = [Token(0, 0, "html", False)]
+        self.tokens = [Token(ROOT, 0, "html", False)]
         self._stack = [_Open("", 0, False)]
         self._open: Counter[str] = Counter()
         self._texts: list[str] = []
@@ -126,7 +129,8 @@ class _Page:
         is_furniture = bool(marks) or self._stack[-1].is_furniture and tag != "main"
         at = self._stack[-1].block
         if tag in _BLOCKS:
-            self.tokens.append(Token(_key(self._block(), f"\n{tag} {names}"), at, tag, is_furniture))
+            key = _key(self._block(), f"\n{tag} {names}")
+            self.tokens.append(Token(key, at, tag, is_furniture))
             at = len(self.tokens) - 1
         self._stack.append(_Open(tag, at, is_furniture))
         self._open[tag] += 1

@@ -117,7 +117,8 @@ def search(index: Index, queries: DataFrame, k: int = 10, confidence: float = 3.
     shards = max(_parts(index.rows, quantiser.bits), -(-cores // blocks))
 
     def deal(rows: DataFrame, block: Column, shard: Column) -> GroupedData:
-        return rows.withColumns({"block": block, "shard": shard}).groupBy("length", "block", "shard")
+        dealt = rows.withColumns({"block": block, "shard": shard})
+        return dealt.groupBy("length", "block", "shard")
 
     def one_of(parts: int) -> Column:
         return F.pmod(F.xxhash64("vec_id", "embedding"), parts).cast("int")

@@ -50,7 +50,9 @@ def train_tagger(labelled: DataFrame, training: Training = Training()) -> Tagger
     offsets = F.array_append(F.coalesce(around, F.array()), _anywhere(width))
     offset = F.greatest("offset", F.lit(0))
     near = F.filter("spans", lambda span: (span["end"] > offset) & (span["start"] < offset + width))
-    shifted = F.transform(near, lambda span: F.struct(span.kind, span.start - offset, span.end - offset))
+    shifted = F.transform(
+        near, lambda span: F.struct(span["kind"], span["start"] - offset, span["end"] - offset)
+    )
     excerpts = rows.withColumn("offset", F.explode(offsets)).select(
         F.substring("text", offset + 1, width).alias("text"), shifted.alias("spans")
     )
@@ -63,7 +65,8 @@ def bootstrap_tagger(documents: DataFrame, training: Training = Training()) -> T
     excerpt = F.substring("text", _anywhere(training.width) + 1, training.width)
     excerpts = documents.select(excerpt.alias("text")).where(F.col("text") != "")
     texts = [row.text for row in _drawn(excerpts, training)]
-    return _fit(made_up_examples(texts, training.max_examples, training.width, training.seed), training)
+    examples = made_up_examples(texts, training.max_examples, training.width, training.seed)
+    return _fit(examples, training)
 
 
 def find_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:

@@ -40,6 +40,10 @@ _FORMS = {
 }
 _DOMAIN_ENDINGS = ("com", "org", "net", "edu", "io", "de", "fr", "es", "co.uk", "info")
 
+# What stands right before and after a value: mostly a space.
+_LEAD_INS = (*" " * 8, "\n", ": ", " (", " <", ' "', "=")
+_LEAD_OUTS = (*" " * 8, "\n", ". ", ", ", ".\n", ") ", "> ", '" ', "!! ")
+
 
 def made_up_examples(
     excerpts: Sequence[str], count: int, width: int, seed: int = 0
@@ -52,9 +56,9 @@ def made_up_examples(
         kind = random.choice([*_FORMS, "email", None, None])
         value = _filled(random.choice(_FORMS[kind]), words, random)[:width]
         before, after = (random.choice(excerpts) if excerpts else "" for _ in range(2))
-        before += random.choice([" "] * 8 + ["\n", ": ", " (", " <", ' "', "="])
+        before += random.choice(_LEAD_INS)
         before = before.rjust(width)[::-1][: random.randint(0, width - len(value))][::-1]
-        after = random.choice([" "] * 8 + ["\n", ". ", ", ", ".\n", ") ", "> ", '" ', "!! "]) + after
+        after = random.choice(_LEAD_OUTS) + after
         end = len(before) + len(value)
         spans = pattern_spans(before + " " * len(value) + after)
         spans += [Span(kind, len(before), end)] if kind else []

@@ -61,7 +61,7 @@ class Training:
 
 @dataclass(frozen=True)
 class SparseRows:
-    """Row ``r`` has ``values`` at ``features``, in the non-empty range ``bounds[r]:bounds[r+1]``."""
+    """Row ``r`` has ``values`` at ``features``, in ``bounds[r]:bounds[r + 1]``, never empty."""
 
     features: np.ndarray
     values: np.ndarray

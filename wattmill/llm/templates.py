@@ -2,9 +2,9 @@
 
 Tokens that one part of a template emits occur equally often on every page. So Spark sums a hash of
 each token's occurrence vector over all pages of its host, and frequent tokens with equal vectors
-form an equivalence class. A class is valid if it contains an element and hangs from a single other
-valid class; these nest into the template. What a page has between the template's tokens fills its
-slots, and the article is the region whose slots hold most of the host's prose.
+form an equivalence class. A class is valid if it opens with an element and lies within one element
+of another valid class; these nest into the template. What a page has between the template's tokens
+fills its slots, and the article is the region whose slots hold most of the host's prose.
 
 Wording that the template repeats and slots that are mostly links are dropped, without any help
 from the markup. What a page itself declares to be navigation, adverts or comments is dropped too.
@@ -25,7 +25,7 @@ from wattmill.core.joins import lookup
 from wattmill.core.scratch import unpin
 from wattmill.core.sizing import spread
 from wattmill.llm.frames import Input, pieces, stage, text_function
-from wattmill.llm.markup import PARAGRAPHS, Token, tokens_of
+from wattmill.llm.markup import PARAGRAPHS, ROOT, Token, tokens_of
 
 _OCCURRENCE = pa.schema(
     {"host": pa.string(), "is_element": pa.bool_()}
@@ -39,7 +39,7 @@ _STRAY_SHARE = 0.05
 
 
 class _Member(NamedTuple):
-    """A token of a template: its class, its turn in it, and for an element what its slot holds."""
+    """A token of a template: its class, its turn in it, and what its slot holds on a page."""
 
     group: int
     turn: int
@@ -64,12 +64,13 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
         F.sum(F.xxhash64("page", "count").cast("decimal(20)")).alias("vector"),
         F.min("page").alias("first_page"),
         F.max("page").alias("last_page"),
-        *(F.sum(name).alias(name) for name in ("place", "count", "prose", "links")),
+        *(F.sum(name).alias(name) for name in ("place", "prose", "links")),
     )
     # Copies of one page are no evidence of a template.
     tokens = stage(tokens.where(F.col("pages") >= min_pages).where("first_page != last_page"))
-    sizes = tokens.where(F.col("token") == 0).select("host", F.col("pages").alias("host_pages"))
-    frequent = lookup(tokens, sizes, ["host"]).where(F.col("pages") >= min_share * F.col("host_pages"))
+    sizes = tokens.where(F.col("token") == ROOT).select("host", F.col("pages").alias("host_pages"))
+    is_frequent = F.col("pages") >= min_share * F.col("host_pages")
+    frequent = lookup(tokens, sizes, ["host"]).where(is_frequent)
     templates = stage(frequent.groupBy("host").applyInArrow(_nest, "host string, template string"))
     unpin(tokens)
     return templates
@@ -123,23 +124,32 @@ def _nest(frequent: pa.Table) -> pa.Table:
     for token in sorted(tokens.values(), key=lambda token: (token["place"], token["token"])):
         classes[token["vector"]].append(token)
 
+    def lies_in(token: dict, element: int) -> bool:
+        while token["parent"] not in (element, ROOT):
+            token = tokens[token["parent"]]
+        return token["parent"] == element
+
     nested = defaultdict(list)
-    for vector, members in classes.items():
-        outer = {tokens[member["parent"]]["vector"] for member in members} - {vector}
-        if len(outer) == 1 and any(member["is_element"] for member in members):
-            nested[outer.pop()].append(vector)
-    valid = [tokens[0]["vector"]]
+    for vector, (first, *others) in classes.items():
+        is_inner = first["is_element"] and first["token"] != ROOT
+        if is_inner and all(lies_in(other, first["parent"]) for other in others):
+            nested[tokens[first["parent"]]["vector"]].append(vector)
+    valid = [tokens[ROOT]["vector"]]
     for vector in valid:
-        valid.extend(inner for inner in nested.pop(vector, []) if inner != valid[0])
+        valid.extend(nested.pop(vector, []))
 
-    for wording in (token for vector in valid for token in classes[vector]):
-        for amount in () if wording["is_element"] else ("prose", "links"):
-            tokens[wording["parent"]][amount] -= wording[amount]
-    template = [
-        (token["token"], group, turn, token["prose"] / token["count"], token["links"] / token["count"])
+    members = [
+        (token, group, turn)
         for group, vector in enumerate(valid)
         for turn, token in enumerate(classes[vector])
     ]
+    for wording in (token for token, _, _ in members if not token["is_element"]):
+        tokens[wording["parent"]]["prose"] -= wording["prose"]
+        tokens[wording["parent"]]["links"] -= wording["links"]
+    template = [
+        (token["token"], *place, token["prose"] / token["pages"], token["links"] / token["pages"])
+        for token, *place in members
+    ]
     return pa.table({"host": frequent["host"][:1], "template": [json.dumps(template)]})
 
 
@@ -205,10 +215,11 @@ def _main_region(tokens: list[Token], slots: list[int], template: dict[int, _Mem
     by whatever stands beside it on this one page.
     """
     weights = [0.0] * len(tokens)
-    for at in slots:
-        element = tokens[at].parent
-        usual = template.get(tokens[element].key)
-        weights[element] = usual.prose if usual else weights[element] + _prose(tokens[at])
+    roles = [tokens[tokens[at].parent].key for at in slots]
+    fillings = Counter(roles)
+    for at, role in zip(slots, roles):
+        weight = template[role].prose / fillings[role] if role in template else _prose(tokens[at])
+        weights[tokens[at].parent] += weight
     children = defaultdict(list)
     for at in range(len(tokens) - 1, 0, -1):
         if weights[at]:

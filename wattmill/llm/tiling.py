@@ -225,8 +225,11 @@ def _promising_pairs(suspects: DataFrame, items: DataFrame, tiling: Tiling) -> D
     An item's boilerplate seeds are taken as matched without a join, if they cannot reach the
     threshold on their own. So a phrase that many items and many documents share pairs up nothing.
     """
-    seeds = items.select("item", "needed", F.explode("seeds").alias("seed"))
-    seeds = seeds.groupBy("item", "needed", "seed").agg(F.sum(F.lit(tiling.min_tile)).alias("reach"))
+    seeds = (
+        items.select("item", "needed", F.explode("seeds").alias("seed"))
+        .groupBy("item", "needed", "seed")
+        .agg((F.count("*") * tiling.min_tile).alias("reach"))
+    )
     spread_of = seeds.groupBy("seed").agg((F.count("*") > _COMMON_SEED_ITEMS).alias("is_common"))
     common_reach = F.sum(F.when(F.col("is_common"), F.col("reach")).otherwise(0))
     granted = common_reach.over(Window.partitionBy("item"))

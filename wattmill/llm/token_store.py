@@ -75,7 +75,9 @@ def write_tokens(documents: DataFrame, path: str, vocabulary: Vocabulary) -> Non
     starts.fillna(0).write.parquet(f"{path}/starts")
 
 
-def read_tokens(spark: SparkSession, path: str, between: tuple[int, int] | None = None) -> DataFrame:
+def read_tokens(
+    spark: SparkSession, path: str, between: tuple[int, int] | None = None
+) -> DataFrame:
     """The stored documents: ``doc_id``, ``start`` in the whole array, ``n_tokens`` and ``ids``.
 
     ``ids`` are little-endian unsigned 32-bit integers. With ``between``, only the documents from
@@ -132,10 +134,11 @@ def _shard_documents(shard: dict, between: tuple[int, int] | None) -> pa.RecordB
         last = bisect_right(named, between[1] - origin, first)
     offsets = boundaries.select(first, last + 1).astype(np.int64)
     doc_ids = pa.array(named.select(first, min(last, len(named))).view(np.int64) + origin)
+    unnamed = pa.nulls(last - first - len(doc_ids), pa.int64())
     ids = np.frombuffer(shard["ids"], f"<u{shard['id_bytes']}")[offsets[0] : offsets[-1]]
     return pa.record_batch(
         {
-            "doc_id": pa.concat_arrays([doc_ids, pa.nulls(last - first - len(doc_ids), pa.int64())]),
+            "doc_id": pa.concat_arrays([doc_ids, unnamed]),
             "start": shard["start"] + offsets[:-1],
             "n_tokens": np.diff(offsets),
             "ids": packed(ids.astype("<u4"), offsets - offsets[0]),
