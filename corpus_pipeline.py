@@ -1,8 +1,8 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and encode.
 
 A stage takes the session, the documents that the stage before it kept, and the folder that holds
-the tables ``documents``, ``labels`` and ``benchmark``. All but the last return the columns they were
-given, whatever these are called. No stage fails on nulls, repeated rows or an empty table.
+the tables ``documents``, ``labels`` and ``benchmark``. All but the last return the columns they
+were given, whatever these are called. No stage fails on nulls, repeated rows or an empty table.
 
     spark-submit corpus_pipeline.py TABLES OUTPUT
 """
