@@ -6,6 +6,7 @@ with a fixed seed, so that ties, repeats and boundaries are common.
 
 import json
 from datetime import timedelta
+from itertools import zip_longest
 from pathlib import Path
 from random import Random
 
@@ -73,6 +74,12 @@ ODD_BODIES = [
     '{"heartrate":["90",true,[1.5],{"a":1},91],"moving":[true,0,"true",null,false]}',
     '{"latlng":[[1.5,2.5],null],"cadence":[80,81],"time":[0,4000000000]}',
     '{"temp":[1e30],"serial":[123456789012345678901234]}',
+    '{"time":[0,1.5],"x":[{"a":1,"a":2},1],"watts":[138.5,138]}',
+    '{"latlng":[[1,2],[1],[1,2,3],[1,"2"],[null,2]],"grade_smooth":[-1.5,0,null,"1",[]]}',
+]
+ODD_ROUTES = [
+    *("_p~iF~ps|U_ulLnnqC_mqNvxq`@", "????@@", "_cidP_gsia@", "acidP?", "?`gsia@"),
+    *("?", "??_", "?? ", "??\n", "é?", "_____??", "______??"),
 ]
 
 
@@ -81,7 +88,10 @@ def write(folder: Path, seed: int = 1) -> str:
     draw = Random(seed)
     return write_tables(
         folder,
-        activities=_activities(draw),
+        activities=[
+            workout | {"map": {"summary_polyline": route}} if route else workout
+            for workout, route in zip_longest(_activities(draw), ODD_ROUTES * 3)
+        ],
         samples=_samples(draw),
         activity_feed=_feed(draw),
         channel_bundles=_bundles(draw),

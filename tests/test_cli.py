@@ -1,5 +1,7 @@
 """The command line, from landed files to saved reports."""
 
+import json
+
 import pytest
 
 from tests.rows import bundle, delivery, payload, values, write_tables
@@ -20,12 +22,21 @@ def test_an_ingest_and_both_report_commands(spark, tmp_path, capsys):
     main(["distributions", warehouse, "--as-of=2025-01-13", "--lookback-weeks=2"])
 
     def saved(name, *columns):
-        return values(spark.read.json(f"{tmp_path}/warehouse/reports/{name}"), *columns)
+        report = spark.read.json(f"{tmp_path}/warehouse/reports/pooled/name={name}")
+        return values(report, *columns)
 
     assert saved("weekly-energy", "week_start", "energy") == [("2025-01-06", 12.5)]
     assert saved("weekly-dists-2-weeks", "series", "seconds") == [("energy", None), ("power", 2)]
     assert saved("dists-latest-week", "zone") == [("(188, 225]",)]
 
+    main(["athlete-reports", warehouse, "--as-of=2025-01-13"])
+    capsys.readouterr()
+    main(["athlete", warehouse, "--athlete-id=1"])
+    looked_up = [json.loads(line)["report"] for line in capsys.readouterr().out.splitlines()]
+    assert looked_up == ["latest_week", "weekly_dists", "weekly_dists", "weekly_energy"]
+    main(["archive", warehouse])
+    assert capsys.readouterr().out == "2025-01-06\n"
+
 
 def test_a_named_query_is_saved(spark, odd, tmp_path):
     main(["query", "ingest_cursor", f"--tables={odd}", f"--output={tmp_path}/cursor"])

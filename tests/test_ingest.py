@@ -42,7 +42,7 @@ def stored(warehouse):
     return [key for key, in values(records, "id")], [key for key, in values(samples, "activity_id")]
 
 
-def test_a_rerun_changes_no_file_and_rejects_nothing_twice(spark, warehouse, feed, bundles):
+def test_a_rerun_changes_no_file_and_rejects_nothing_twice(warehouse, feed, bundles):
     ingest(warehouse, feed, bundles)
     stores = (warehouse.records, warehouse.samples)
     written = [sorted(store.read().inputFiles()) for store in stores]
@@ -53,7 +53,15 @@ def test_a_rerun_changes_no_file_and_rejects_nothing_twice(spark, warehouse, fee
     rejected = warehouse.rejected_deliveries.read()
     assert values(rejected, "payload", "reason") == [('{"start_date":"2024-', "malformed")]
     assert values(warehouse.rejected_bundles.read(), "bundle_id", "reason") == [(13, "ragged")]
-    assert values(spark.read.parquet(warehouse.held_back_path), "activity_id") == [(13,)]
+    assert values(warehouse.held_back.read(), "activity_id") == [(13,)]
+
+
+def test_a_workout_behind_the_new_cursor_stays_listed_until_it_is_stored(warehouse, feed, bundles):
+    for _ in range(2):
+        ingest(warehouse, feed, bundles.where("activity_id != 11"))
+        assert values(warehouse.held_back.read(), "activity_id") == [(11,), (13,)]
+    maintenance.merge_records(warehouse, feed.where("activity_id = 11"))
+    assert values(warehouse.held_back.read(), "activity_id") == [(13,)]
 
 
 def test_the_cursor_misses_a_backdated_upload_that_a_merge_takes_up(warehouse, feed, bundles):
@@ -72,7 +80,7 @@ def test_a_run_that_stopped_after_its_samples_is_completed(warehouse, feed, bund
 
 
 def test_a_damaged_store_stops_the_ingest(warehouse, feed, bundles, tmp_path):
-    segment = tmp_path / "activities" / "segment=1"
+    segment = tmp_path / "activities" / "month=2025-01-01" / "segment=1"
     segment.mkdir(parents=True)
     # A made-up record, cut off on purpose.
     (segment / "part-0.json").write_text('{"id":1,"start_date":"2025-')

@@ -8,19 +8,33 @@ from wattmill.plans import catalog
 QUERIES = catalog.named_queries()
 
 # The main jobs are also held to their specification on realistic tables.
-MAIN_JOBS = ["daily_refresh", "report_weekly_dists", "scan_activities_json", "enriched_samples"]
+MAIN_JOBS = [
+    "daily_refresh",
+    "enriched_samples",
+    "report_weekly_dists",
+    "route_heatmap",
+    "scan_activities_json",
+]
 
 # Between them, these take every way that is chosen only for large data.
 SCALE_SENSITIVE = [
     "athlete_weekly_dists",
     "activity_version_history",
+    "apply_deletions",
     "chart_downsample",
+    "daily_refresh",
+    "feed_bundle_pairing_stream",
     "hard_efforts",
+    "ingest_stream",
+    "late_uploads_stream",
     "overlapping_workouts",
     "personal_zone_hours",
     "power_hr_zone_matrix",
     "power_record_history",
+    "recording_stretches_stream",
     "sort_samples_by_time",
+    "upsert_activities",
+    "weekly_energy_merge",
     "weekly_energy_ranking",
     "weekly_rollups_stream",
 ]

@@ -1,18 +1,22 @@
 """Replacing rows by key, surviving a stop while doing so, and reading foreign layouts."""
 
 import json
+import re
 from collections import Counter
 from datetime import datetime
+from itertools import count
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.rows import activity, frame, sample, values
+from tests.rows import activity, bundle, delivery, frame, payload, sample, utc, values
 from wattmill import schemas
 from wattmill.core import files
 from wattmill.jobs import maintenance
-from wattmill.sources import keyed, layouts, mixed
+from wattmill.operators import timeline
+from wattmill.sources import layouts, mixed
 from wattmill.sources.tables import Tables
 from wattmill.sources.warehouse import Warehouse
 
@@ -29,9 +33,8 @@ def warehouse(spark, tmp_path):
 
 
 @pytest.fixture
-def store(spark, warehouse, monkeypatch):
-    """A sample store of three segments, treated as too large to rewrite whole."""
-    monkeypatch.setattr(keyed, "_SMALL_TABLE_BYTES", 0)
+def store(spark, warehouse):
+    """A sample store of three segments."""
     for ids in ([1, 1, 2], [3], [4]):
         warehouse.samples.append(readings(spark, *((key, 100) for key in ids)).coalesce(1))
     return warehouse.samples
@@ -52,7 +55,7 @@ def content(store):
 def ids_in_files(folder):
     """What is in the files themselves, hidden folders included."""
     tables = (pq.ParquetFile(file).read() for file in folder.rglob("part-*.parquet"))
-    return sorted(key for table in tables for key in table["activity_id"].to_pylist())
+    return sorted(key for table in tables for key in table["activity_id"].drop_null().to_pylist())
 
 
 def test_replacing_rewrites_only_the_segments_that_hold_a_key(spark, store, either_scale):
@@ -69,30 +72,74 @@ def test_deleted_rows_leave_the_files(spark, store, tmp_path):
     assert ids_in_files(tmp_path) == content(store) == []
 
 
-@pytest.mark.parametrize("moment", ["torn_marker", "committed", "segment_lost", "swapped"])
+@pytest.mark.parametrize(
+    "marker, kept_letters, is_committed",
+    [(1, -1, False), (2, 0, False), (2, -1, False), (2, None, True), (3, "unwritten", True)],
+    ids=["announcement_torn", "written", "commit_torn", "committed", "blanked"],
+)
 def test_a_stop_at_any_moment_loses_and_doubles_nothing(
-    spark, store, tmp_path, monkeypatch, moment
+    spark, store, tmp_path, monkeypatch, marker, kept_letters, is_committed
 ):
-    write_text = files.write_text
+    write_text, markers = files.write_text, count(1)
 
     def stopping(session, path, text):
-        if moment != "swapped" or text:
-            write_text(session, path, text[:-1] if moment == "torn_marker" else text)
-        if moment == "segment_lost":
-            for file in (tmp_path / "samples" / f"segment={json.loads(text)[0]}").iterdir():
-                file.write_bytes(b"")
-        if moment != "swapped" or not text:
-            raise Stop
-
-    untouched, replaced = content(store), [(1, 7), (2, 100), (4, 100)]
+        if next(markers) < marker:
+            return write_text(session, path, text)
+        if kept_letters != "unwritten":
+            write_text(session, path, text[:kept_letters])
+        raise Stop
+
+    untouched, replaced = content(store), [(1, 7), (2, 100), (4, 100), (5, 8)]
+    dated = readings(spark, (1, 7), (5, 8)).withColumn(
+        "start_date", F.expr("if(activity_id = 5, TIMESTAMP '2025-01-01', NULL)")
+    )
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(files, "write_text", stopping)
-        store.replace(ids(spark, 1, 3), readings(spark, (1, 7)))
+        store.replace(ids(spark, 1, 3, 5), dated)
 
-    expected = untouched if moment == "torn_marker" else replaced
+    expected = replaced if is_committed else untouched
     assert content(store) == expected
     store.insert_missing(readings(spark, (2, 0), (9, 9)))
     assert content(store) == [*expected, (9, 9)]
+    assert ids_in_files(tmp_path) == [key for key, _ in content(store)]
+
+
+@pytest.fixture
+def two_seasons(spark, warehouse):
+    """Stores with two workouts in January and one in June, whose ids do not follow time."""
+    workouts = [activity(1, "2025-01-07"), activity(2, "2025-06-10"), activity(3, "2025-01-08")]
+    warehouse.load(frame(spark, schemas.ACTIVITY, workouts), readings(spark, (1, 1), (2, 2), (3, 3)))
+    return warehouse
+
+
+def test_replacing_a_recent_workout_leaves_older_files_untouched(spark, two_seasons, tmp_path):
+    before = sorted(tmp_path.glob("*/*=2025-01-*/*/part-*"))
+    edit = delivery(1, 2, payload("2025-06-11"))
+    maintenance.merge_records(two_seasons, frame(spark, schemas.DELIVERY, [edit]))
+    maintenance.replace_samples(two_seasons, frame(spark, schemas.BUNDLE, [bundle(1, 2, watts=[9])]))
+    assert content(two_seasons.samples) == [(1, 1), (2, 9), (3, 3)]
+    assert len(before) == 2 and sorted(tmp_path.glob("*/*=2025-01-*/*/part-*")) == before
+
+
+def test_samples_follow_a_redated_workout_into_the_lookback(spark, two_seasons, capsys):
+    two_seasons.recent_samples(1, utc("2025-06-18")).explain("formatted")
+    assert re.search(r"PartitionFilters: .*week#\d+ >= 2025-06-09", capsys.readouterr().out)
+    edit = delivery(1, 3, payload("2025-06-17"))
+    maintenance.merge_records(two_seasons, frame(spark, schemas.DELIVERY, [edit]))
+    assert values(two_seasons.recent_samples(1, utc("2025-06-18")), "watts") == [(2,), (3,)]
+    assert content(two_seasons.samples) == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_the_newest_records_are_found_behind_an_emptied_month(spark, two_seasons):
+    assert values(two_seasons.records.newest(), "id") == [(2,)]
+    maintenance.delete_workouts(two_seasons, ids(spark, 2))
+    assert values(two_seasons.records.newest(), "id") == [(1,), (3,)]
+
+
+def test_repeated_replacements_do_not_pile_up_folders(spark, store, tmp_path):
+    for watts in range(4):
+        store.upsert(readings(spark, (3, watts)))
+    assert len(list(tmp_path.glob("samples/*/segment=*"))) == 4
 
 
 def test_task_output_left_by_a_killed_write_is_never_published(spark, store):
@@ -133,7 +180,8 @@ def drifting_folders(tmp_path):
     root = tmp_path / "old samples 100%"
     for key, columns in {
         1: {"time": [0], "watts": [5]},
-        2: {"watts": [6.5], "time": [0], "distance": [1.5]},
+        2: {"watts": [6.5], "time": [0], "distance": [1.5], "grade_smooth": [-2.5]}
+        | {"left.balance": [48.5], "gear": ["53x11"]},
         3: {"time": [0], "watts": [None]},
         4: {},
         BIG_ID: {"time": [0, 0], "heartrate": [90, 90], "latlng": [[1.5, 2.5], None]},
@@ -161,7 +209,12 @@ def test_a_history_of_one_file_per_workout_is_imported(warehouse, drifting_folde
     (tmp_path / "old" / "2.json").write_text(json.dumps(record))
     maintenance.import_folders(warehouse, str(tmp_path / "old"), drifting_folders)
     assert values(warehouse.records.read(), "id", "athlete_id") == [(2, 77)]
-    assert content(warehouse.samples)[:3] == [(1, 5), (2, 7), (3, None)]
+    assert content(warehouse.samples)[:3] == [(1, 5), (2, 6.5), (3, None)]
+    assert values(warehouse.samples.read(), "latlng")[-1] == ([1.5, 2.5],)
+    stores = warehouse.samples.read(), warehouse.records.read()
+    [row] = timeline.enriched(*stores, as_of=utc("2024-01-09")).collect()
+    assert (row.watts, row.distance, row.grade_smooth) == (6.5, 1.5, -2.5)
+    assert row.other_channels == {"left.balance": "48.5", "gear": '"53x11"'}
 
 
 def test_a_backfill_quarantines_what_it_cannot_use_and_adds_nothing_twice(spark, warehouse):
@@ -172,5 +225,5 @@ def test_a_backfill_quarantines_what_it_cannot_use_and_adds_nothing_twice(spark,
     kept = [{"activity_id": key, "body": body} for key, body in enumerate(bodies, 1)]
     for _ in range(2):
         maintenance.backfill_samples(warehouse, frame(spark, schemas.CHANNEL_FILE, kept))
-        assert Counter(content(warehouse.samples)) == {(1, 100): 1, (2, 3): 2}
+        assert Counter(content(warehouse.samples)) == {(1, 100): 1, (2, 2.5): 2}
         assert values(warehouse.rejected_recordings.read()) == [(3, bodies[2], "malformed")]

@@ -1,18 +1,26 @@
 """The streaming jobs between batches: early results, late and disordered input, and replays."""
 
+from dataclasses import replace
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
 from tests.rows import LANDED, activity, bundle, delivery, frame, payload, sample, values
 from wattmill import schemas
+from wattmill.core.scratch import scratch_folder
 from wattmill.sources.warehouse import Warehouse
 from wattmill.streaming.ingest import IngestStream
 from wattmill.streaming.landing import Landing, even_cuts, instalments
 from wattmill.streaming.late_uploads import LateUploadStream
 from wattmill.streaming.pairing import PairingStream
 from wattmill.streaming.stretches import StretchStream
-from wattmill.streaming.weekly import WeeklyEnergyStream, WeeklyZonesStream
+from wattmill.streaming.weekly import (
+    LiveZonesStream,
+    PooledReportStream,
+    WeeklyEnergyStream,
+    WeeklyZonesStream,
+)
 
 
 @pytest.fixture
@@ -36,7 +44,7 @@ def activities(spark):
 
 
 def land(landing, *rows):
-    landing.add(frame(landing.spark, landing.schema, rows))
+    landing.add(frame(landing.spark, landing.schema, rows).coalesce(1))
 
 
 def replay_last_batch(job, root):
@@ -139,3 +147,72 @@ def test_a_late_workout_raises_one_alert(feed, tmp_path):
     job.run()
     replay_last_batch(job, tmp_path)
     assert values(job.read(), "activity_id", "delivery_id", "behind_seconds") == [(2, 3, 86_400)]
+
+
+def file_by_file(landing):
+    return replace(landing, batch_bytes=1)
+
+
+def test_a_bundle_whose_file_comes_days_late_is_still_paired(feed, bundles, tmp_path):
+    sunday_night = LANDED - timedelta(days=1, minutes=10)
+    land(feed, delivery(2, 2, None, landed_at=sunday_night + timedelta(days=5)))
+    land(feed, delivery(1, 1, None, landed_at=sunday_night))
+    for key, wait in [(2, timedelta(days=5)), (3, timedelta(days=6)), (1, timedelta(minutes=30))]:
+        land(bundles, bundle(key, key, landed_at=sunday_night + wait))
+    job = PairingStream(str(tmp_path), file_by_file(feed), file_by_file(bundles))
+    job.run()
+    assert values(job.read()) == [(1, 1, 1, 1_800.0), (2, 2, 2, 0.0)]
+
+
+@pytest.mark.parametrize("batch_bytes", [1, 1 << 30], ids=["file_by_file", "at_once"])
+def test_alerts_follow_delivery_ids_and_not_the_order_of_files(feed, tmp_path, batch_bytes):
+    starts = {1: (7, "05"), 2: (8, "20"), 3: (7, "06"), 4: (9, "21"), 5: (6, "10")}
+    for file in ([2, 3], [5], [1], [4]):
+        rows = [delivery(at, starts[at][0], payload(f"2025-01-{starts[at][1]}")) for at in file]
+        land(feed, *rows)
+    job = LateUploadStream(str(tmp_path), replace(feed, batch_bytes=batch_bytes))
+    job.run()
+    assert values(job.read(), "activity_id", "behind_seconds") == [(6, 11 * 86_400)]
+
+
+def test_early_samples_and_repeated_records_give_the_batch_report(spark, samples, tmp_path):
+    workouts = Landing(spark, str(tmp_path / "landed records"), schemas.ACTIVITY)
+    job = PooledReportStream(str(tmp_path), workouts, samples)
+    land(workouts, activity(1, "2025-06-30", 5.0))
+    land(samples, sample(1, 0, 200), sample(2, 0, 200), sample(2, 0, 200))
+    job.run()
+    land(workouts, activity(1, "2025-06-30", 5.0), *[activity(2, "2025-07-01", 10.0)] * 2)
+    land(samples, sample(2, 1, 200), sample(3, 0, 200))
+    job.run()
+    replay_last_batch(job, tmp_path)
+    expected = [("energy", None, 15.0), ("power", 4, 4 / 3_600)]
+    assert values(job.read(), "series", "seconds", "value") == expected
+
+
+def test_samples_count_once_their_record_is_stored(spark, samples, activities, tmp_path):
+    store = Warehouse(spark, str(tmp_path)).records
+    job = LiveZonesStream(str(tmp_path / "zones"), samples, store)
+    land(samples, sample(1, 0, 200), sample(1, 0, 200))
+    job.run()
+    assert values(job.read()) == []
+    store.append(activities)
+    job.run()
+    assert values(job.read(), "seconds") == [(2,)]
+    replay_last_batch(job, tmp_path)
+    assert values(job.read(), "seconds") == [(2,)]
+
+
+def test_a_batch_rewrites_only_its_month_and_leaves_no_scratch(spark, feed, tmp_path):
+    job = WeeklyEnergyStream(str(tmp_path), feed)
+    land(feed, delivery(1, 1, payload("2025-01-07")), delivery(2, 2, payload("2025-06-10")))
+    job.run()
+    shared = Path(scratch_folder(spark, "probe").removeprefix("file:")).parent
+
+    def untouched():
+        return sorted(tmp_path.glob("*/month=2025-01-01/*/part-*")), sorted(shared.iterdir())
+
+    before = untouched()
+    land(feed, delivery(3, 2, payload("2025-06-11", kilojoules=4)))
+    job.run()
+    assert values(job.read(), "energy") == [(None,), (4.0,)]
+    assert len(before[0]) == 2 and untouched() == before

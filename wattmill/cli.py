@@ -11,9 +11,12 @@ from wattmill import schemas
 from wattmill.core import files
 from wattmill.core.session import get_session
 from wattmill.jobs import ingest, maintenance, reports
+from wattmill.jobs.rollups import WeekArchive
 from wattmill.operators import timeline
+from wattmill.operators.distributions import LATEST_WEEK_LOOKBACK
 from wattmill.plans.catalog import named_queries
 from wattmill.sources import layouts
+from wattmill.sources.reports import ReportFolder
 from wattmill.sources.tables import Tables
 from wattmill.sources.warehouse import Warehouse
 from wattmill.streaming.ingest import IngestStream
@@ -21,7 +24,7 @@ from wattmill.streaming.landing import Landing, TableStream
 from wattmill.streaming.late_uploads import LateUploadStream
 from wattmill.streaming.pairing import PairingStream
 from wattmill.streaming.stretches import StretchStream
-from wattmill.streaming.weekly import PooledReportStream, WeeklyEnergyStream, WeeklyZonesStream
+from wattmill.streaming.weekly import LiveZonesStream, PooledReportStream, WeeklyEnergyStream
 
 
 def _refresh(
@@ -50,14 +53,26 @@ def _weekly_energy(warehouse: Warehouse) -> None:
 
 def _distributions(warehouse: Warehouse, lookback_weeks: int, as_of: datetime | None) -> None:
     """Save the weekly distributions and those of the latest week."""
-    stores = (warehouse.reports, warehouse.samples.read(), reports.reported_fields(warehouse))
+    stores = _for_reports(warehouse, lookback_weeks, as_of)
     reports.publish_weekly_distributions(*stores, lookback_weeks, as_of)
     _preview(reports.publish_latest_week(*stores, as_of))
 
 
+def _athlete_reports(warehouse: Warehouse, lookback_weeks: int, as_of: datetime | None) -> None:
+    """Save all three reports for every athlete."""
+    stores = _for_reports(warehouse, lookback_weeks, as_of)
+    _preview(reports.publish_per_athlete(*stores, lookback_weeks, as_of))
+
+
+def _athlete(warehouse: Warehouse, athlete_id: int) -> None:
+    """Print one athlete's saved reports as JSON lines."""
+    rows = warehouse.reports.of_athletes(athlete_id).selectExpr("to_json(struct(*))")
+    print(*(line for (line,) in rows.collect()), sep="\n")
+
+
 def _archive(warehouse: Warehouse) -> None:
-    """Save one distribution report for every week, and list the weeks, newest first."""
-    reports.publish_archive(warehouse.reports, warehouse.samples.read(), warehouse.records.read())
+    """Build or update the archive of one report per week, and list the weeks, newest first."""
+    WeekArchive(warehouse).update()
     print(*warehouse.reports.weeks(), sep="\n")
 
 
@@ -81,6 +96,12 @@ def _backfill(warehouse: Warehouse, recordings: Landing) -> None:
     print(f"{maintenance.backfill_samples(warehouse, recordings.read()).count()} workouts filled")
 
 
+def _import_recordings(warehouse: Warehouse, recordings: Landing) -> None:
+    """Replace stored readings by kept recordings, with every channel that these hold."""
+    imported = maintenance.import_recordings(warehouse, recordings.read())
+    print(f"{imported.count()} recordings imported")
+
+
 def _import_tables(warehouse: Warehouse, tables: Tables) -> None:
     """Take over a history kept as two Parquet tables, activities and samples."""
     maintenance.import_history(warehouse, tables.activities, tables.samples)
@@ -95,7 +116,7 @@ def _export_folders(
     warehouse: Warehouse, workout_folders: str, lookback_weeks: int, as_of: datetime | None
 ) -> None:
     """Write the recordings of recent workouts as one Parquet folder each."""
-    stores = (warehouse.samples.read(), warehouse.records.read())
+    stores = (warehouse.recent_samples(lookback_weeks, as_of), warehouse.records.read())
     recent = timeline.recent_samples(*stores, lookback_weeks, as_of)
     layouts.write_workout_folders(recent, workout_folders)
 
@@ -117,7 +138,7 @@ def _stream_energy(warehouse: Warehouse, feed: Landing) -> None:
 
 def _stream_zones(warehouse: Warehouse, samples: Landing) -> None:
     """Bring weekly zone hours per athlete up to date."""
-    _advance(WeeklyZonesStream(warehouse.stream_path("zones"), samples, warehouse.records.read()))
+    _advance(LiveZonesStream(warehouse.stream_path("zones"), samples, warehouse.records))
 
 
 def _stream_report(warehouse: Warehouse, activities: Landing, samples: Landing) -> None:
@@ -160,11 +181,14 @@ _COMMANDS: dict[str, Callable[..., None]] = {
     "ingest": _ingest,
     "weekly-energy": _weekly_energy,
     "distributions": _distributions,
+    "athlete-reports": _athlete_reports,
+    "athlete": _athlete,
     "archive": _archive,
     "merge": _merge,
     "refetch": _refetch,
     "delete": _delete,
     "backfill": _backfill,
+    "import-recordings": _import_recordings,
     "import-tables": _import_tables,
     "import-folders": _import_folders,
     "export-folders": _export_folders,
@@ -229,7 +253,8 @@ _SETTINGS = {
         "default": reports.PUBLISHED_LOOKBACK_WEEKS,
         "help": "full weeks before the current one; default: %(default)s",
     },
-    "per_athlete": {"action": "store_true", "help": "give every account a cursor of its own"},
+    "per_athlete": {"action": "store_true", "help": "give every account its own cursor and reports"},
+    "athlete_id": {"type": int, "required": True, "help": "the account to look up"},
     "output": {"help": "new Parquet folder for the result; default: print the first rows"},
 }
 
@@ -288,6 +313,13 @@ def _problem(command: str, opened: object) -> str | None:
     return None
 
 
+def _for_reports(
+    warehouse: Warehouse, lookback_weeks: int, as_of: datetime | None
+) -> tuple[ReportFolder, DataFrame, DataFrame]:
+    samples = warehouse.recent_samples(max(lookback_weeks, LATEST_WEEK_LOOKBACK), as_of)
+    return warehouse.reports, samples, reports.reported_fields(warehouse)
+
+
 def _advance(stream: TableStream) -> None:
     stream.run()
     _preview(stream.read())

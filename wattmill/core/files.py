@@ -37,6 +37,17 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
 
+def partition_files(spark: SparkSession, path: str, column: str) -> dict[str, str]:
+    """For each ``column=value`` folder with content, the name of a file. Every write renews it."""
+    system, location = locate(spark, path)
+    return {
+        value: status.getPath().getName()
+        for value in partition_values(spark, path, column)
+        for status in system.listStatus(location.suffix(f"/{column}={value}"))
+        if status.getLen() > 0 and status.getPath().getName().startswith("part-")
+    }
+
+
 def listing_many_folders(spark: SparkSession) -> AbstractContextManager[None]:
     """Within this block a scan lists its folders in a few tasks per core, not in one task each."""
     tasks = str(4 * spark.sparkContext.defaultParallelism)

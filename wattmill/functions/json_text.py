@@ -5,13 +5,14 @@ value, turns any value into text and any number into a time. Here text is either
 object or nothing, and a value of the wrong type is null without harming its neighbours.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
 
+from wattmill.core.session import overridden
 from wattmill.functions.arithmetic import ColumnOrName
 from wattmill.functions.dates import parse_instant, parse_wall_clock
-from wattmill.schemas import BOOLEAN, DOUBLE, INSTANT, LONG, STRING, WALL_CLOCK
+from wattmill.schemas import BOOLEAN, DOUBLE, INSTANT, LONG, POINT, STRING, WALL_CLOCK
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -64,10 +65,12 @@ def _parsed_as(kind: DataType) -> DataType:
     return kind if kind in (LONG, DOUBLE, BOOLEAN) else VariantType()
 
 
-def parse_members(text: ColumnOrName) -> Column:
-    """The ``(key, value)`` members of an object with unknown fields; null if it is no object."""
-    members = F.map_entries(F.from_json(text, "map<string, variant>", _STRICT))
-    return F.when(is_object(text), members)
+def with_members(rows: DataFrame, text: str) -> DataFrame:
+    """Add ``members``, the keys and values of an object with unknown fields; null if it is none."""
+    # A nested object may repeat a name. The parser takes this setting over when it is planned.
+    with overridden(rows.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        members = F.map_entries(F.from_json(text, "map<string, variant>", _STRICT))
+        return rows.withColumn("members", once(F.when(is_object(text), members)))
 
 
 def arrays_by_name(members: Column) -> Column:
@@ -96,8 +99,12 @@ def is_written_as_decimal(value: Column) -> Column:
 def convert(value: Column, kind: DataType) -> Column:
     """A variant as a value of ``kind``, or null if its JSON type does not fit.
 
-    Decimals become integers by rounding, halves away from zero.
+    Decimals become integers by rounding, halves away from zero. A point is exactly two numbers.
     """
+    if kind == POINT:
+        parts = F.try_variant_get(value, "$", "array<variant>")
+        is_point = (F.size(parts) == 2) & F.forall(parts, lambda x: convert(x, DOUBLE).isNotNull())
+        return F.when(is_point, F.try_variant_get(value, "$", POINT.simpleString()))
     if kind == INSTANT:
         return parse_instant(convert(value, STRING))
     if kind == WALL_CLOCK:

@@ -19,6 +19,7 @@ from wattmill.core.session import concurrently
 from wattmill.functions.dates import instant
 from wattmill.operators import bundles as bundle_ops
 from wattmill.operators import feed as feed_ops
+from wattmill.sources.records import RecordStore
 from wattmill.sources.warehouse import Warehouse
 
 # Where the first ingest starts.
@@ -40,22 +41,9 @@ def cursor_or_default(newest_start: Column | str) -> Column:
     return F.coalesce(newest_start, instant(DEFAULT_CURSOR))
 
 
-def after_cursor(feed: DataFrame, activities: DataFrame, per_athlete: bool = False) -> DataFrame:
-    """The current deliveries that start strictly after the store's cursor, or their athlete's."""
-    deliveries = feed_ops.current(feed)
-    if not per_athlete:
-        return deliveries.where(F.col("start_date") > cursor(activities).scalar())
-    with_cursor = lookup(deliveries, athlete_cursors(activities), ["athlete_id"], "left")
-    return with_cursor.where(F.col("start_date") > cursor_or_default("cursor_ts")).drop("cursor_ts")
-
-
-def quarantine(warehouse: Warehouse, feed: DataFrame, bundles: DataFrame) -> None:
-    """Set unreadable deliveries and ragged bundles aside, each once however often it is seen."""
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse.rejected_deliveries.insert_missing(feed_ops.unreadable(feed)),
-        lambda: warehouse.rejected_bundles.insert_missing(bundle_ops.ragged(bundles)),
-    )
+def after_cursor(feed: DataFrame, activities: DataFrame) -> DataFrame:
+    """The current deliveries that start strictly after the store's cursor."""
+    return feed_ops.current(feed).where(F.col("start_date") > cursor(activities).scalar())
 
 
 @dataclass(frozen=True)
@@ -68,15 +56,24 @@ class Increment:
     warehouse: Warehouse
     bundles: DataFrame
     new: DataFrame
+    unreadable: DataFrame
+    ragged: DataFrame
 
     @classmethod
     def find(
         cls, warehouse: Warehouse, feed: DataFrame, bundles: DataFrame, per_athlete: bool = False
     ) -> "Increment":
-        """Read the cursor, once, and pin what lies after it."""
-        deliveries = after_cursor(feed, warehouse.records.read(), per_athlete)
-        paired = deliveries.join(bundle_ops.current_ids(bundles), "activity_id", "left")
-        return cls(warehouse, bundles, pin(paired))
+        """Read the cursor and check what has landed, both once, and pin what lies after it."""
+        judged, measured = concurrently(
+            warehouse.spark,
+            lambda: pin(_judged(feed, warehouse.records, per_athlete)),
+            lambda: pin(bundle_ops.verdicts(bundles)),
+        )
+        is_rejected = F.col("reason").isNotNull()
+        deliveries = feed_ops.newest(judged.where(~is_rejected)).where("is_new")
+        choice = bundle_ops.newest_ids(measured.where(~is_rejected))
+        new = pin(deliveries.drop("reason", "is_new").join(choice, "activity_id", "left"))
+        return cls(warehouse, bundles, new, judged.where(is_rejected), measured.where(is_rejected))
 
     @property
     def due(self) -> DataFrame:
@@ -89,14 +86,11 @@ class Increment:
         waiting = self.new.where(F.col("bundle_id").isNull())
         return waiting.select("activity_id", "athlete_id", "delivery_id", "start_date")
 
-    def write_held_back(self) -> None:
-        """Replace the warehouse's list of workouts that wait for their readings."""
-        self.held_back.write.mode("overwrite").parquet(self.warehouse.held_back_path)
-
     def write_samples(self) -> None:
         """Store the readings, in place of any that an earlier or a stopped run left."""
-        samples = bundle_ops.as_samples(bundle_ops.chosen(self.bundles, self.due))
-        self.warehouse.samples.replace(self.due, samples, atomic_insert=False)
+        self.warehouse.announce(self.due)
+        samples = bundle_ops.dated_samples(self.bundles, self.due)
+        self.warehouse.samples.replace(self.due, samples)
 
     def write_records(self, before: datetime | None = None) -> None:
         """Store the records, which makes their samples count and moves the cursor.
@@ -113,14 +107,30 @@ def ingest(
 ) -> Increment:
     """Add what is new to both stores, and return it. Running it again changes nothing.
 
-    With ``per_athlete`` every account resumes from its own newest workout.
+    Unreadable deliveries and ragged bundles are set aside, each once however often it is seen. A
+    workout without readings stays on the held-back list until it is stored. With ``per_athlete``
+    every account resumes from its own newest workout.
     """
     increment = Increment.find(warehouse, feed, bundles, per_athlete)
     concurrently(
         warehouse.spark,
         increment.write_samples,
-        increment.write_held_back,
-        lambda: quarantine(warehouse, feed, bundles),
+        lambda: warehouse.held_back.replace(increment.new, increment.held_back),
+        lambda: warehouse.rejected_deliveries.insert_missing(increment.unreadable),
+        lambda: warehouse.rejected_bundles.insert_missing(increment.ragged),
     )
     increment.write_records()
     return increment
+
+
+def _judged(feed: DataFrame, store: RecordStore, per_athlete: bool) -> DataFrame:
+    """Every delivery, checked and marked ``is_new``. Payloads that nothing needs are left out."""
+    deliveries = feed_ops.checked(feed)
+    if per_athlete:
+        cursors = athlete_cursors(store.read())
+        deliveries = lookup(deliveries, cursors, ["athlete_id"], "left", typical_rows=feed)
+    else:
+        deliveries = deliveries.withColumn("cursor_ts", cursor(store.newest()).scalar())
+    is_new = F.col("start_date") > cursor_or_default("cursor_ts")
+    payload = F.when(is_new | F.col("reason").isNotNull(), F.col("payload"))
+    return deliveries.withColumns({"is_new": is_new, "payload": payload}).drop("cursor_ts")

@@ -1,13 +1,20 @@
 """Building and saving the reports. Each job returns its report as read back from the files."""
 
+from collections.abc import Mapping
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wattmill.core.scratch import pin
+from wattmill.core.scratch import pin, temporary_pins
 from wattmill.core.session import concurrently
+from wattmill.functions.zones import lower_bound
 from wattmill.jobs.ingest import ingest
+from wattmill.jobs.maintenance import delete_workouts
+from wattmill.jobs.rollups import WeekArchive
 from wattmill.operators import distributions, energy
+from wattmill.operators.distributions import LATEST_WEEK_LOOKBACK
 from wattmill.sources.reports import ReportFolder
 from wattmill.sources.warehouse import Warehouse
 
@@ -16,12 +23,12 @@ PUBLISHED_LOOKBACK_WEEKS = 24
 
 def reported_fields(warehouse: Warehouse) -> DataFrame:
     """The record fields that reports use, pinned so that several reports parse the JSON once."""
-    return pin(warehouse.records.read().select("id", "start_date", "kilojoules"))
+    return pin(warehouse.records.read().select("id", "athlete_id", "start_date", "kilojoules"))
 
 
 def publish_weekly_energy(folder: ReportFolder, activities: DataFrame) -> DataFrame:
     """Save kilojoules per week over all history."""
-    return _publish(folder, "weekly-energy", energy.weekly_energy(activities))
+    return folder.save("weekly-energy", energy.weekly_energy(activities))
 
 
 def publish_weekly_distributions(
@@ -33,7 +40,7 @@ def publish_weekly_distributions(
 ) -> DataFrame:
     """Save energy and time in zones per week, under a name that holds the lookback."""
     report = distributions.weekly_report(samples, activities, lookback_weeks, as_of)
-    return _publish(folder, f"weekly-dists-{lookback_weeks}-weeks", report)
+    return folder.save(f"weekly-dists-{lookback_weeks}-weeks", report)
 
 
 def publish_latest_week(
@@ -41,15 +48,42 @@ def publish_latest_week(
 ) -> DataFrame:
     """Save the time in zones of the latest week, with its caption."""
     report = distributions.latest_week_report(samples, activities, as_of)
-    return _publish(folder, "dists-latest-week", report)
+    return folder.save("dists-latest-week", report)
 
 
 def publish_archive(folder: ReportFolder, samples: DataFrame, activities: DataFrame) -> DataFrame:
-    """Save one time-in-zones report for every week that the samples reach."""
-    folder.save_weeks(distributions.zone_hours(samples, activities))
+    """Save one time-in-zones report for every week that the samples reach, and withdraw others."""
+    folder.save_weeks(distributions.zone_hours(samples, activities), folder.weeks())
     return folder.archived()
 
 
+def publish_per_athlete(
+    folder: ReportFolder,
+    samples: DataFrame,
+    activities: DataFrame,
+    lookback_weeks: int = PUBLISHED_LOOKBACK_WEEKS,
+    as_of: datetime | None = None,
+) -> DataFrame:
+    """Save the three reports of every athlete, each built from their own workouts, all at once."""
+    by, stores = ["athlete_id"], (samples, activities)
+    reports = {
+        "weekly_energy": energy.weekly_energy(activities, by),
+        "weekly_dists": distributions.weekly_report(*stores, lookback_weeks, as_of, by=by),
+        "latest_week": distributions.latest_week_report(*stores, as_of, by=by),
+    }
+    folder.save_athletes(stacked(reports).withColumn("zone_lower", lower_bound("zone")))
+    return folder.of_athletes()
+
+
+def stacked(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """The three reports as one table of series and values, with their name in ``report``."""
+    as_series = reports["weekly_energy"].withColumn("series", F.lit(distributions.ENERGY_SERIES))
+    reports = {**reports, "weekly_energy": as_series.withColumnRenamed("energy", "value")}
+    named = (report.withColumn("report", F.lit(name)) for name, report in reports.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+
+
+@temporary_pins()
 def refresh(
     warehouse: Warehouse,
     feed: DataFrame,
@@ -57,23 +91,28 @@ def refresh(
     lookback_weeks: int = PUBLISHED_LOOKBACK_WEEKS,
     as_of: datetime | None = None,
     per_athlete: bool = False,
+    deletions: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
-    """The daily run: ingest what has landed, then rebuild the three reports from the stores.
+    """The daily run: ingest what has landed, apply deletions, then rebuild the three reports.
 
-    Every stage can be repeated, so after a stop the same call completes what is missing.
+    With ``per_athlete`` every account has its own cursor and also gets reports of its own. If the
+    warehouse keeps an archive, that is brought up to date. Every stage can be repeated, so after a
+    stop the same call completes what is missing.
     """
     ingest(warehouse, feed, bundles, per_athlete)
-    folder, samples = warehouse.reports, warehouse.samples.read()
-    activities = reported_fields(warehouse)
+    if deletions is not None:
+        delete_workouts(warehouse, deletions)
+    folder, activities = warehouse.reports, reported_fields(warehouse)
+    recent = (folder, warehouse.recent_samples(lookback_weeks, as_of), activities)
+    latest = (folder, warehouse.recent_samples(LATEST_WEEK_LOOKBACK, as_of), activities)
     jobs = {
-        "weekly_energy": lambda: publish_weekly_energy(folder, activities),
-        "weekly_dists": lambda: publish_weekly_distributions(
-            folder, samples, activities, lookback_weeks, as_of
-        ),
-        "latest_week": lambda: publish_latest_week(folder, samples, activities, as_of),
+        "weekly_energy": partial(publish_weekly_energy, folder, activities),
+        "weekly_dists": partial(publish_weekly_distributions, *recent, lookback_weeks, as_of),
+        "latest_week": partial(publish_latest_week, *latest, as_of),
     }
-    return dict(zip(jobs, concurrently(warehouse.spark, *jobs.values())))
-
-
-def _publish(folder: ReportFolder, name: str, report: DataFrame) -> DataFrame:
-    return folder.save(name, distributions.in_report_order(report))
+    saved = dict(zip(jobs, concurrently(warehouse.spark, *jobs.values())))
+    if per_athlete:
+        publish_per_athlete(*(recent if lookback_weeks else latest), lookback_weeks, as_of)
+    if (archive := WeekArchive(warehouse)).exists():
+        archive.update()
+    return saved

@@ -5,35 +5,43 @@ contribution and sums the weeks it left or entered afresh. No old samples are re
 up from adding and subtracting, and a change that is applied twice counts once.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from wattmill.core.scratch import pin
+from wattmill.core import files
+from wattmill.core.joins import lookup
+from wattmill.core.scratch import pin, temporary_pins
 from wattmill.functions.dates import week_start
 from wattmill.functions.zones import POWER
 from wattmill.operators import bundles as bundle_ops
 from wattmill.operators import feed as feed_ops
-from wattmill.operators.distributions import zone_seconds
+from wattmill.operators.distributions import seconds_per_workout, with_labels_and_hours
 from wattmill.operators.totals import records
-from wattmill.schemas import DATE, DOUBLE, INT, LONG, struct
+from wattmill.schemas import DATE, DOUBLE, INT, LONG, STRING, struct
 from wattmill.sources.keyed import KeyedTable
+from wattmill.sources.warehouse import Warehouse
 
 
 class Rollup:
-    """Sums of ``amounts`` per ``group`` under ``root``, kept from per-workout contributions."""
+    """Sums of ``amounts`` per ``group`` under ``root``, kept from one contribution per ``unit``.
 
+    Totals are summed afresh for a whole ``scope``, which is some non-null columns of the group.
+    """
+
+    unit: Mapping[str, DataType] = {"activity_id": LONG}
     group: Mapping[str, DataType]
+    scope: Sequence[str] = ("week_start", "athlete_id")
     amounts: Mapping[str, DataType]
     notes: Mapping[str, DataType] = {}
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        part = struct(activity_id=LONG, **self.group, **self.amounts, **self.notes)
+        part = struct(**self.unit, **self.group, **self.amounts, **self.notes)
         total = struct(**self.group, **self.amounts)
-        self._parts = KeyedTable(spark, f"{root}/contributions", part, ["activity_id"])
-        self._totals = KeyedTable(spark, f"{root}/totals", total, list(self.group))
+        self._parts = KeyedTable(spark, f"{root}/contributions", part, [*self.unit], "week_start")
+        self._totals = KeyedTable(spark, f"{root}/totals", total, self.scope, "week_start")
 
     def read(self) -> DataFrame:
         """The stored totals. A group that nothing contributes to has no row."""
@@ -43,18 +51,22 @@ class Rollup:
         self._parts.append(parts)
         self._totals.append(self._summed(self._parts.read()))
 
-    def _apply(self, changed_ids: DataFrame, parts: DataFrame) -> None:
-        """Make ``parts`` the only contributions of the changed workouts.
+    def _apply(self, changed: DataFrame, parts: DataFrame) -> None:
+        """Make ``parts`` the only contributions of the changed units.
 
         Totals are written first. After a stop between the two writes, the old contributions still
         tell a repeated call which groups the workouts have left.
         """
-        group, stored = list(self.group), self._parts.read()
-        left = stored.join(changed_ids, "activity_id", "left_semi")
-        touched = pin(left.select(group).union(parts.select(group)).distinct())
-        after = stored.join(changed_ids, "activity_id", "left_anti").unionByName(parts)
-        self._totals.replace(touched, self._summed(after).join(touched, group, "left_semi"))
-        self._parts.replace(changed_ids, parts, atomic_insert=False)
+        scope = list(self.scope)
+        left = self._parts.holding(changed)
+        touched = pin(left.select(scope).union(parts.select(scope)).distinct())
+        others = lookup(self._parts.near(touched), touched, scope)
+        after = others.join(changed, list(self.unit), "left_anti").unionByName(parts)
+        self._store(touched, self._summed(after))
+        self._parts.replace(changed, parts)
+
+    def _store(self, touched: DataFrame, totals: DataFrame) -> None:
+        self._totals.replace(touched, totals)
 
     def _summed(self, parts: DataFrame) -> DataFrame:
         return parts.groupBy(*self.group).agg(*(F.sum(name).alias(name) for name in self.amounts))
@@ -72,17 +84,18 @@ class WeeklyEnergy(Rollup):
         stored = records(activities, "athlete_id", "start_date", "kilojoules")
         self._create(self._contributions(stored.withColumn("delivery_id", F.lit(None).cast(LONG))))
 
+    @temporary_pins()
     def merge(self, feed: DataFrame, deletions: DataFrame | None = None) -> None:
         """Take up landed deliveries, in any order of arrival, and then deletion notices."""
         deliveries = feed_ops.with_record(feed_ops.current(feed), ["kilojoules"])
-        parts = self._contributions(deliveries.select("*", "record.kilojoules"))
-        counted = self._parts.read().select("activity_id", F.col("delivery_id").alias("counted_id"))
+        parts = pin(self._contributions(deliveries.select("*", "record.kilojoules")))
+        counted = self._parts.holding(parts).selectExpr("activity_id", "delivery_id AS counted_id")
         is_outdated = F.coalesce(F.col("delivery_id") < F.col("counted_id"), F.lit(False))
         newer = parts.join(counted, "activity_id", "left").where(~is_outdated)
         parts = pin(newer.drop("counted_id"))
         changed = parts.select("activity_id")
         if deletions is not None:
-            changed = changed.union(deletions.select("activity_id")).distinct()
+            changed = pin(changed.union(deletions.select("activity_id")).distinct())
             parts = parts.join(deletions, "activity_id", "left_anti")
         self._apply(changed, parts)
 
@@ -108,14 +121,55 @@ class WeeklyPowerZones(Rollup):
         """Fill a new table from the stores."""
         self._create(self._contributions(samples, activities))
 
+    @temporary_pins()
     def merge(self, bundles: DataFrame, deletions: DataFrame, activities: DataFrame) -> None:
         """Take up recordings that were fetched again, and then deletion notices."""
         choice = pin(bundle_ops.current_ids(bundles).join(deletions, "activity_id", "left_anti"))
         samples = bundle_ops.as_samples(bundle_ops.chosen(bundles, choice))
         changed = choice.select("activity_id").union(deletions.select("activity_id")).distinct()
-        self._apply(changed, pin(self._contributions(samples, activities)))
+        self._apply(pin(changed), pin(self._contributions(samples, activities)))
 
     def _contributions(self, samples: DataFrame, activities: DataFrame) -> DataFrame:
-        workouts = activities.withColumn("workout", F.col("id"))
-        seconds = zone_seconds(samples, workouts, [POWER], by=["workout", "athlete_id"])
-        return seconds.select(F.col("workout").alias("activity_id"), *self.group, "seconds")
+        return seconds_per_workout(samples, activities, [POWER], ["athlete_id"]).drop("series")
+
+
+class WeekArchive(Rollup):
+    """A warehouse's archive of one time-in-zones report per week, all athletes pooled.
+
+    Jobs announce the workouts they are about to change, and ``update`` rewrites only the weeks that
+    those fed before or feed now. It forgets them last of all, so a stopped update can be repeated.
+    """
+
+    group = {"week_start": DATE, "series": STRING, "zone_idx": INT}
+    scope = ("week_start",)
+    amounts = {"seconds": LONG}
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        super().__init__(warehouse.spark, warehouse.archive_state)
+        self._warehouse, self._started = warehouse, f"{warehouse.archive_state}/started"
+
+    def read(self) -> DataFrame:
+        """The archived reports of all weeks."""
+        return self._warehouse.reports.archived()
+
+    def exists(self) -> bool:
+        """Whether the warehouse keeps an archive."""
+        return files.exists(self._warehouse.spark, self._started)
+
+    @temporary_pins()
+    def update(self) -> None:
+        """Bring the archive up to date with the stores. The first call builds it."""
+        warehouse = self._warehouse
+        if not self.exists():
+            warehouse.unarchived.append(records(warehouse.records.read()))
+            files.write_text(warehouse.spark, self._started, "")
+        changed = pin(warehouse.unarchived.read().distinct())
+        if not changed.isEmpty():
+            workouts = warehouse.records.holding(changed.toDF("id"))
+            parts = seconds_per_workout(warehouse.samples.holding(changed), workouts)
+            self._apply(changed, pin(parts))
+            warehouse.unarchived.delete(changed)
+
+    def _store(self, touched: DataFrame, totals: DataFrame) -> None:
+        weeks = [row.week_start for row in touched.collect()]
+        self._warehouse.reports.save_weeks(with_labels_and_hours(totals), weeks)

@@ -31,21 +31,37 @@ def zone_seconds(
     activities: DataFrame,
     zones: Sequence[Zones] = DEFAULT_ZONES,
     by: Sequence[str] = (),
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Count ``seconds`` per ``series``, ``week_start`` and ``zone_idx``, all series in one pass.
 
-    A sample that lacks one reading still counts for the others.
+    A sample that lacks one reading still counts for the others. ``within`` names further columns
+    of the samples to count by.
     """
     recorded = samples.where(any_of(F.col(scale.channel).isNotNull() for scale in zones))
-    joint = sum_by_week(recorded, activities, {"seconds": F.lit(1)}, by, indexes(zones))
-    stacked = joint.unpivot([*by, "week_start", "seconds"], None, "series", "zone_idx")
+    groups = {name: F.col(name) for name in within} | indexes(zones)
+    joint = sum_by_week(recorded, activities, {"seconds": F.lit(1)}, by, groups)
+    stacked = joint.unpivot([*by, *within, "week_start", "seconds"], None, "series", "zone_idx")
     stacked = stacked.where(F.col("zone_idx").isNotNull())
-    keys = [*by, "series", "week_start", "zone_idx"]
+    keys = [*by, *within, "series", "week_start", "zone_idx"]
     if len(zones) == 1:
         return stacked.select(*keys, "seconds")
     return stacked.groupBy(*keys).agg(F.sum("seconds").alias("seconds"))
 
 
+def seconds_per_workout(
+    samples: DataFrame,
+    activities: DataFrame,
+    zones: Sequence[Zones] = DEFAULT_ZONES,
+    by: Sequence[str] = (),
+    within: Sequence[str] = (),
+) -> DataFrame:
+    """What each ``activity_id`` contributes to ``zone_seconds``."""
+    workouts = activities.withColumn("workout", F.col("id"))
+    seconds = zone_seconds(samples, workouts, zones, ["workout", *by], within)
+    return seconds.withColumnRenamed("workout", "activity_id")
+
+
 def zone_hours(
     samples: DataFrame,
     activities: DataFrame,
@@ -53,10 +69,17 @@ def zone_hours(
     by: Sequence[str] = (),
 ) -> DataFrame:
     """The weekly histogram: ``zone_seconds`` with each zone's label and hours."""
+    return with_labels_and_hours(zone_seconds(samples, activities, zones, by), zones, by)
+
+
+def with_labels_and_hours(
+    seconds: DataFrame, zones: Sequence[Zones] = DEFAULT_ZONES, by: Sequence[str] = ()
+) -> DataFrame:
+    """Turn counts like those of ``zone_seconds`` into a histogram."""
     label = F.coalesce(
         *(F.when(F.col("series") == scale.series, scale.label("zone_idx")) for scale in zones)
     )
-    return zone_seconds(samples, activities, zones, by).select(
+    return seconds.select(
         *by,
         "series",
         "week_start",
@@ -136,6 +159,20 @@ def with_weekly_share(report: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return report.withColumn("share", F.col("seconds") / F.sum("seconds").over(week))
 
 
+def with_week_status(histogram: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Mark each row's whole week ``added``, ``changed`` or ``unchanged`` since an earlier state."""
+    content = F.sort_array(F.collect_list(F.struct("series", "zone_idx", "seconds")))
+    now = histogram.groupBy("week_start").agg(content.alias("now"))
+    before = earlier.groupBy("week_start").agg(content.alias("before"))
+    status = (
+        F.when(F.col("before").isNull(), "added")
+        .when(F.col("before") == F.col("now"), "unchanged")
+        .otherwise("changed")
+    )
+    weeks = now.join(before, "week_start", "left").select("week_start", status.alias("week_status"))
+    return histogram.join(weeks, "week_start")
+
+
 def in_report_order(report: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Order a report by series, week and zone number. Labels would not sort by their edges."""
     order = [name for name in ("series", "week_start", "zone_idx") if name in report.columns]

@@ -50,10 +50,14 @@ def unreadable(feed: DataFrame) -> DataFrame:
 
 def current(feed: DataFrame) -> DataFrame:
     """Each workout's current delivery. Repeats are already dropped ahead of the shuffle."""
-    deliveries = readable(feed)
+    return newest(readable(feed))
+
+
+def newest(deliveries: DataFrame) -> DataFrame:
+    """Each workout's delivery with the greatest ``delivery_id``."""
     others = F.struct(*(name for name in deliveries.columns if name != "activity_id"))
-    newest = deliveries.groupBy("activity_id").agg(F.max_by(others, "delivery_id").alias("newest"))
-    return newest.select("activity_id", "newest.*")
+    chosen = deliveries.groupBy("activity_id").agg(F.max_by(others, "delivery_id").alias("newest"))
+    return chosen.select("activity_id", "newest.*")
 
 
 def with_record(deliveries: DataFrame, fields: Sequence[str] = _ALL_FIELDS) -> DataFrame:
@@ -75,13 +79,13 @@ def as_activities(deliveries: DataFrame, fields: Sequence[str] = _ALL_FIELDS) ->
 def statuses(feed: DataFrame) -> DataFrame:
     """Mark every delivery ``current``, ``superseded``, or with the reason it is unreadable."""
     verdicts = pin(checked(feed).select("delivery_id", "activity_id", "reason"))
-    newest = (
+    newest_ids = (
         verdicts.where(F.col("reason").isNull())
         .groupBy("activity_id")
         .agg(F.max("delivery_id").alias("newest_id"))
     )
     standing = F.when(F.col("delivery_id") == F.col("newest_id"), "current").otherwise("superseded")
-    return lookup(verdicts, newest, ["activity_id"], "left").select(
+    return lookup(verdicts, newest_ids, ["activity_id"], "left").select(
         "delivery_id", "activity_id", F.coalesce("reason", standing).alias("status")
     )
 

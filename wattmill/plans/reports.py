@@ -1,13 +1,13 @@
 """The weekly reports, pooled and per athlete, and the tables from which they are assembled."""
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattmill.core.scratch import pin
 from wattmill.functions.zones import DEFAULT_ZONES, HEART_RATE, POWER, Zones, lower_bound
 from wattmill.jobs import reports
 from wattmill.jobs.reports import PUBLISHED_LOOKBACK_WEEKS
+from wattmill.jobs.rollups import WeekArchive
 from wattmill.operators import distributions, energy, timeline
 from wattmill.operators.distributions import LATEST_WEEK_LOOKBACK
 from wattmill.plans.workspace import (
@@ -18,6 +18,7 @@ from wattmill.plans.workspace import (
     new_warehouse,
 )
 from wattmill.sources import layouts
+from wattmill.sources.reports import ReportFolder
 from wattmill.sources.tables import Tables
 
 
@@ -115,11 +116,31 @@ def report_latest_week(spark: SparkSession, folder: str) -> DataFrame:
 def report_week_archive(spark: SparkSession, folder: str) -> DataFrame:
     """One saved report for every week of history; ``week_rank`` 1 is the newest."""
     tables, archive = Tables(spark, folder), new_report_folder(spark)
-    saved = reports.publish_archive(archive, tables.samples, tables.activities)
-    newest_first = F.split(F.lit(",".join(map(str, archive.weeks()))), ",")
-    rank = F.array_position(newest_first, F.col("week_start").cast("string")).cast("int")
-    columns = ("week_start", "series", "zone_idx", "zone", "seconds", "hours")
-    return saved.select(*columns, rank.alias("week_rank"))
+    reports.publish_archive(archive, tables.samples, tables.activities)
+    return _ranked_weeks(archive)
+
+
+def week_archive_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive after a daily run that ingests and one that deletes, and what each changed."""
+    tables = Tables(spark, folder)
+    warehouse = new_warehouse(spark, tables.activities, tables.samples)
+    WeekArchive(warehouse).update()
+    initial = pin(_ranked_weeks(warehouse.reports))
+    reports.refresh(warehouse, tables.feed, tables.bundles, as_of=REFRESH_AS_OF)
+    ingested = pin(_ranked_weeks(warehouse.reports))
+    nothing_landed = (tables.feed.limit(0), tables.bundles.limit(0))
+    reports.refresh(warehouse, *nothing_landed, as_of=REFRESH_AS_OF, deletions=tables.deletions)
+    first = distributions.with_week_status(ingested, initial)
+    second = distributions.with_week_status(_ranked_weeks(warehouse.reports), ingested)
+    return first.selectExpr("'ingest' AS phase", "*").union(second.selectExpr("'deletions'", "*"))
+
+
+def publish_athlete_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """All three reports of every athlete, saved to be looked up by their id, and read back."""
+    tables = Tables(spark, folder)
+    return reports.publish_per_athlete(
+        new_report_folder(spark), tables.samples, tables.activities, as_of=REPORT_AS_OF
+    )
 
 
 def sink_report_json(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,14 +160,8 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     warehouse = new_warehouse(spark, tables.activities, tables.samples)
     saved = reports.refresh(warehouse, tables.feed, tables.bundles, as_of=REFRESH_AS_OF)
-    saved["weekly_energy"] = saved["weekly_energy"].select(
-        F.lit(distributions.ENERGY_SERIES).alias("series"),
-        "week_start",
-        F.col("energy").alias("value"),
-    )
-    named = (report.withColumn("report", F.lit(name)) for name, report in saved.items())
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
-    return stacked.select("report", "series", "week_start", "zone_idx", "seconds", "value")
+    columns = ("report", "series", "week_start", "zone_idx", "seconds", "value")
+    return reports.stacked(saved).select(*columns)
 
 
 def athlete_weekly_dists(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,3 +187,10 @@ def _histogram(spark: SparkSession, folder: str, lookback_weeks: int, *zones: Zo
     tables = Tables(spark, folder)
     recent = timeline.lookback(tables.samples, tables.activities, lookback_weeks, REPORT_AS_OF)
     return distributions.zone_hours(*recent, zones)
+
+
+def _ranked_weeks(archive: ReportFolder) -> DataFrame:
+    newest_first = F.split(F.lit(",".join(map(str, archive.weeks()))), ",")
+    rank = F.array_position(newest_first, F.col("week_start").cast("string")).cast("int")
+    columns = ("week_start", "series", "zone_idx", "zone", "seconds", "hours")
+    return archive.archived().select(*columns, rank.alias("week_rank"))

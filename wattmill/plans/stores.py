@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmill.core.scratch import pin, scratch_folder
+from wattmill.functions.arithmetic import or_zero
 from wattmill.jobs import ingest, maintenance
 from wattmill.jobs.rollups import WeeklyEnergy, WeeklyPowerZones
 from wattmill.operators import audits, recordings, timeline
 from wattmill.operators.distributions import LATEST_WEEK_LOOKBACK
-from wattmill.operators.totals import records, samples_of
+from wattmill.operators.totals import records
 from wattmill.plans.workspace import REPORT_AS_OF, new_sample_path, new_warehouse
-from wattmill.schemas import DOUBLE, LONG, struct
+from wattmill.schemas import DOUBLE, LONG, OTHER_CHANNELS, STORED_CHANNELS, struct
 from wattmill.sources import layouts, mixed
 from wattmill.sources.tables import Tables
 
@@ -68,7 +69,7 @@ def union_samples_by_name(spark: SparkSession, folder: str) -> DataFrame:
     parsed = recordings.typed(checked, _DRIFTING_CHANNELS)
     usable = parsed.where(F.col("reason").isNull()).drop("body", "reason")
     mixed.write_with_own_types(usable, list(_DRIFTING_CHANNELS), root)
-    return mixed.read_by_name(spark, root, struct(activity_id=LONG, **_DRIFTING_CHANNELS))
+    return mixed.read_shapes(spark, root, struct(activity_id=LONG, **_DRIFTING_CHANNELS))
 
 
 def compact_sample_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,7 +124,18 @@ def backfill_missing_samples(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     warehouse = new_warehouse(spark, tables.activities, tables.samples)
     filled = maintenance.backfill_samples(warehouse, tables.channel_files)
-    return samples_of(warehouse.samples.read(), filled)
+    return recordings.in_landed_form(warehouse.samples.holding(filled))
+
+
+def import_all_channels(spark: SparkSession, folder: str) -> DataFrame:
+    """The analysis table over all history, after recordings were imported with every channel."""
+    tables = Tables(spark, folder)
+    warehouse = new_warehouse(spark, tables.activities, tables.samples)
+    maintenance.import_recordings(warehouse, tables.channel_files)
+    placed = timeline.on_timeline(warehouse.samples.read(), warehouse.records.read())
+    other_count = or_zero(F.array_size(F.map_keys(OTHER_CHANNELS))).alias("other_count")
+    columns = ("activity_id", "ts", *STORED_CHANNELS, other_count, "power_zone", "hr_zone")
+    return timeline.with_zones(placed).select(*columns)
 
 
 def weekly_energy_merge(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,8 +55,8 @@ def weekly_zones_stream(spark: SparkSession, folder: str) -> DataFrame:
 def weekly_rollups_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The pooled weekly report over all history, kept current from records and readings."""
     tables = Tables(spark, folder)
-    workouts = _Replay(tables.activities.select("id", "start_date", "kilojoules"), "id")
-    samples = _Replay(tables.samples.select(*_READINGS), "activity_id", workouts.cuts)
+    workouts = _Replay(tables.activities.select("id", "start_date", "kilojoules"), "start_date")
+    samples = _Replay(tables.samples.select(*_READINGS), "time")
     job = PooledReportStream(scratch_folder(spark, "report"), workouts.landing, samples.landing)
     _play(job.run, workouts, samples)
     return job.read()
@@ -90,16 +90,12 @@ def recording_stretches_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class _Replay:
-    """A table, and the folder in which it lands unchanged in the order of one of its columns.
-
-    Tables that share their ``cuts`` land in step.
-    """
+    """A table, and the folder in which it lands unchanged in the order of one of its columns."""
 
-    def __init__(self, rows: DataFrame, order: str, cuts: list[int] | None = None) -> None:
+    def __init__(self, rows: DataFrame, order: str) -> None:
         spark = rows.sparkSession
         self.landing = Landing(spark, scratch_folder(spark, "landing"), rows.schema)
-        self.cuts = cuts or even_cuts(rows, order, INSTALMENTS)
-        self.parts = instalments(rows, order, self.cuts)
+        self.parts = instalments(rows, order, even_cuts(rows, order, INSTALMENTS))
 
 
 def _play(run: Callable[[], None], *replays: _Replay) -> None:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattmill.jobs.reports import PUBLISHED_LOOKBACK_WEEKS
-from wattmill.operators import energy, estimates, grouping, intensity, personal_zones
+from wattmill.operators import energy, estimates, grouping, intensity, personal_zones, routes
 from wattmill.sources.tables import Tables
 
 
@@ -42,6 +42,11 @@ def repeat_route_groups(spark: SparkSession, folder: str) -> DataFrame:
     return grouping.repeated_routes(Tables(spark, folder).activities)
 
 
+def route_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    """Where athletes train and spend their energy, on a grid of a thousandth of a degree."""
+    return routes.heatmap(Tables(spark, folder).activities)
+
+
 def personal_zone_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly hours per zone under each athlete's own zones at the time."""
     tables = Tables(spark, folder)

@@ -8,6 +8,7 @@ from pyspark.sql.types import (
     DoubleType,
     IntegerType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -21,6 +22,7 @@ DOUBLE = DoubleType()
 INSTANT = TimestampType()
 INT = IntegerType()
 LONG = LongType()
+POINT = ArrayType(DOUBLE)
 STRING = StringType()
 WALL_CLOCK = TimestampNTZType()
 
@@ -45,7 +47,7 @@ RECORD_FIELDS: dict[str, DataType] = {
     "elapsed_time": LONG,
     "elev_high": DOUBLE,
     "elev_low": DOUBLE,
-    "end_latlng": ArrayType(DOUBLE),
+    "end_latlng": POINT,
     "external_id": STRING,
     "flagged": BOOLEAN,
     "gear_id": STRING,
@@ -64,7 +66,7 @@ RECORD_FIELDS: dict[str, DataType] = {
     "sport_type": STRING,
     "start_date": INSTANT,
     "start_date_local": WALL_CLOCK,
-    "start_latlng": ArrayType(DOUBLE),
+    "start_latlng": POINT,
     "timezone": STRING,
     "total_elevation_gain": DOUBLE,
     "total_photo_count": LONG,
@@ -88,7 +90,7 @@ RECORD_FIELDS: dict[str, DataType] = {
     "visibility": STRING,
 }
 
-# The sensor channels that the sample store keeps. `time` counts seconds from the workout's start.
+# The channels of landed samples and bundles. `time` counts seconds from the workout's start.
 CHANNELS: dict[str, DataType] = {
     "time": LONG,
     "watts": LONG,
@@ -100,8 +102,20 @@ CHANNELS: dict[str, DataType] = {
     "moving": BOOLEAN,
 }
 
+# The channels that have a column of their own in the sample store, where no reading is rounded.
+STORED_CHANNELS: dict[str, DataType] = {
+    **{name: DOUBLE if kind == LONG else kind for name, kind in CHANNELS.items()},
+    "distance": DOUBLE,
+    "grade_smooth": DOUBLE,
+    "latlng": POINT,
+}
+
+# The store's column for a sample's non-null readings in any further channels, as JSON by name.
+OTHER_CHANNELS = "other_channels"
+
 ACTIVITY = struct(**RECORD_FIELDS, athlete_id=LONG)
 SAMPLE = struct(activity_id=LONG, **CHANNELS)
+STORED_SAMPLE = struct(activity_id=LONG, **STORED_CHANNELS, other_channels=MapType(STRING, STRING))
 DELIVERY = struct(
     delivery_id=LONG, activity_id=LONG, athlete_id=LONG, landed_at=INSTANT, payload=STRING
 )

@@ -1,68 +1,93 @@
 """Folders of files whose rows can be replaced by key.
 
-A table is partitioned into segments, each the output of one write task. New rows add segments and
-leave the others alone. Replacing a key rewrites only the segments that hold it, by Spark's dynamic
-partition overwrite, so the volume written follows the change and not the size of the table.
-
-That overwrite swaps one folder at a time. To survive a stop halfway, the new segments first go to
-a journal, and a marker then commits them. While the marker stands, readers see the table through
-the journal, and the next write finishes the swap. A table must have one writer at a time.
+A table is partitioned by week or month, if it has a date, and then into segments that are sorted
+by key. New rows add segments. Replacing a key rewrites only the segments that hold it, once, each
+into a twin folder beside it. The old folder is then overwritten with a blank, and serves as the
+twin of the next rewrite.
+
+One marker announces a write and a second commits it. Until the second stands, readers skip the
+new segments, and afterwards the old ones, so a stop at any moment loses and doubles nothing. A
+table must have one writer at a time.
 """
 
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
-from secrets import randbits
+from secrets import token_hex
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from wattmill.core import files
-from wattmill.core.joins import lookup
-from wattmill.core.session import concurrently
-from wattmill.core.sizing import estimated_bytes, fits_broadcast
-from wattmill.schemas import LONG
+from wattmill.core.joins import lookup, probably_in
+from wattmill.core.scratch import temporary_pins
+from wattmill.core.sizing import fits_broadcast
+from wattmill.functions.dates import utc_day
+from wattmill.schemas import DATE, STRING, struct
 
 SEGMENT = "segment"
 
-# A table this small is rewritten whole, which is quicker than searching it and keeps it compact.
-_SMALL_TABLE_BYTES = 1 << 20
+# The last letter of a segment's name tells the twins apart.
+_SIDES = "xy"
+
+# A rewritten segment with files up to this size takes in new rows, so small writes do not pile up.
+_ROOMY_FILE_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A Parquet table at ``path``, in which any number of rows may share the non-null ``key``.
 
-    A missing folder is an empty table. A DataFrame from ``read`` is valid until the next write
-    begins, so pin whatever is derived from it before writing that back.
+    Rows are filed under the ``period`` of the date or instant ``dated_by``. That column need not be
+    stored, and rows that come without it are filed under null. A missing folder is an empty table.
+    A DataFrame of stored rows is valid until the next write ends.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: Sequence[str]
-
-    def read(self) -> DataFrame:
-        """All rows, as of the last committed write."""
-        rows = self._stored()
-        outdated = self._pending()
-        if outdated is not None:
-            swapped = [*outdated, *self._segments(self._journal)]
-            rows = rows.where(~F.col(SEGMENT).isin(swapped)).unionByName(self._journaled())
-        return rows.drop(SEGMENT)
+    dated_by: str | None = None
+    period: str = "month"
+
+    def read(self, since: Column | None = None) -> DataFrame:
+        """All committed rows. With a date ``since``, folders of earlier periods are not opened."""
+        rows = self.filed()
+        if since is not None:
+            period = F.col(self.period)
+            rows = rows.where((period >= F.trunc(since, self.period)) | period.isNull())
+        return rows.drop(*self._folders.names)
+
+    def filed(self) -> DataFrame:
+        """All committed rows, with the period and the segment in which they lie."""
+        schema = StructType([*self.schema, *self._folders])
+        if not files.exists(self.spark, self.path):
+            return files.no_rows(self.spark, schema)
+        with files.listing_many_folders(self.spark):
+            rows = self._scan(schema).where(F.col(self.key[0]).isNotNull())
+        skipped = self._skipped()
+        return rows if skipped is None else rows.where(~skipped)
+
+    def near(self, probes: DataFrame) -> DataFrame:
+        """The rows in the periods of the probes and within their range of the leading key."""
+        return self._near(probes).drop(*self._folders.names)
+
+    def holding(self, keys: DataFrame) -> DataFrame:
+        """The rows of the given distinct keys, which may leave out the later key columns."""
+        names = [name for name in self.key if name in keys.columns]
+        keys = keys.select(names)
+        return lookup(probably_in(self.near(keys), keys, names), keys, names, salt_by=names)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows without looking at the stored ones. A stop may leave some of them added."""
-        self._finish_swap()
-        segmented = self._conformed(rows).withColumn(SEGMENT, _segment_per_task())
-        self._write_segments(segmented)
+        """Add rows without looking at the stored ones."""
+        name = token_hex(8)
+        self._commit(name, self._segmented(name, rows, []), [])
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet."""
-        self._finish_swap()
-        self.append(rows.join(self.read().select(*self.key), list(self.key), "left_anti"))
+        key = list(self.key)
+        self.append(rows.join(self.near(rows.select(key)).select(key), key, "left_anti"))
 
     def upsert(self, rows: DataFrame) -> None:
         """Store rows in place of all stored rows with their keys."""
@@ -70,34 +95,22 @@ class KeyedTable:
 
     def delete(self, keys: DataFrame) -> None:
         """Remove the rows of the given distinct keys, from the table and from its files."""
-        self.replace(keys, files.no_rows(self.spark, self.schema), atomic_insert=False)
-
-    def replace(self, keys: DataFrame, rows: DataFrame, atomic_insert: bool = True) -> None:
-        """Make ``rows`` the only rows of the given distinct ``keys``, all at once or not at all.
-
-        Without ``atomic_insert``, rows that replace nothing skip the journal and are appended.
-        That halves the writing, and is safe if the call is repeated after a stop.
-        """
-        self._finish_swap()
-        leading = F.col(self.key[0])
-        lowest, highest = keys.agg(F.min(leading), F.max(leading)).first()
-        if lowest is None:
-            return
+        if files.exists(self.spark, self.path):
+            self.replace(keys, files.no_rows(self.spark, self.schema))
+
+    @temporary_pins()
+    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Make ``rows`` the only rows of the given distinct ``keys``, all at once or not at all."""
         marks = keys.select(*self.key, F.lit(True).alias("_replaced"))
-        stored = self._stored()
-        outdated = self._segments_to_rewrite(stored.where(leading.between(lowest, highest)), marks)
-        if not outdated and not atomic_insert:
-            self.append(rows)
-            return
-        rows = self._conformed(rows)
+        holders = self._segments_holding(marks)
+        name, outdated = token_hex(8), [holder[SEGMENT] for holder in holders]
+        written = self._segmented(name, rows, holders)
         if outdated:
-            rewritten = stored.where(F.col(SEGMENT).isin(outdated))
-            neighbours = lookup(rewritten, marks, self.key, "left")
-            rows = rows.unionByName(self._conformed(neighbours.where(F.col("_replaced").isNull())))
-        segmented = rows.withColumn(SEGMENT, _segment_per_task(reuse=outdated))
-        _replacing(segmented.write, "static").partitionBy(SEGMENT).parquet(self._journal)
-        files.write_text(self.spark, self._marker, json.dumps(outdated))
-        self._finish_swap()
+            stored = self.filed().where(F.col(SEGMENT).isin(outdated))
+            marked = lookup(stored, marks, self.key, "left", salt_by=self.key)
+            kept = marked.where(F.col("_replaced").isNull()).drop("_replaced")
+            written = written.unionByName(kept.withColumn(SEGMENT, _twin(F.col(SEGMENT))))
+        self._commit(name, written, outdated)
 
     def _scan(self, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path)
@@ -105,75 +118,95 @@ class KeyedTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet")
 
-    @property
-    def _journal(self) -> str:
-        return f"{self.path}/_journal/rows"
+    def _blank_writer(self, folders: DataFrame) -> DataFrameWriter:
+        """Spark overwrites only folders that get a row. A row of nulls stands for none."""
+        return self._writer(folders.to(StructType([*self.schema, *folders.schema])))
 
     @property
-    def _marker(self) -> str:
-        return f"{self.path}/_journal/pending"
-
-    @property
-    def _segmented_schema(self) -> StructType:
-        return StructType([*self.schema.fields, StructField(SEGMENT, LONG)])
-
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self.schema.names).to(self.schema)
-
-    def _segments(self, folder: str) -> list[int]:
-        return list(map(int, files.partition_values(self.spark, folder, SEGMENT)))
-
-    def _stored(self) -> DataFrame:
+    def _folders(self) -> StructType:
+        return struct(**({self.period: DATE} if self.dated_by else {}), segment=STRING)
+
+    def _period_of(self, rows: DataFrame) -> Column:
+        if self.dated_by not in rows.columns:
+            return F.lit(None).cast(DATE)
+        is_date = rows.schema[self.dated_by].dataType == DATE
+        return F.trunc(self.dated_by if is_date else utc_day(self.dated_by), self.period)
+
+    def _near(self, probes: DataFrame) -> DataFrame:
+        """Periods prune folders, and the key range prunes files by their statistics."""
+        rows = self.filed()
         if not files.exists(self.spark, self.path):
-            return files.no_rows(self.spark, self._segmented_schema)
-        return self._scan(self._segmented_schema)
-
-    def _journaled(self) -> DataFrame:
-        return self.spark.read.schema(self._segmented_schema).parquet(self._journal)
-
-    def _segments_to_rewrite(self, candidates: DataFrame, keys: DataFrame) -> list[int]:
-        """Those that hold a key. Of Parquet, only key columns within the keys' range are read."""
-        if estimated_bytes(candidates) <= _SMALL_TABLE_BYTES:
-            return self._segments(self.path)
-        held = candidates.select(*self.key, SEGMENT)
+            return rows
+        leading = F.col(self.key[0]) if self.key[0] in probes.columns else F.lit(0)
+        extent = F.min(leading), F.max(leading), F.collect_set(self._period_of(probes))
+        lowest, highest, periods = probes.agg(*extent).first()
+        rows = rows.where(leading.between(F.lit(lowest), F.lit(highest)))
+        return rows.where(F.col(self.period).isin(periods)) if periods else rows
+
+    def _segments_holding(self, keys: DataFrame) -> list[Row]:
+        """One row for each segment that the change touches, with the size of a file in it."""
+        if not files.exists(self.spark, self.path):
+            return []
+        held = self._near(keys).select(*self.key, *self._folders.names, "_metadata.file_size")
         if not fits_broadcast(keys):
             held = held.distinct()
-        found = held.join(keys, list(self.key), "left_semi").select(SEGMENT).distinct()
-        return sorted(row[SEGMENT] for row in found.collect())
+        found = held.join(keys, list(self.key), "left_semi").groupBy(*self._folders.names)
+        return found.agg(F.max("file_size").alias("file_size")).collect()
+
+    def _segmented(self, name: str, rows: DataFrame, holders: list[Row]) -> DataFrame:
+        """New rows with their folders. Each task makes one segment for each of its periods."""
+        dated = rows.withColumn(self.period, self._period_of(rows))
+        dated = dated.to(StructType([*self.schema, *struct(**{self.period: DATE})]))
+        period = F.coalesce(F.col(self.period).cast(STRING), F.lit(""))
+        roomy = {
+            str(holder.asDict().get(self.period) or ""): holder[SEGMENT]
+            for holder in holders
+            if holder.file_size <= _ROOMY_FILE_BYTES
+        }
+        task, homes = F.col("_task"), F.from_json(F.lit(json.dumps(roomy)), "map<string, string>")
+        home = F.when(task == 0, _twin(F.try_element_at(homes, period))) if roomy else F.lit(None)
+        fresh = F.concat_ws("-", F.lit(name), task, F.unix_date(self.period), F.lit(_SIDES[0]))
+        return (
+            dated.hint("rebalance", self.period if self.dated_by else self.key[0])
+            .withColumn("_task", F.spark_partition_id())
+            .withColumn(SEGMENT, F.coalesce(home, fresh))
+            .drop("_task", *([] if self.dated_by else [self.period]))
+        )
+
+    def _commit(self, name: str, rows: DataFrame, outdated: list[str]) -> None:
+        self._blank_skipped()
+        write = json.dumps({"name": name, "outdated": outdated})
+        files.write_text(self.spark, f"{self.path}/_begun", write)
+        self._overwrite(self._writer(rows.sortWithinPartitions(*self._folders.names, *self.key)))
+        files.write_text(self.spark, f"{self.path}/_committed", name)
+        if outdated:
+            self._blank_skipped()
+        files.write_text(self.spark, f"{self.path}/_begun", "")
 
-    def _pending(self) -> list[int] | None:
-        """The segments that a committed journal supersedes. A torn marker commits nothing."""
+    def _skipped(self) -> Column | None:
+        """The segments that an unfinished write hides from readers. A torn marker says nothing."""
         try:
-            return json.loads(files.read_text(self.spark, self._marker))
+            write = json.loads(files.read_text(self.spark, f"{self.path}/_begun"))
         except json.JSONDecodeError:
             return None
-
-    def _finish_swap(self) -> None:
-        outdated = self._pending()
-        if outdated is None:
-            return
-        self._write_segments(self._journaled())
-        # A dynamic overwrite does not touch a folder for which there are no rows.
-        emptied = set(outdated) - set(self._segments(self._journal))
-        folders = [f"{self.path}/{SEGMENT}={name}" for name in emptied]
-        concurrently(self.spark, *(partial(self._write_empty, folder) for folder in folders))
-        files.write_text(self.spark, self._marker, "")
-        self._write_empty(self._journal)
-
-    def _write_segments(self, rows: DataFrame) -> None:
-        """Overwrite even new segments: append mode would publish a killed job's leftovers too."""
-        _replacing(self._writer(rows), "dynamic").partitionBy(SEGMENT).save(self.path)
-
-    def _write_empty(self, folder: str) -> None:
-        _replacing(self._writer(files.no_rows(self.spark, self.schema)), "static").save(folder)
-
-
-def _replacing(writer: DataFrameWriter, partitions: str) -> DataFrameWriter:
-    return writer.mode("overwrite").option("partitionOverwriteMode", partitions)
-
-
-def _segment_per_task(reuse: Sequence[int] = ()) -> Column:
-    """A segment number for each write task. Outdated ones are used first, so few are left empty."""
-    task = F.spark_partition_id()
-    reused = F.get(F.from_json(F.lit(json.dumps(list(reuse))), "array<bigint>"), task)
-    return F.coalesce(reused, F.lit(randbits(62)).cast(LONG) + task)
+        segment = F.col(SEGMENT)
+        if files.read_text(self.spark, f"{self.path}/_committed") == write["name"]:
+            return segment.isin(write["outdated"])
+        return _twin(segment).isin(write["outdated"]) | segment.startswith(write["name"])
+
+    def _blank_skipped(self) -> None:
+        if (skipped := self._skipped()) is not None:
+            with files.listing_many_folders(self.spark):
+                listing = self.spark.read.format("binaryFile").load(self.path)
+            if SEGMENT in listing.columns:
+                folders = (F.col(folder.name).cast(folder.dataType) for folder in self._folders)
+                self._overwrite(self._blank_writer(listing.where(skipped).select(*folders)))
+
+    def _overwrite(self, writer: DataFrameWriter) -> None:
+        """Overwrite even new folders: append mode would publish a killed job's leftovers too."""
+        dynamic = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        dynamic.partitionBy(*self._folders.names).save(self.path)
+
+
+def _twin(segment: Column) -> Column:
+    return F.translate(segment, _SIDES, _SIDES[::-1])

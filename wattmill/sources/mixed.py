@@ -1,6 +1,5 @@
 """Sample files that do not agree on their channels or number types."""
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 
@@ -8,12 +7,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wattmill.core import files
 from wattmill.core.scratch import scratch_folder
-from wattmill.core.session import concurrently
+from wattmill.core.session import concurrently, share_package
 from wattmill.functions.json_text import once
 from wattmill.operators.bundles import positions
 from wattmill.schemas import LONG, struct
@@ -49,49 +48,63 @@ def _narrowest_type(readings: Column) -> Column:
     return F.when(readings.isNull(), _ABSENT).when(whole, "bigint").otherwise("double")
 
 
+def read_shapes(spark: SparkSession, root: str, base: StructType) -> DataFrame:
+    """Read what ``write_with_own_types`` wrote as one table, with one scan for each shape."""
+    system, location = files.locate(spark, root)
+    shapes = sorted(status.getPath().getName() for status in system.listStatus(location))
+    scans = concurrently(spark, *(partial(spark.read.parquet, f"{root}/{name}") for name in shapes))
+    return _stacked([files.no_rows(spark, base), *scans])
+
+
 def read_by_name(spark: SparkSession, root: str, base: StructType | None = None) -> DataFrame:
-    """Read all Parquet files under ``root`` as one table, matching columns by name.
+    """Read any tree of Parquet files of up to 2 GB each as one table, matching columns by name.
 
     A column that a file lacks is null, and number types widen to hold every file's values. The
     result has at least the columns of ``base``. ``name=value`` folders become columns as usual.
 
-    Spark's own schema merging refuses a column that is an integer here and a double there, so
-    files are grouped by schema and each group gets its own scan.
+    Spark's own schema merging refuses a column that is an integer here and a double there. So
+    Spark fetches the files as bytes and each task converts its own. Only the distinct schemas are
+    collected.
     """
-    table = files.no_rows(spark, base or struct(activity_id=LONG))
-    with files.listing_many_folders(spark):
-        scans = [
-            spark.read.schema(schema).option("basePath", root).parquet(*paths)
-            for schema, paths in _files_by_schema(spark, root)
-        ]
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans, table)
-
-
-def _files_by_schema(spark: SparkSession, root: str) -> list[tuple[StructType, list[str]]]:
-    """Executors read the footers. Only file names come back, as in any Spark file listing."""
+    nothing = files.no_rows(spark, base or struct(activity_id=LONG))
     if not files.exists(spark, root):
-        return []
-
-    # Nested, so that it is sent whole and executors need not have this package installed.
-    def group_by_footer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        alike = defaultdict(list)
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            footer = pq.read_metadata(path.removeprefix("file:").replace("s3a://", "s3://", 1))
-            if footer.num_rows > 0:
-                # A column that holds only nulls has no type and is as good as absent.
-                fields = footer.schema.to_arrow_schema()
-                typed = sorted((f.name, f.type) for f in fields if not pa.types.is_null(f.type))
-                alike[pa.schema(typed).serialize().to_pybytes()].append(path)
-        for schema, paths in alike.items():
-            yield pa.record_batch({"schema": [schema], "paths": [paths]})
-
-    options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
-    listing = spark.read.format("binaryFile").options(**options).load(root).select("path")
-    found = listing.mapInArrow(group_by_footer, "schema binary, paths array<string>")
-    groups = defaultdict(list)
-    for schema, paths in found.collect():
-        groups[bytes(schema)] += paths
-    return [
-        (from_arrow_schema(pa.ipc.read_schema(pa.py_buffer(schema))), paths)
-        for schema, paths in sorted(groups.items())
-    ]
+        return nothing
+    share_package(spark)
+    with files.listing_many_folders(spark):
+        reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+        listing = reader.load(root)
+        if listing.columns[-1] == "content":
+            listing = reader.option("recursiveFileLookup", True).load(root)
+    listing = listing.drop("path", "modificationTime", "length")
+    shapes = sorted(listing.mapInArrow(_schemas, "own binary").distinct().collect())
+    schemas = [from_arrow_schema(pa.ipc.read_schema(pa.py_buffer(own))) for (own,) in shapes]
+    empty = [files.no_rows(spark, schema) for schema in [*schemas, listing.drop("content").schema]]
+    widest = _stacked([nothing, *empty]).schema
+    return listing.mapInArrow(partial(_rows, to_arrow_schema(widest)), widest)
+
+
+def _stacked(tables: list[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
+def _schemas(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    found = set()
+    for content in (content for batch in batches for content in batch["content"]):
+        footer = pq.read_metadata(content.as_buffer())
+        if footer.num_rows > 0:
+            # A column that holds only nulls has no type and is as good as absent.
+            fields = footer.schema.to_arrow_schema()
+            typed = sorted((f.name, f.type) for f in fields if not pa.types.is_null(f.type))
+            found.add(pa.schema(typed).serialize().to_pybytes())
+    yield pa.record_batch({"own": pa.array(found, pa.binary())})
+
+
+def _rows(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for folders in (file for batch in batches for file in batch.to_pylist()):
+        file = pq.ParquetFile(pa.py_buffer(folders.pop("content")))
+        for rows in file.iter_batches() if file.metadata.num_rows else ():
+            given = dict(zip(map(str.lower, rows.schema.names), rows.columns))
+            given |= {name.lower(): pa.repeat(value, len(rows)) for name, value in folders.items()}
+            columns = (given.get(field.name.lower(), pa.nulls(len(rows))) for field in schema)
+            widened = [column.cast(kind, safe=False) for column, kind in zip(columns, schema.types)]
+            yield pa.record_batch(widened, schema=schema)

@@ -1,9 +1,11 @@
 """Workout records as JSON, one to a line."""
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattmill import schemas
+from wattmill.core import files
 from wattmill.functions.dates import format_instant, format_wall_clock
 from wattmill.sources.keyed import KeyedTable
 
@@ -27,11 +29,19 @@ class RecordStore(KeyedTable):
     """A keyed table of workout records, stored in the JSON form in which they are delivered."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, schemas.ACTIVITY, ["id"])
+        super().__init__(spark, path, schemas.ACTIVITY, ["id"], dated_by="start_date")
+
+    def newest(self) -> DataFrame:
+        """The records of the last month that has any. No older record is parsed."""
+        for month in reversed(files.partition_values(self.spark, self.path, self.period)):
+            records = self.read(since=F.lit(month).try_cast(schemas.DATE))
+            if not records.isEmpty():
+                return records
+        return self.read()
 
     def lines(self) -> DataFrame:
         """The stored text, one record per row, in a column named ``value``."""
-        return self.spark.read.text(self.path).select("value")
+        return self.spark.read.text(self.path).select("value").where(F.col("value") != "")
 
     def _scan(self, schema: StructType) -> DataFrame:
         return read_records(self.spark, self.path, schema)
@@ -42,3 +52,6 @@ class RecordStore(KeyedTable):
             "start_date_local": format_wall_clock("start_date_local"),
         }
         return rows.withColumns(times).write.format("json").option("ignoreNullFields", False)
+
+    def _blank_writer(self, folders: DataFrame) -> DataFrameWriter:
+        return folders.withColumn("value", F.lit("")).write.format("text")

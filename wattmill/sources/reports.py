@@ -1,9 +1,16 @@
-"""Reports saved as JSON, ready for a chart or a web page."""
+"""Reports saved as JSON, ready for a chart or a web page.
 
+A report is written beside the published one and takes its place only when it is complete, so a
+run that fails leaves the last report standing.
+"""
+
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattmill.core import files
 from wattmill.schemas import DATE, DOUBLE, INT, LONG, STRING, struct
@@ -11,44 +18,91 @@ from wattmill.schemas import DATE, DOUBLE, INT, LONG, STRING, struct
 _WEEK_REPORT = struct(
     series=STRING, zone_idx=INT, zone=STRING, seconds=LONG, hours=DOUBLE, week_start=DATE
 )
+_ATHLETE_REPORT = struct(
+    athlete_id=LONG,
+    report=STRING,
+    series=STRING,
+    week_start=DATE,
+    zone_idx=INT,
+    zone=STRING,
+    zone_lower=DOUBLE,
+    seconds=LONG,
+    value=DOUBLE,
+    title=STRING,
+    shelf=LONG,
+)
+
+# The athletes share this many folders, by the remainder of their id.
+_SHELVES = 64
+
+# Zone labels would not sort by their edges.
+_ORDER = ("athlete_id", "report", "series", "week_start", "zone_idx")
 
 
 @dataclass(frozen=True)
 class ReportFolder:
-    """Named reports under ``root``, and an archive with one report for each week."""
+    """Named reports under ``root``, those of each athlete, and an archive with one per week."""
 
     spark: SparkSession
     root: str
 
     def save(self, name: str, report: DataFrame) -> DataFrame:
-        """Replace the report of that name, keeping the row order, and return what was saved."""
-        path = f"{self.root}/{name}"
-        report.write.mode("overwrite").option("ignoreNullFields", False).json(path)
-        return self.spark.read.schema(report.schema).option("mode", "FAILFAST").json(path)
+        """Replace a pooled report, a few rows a week in one ordered file, and read it back."""
+        self._swap_in(report.withColumn("name", F.lit(name)), "pooled", "name", [name])
+        return self._read(f"pooled/name={name}", report.schema)
 
-    def save_weeks(self, histogram: DataFrame) -> None:
-        """Replace the archived reports of the histogram's weeks; other weeks stay as they are."""
-        (
-            histogram.select(_WEEK_REPORT.names)
-            .repartition(self.spark.sparkContext.defaultParallelism, "week_start")
-            .sortWithinPartitions("week_start", "series", "zone_idx")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("week_start")
-            .json(self._archive)
-        )
+    def save_athletes(self, reports: DataFrame) -> None:
+        """Replace the reports of all athletes."""
+        shelved = reports.withColumn("shelf", F.pmod("athlete_id", F.lit(_SHELVES)))
+        self._swap_in(shelved.select(_ATHLETE_REPORT.names), "athletes", "shelf", range(_SHELVES))
+
+    def of_athletes(self, athlete_id: int | None = None) -> DataFrame:
+        """The saved reports of all athletes, or those of one, for which one folder is opened."""
+        reports = self._read("athletes", _ATHLETE_REPORT)
+        if athlete_id is not None:
+            shelf = reports.where(F.col("shelf") == athlete_id % _SHELVES)
+            reports = shelf.where(F.col("athlete_id") == athlete_id)
+        return reports.drop("shelf")
+
+    def save_weeks(self, histogram: DataFrame, covered: Sequence[date] = ()) -> None:
+        """Replace the archived reports of the histogram's weeks.
+
+        Weeks that it ``covered`` and has no rows for are withdrawn. All others stay as they are.
+        """
+        self._swap_in(histogram.select(_WEEK_REPORT.names), "weekly-dists", "week_start", covered)
 
     def weeks(self) -> list[date]:
         """The Mondays that have an archived report, newest first."""
-        mondays = files.partition_values(self.spark, self._archive, "week_start")
+        mondays = files.partition_files(self.spark, f"{self.root}/weekly-dists", "week_start")
         return sorted(map(date.fromisoformat, mondays), reverse=True)
 
     def archived(self, monday: date | None = None) -> DataFrame:
-        """The archived report of one week, or of all weeks."""
-        path = self._archive if monday is None else f"{self._archive}/week_start={monday}"
+        """The archived reports of all weeks, or that of one, for which one folder is opened."""
+        reports = self._read("weekly-dists", _WEEK_REPORT)
+        return reports if monday is None else reports.where(F.col("week_start") == monday)
+
+    def _read(self, folder: str, schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("mode", "FAILFAST")
+        if not files.exists(self.spark, f"{self.root}/{folder}"):
+            return files.no_rows(self.spark, schema)
         with files.listing_many_folders(self.spark):
-            return self.spark.read.schema(_WEEK_REPORT).option("basePath", self._archive).json(path)
+            return reader.json(f"{self.root}/{folder}")
 
-    @property
-    def _archive(self) -> str:
-        return f"{self.root}/weekly-dists"
+    def _swap_in(self, rows: DataFrame, folder: str, column: str, covered: Iterable) -> None:
+        """Replace the folders that get rows, and then empty the covered ones that got none."""
+        path = f"{self.root}/{folder}"
+        before = files.partition_files(self.spark, path, column)
+        order = [name for name in _ORDER if name in rows.columns]
+        (
+            rows.repartition(self.spark.sparkContext.defaultParallelism, column)
+            .sortWithinPartitions(column, *order)
+            .write.mode("overwrite")
+            .options(partitionOverwriteMode="dynamic", ignoreNullFields=False)
+            .partitionBy(column)
+            .json(path)
+        )
+        after = files.partition_files(self.spark, path, column) if before else {}
+        for value in before.keys() & set(map(str, covered)):
+            if after[value] == before[value]:
+                nothing = files.no_rows(self.spark, rows.schema).write.mode("overwrite")
+                nothing.json(f"{path}/{column}={value}")

@@ -1,6 +1,7 @@
 """Where the jobs keep their data."""
 
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +9,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattmill import schemas
+from wattmill.core import files
+from wattmill.core.joins import probably_in
+from wattmill.core.scratch import pin, temporary_pins
 from wattmill.core.session import concurrently
 from wattmill.core.sizing import spread
+from wattmill.functions.dates import lookback_cutoff, utc_day, week_start
 from wattmill.operators.seconds import own_block
+from wattmill.operators.timeline import with_start
+from wattmill.operators.totals import attach
+from wattmill.schemas import INSTANT, LONG, struct
 from wattmill.sources.keyed import KeyedTable
 from wattmill.sources.records import RecordStore
 from wattmill.sources.reports import ReportFolder
 
+_WORKOUT = struct(activity_id=LONG)
+_HELD_BACK = struct(activity_id=LONG, athlete_id=LONG, delivery_id=LONG, start_date=INSTANT)
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -34,8 +45,9 @@ class Warehouse:
 
     @property
     def samples(self) -> KeyedTable:
-        """The readings of all workouts, as Parquet."""
-        return KeyedTable(self.spark, f"{self.root}/samples", schemas.SAMPLE, ["activity_id"])
+        """The readings of all workouts, as Parquet, by the week in which their workout starts."""
+        path, schema = f"{self.root}/samples", schemas.STORED_SAMPLE
+        return KeyedTable(self.spark, path, schema, ["activity_id"], "start_date", "week")
 
     @property
     def reports(self) -> ReportFolder:
@@ -43,9 +55,19 @@ class Warehouse:
         return ReportFolder(self.spark, f"{self.root}/reports")
 
     @property
-    def held_back_path(self) -> str:
-        """The Parquet list of new workouts for which the last ingest had no sound bundle."""
-        return f"{self.root}/held_back"
+    def held_back(self) -> KeyedTable:
+        """The workouts for which an ingest had no sound bundle, until they are stored."""
+        return KeyedTable(self.spark, f"{self.root}/held_back", _HELD_BACK, ["activity_id"])
+
+    @property
+    def archive_state(self) -> str:
+        """The folder of what keeps the archive of weekly reports current, once there is one."""
+        return f"{self.root}/archive"
+
+    @property
+    def unarchived(self) -> KeyedTable:
+        """The workouts that may have changed since the archive was last brought up to date."""
+        return KeyedTable(self.spark, f"{self.archive_state}/changed", _WORKOUT, ["activity_id"])
 
     def stream_path(self, name: str) -> str:
         """The folder for one streaming job's progress and tables."""
@@ -70,10 +92,30 @@ class Warehouse:
         """Fill a new warehouse with existing history, before anything reads it."""
         if samples is not None:
             samples = spread(samples, "activity_id", own_block(), F.spark_partition_id())
+            samples = samples if activities is None else with_start(samples, activities, "left")
         history = ((self.samples, samples), (self.records, activities))
         loads = (partial(store.append, rows) for store, rows in history if rows is not None)
         concurrently(self.spark, *loads)
 
+    def recent_samples(self, lookback_weeks: int, as_of: datetime | None = None) -> DataFrame:
+        """The samples that may belong to a lookback. Folders of earlier weeks are not opened."""
+        return self.samples.read(since=utc_day(lookback_cutoff(as_of, lookback_weeks)))
+
+    def announce(self, workouts: DataFrame) -> None:
+        """Note for the archive that workouts are about to change, so that no stop can hide it."""
+        if files.exists(self.spark, self.archive_state):
+            self.unarchived.append(workouts.select("activity_id"))
+
+    @temporary_pins()
+    def refile_samples(self, starts: DataFrame) -> None:
+        """Move samples to the week of their workout's ``start_date`` if they lie in another."""
+        filed = self.samples.filed().select("activity_id", "week")
+        filed = probably_in(filed, starts, ["activity_id"]).distinct().join(starts, "activity_id")
+        misfiled = filed.where(~F.col("week").eqNullSafe(week_start("start_date")))
+        moved = pin(misfiled.select("activity_id", "start_date").distinct())
+        if not moved.isEmpty():
+            self.samples.replace(moved, attach(self.samples.holding(moved), moved))
+
     def _quarantine(self, name: str, schema: StructType, key: str) -> KeyedTable:
         path = f"{self.root}/quarantine/{name}"
         return KeyedTable(self.spark, path, schemas.with_reason(schema), [key])

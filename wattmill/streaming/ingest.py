@@ -1,19 +1,17 @@
 """The streaming ingest: keep both stores current as records and bundles land, in any order.
 
 There is no cursor, so backdated and edited workouts are taken up too. Spark's state holds only
-where each workout's newest delivery and newest bundle landed. Their content is fetched from there
-when both have come, so landed files must be kept.
+the ids of each workout's newest delivery and newest bundle. Their content is fetched by id when
+both have come, so landed files must be kept.
 """
 
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wattmill.core import files
-from wattmill.core.scratch import pin
+from wattmill.core.scratch import pin, temporary_pins
 from wattmill.operators import bundles as bundle_ops
 from wattmill.operators import feed as feed_ops
 from wattmill.sources.keyed import KeyedTable
@@ -41,32 +39,36 @@ class IngestStream:
             ragged=_into(warehouse.rejected_bundles, bundle_ops.ragged(self.bundles.stream())),
         )
 
+    @temporary_pins()
     def store(self, workouts: DataFrame, batch_id: int) -> None:
         """Store the complete ones among the workouts that a batch touched; safe to repeat."""
+        warehouse = self.warehouse
         complete = workouts.where(F.col("delivery").isNotNull() & F.col("bundle").isNotNull())
-        due = pin(complete.select("activity_id", "delivery", "bundle", "needs_samples"))
-        refetched = due.where("needs_samples")
-        samples = bundle_ops.as_samples(_fetched(self.bundles, refetched, "bundle"))
-        self.warehouse.samples.replace(refetched, samples, atomic_insert=False)
-        records = feed_ops.as_activities(_fetched(self.feed, due, "delivery"))
+        newest = ("delivery.delivery_id", "delivery.start_date", "bundle.bundle_id")
+        due = pin(complete.select("activity_id", *newest, "needs_samples"))
+        refetched, edited = due.where("needs_samples"), due.where(~F.col("needs_samples"))
+        warehouse.announce(due)
+        bundles = _in_id_range(self.bundles, refetched, "bundle_id")
+        warehouse.samples.replace(refetched, bundle_ops.dated_samples(bundles, refetched))
+        warehouse.refile_samples(edited)
+        deliveries = _in_id_range(self.feed, due, "delivery_id").join(due, "delivery_id", "semi")
         ids = due.select(F.col("activity_id").alias("id"))
-        self.warehouse.records.replace(ids, records, atomic_insert=False)
+        warehouse.records.replace(ids, feed_ops.as_activities(deliveries))
+        warehouse.held_back.delete(due)
 
     def _newest(self) -> DataFrame:
         """Each workout's newest delivery and bundle. A mere edit of the record needs no samples."""
         # In a stream this is the batch's own time, which a replay of the batch keeps.
         now = F.current_timestamp()
 
-        def places(landed: DataFrame, kind: str) -> DataFrame:
-            place = F.struct(f"{kind}_id", "file", now.alias("seen"))
-            return landed.select("activity_id", place.alias(kind))
+        def sightings(landed: DataFrame, kind: str, *details: str) -> DataFrame:
+            sighting = F.struct(f"{kind}_id", *details, now.alias("seen"))
+            return landed.select("activity_id", sighting.alias(kind))
 
-        file = F.col("_metadata.file_path")
-        deliveries = feed_ops.readable(self.feed.stream().withColumn("file", file))
-        bundles = self.bundles.stream().withColumn("file", file).where(bundle_ops.is_sound())
+        deliveries = sightings(feed_ops.readable(self.feed.stream()), "delivery", "start_date")
+        bundles = sightings(self.bundles.stream().where(bundle_ops.is_sound()), "bundle")
         return (
-            places(deliveries, "delivery")
-            .unionByName(places(bundles, "bundle"), allowMissingColumns=True)
+            deliveries.unionByName(bundles, allowMissingColumns=True)
             .groupBy("activity_id")
             .agg(
                 F.max("delivery").alias("delivery"),
@@ -77,14 +79,10 @@ class IngestStream:
         )
 
 
-def _fetched(landing: Landing, workouts: DataFrame, kind: str) -> DataFrame:
-    """The landed rows at the places in column ``kind``. Only their files are opened."""
-    places = workouts.select(f"{kind}.*")
-    paths = [unquote(row.file) for row in places.select("file").distinct().collect()]
-    if not paths:
-        return files.no_rows(landing.spark, landing.schema)
-    landed = landing.spark.read.schema(landing.schema).parquet(*paths)
-    return landed.join(places, f"{kind}_id", "left_semi")
+def _in_id_range(landing: Landing, wanted: DataFrame, id_name: str) -> DataFrame:
+    """Landed rows in the range of the wanted ids. Ids grow with time, so old files are skipped."""
+    lowest, highest = wanted.agg(F.min(id_name), F.max(id_name)).first()
+    return landing.read().where(F.col(id_name).between(F.lit(lowest), F.lit(highest)))
 
 
 def _into(quarantine: KeyedTable, rejected: DataFrame) -> DataStreamWriter:

@@ -8,7 +8,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from wattmill.core import files
 from wattmill.core.session import is_local, overridden, shuffle_partitions
@@ -27,11 +27,16 @@ class TableStream(Protocol):
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder to which files of one schema are only ever added."""
+    """A folder to which files of one schema are only ever added.
+
+    A backlog is worked off in batches of ``batch_bytes``, or of one file if that is larger. No
+    job's result depends on how the files fall into batches.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
+    batch_bytes: int = 256 << 30
 
     def add(self, rows: DataFrame) -> None:
         """Land more rows."""
@@ -41,10 +46,10 @@ class Landing:
         """Everything that has landed so far."""
         return self.spark.read.schema(self.schema).parquet(self.path)
 
-    def stream(self, max_batch_bytes: int = 256 << 30) -> DataFrame:
-        """The landed rows as a stream. A backlog is worked off in batches of bounded size."""
+    def stream(self) -> DataFrame:
+        """The landed rows as a stream."""
         reader = self.spark.readStream.schema(self.schema)
-        return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(self.path)
+        return reader.option("maxBytesPerTrigger", self.batch_bytes).parquet(self.path)
 
 
 @dataclass(frozen=True)
@@ -63,13 +68,11 @@ class BatchLog:
         """The output of one batch."""
         return self.spark.read.schema(self.schema).parquet(self._folder(batch_id))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The output of all batches, or of those that came before a given one."""
+    def read(self) -> DataFrame:
+        """The output of all batches."""
         if not files.exists(self.spark, self.path):
             return files.no_rows(self.spark, self.schema)
-        schema = StructType([*self.schema.fields, StructField("batch", LONG)])
-        rows = self.spark.read.schema(schema).parquet(self.path)
-        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
+        return self.spark.read.schema(self.schema).parquet(self.path).drop("batch")
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch={batch_id}"

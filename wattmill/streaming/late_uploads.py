@@ -3,18 +3,21 @@
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattmill.core.joins import lookup
 from wattmill.core.ordered import Ordering
+from wattmill.core.scratch import pin, temporary_pins
 from wattmill.core.session import concurrently
 from wattmill.functions.dates import week_start
 from wattmill.operators import feed as feed_ops
 from wattmill.schemas import DATE, INSTANT, LONG, struct
-from wattmill.streaming.landing import BatchLog, Landing, drain
+from wattmill.sources.keyed import KeyedTable
+from wattmill.streaming.landing import Landing, drain
 
+# Each table is keyed by its first column.
 _ALERT = struct(
     activity_id=LONG,
     delivery_id=LONG,
@@ -24,17 +27,22 @@ _ALERT = struct(
     behind_seconds=LONG,
     week_start=DATE,
 )
-_CURSOR = struct(athlete_id=LONG, start_date=INSTANT)
-_SEEN = struct(activity_id=LONG)
+_DELIVERY = struct(delivery_id=LONG, activity_id=LONG, athlete_id=LONG, start_date=INSTANT)
+_CURSOR = struct(athlete_id=LONG, delivery_id=LONG, start_date=INSTANT)
+_FIRST = struct(activity_id=LONG, delivery_id=LONG)
+
+_ARRIVAL = Ordering(["athlete_id"], ["delivery_id"])
 
 
 @dataclass(frozen=True)
 class LateUploadStream:
-    """Watches a feed whose files land in ``delivery_id`` order.
+    """Watches the feed as if it came in ``delivery_id`` order, in whatever order its files land.
+
+    An athlete's cursor is the greatest start among their earlier readable deliveries. A batch
+    judges every delivery from its own smallest id on. Normally those are just its own; if it comes
+    late, they include the ones that overtook it, whose alerts are then corrected.
 
-    An athlete's cursor is the greatest start among their earlier readable deliveries. Cursors and
-    seen workouts are kept as tables, not as per-key state, so that one busy account's deliveries
-    are spread over many tasks.
+    State is kept as tables, so that one busy account's deliveries are spread over many tasks.
     """
 
     root: str
@@ -45,44 +53,66 @@ class LateUploadStream:
         writer = self.feed.stream().writeStream.foreachBatch(self.watch)
         drain(self.feed.spark, self.root, alerts=writer)
 
+    @temporary_pins()
     def watch(self, feed: DataFrame, batch_id: int) -> None:
-        """Raise one batch's alerts. Only earlier batches' state is read, so a replay is safe."""
-        cursors, seen = self._log("cursors", _CURSOR), self._log("seen", _SEEN)
-        arrival = Ordering(["athlete_id"], ["delivery_id"])
-        kept = feed_ops.readable(feed).drop("payload", "landed_at")
-        kept = arrival.sliced(kept)
-
-        earliest = F.min(F.struct("delivery_id", "athlete_id", "start_date", "batch_cursor"))
-        newcomers = (
-            arrival.earlier(kept, batch_cursor=(F.max, "start_date"))
-            .groupBy("activity_id")
-            .agg(earliest.alias("delivery"))
-            .select("activity_id", "delivery.*")
-            .join(seen.read(before=batch_id).distinct(), "activity_id", "left_anti")
-        )
-        stored = _newest_starts(cursors.read(before=batch_id)).toDF("athlete_id", "stored_cursor")
-        behind = F.unix_seconds("cursor_ts") - F.unix_seconds("start_date")
-        alerts = (
-            lookup(newcomers, stored, ["athlete_id"], "left")
-            .withColumn("cursor_ts", F.greatest("batch_cursor", "stored_cursor"))
-            .where(F.col("start_date") <= F.col("cursor_ts"))
-            .withColumn("behind_seconds", behind)
-            .withColumn("week_start", week_start("start_date"))
-        )
+        """Raise one batch's alerts; safe to repeat."""
+        arrived = pin(feed_ops.readable(feed).select(_DELIVERY.names))
+        smallest_id = arrived.agg(F.min("delivery_id")).first()[0]
+        if smallest_id is None:
+            return
+        is_settled = F.col("delivery_id") < smallest_id
+        deliveries = self._table("deliveries", _DELIVERY)
+        cursors, firsts = self._table("cursors", _CURSOR), self._table("firsts", _FIRST)
+        deliveries.insert_missing(arrived)
+        judged = _ARRIVAL.sliced(deliveries.read().where(~is_settled))
+        seen = firsts.near(judged).where(is_settled)
+        newcomers = pin(_first_deliveries(judged).join(seen, "activity_id", "left_anti"))
+        saved = pin(cursors.holding(judged.select("athlete_id").distinct()))
+
+        alerts = _alerts(newcomers, _settled_cursors(saved, deliveries, is_settled))
         concurrently(
             self.feed.spark,
-            partial(self._log("alerts", _ALERT).write, alerts, batch_id),
-            partial(cursors.write, _newest_starts(kept), batch_id),
-            partial(seen.write, kept.select("activity_id").distinct(), batch_id),
+            partial(self._table("alerts", _ALERT).replace, newcomers, alerts),
+            partial(firsts.replace, newcomers, newcomers),
+            partial(cursors.upsert, _cursors(saved.union(judged.select(_CURSOR.names)))),
         )
 
     def read(self) -> DataFrame:
-        """All alerts raised so far, one per late workout."""
-        return self._log("alerts", _ALERT).read()
+        """All alerts that stand, one per late workout."""
+        return self._table("alerts", _ALERT).read()
+
+    def _table(self, name: str, schema: StructType) -> KeyedTable:
+        return KeyedTable(self.feed.spark, f"{self.root}/{name}", schema, schema.names[:1])
+
+
+def _cursors(deliveries: DataFrame) -> DataFrame:
+    """Each athlete's cursor, and the last delivery that it takes into account."""
+    newest = (F.max(name).alias(name) for name in ("delivery_id", "start_date"))
+    return deliveries.groupBy("athlete_id").agg(*newest)
+
+
+def _settled_cursors(saved: DataFrame, deliveries: KeyedTable, is_settled: Column) -> DataFrame:
+    """Cursors over the settled deliveries. History is read only for those that have run ahead."""
+    ahead = saved.where(~is_settled).select("athlete_id")
+    if ahead.isEmpty():
+        return saved
+    history = _cursors(deliveries.read().where(is_settled)).join(ahead, "athlete_id", "left_semi")
+    return saved.where(is_settled).union(history)
+
 
-    def _log(self, name: str, schema: StructType) -> BatchLog:
-        return BatchLog(self.feed.spark, f"{self.root}/{name}", schema)
+def _first_deliveries(judged: DataFrame) -> DataFrame:
+    """Each workout's first delivery, with the cursor over the judged deliveries before it."""
+    earliest = F.min(F.struct("delivery_id", "athlete_id", "start_date", "judged_cursor"))
+    running = _ARRIVAL.earlier(judged, judged_cursor=(F.max, "start_date"))
+    return running.groupBy("activity_id").agg(earliest.alias("own")).select("activity_id", "own.*")
 
 
-def _newest_starts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("athlete_id").agg(F.max("start_date").alias("start_date"))
+def _alerts(newcomers: DataFrame, cursors: DataFrame) -> DataFrame:
+    settled = cursors.selectExpr("athlete_id", "start_date AS settled_cursor")
+    return (
+        lookup(newcomers, settled, ["athlete_id"], "left")
+        .withColumn("cursor_ts", F.greatest("judged_cursor", "settled_cursor"))
+        .where(F.col("start_date") <= F.col("cursor_ts"))
+        .withColumn("behind_seconds", F.unix_seconds("cursor_ts") - F.unix_seconds("start_date"))
+        .withColumn("week_start", week_start("start_date"))
+    )

@@ -1,87 +1,99 @@
 """Matching each landing record with its readings, to expose records whose readings are missing."""
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattmill.core.joins import lookup
+from wattmill.core.scratch import pin, temporary_pins
+from wattmill.core.session import concurrently
 from wattmill.functions.arithmetic import floor_to
-from wattmill.functions.dates import MICROS_PER_SECOND, SECONDS_PER_HOUR
-from wattmill.schemas import DOUBLE, LONG, struct
+from wattmill.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY, SECONDS_PER_HOUR
+from wattmill.schemas import DOUBLE, INSTANT, LONG, struct
+from wattmill.sources.keyed import KeyedTable
 from wattmill.streaming.landing import BatchLog, Landing, drain
 
 _PAIR = struct(delivery_id=LONG, bundle_id=LONG, activity_id=LONG, wait_seconds=DOUBLE)
+_IDS = ("delivery_id", "bundle_id")
+_MICROS_PER_WEEK = 7 * SECONDS_PER_DAY * MICROS_PER_SECOND
 
 
 @dataclass(frozen=True)
 class PairingStream:
     """Pairs deliveries and bundles of one workout that land at most ``patience_seconds`` apart.
 
-    A delivery that matches nothing gets a row with a null ``bundle_id``. Files must land in the
-    order of ``landed_at``, give or take ``disorder``; older rows are dropped from the join's state.
+    There is no watermark. The ids and times of both sides are kept by week, and each batch is
+    joined to the weeks around it, so files may come in any order and however late. A delivery that
+    matches nothing has a row with a null ``bundle_id``, which is taken back if its bundle turns up.
     """
 
     root: str
     feed: Landing
     bundles: Landing
     patience_seconds: int = SECONDS_PER_HOUR
-    disorder: str = "1 day"
 
     def run(self) -> None:
         """Take up what has landed since the last run."""
-        writer = self._pairs().writeStream.foreachBatch(self._settled.write)
-        drain(self.feed.spark, self.root, pairs=writer)
-        self._unsettled().write.mode("overwrite").parquet(self._waiting_path)
+        deliveries = self.feed.stream().select("delivery_id", "activity_id", "landed_at")
+        bundles = self.bundles.stream().select("bundle_id", "activity_id", "landed_at")
+        landed = deliveries.unionByName(bundles, allowMissingColumns=True)
+        drain(self.feed.spark, self.root, pairs=landed.writeStream.foreachBatch(self.match))
+
+    @temporary_pins()
+    def match(self, landed: DataFrame, batch_id: int) -> None:
+        """Write the pairs that one batch completes; safe to repeat."""
+        spark, landed = self.feed.spark, pin(landed)
+        new = {name: landed.where(F.isnotnull(name)).to(self._seen(name).schema) for name in _IDS}
+        concurrently(spark, *(partial(self._seen(name).insert_missing, new[name]) for name in _IDS))
+
+        deliveries, bundles = new.values()
+        earlier = self._around("delivery_id", bundles).join(deliveries, "delivery_id", "left_anti")
+        pairs = self._pairs(deliveries, self._around("bundle_id", deliveries))
+        self._paired.write(pairs.union(self._pairs(earlier, bundles)), batch_id)
+
+        paired = self._paired.read_batch(batch_id).select("delivery_id").distinct()
+        settled = paired.union(deliveries.select("delivery_id")).distinct()
+        self._unmatched.replace(settled, deliveries.join(paired, "delivery_id", "left_anti"))
 
     def read(self) -> DataFrame:
         """Every pair, and every delivery without one, as of the last finished run."""
-        waiting = self.feed.spark.read.schema(_PAIR).parquet(self._waiting_path)
-        return self._settled.read().unionByName(waiting)
-
-    def _pairs(self) -> DataFrame:
-        """A stream-stream join.
-
-        Slots of time are part of the key, so that a workout that is delivered over and over is
-        spread over many tasks, and compared only with the bundles around each delivery.
-        """
-        patience, slot_seconds = self.patience_seconds, 2 * self.patience_seconds
-        landed = F.unix_seconds("landed_at")
-        deliveries = self.feed.stream().select(
-            "delivery_id",
-            "activity_id",
-            F.col("landed_at").alias("delivered_at"),
-            floor_to(landed, slot_seconds).alias("slot"),
-        )
-        reach = (landed - patience, landed + patience)
-        within_reach = F.array(*(floor_to(edge, slot_seconds) for edge in reach))
-        bundles = self.bundles.stream().select(
-            "bundle_id",
-            F.col("activity_id").alias("bundle_activity_id"),
-            F.col("landed_at").alias("bundled_at"),
-            F.explode(within_reach).alias("bundle_slot"),
-        )
-        matches = F.expr(
-            f"""activity_id = bundle_activity_id AND slot = bundle_slot
-            AND bundled_at >= delivered_at - INTERVAL {patience} SECONDS
-            AND bundled_at <= delivered_at + INTERVAL {patience} SECONDS"""
-        )
-        wait = (F.unix_micros("bundled_at") - F.unix_micros("delivered_at")) / MICROS_PER_SECOND
-        return (
-            deliveries.withWatermark("delivered_at", self.disorder)
-            .join(bundles.withWatermark("bundled_at", self.disorder), matches, "left")
-            .select("delivery_id", "bundle_id", "activity_id", wait.alias("wait_seconds"))
+        return self._paired.read().unionByName(self._unmatched.read())
+
+    def _pairs(self, deliveries: DataFrame, bundles: DataFrame) -> DataFrame:
+        """Slots of time are part of the key, so a delivery meets only the bundles around it."""
+        patience, landed = self.patience_seconds * MICROS_PER_SECOND, F.unix_micros("landed_at")
+        slots = F.transform(self._reach(), lambda edge: floor_to(edge, 2 * patience))
+        offered = bundles.select(
+            "bundle_id", "activity_id", landed.alias("bundled"), F.explode(slots).alias("slot")
         )
+        slotted = deliveries.withColumn("slot", floor_to(landed, 2 * patience))
+        wait = F.col("bundled") - landed
+        met = lookup(slotted, offered, ["activity_id", "slot"]).where(F.abs(wait) <= patience)
+        return met.withColumn("wait_seconds", wait / MICROS_PER_SECOND).select(_PAIR.names)
+
+    def _reach(self) -> Column:
+        """The first and last microsecond at which a row's partner may have landed."""
+        patience, landed = self.patience_seconds * MICROS_PER_SECOND, F.unix_micros("landed_at")
+        return F.array(landed - patience, landed + patience)
+
+    def _around(self, id_name: str, partners: DataFrame) -> DataFrame:
+        """The rows of one side in the weeks within reach of some rows of the other."""
+        first, last = self._reach()[0], self._reach()[1]
+        moments = F.array_append(F.sequence(first, last, F.lit(_MICROS_PER_WEEK)), last)
+        instants = F.transform(moments, lambda moment: F.timestamp_micros(moment))
+        return self._seen(id_name).near(partners.select(F.explode(instants).alias("landed_at")))
 
-    def _unsettled(self) -> DataFrame:
-        """The newest unmatched deliveries, which the join holds until its watermark passes them."""
-        landed = self.feed.read().select("delivery_id", "activity_id")
-        settled = self._settled.read().select("delivery_id").distinct()
-        return landed.join(settled, "delivery_id", "left_anti").to(_PAIR)
+    def _seen(self, id_name: str) -> KeyedTable:
+        schema = struct(**{id_name: LONG}, activity_id=LONG, landed_at=INSTANT)
+        path = f"{self.root}/{id_name}s"
+        return KeyedTable(self.feed.spark, path, schema, [id_name], "landed_at", "week")
 
     @property
-    def _settled(self) -> BatchLog:
-        return BatchLog(self.feed.spark, f"{self.root}/settled", _PAIR)
+    def _paired(self) -> BatchLog:
+        return BatchLog(self.feed.spark, f"{self.root}/pairs", _PAIR)
 
     @property
-    def _waiting_path(self) -> str:
-        return f"{self.root}/waiting"
+    def _unmatched(self) -> KeyedTable:
+        return KeyedTable(self.feed.spark, f"{self.root}/unmatched", _PAIR, ["delivery_id"])

@@ -4,16 +4,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wattmill.core.joins import lookup, probably_in
-from wattmill.core.scratch import pin
+from wattmill.core.joins import lookup
+from wattmill.core.scratch import pin, temporary_pins
 from wattmill.functions.arithmetic import floor_to
 from wattmill.functions.dates import sample_timestamp
 from wattmill.operators.seconds import merge_spans, merge_spans_within_blocks, own_block
 from wattmill.operators.totals import records
 from wattmill.schemas import LONG, struct
 from wattmill.sources.keyed import KeyedTable
-from wattmill.streaming.landing import BatchLog, Landing, drain
+from wattmill.streaming.landing import Landing, drain
 
 _MERGES = {"sample_count": F.sum, "watts_sum": F.sum, "watts_count": F.sum, "max_heartrate": F.max}
 _SPAN = struct(activity_id=LONG, first=LONG, last=LONG, **dict.fromkeys(_MERGES, LONG))
@@ -38,14 +39,14 @@ class StretchStream:
         writer = self.samples.stream().writeStream.foreachBatch(self.add)
         drain(self.samples.spark, self.root, stretches=writer)
 
+    @temporary_pins()
     def add(self, samples: DataFrame, batch_id: int) -> None:
         """Work one batch into the stored stretches; safe to repeat."""
-        log = BatchLog(self.samples.spark, f"{self.root}/spans", _SPAN)
-        log.write(self._condensed(samples), batch_id)
-        touched = pin(log.read_batch(batch_id).select("activity_id").distinct())
-        spans = lookup(probably_in(log.read(), touched, ["activity_id"]), touched, ["activity_id"])
-        stretches = merge_spans(spans, self.max_pause, **_MERGES)
-        self._table.replace(touched, stretches, atomic_insert=False)
+        spans = pin(self._condensed(samples).withColumn("batch_id", F.lit(batch_id)))
+        touched = pin(spans.select("activity_id", "batch_id").distinct())
+        self._spans.replace(touched, spans)
+        own = self._spans.holding(touched.drop("batch_id"))
+        self._table.replace(touched, merge_spans(own, self.max_pause, **_MERGES))
 
     def read(self) -> DataFrame:
         """The stretches so far of all workouts that have a record, the open ones included."""
@@ -75,6 +76,12 @@ class StretchStream:
         )
         return merge_spans_within_blocks(slots.select(_SPAN.names), self.max_pause, **_MERGES)
 
+    @property
+    def _spans(self) -> KeyedTable:
+        schema = StructType([*_SPAN, *struct(batch_id=LONG)])
+        path = f"{self.root}/spans"
+        return KeyedTable(self.samples.spark, path, schema, ["activity_id", "batch_id"])
+
     @property
     def _table(self) -> KeyedTable:
         return KeyedTable(self.samples.spark, f"{self.root}/stretches", _SPAN, ["activity_id"])

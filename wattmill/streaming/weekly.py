@@ -4,25 +4,29 @@ None of these uses a watermark. A workout uploaded months late still belongs to
 open week is the one people look at, so the totals always equal those of a batch run.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmill.core.joins import lookup
-from wattmill.core.scratch import pin
-from wattmill.functions.arithmetic import named, or_zero
-from wattmill.functions.dates import sample_timestamp, seconds_to_hours, week_start
-from wattmill.functions.zones import DEFAULT_ZONES, indexes
-from wattmill.jobs.rollups import WeeklyEnergy
-from wattmill.operators.distributions import ENERGY_SERIES, zone_seconds
-from wattmill.operators.totals import records
-from wattmill.schemas import DATE, DOUBLE, INT, LONG, STRING, struct
+from wattmill.core.scratch import pin, temporary_pins
+from wattmill.core.session import concurrently
+from wattmill.functions.arithmetic import or_zero
+from wattmill.functions.dates import seconds_to_hours, week_start
+from wattmill.jobs.rollups import Rollup, WeeklyEnergy
+from wattmill.operators.distributions import ENERGY_SERIES, seconds_per_workout, zone_seconds
+from wattmill.operators.energy import weekly_energy
+from wattmill.operators.totals import records, samples_of
+from wattmill.schemas import DATE, DOUBLE, INSTANT, INT, LONG, STRING, struct
 from wattmill.sources.keyed import KeyedTable
 from wattmill.streaming.landing import Landing, drain
 
-_ZONE_KEY = {"athlete_id": LONG, "week_start": DATE, "series": STRING, "zone_idx": INT}
-_POOLED_REPORT = struct(series=STRING, week_start=DATE, zone_idx=INT, seconds=LONG, value=DOUBLE)
+_ZONE = {"week_start": DATE, "series": STRING, "zone_idx": INT}
+_ZONE_KEY = {"athlete_id": LONG, **_ZONE}
+_PARKED = struct(activity_id=LONG, batch_id=LONG, time=DOUBLE, watts=DOUBLE, heartrate=DOUBLE)
+_WORKOUT = struct(id=LONG, start_date=INSTANT, kilojoules=DOUBLE)
 
 
 @dataclass(frozen=True)
@@ -49,7 +53,10 @@ class WeeklyEnergyStream:
 
 @dataclass(frozen=True)
 class WeeklyZonesStream:
-    """Time in zones per athlete and week. A sample's record must be in ``activities`` already."""
+    """Time in zones per athlete and week, given a complete table of ``activities``.
+
+    Where records may still be to come, use ``LiveZonesStream``.
+    """
 
     root: str
     samples: Landing
@@ -60,18 +67,16 @@ class WeeklyZonesStream:
         writer = self.samples.stream().writeStream.foreachBatch(self.add)
         drain(self.samples.spark, self.root, zones=writer)
 
+    @temporary_pins()
     def add(self, samples: DataFrame, batch_id: int) -> None:
         """Add a batch to the totals. Each row notes its last batch, so a replay adds nothing."""
-        added = zone_seconds(samples, self.activities, by=["athlete_id"])
-        stored = self._table.read().withColumnRenamed("seconds", "stored_seconds")
-        totals = (
-            added.join(stored, list(_ZONE_KEY), "left")
-            .where(F.col("batch_id").isNull() | (F.col("batch_id") < batch_id))
-            .withColumn("seconds", F.col("seconds") + or_zero("stored_seconds"))
-            .withColumn("batch_id", F.lit(batch_id))
+        added = pin(zone_seconds(samples, self.activities, by=["athlete_id"]))
+        stored = self._table.near(added).withColumnRenamed("seconds", "stored_seconds")
+        unless_counted = F.when(F.col("batch_id") >= batch_id, 0).otherwise(F.col("seconds"))
+        totals = added.join(stored, list(_ZONE_KEY), "left").withColumns(
+            {"seconds": or_zero("stored_seconds") + unless_counted, "batch_id": F.lit(batch_id)}
         )
-        totals = pin(totals)
-        self._table.replace(totals, totals, atomic_insert=False)
+        self._table.replace(added, totals)
 
     def read(self) -> DataFrame:
         """The stored weekly table."""
@@ -79,16 +84,91 @@ class WeeklyZonesStream:
 
     @property
     def _table(self) -> KeyedTable:
-        schema = struct(**_ZONE_KEY, seconds=LONG, batch_id=LONG)
-        return KeyedTable(self.samples.spark, f"{self.root}/totals", schema, list(_ZONE_KEY))
+        schema, path = struct(**_ZONE_KEY, seconds=LONG, batch_id=LONG), f"{self.root}/totals"
+        return KeyedTable(self.samples.spark, path, schema, list(_ZONE_KEY), "week_start")
+
+
+class _PatientZones(Rollup):
+    """Time in zones from batches of samples whose records may come later.
+
+    Such samples are parked until their record is known. A workout's contribution is kept by batch,
+    so it is the same however often, and whenever, a batch is counted.
+    """
+
+    unit = {"activity_id": LONG, "batch_id": LONG}
+    amounts = {"seconds": LONG}
+
+    def __init__(self, spark: SparkSession, root: str, by: Sequence[str]) -> None:
+        self.group = {**dict.fromkeys(by, LONG), **_ZONE}
+        self.scope, self._by = ["week_start", *by], by
+        super().__init__(spark, root)
+        self._parked = KeyedTable(spark, f"{root}/parked", _PARKED, list(self.unit))
+
+    @temporary_pins()
+    def add(self, samples: DataFrame, batch_id: int, activities: DataFrame) -> None:
+        """Count the samples of one batch that have a record, and park the others."""
+        samples = samples.withColumn("batch_id", F.lit(batch_id)).to(_PARKED)
+        units = samples.select(*self.unit).distinct()
+        units = pin(units.join(self._starts(activities), "activity_id", "left"))
+        unknown = units.where(F.col("start_date").isNull())
+        concurrently(
+            samples.sparkSession,
+            lambda: self._parked.replace(units, samples_of(samples, unknown)),
+            lambda: self._count(samples, units.where(F.col("start_date").isNotNull())),
+        )
+
+    @temporary_pins()
+    def release(self, activities: DataFrame) -> None:
+        """Count the parked samples whose record has come."""
+        waiting = self._parked.read().select(*self.unit).distinct()
+        units = pin(waiting.join(self._starts(activities), "activity_id"))
+        if not units.isEmpty():
+            self._count(self._parked.holding(units), units)
+            self._parked.delete(units)
+
+    def _starts(self, activities: DataFrame) -> DataFrame:
+        return records(activities, "start_date", *self._by)
+
+    def _count(self, samples: DataFrame, units: DataFrame) -> None:
+        workouts = units.drop("batch_id").distinct().withColumnRenamed("activity_id", "id")
+        parts = seconds_per_workout(samples, workouts, by=self._by, within=["batch_id"])
+        self._apply(units.select(*self.unit), pin(parts))
+
+
+@dataclass(frozen=True)
+class LiveZonesStream:
+    """Time in zones per athlete and week, against a record store that is still growing.
+
+    A sample counts from the first run at which its record is stored, by the start it has then.
+    """
+
+    root: str
+    samples: Landing
+    activities: KeyedTable
+
+    def run(self) -> None:
+        """Take up what has landed since the last run, and what was waiting for a record."""
+        zones, activities = self._zones, self.activities.read()
+        add = partial(zones.add, activities=activities)
+        writer = self.samples.stream().writeStream.foreachBatch(add)
+        drain(self.samples.spark, self.root, zones=writer)
+        zones.release(activities)
+
+    def read(self) -> DataFrame:
+        """The stored weekly table."""
+        return self._zones.read().withColumn("hours", seconds_to_hours("seconds"))
+
+    @property
+    def _zones(self) -> _PatientZones:
+        return _PatientZones(self.samples.spark, self.root, ["athlete_id"])
 
 
 @dataclass(frozen=True)
 class PooledReportStream:
-    """The weekly report over all athletes, from streams of records and of samples.
+    """The weekly report over all athletes, from streams of records and of samples in any order.
 
-    Each record lands once, and before the run that takes up its samples. The state is the report
-    itself, 17 rows a week at most, and is stored whole after each batch.
+    Records are kept by id, so one that lands again counts once, as it first came. Edits have no
+    order here; they belong in the feed that ``WeeklyEnergyStream`` reads.
     """
 
     root: str
@@ -97,37 +177,50 @@ class PooledReportStream:
 
     def run(self) -> None:
         """Take up what has landed since the last run."""
-        writer = self._report().writeStream.outputMode("complete")
-        stored = writer.foreachBatch(lambda rows, _: self._table.upsert(pin(rows)))
-        drain(self.activities.spark, self.root, report=stored)
+        workouts = self.activities.stream().select(_WORKOUT.names)
+        landed = workouts.unionByName(self.samples.stream(), allowMissingColumns=True)
+        drain(self.samples.spark, self.root, report=landed.writeStream.foreachBatch(self.add))
+        self._zones.release(self._workouts.read())
+
+    @temporary_pins()
+    def add(self, landed: DataFrame, batch_id: int) -> None:
+        """Work one batch of records and samples into the report; safe to repeat."""
+        copies = landed.where(F.col("id").isNotNull()).groupBy("id")
+        one = F.max(F.struct("start_date", "kilojoules")).alias("one")
+        arrived = pin(copies.agg(one).select("id", "one.*"))
+        self._workouts.insert_missing(arrived)
+        samples = landed.where(F.col("activity_id").isNotNull())
+        concurrently(
+            self.samples.spark,
+            partial(self._sum_energy, arrived),
+            partial(self._zones.add, samples, batch_id, self._workouts.read()),
+        )
 
     def read(self) -> DataFrame:
         """The stored report; ``value`` is in kilojoules or in hours."""
-        return self._table.read()
+        hours = self._zones.read().withColumn("value", seconds_to_hours("seconds"))
+        energy = self._energy.read().withColumn("series", F.lit(ENERGY_SERIES))
+        both = hours.unionByName(energy, allowMissingColumns=True)
+        return both.select("series", "week_start", "zone_idx", "seconds", "value")
+
+    def _sum_energy(self, arrived: DataFrame) -> None:
+        """Sum the weeks of some records afresh. A week may lie in the folders of two months."""
+        weeks = pin(arrived.select(week_start("start_date").alias("week_start")).distinct())
+        ends = F.explode(F.array("week_start", F.date_add("week_start", 6))).alias("start_date")
+        totals = weekly_energy(self._workouts.near(weeks.select(ends)))
+        totals = totals.join(weeks, "week_start").withColumnRenamed("energy", "value")
+        self._energy.replace(weeks, totals)
 
-    def _report(self) -> DataFrame:
-        energy = self.activities.stream().select(
-            F.col("start_date").alias("ts"), F.lit(ENERGY_SERIES).alias("series"), "kilojoules"
-        )
-        timed = self.samples.stream().where(F.col("time").isNotNull())
-        starts = records(self.activities.read(), "start_date")
-        zones = (
-            lookup(timed, starts, ["activity_id"], typical_rows=self.samples.read())
-            .select(sample_timestamp().alias("ts"), *named(indexes(DEFAULT_ZONES)))
-            .unpivot("ts", None, "series", "zone_idx")
-            .where(F.col("zone_idx").isNotNull())
-        )
-        seconds = F.nullif(F.count("zone_idx"), F.lit(0))
-        return (
-            energy.unionByName(zones, allowMissingColumns=True)
-            .groupBy("series", week_start("ts").alias("week_start"), "zone_idx")
-            .agg(
-                seconds.alias("seconds"),
-                F.coalesce(seconds_to_hours(seconds), F.sum("kilojoules")).alias("value"),
-            )
-        )
+    @property
+    def _workouts(self) -> KeyedTable:
+        path = f"{self.root}/records"
+        return KeyedTable(self.samples.spark, path, _WORKOUT, ["id"], "start_date")
 
     @property
-    def _table(self) -> KeyedTable:
-        path = f"{self.root}/report"
-        return KeyedTable(self.activities.spark, path, _POOLED_REPORT, ["series", "week_start"])
+    def _energy(self) -> KeyedTable:
+        schema = struct(week_start=DATE, value=DOUBLE)
+        return KeyedTable(self.samples.spark, f"{self.root}/energy", schema, ["week_start"])
+
+    @property
+    def _zones(self) -> _PatientZones:
+        return _PatientZones(self.samples.spark, self.root, by=[])
