@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
 
-from wattmill.core.session import overridden
 from wattmill.functions.arithmetic import ColumnOrName
 from wattmill.functions.dates import parse_instant, parse_wall_clock
 from wattmill.schemas import BOOLEAN, DOUBLE, INSTANT, LONG, POINT, STRING, WALL_CLOCK
@@ -66,11 +65,14 @@ def _parsed_as(kind: DataType) -> DataType:
 
 
 def with_members(rows: DataFrame, text: str) -> DataFrame:
-    """Add ``members``, the keys and values of an object with unknown fields; null if it is none."""
-    # A nested object may repeat a name. The parser takes this setting over when it is planned.
-    with overridden(rows.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-        members = F.map_entries(F.from_json(text, "map<string, variant>", _STRICT))
-        return rows.withColumn("members", once(F.when(is_object(text), members)))
+    """Add ``members``, the keys and values of an object with unknown fields; null if it is none.
+
+    A nested object may repeat a name. Spark allows that only by a setting of the session, which is
+    read when the rows are computed, so this turns it on and leaves it on.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    members = F.map_entries(F.from_json(text, "map<string, variant>", _STRICT))
+    return rows.withColumn("members", once(F.when(is_object(text), members)))
 
 
 def arrays_by_name(members: Column) -> Column:

@@ -15,8 +15,8 @@ AGREEMENT = (0.9, 1.1)
 
 
 def sample_totals(samples: DataFrame, *channels: str, by: Sequence[str] = ()) -> DataFrame:
-    """Each recording's ``sample_count`` and the sums of some channels, such as ``watts_sum``."""
-    sums = (F.sum(name).alias(f"{name}_sum") for name in channels)
+    """Each recording's ``sample_count`` and whole-number checksums such as ``watts_sum``."""
+    sums = (F.sum(F.col(name).try_cast("long")).alias(f"{name}_sum") for name in channels)
     return samples.groupBy(*by, "activity_id").agg(F.count("*").alias("sample_count"), *sums)
 
 

@@ -12,7 +12,8 @@ numbered AS (
 ),
 steps AS (
     SELECT id, number,
-           list_reduce(list((code % 32)::BIGINT ORDER BY place DESC), (a, b) -> 32 * a + b) AS folded,
+           list_reduce(list((code % 32)::BIGINT ORDER BY place DESC), lambda a, b: 32 * a + b)
+               AS folded,
            CASE folded % 2 WHEN 0 THEN folded // 2 ELSE -(folded + 1) // 2 END AS step
     FROM numbered GROUP BY id, number
 ),
