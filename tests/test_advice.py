@@ -61,6 +61,29 @@ def test_every_athlete_with_power_gets_a_mix_no_worse_than_their_usual(spark, od
     assert (advised.filter(like="expected_") >= 0).all(axis=None)
 
 
+@pytest.mark.parametrize(
+    "recommend, outcomes",
+    [
+        (advice.for_performance, advice.performance_outcomes),
+        (advice.for_energy, advice.energy_outcomes),
+    ],
+    ids=["performance", "energy"],
+)
+def test_held_out_weeks_that_follow_the_advice_go_better(spark, plentiful, recommend, outcomes):
+    samples = spark.read.parquet(f"{plentiful}/coached_samples.parquet")
+    rides = spark.read.parquet(f"{plentiful}/coached_activities.parquet")
+    advised = recommend(samples, rides.where("start_date < '2025-01-06'")).toPandas()
+    weeks = outcomes(samples, rides.where("start_date >= '2025-01-06'")).toPandas()
+    weeks = weeks.dropna(subset="outcome")
+    weeks = weeks.merge(advised, on="athlete_id", suffixes=("", "_advised"))
+    weeks["lean"] = sum(
+        weeks[name] * (weeks[f"{name}_advised"] - weeks[f"usual_{name}"]) for name in BAND_SHARES
+    )
+    varied = weeks[weeks.groupby("athlete_id").lean.transform("std") > 0]
+    agreement = varied.groupby("athlete_id").lean.corr(varied.outcome).dropna()
+    assert agreement.mean() > 3 * agreement.sem()
+
+
 def around(table, week, first, last):
     """The same athlete's rows from ``first`` to ``last`` weeks after a week."""
     distance = (table.week_start - week.week_start).dt.days / 7

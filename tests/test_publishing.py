@@ -19,8 +19,8 @@ AS_OF = utc("2025-01-22")
 @pytest.fixture
 def stores(spark):
     """One reading in each of three weeks, by three athletes of whom two share a folder."""
-    owners = {1: ("07", 1), 2: ("14", 65), 3: ("21", -2)}
-    workouts = [activity(key, f"2025-01-{day}", athlete_id=who) for key, (day, who) in owners.items()]
+    owners = {1: ("2025-01-07", 1), 2: ("2025-01-14", 65), 3: ("2025-01-21", -2)}
+    workouts = [activity(key, day, athlete_id=who) for key, (day, who) in owners.items()]
     readings = [sample(key, 0, 200) for key in owners]
     return frame(spark, schemas.SAMPLE, readings), frame(spark, schemas.ACTIVITY, workouts)
 

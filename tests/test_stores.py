@@ -108,15 +108,16 @@ def test_a_stop_at_any_moment_loses_and_doubles_nothing(
 def two_seasons(spark, warehouse):
     """Stores with two workouts in January and one in June, whose ids do not follow time."""
     workouts = [activity(1, "2025-01-07"), activity(2, "2025-06-10"), activity(3, "2025-01-08")]
-    warehouse.load(frame(spark, schemas.ACTIVITY, workouts), readings(spark, (1, 1), (2, 2), (3, 3)))
+    samples = readings(spark, (1, 1), (2, 2), (3, 3))
+    warehouse.load(frame(spark, schemas.ACTIVITY, workouts), samples)
     return warehouse
 
 
 def test_replacing_a_recent_workout_leaves_older_files_untouched(spark, two_seasons, tmp_path):
     before = sorted(tmp_path.glob("*/*=2025-01-*/*/part-*"))
-    edit = delivery(1, 2, payload("2025-06-11"))
+    edit, refetch = delivery(1, 2, payload("2025-06-11")), bundle(1, 2, watts=[9])
     maintenance.merge_records(two_seasons, frame(spark, schemas.DELIVERY, [edit]))
-    maintenance.replace_samples(two_seasons, frame(spark, schemas.BUNDLE, [bundle(1, 2, watts=[9])]))
+    maintenance.replace_samples(two_seasons, frame(spark, schemas.BUNDLE, [refetch]))
     assert content(two_seasons.samples) == [(1, 1), (2, 9), (3, 3)]
     assert len(before) == 2 and sorted(tmp_path.glob("*/*=2025-01-*/*/part-*")) == before
 

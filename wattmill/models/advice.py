@@ -39,6 +39,12 @@ def for_performance(samples: DataFrame, activities: DataFrame) -> DataFrame:
     ``expected_heartrate_drop`` is in beats per minute, from the block before a week to the block
     after it, beyond what the athlete's usual mix brings.
     """
+    advice = recommend(performance_outcomes(samples, activities), controls=["log_volume"])
+    return advice.withColumnRenamed("expected_gain", "expected_heartrate_drop")
+
+
+def performance_outcomes(samples: DataFrame, activities: DataFrame) -> DataFrame:
+    """Each training week with its ``log_volume``, and the drop in heart rate as its ``outcome``."""
     trend = performance_trend(samples, activities)
     weeks = weekly_bands(samples, activities).join(trend, _WEEK, "left")
 
@@ -48,9 +54,7 @@ def for_performance(samples: DataFrame, activities: DataFrame) -> DataFrame:
 
     # The week itself is left out: its own mix would colour the measurement.
     drop = heartrate(_weeks_around(-BLOCK_WEEKS, -1)) - heartrate(_weeks_around(1, BLOCK_WEEKS))
-    weeks = weeks.withColumns({"outcome": drop, "log_volume": F.log(total(BAND_SECONDS))})
-    advice = recommend(weeks, controls=["log_volume"])
-    return advice.withColumnRenamed("expected_gain", "expected_heartrate_drop")
+    return weeks.withColumns({"outcome": drop, "log_volume": F.log(total(BAND_SECONDS))})
 
 
 def for_energy(samples: DataFrame, activities: DataFrame) -> DataFrame:
@@ -59,6 +63,12 @@ def for_energy(samples: DataFrame, activities: DataFrame) -> DataFrame:
     Weeks off count as 0, so a mix that forces a rest is charged for it. ``expected_energy_gain`` is
     in kilojoules per week, beyond what the athlete's usual mix brings.
     """
+    advice = recommend(energy_outcomes(samples, activities))
+    return advice.withColumnRenamed("expected_gain", "expected_energy_gain")
+
+
+def energy_outcomes(samples: DataFrame, activities: DataFrame) -> DataFrame:
+    """Each training week, with the weekly energy over its block as its ``outcome``."""
     energy = weekly_energy(activities, ["athlete_id"])
     weeks = weekly_bands(samples, activities).join(energy, _WEEK, "full")
     open_week = energy.agg(F.max("week_start")).scalar()
@@ -66,8 +76,7 @@ def for_energy(samples: DataFrame, activities: DataFrame) -> DataFrame:
     sustained = F.sum("energy").over(_weeks_around(0, BLOCK_WEEKS - 1)) / BLOCK_WEEKS
     weeks = weeks.withColumn("open_week", open_week)
     weeks = weeks.withColumn("outcome", F.when(is_over, sustained))
-    advice = recommend(weeks.where(F.col("low_seconds").isNotNull()))
-    return advice.withColumnRenamed("expected_gain", "expected_energy_gain")
+    return weeks.where(F.col("low_seconds").isNotNull())
 
 
 def recommend(weeks: DataFrame, controls: Sequence[str] = ()) -> DataFrame:

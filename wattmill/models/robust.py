@@ -85,13 +85,13 @@ def _improve(points: DataFrame, trials: DataFrame) -> DataFrame:
     stalled = F.col("loss") >= F.col("last_loss") * (1 - _STALLED)
     place = F.row_number().over(athlete.orderBy("loss", "damping"))
     dampings = F.when(F.col("done"), F.lit(_DAMPINGS[:1])).otherwise(F.lit(_DAMPINGS))
-    curvature = {name: F.expr(f"damping * {name} + (1 - damping) * in_{name}") for name in _CURVATURE}
+    damped = {name: F.expr(f"damping * {name} + (1 - damping) * in_{name}") for name in _CURVATURE}
     steps = _solved(
         _measured(points, trials)
         .withColumns({"done": proven | stalled, "place": place})
         .where(F.col("place") == 1)
         .withColumn("damping", F.explode(dampings))
-        .withColumns(curvature)
+        .withColumns(damped)
     )
     trial = F.struct(*(F.expr(f"fit.{name} + {name} AS {name}") for name in _COEFFICIENTS))
     state = ("athlete_id", "sample_count", "fit", "loss", "done", "damping")
