@@ -253,7 +253,7 @@ _SETTINGS = {
         "default": reports.PUBLISHED_LOOKBACK_WEEKS,
         "help": "full weeks before the current one; default: %(default)s",
     },
-    "per_athlete": {"action": "store_true", "help": "give every account its own cursor and reports"},
+    "per_athlete": {"action": "store_true", "help": "a cursor and reports for every account"},
     "athlete_id": {"type": int, "required": True, "help": "the account to look up"},
     "output": {"help": "new Parquet folder for the result; default: print the first rows"},
 }

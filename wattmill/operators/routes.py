@@ -13,6 +13,7 @@ from wattmill.operators.totals import records
 
 UNITS_PER_DEGREE = 100_000
 
+_AXES = ("lat", "lng")
 _NUMBER = r"[_-~]{0,5}[?-^]"
 _LONGEST_NUMBER = 6
 
@@ -27,8 +28,8 @@ def route_points(activities: DataFrame, *columns: str) -> DataFrame:
     is_whole = (F.array_join(numbers, "") == F.col("route")) & (F.size(numbers) % 2 == 0)
 
     def step(_: Column, pos: Column) -> Column:
-        pair = {"lat": F.get(numbers, 2 * pos), "lng": F.get(numbers, 2 * pos + 1)}
-        return F.struct(*(text.alias(name) for name, text in pair.items()))
+        pair = (F.get(numbers, 2 * pos + at).alias(axis) for at, axis in enumerate(_AXES))
+        return F.struct(*pair)
 
     length = F.shiftright(F.size(numbers), 1)
     steps = F.posexplode(F.transform(F.array_repeat(F.lit(0), "length"), step))
@@ -40,7 +41,7 @@ def route_points(activities: DataFrame, *columns: str) -> DataFrame:
         .where(is_whole)
         .withColumn("length", length)
         .select("activity_id", *columns, "length", steps.alias("pos", "step"))
-        .withColumns({axis: F.sum(_decoded(f"step.{axis}")).over(so_far) for axis in ("lat", "lng")})
+        .withColumns({axis: F.sum(_decoded(f"step.{axis}")).over(so_far) for axis in _AXES})
         .withColumn("on_globe", F.bool_and(on_globe).over(workout))
         .where("on_globe")
         .drop("step", "on_globe")
@@ -49,7 +50,7 @@ def route_points(activities: DataFrame, *columns: str) -> DataFrame:
 
 def heatmap(activities: DataFrame, cell_units: int = 100) -> DataFrame:
     """Points, workouts, athletes and energy per grid cell. Energy is spread evenly over points."""
-    cell = {f"{axis}_cell": F.floor(F.col(axis) / cell_units).cast("int") for axis in ("lat", "lng")}
+    cell = {f"{axis}_cell": F.floor(F.col(axis) / cell_units).cast("int") for axis in _AXES}
     sums = [F.sum(name).alias(name) for name in ("point_count", "energy")]
     return (
         route_points(activities, "athlete_id", "kilojoules")

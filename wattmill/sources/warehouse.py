@@ -13,9 +13,7 @@ from wattmill.core import files
 from wattmill.core.joins import probably_in
 from wattmill.core.scratch import pin, temporary_pins
 from wattmill.core.session import concurrently
-from wattmill.core.sizing import spread
 from wattmill.functions.dates import lookback_cutoff, utc_day, week_start
-from wattmill.operators.seconds import own_block
 from wattmill.operators.timeline import with_start
 from wattmill.operators.totals import attach
 from wattmill.schemas import INSTANT, LONG, struct
@@ -90,9 +88,8 @@ class Warehouse:
 
     def load(self, activities: DataFrame | None, samples: DataFrame | None) -> None:
         """Fill a new warehouse with existing history, before anything reads it."""
-        if samples is not None:
-            samples = spread(samples, "activity_id", own_block(), F.spark_partition_id())
-            samples = samples if activities is None else with_start(samples, activities, "left")
+        if samples is not None and activities is not None:
+            samples = with_start(samples, activities, "left")
         history = ((self.samples, samples), (self.records, activities))
         loads = (partial(store.append, rows) for store, rows in history if rows is not None)
         concurrently(self.spark, *loads)
