@@ -89,7 +89,8 @@ def test_a_crowd_of_near_copies_is_not_verified_pair_by_pair(spark, monkeypatch)
 
     monkeypatch.setattr(jaccard, "_verify", counting)
     model = prose(Random(3), 200)
-    texts = [" ".join([*model[: at % 200], f"own{at}", *model[at % 200 + 1 :]]) for at in range(800)]
+    edits = enumerate([*range(200)] * 4)
+    texts = [" ".join([*model[:at], f"own{number}", *model[at + 1 :]]) for number, at in edits]
     assert bag(group_similar(documents(spark, texts)), "component_id") == {(0,): 800}
     assert sum(verified) < 20 * len(texts)
 

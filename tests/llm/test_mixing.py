@@ -14,7 +14,8 @@ SCHEMA = "doc_id long, text string, source string"
 def corpus(spark):
     """Four sources of 2,000, 8,000, 10,000 and 20,000 words, in the order of their weights."""
     sources = ["B"] * 1_000 + ["a"] * 4_000 + ["é"] * 5_000 + [None] * 10_000
-    return spark.createDataFrame([(at, "two words", name) for at, name in enumerate(sources)], SCHEMA)
+    rows = [(at, "two words", name) for at, name in enumerate(sources)]
+    return spark.createDataFrame(rows, SCHEMA)
 
 
 def test_the_excess_of_full_sources_is_shared_out_by_weight(corpus, either_scale):

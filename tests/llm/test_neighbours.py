@@ -23,7 +23,7 @@ def test_nearly_all_true_neighbours_are_found_with_exact_scores(spark, monkeypat
     found = search(build_index(rows), rows.where("vec_id % 20 = 0"), k=5).collect()
     cosines = unit(vectors) @ unit(vectors).T - 3 * np.eye(len(vectors))
     assert len(found) == 150 * 5
-    assert all(row.score == pytest.approx(cosines[row.query_id, row.vec_id], 1e-12) for row in found)
+    assert all(abs(row.score - cosines[row.query_id, row.vec_id]) < 1e-14 for row in found)
     assert np.mean([row.vec_id in np.argsort(-cosines[row.query_id])[:5] for row in found]) > 0.98
 
 

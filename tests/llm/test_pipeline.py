@@ -30,7 +30,9 @@ def planted(spark, ordinary):
     }
     rows = [*enumerate(clean), (2, clean[2]), (None, clean[3]), *cases.items()]
     rows += enumerate(ODD_TEXTS, 100)
-    rows = [(key, text, None, "web" if key else None, text and len(text) or None) for key, text in rows]
+    rows = [
+        (key, text, None, "web" if key else None, len(text) if text else None) for key, text in rows
+    ]
     return with_clashes(spark.createDataFrame(rows, given.schema), *RESULT_NAMES)
 
 

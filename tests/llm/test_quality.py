@@ -24,7 +24,8 @@ def test_the_linear_time_score_is_the_sum_over_all_pairs():
     table, values = random.normal(size=(4, 9)), random.normal(size=9)
     terms = table[1:] * values
     pairs = sum(terms[:, one] @ terms[:, other] for one, other in combinations(range(9), 2))
-    found = FactorisationMachine(0.5, table).logits(SparseRows(np.arange(9), values, np.array([0, 9])))
+    row = SparseRows(np.arange(9), values, np.array([0, 9]))
+    found = FactorisationMachine(0.5, table).logits(row)
     assert found == pytest.approx([0.5 + table[0] @ values + pairs])
 
 

@@ -19,7 +19,8 @@ LAYOUTS = {
         <section id=comments><article><p>{noise}</p></article></section></main><footer>{noise}""",
     "undeclared": """<div class=a><a href=/1>{noise}</a> | <a href=/2>Home</a></div>
         <div class=b><div class=c><h1>{title}</h1><p>Printed from our site</p>{body}
-        <p>All rights reserved</p></div><div class=d>{noise}</div></div><div class=e>Imprint</div>""",
+        <p>All rights reserved</p></div><div class=d>{noise}</div></div>
+        <div class=e>Imprint</div>""",
     "tabular": """<table><tr><td><ul><li><a href=/1>{noise}</a><li><a href=/2>More</a></ul>
         <td><h1>{title}</h1>Filed under news{body}<tr><td>Since 1999</table>""",
     "threaded": """<h1>{title}</h1><div id=x>{body}</div>
@@ -76,7 +77,8 @@ def test_odd_pages_and_pages_without_a_template(spark):
 @pytest.mark.parametrize(
     "html, texts",
     [
-        ("<P>a&amp;b &#233;&lt;i&gt;\n\t un<B>broken</B><br>line<p>next", ["a&b é<i> unbroken line", "next"]),
+        ("<P>a&amp;b\n\t &#233;&lt;i&gt;", ["a&b é<i>"]),
+        ("<p>un<B>broken</B><br>line<p>next", ["unbroken line", "next"]),
         ("<div>before<p>in</p>after</div></span></p>", ["before", "in", "after"]),
         ("<p>kept <span hidden>gone</span><button>gone</button>too", ["kept too"]),
         ("<style>p{}</STYLE ><svg/><p title='>'>text<script>never closed", ["text"]),

@@ -36,7 +36,8 @@ def benchmark(spark, texts, ids=None):
     return documents(spark, texts, ids).withColumnRenamed("doc_id", "item_id")
 
 
-PHRASES = st.lists(st.tuples(st.lists(st.integers(1, 3), max_size=6), st.integers(1, 12)), max_size=3)
+PHRASE = st.lists(st.integers(1, 3), max_size=6)
+PHRASES = st.lists(st.tuples(PHRASE, st.integers(1, 12)), max_size=3)
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=150)
@@ -62,7 +63,8 @@ def test_the_same_leaks_are_found_as_by_tiling_all_pairs(spark, either_scale):
         texts.append([word for part in random.sample(parts, len(parts)) for word in part])
 
     rows = with_clashes(documents(spark, list(map(" ".join, texts))), "coverage", "seeds")
-    found = find_leaks(rows, benchmark(spark, list(map(" ".join, items)))).orderBy("doc_id").collect()
+    marked = find_leaks(rows, benchmark(spark, list(map(" ".join, items))))
+    found = marked.orderBy("doc_id").collect()
     for row, text in zip(found, texts, strict=True):
         leaks = {}
         for at, item in enumerate(items):

@@ -22,8 +22,8 @@ def vocabulary():
 
 
 def encoded(vocabulary, texts):
-    encode = Tokenizer.from_str(vocabulary.definition).encode
-    return [encode(text or "", add_special_tokens=False).ids + [vocabulary.end_id] for text in texts]
+    encode, end = Tokenizer.from_str(vocabulary.definition).encode, [vocabulary.end_id]
+    return [encode(text or "", add_special_tokens=False).ids + end for text in texts]
 
 
 def ids_of(rows):

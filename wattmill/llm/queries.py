@@ -3,6 +3,9 @@
 The results are compact: one row per document, with counts and digests in place of the texts.
 """
 
+from collections.abc import Callable
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,6 +134,11 @@ def stored_tokens(documents: DataFrame, path: str | None = None) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def specification(query: Callable[[SparkSession, str], DataFrame]) -> str:
+    """DuckDB SQL that states an exact query's rows, written for clarity and not for scale."""
+    return (resources.files("wattmill.llm") / "sql" / f"{query.__name__}.sql").read_text()
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
