@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wattmill.core.joins import lookup
 from wattmill.core.scratch import unpin
+from wattmill.functions.json_text import once
 from wattmill.llm.frames import Input, document_key, stage
 
 
@@ -29,26 +30,24 @@ def remove_repeated_chunks(documents: DataFrame, window: int = 2, radius: int =
         raise ValueError("the window and the radius are at least one line")
     source = Input(documents)
     rows = source.rows.withColumn("key", document_key())
-    marked = rows.join(_repeats(_chunks(rows, window, radius)), "key", "left")
+    # Both lists of spans grow with the corpus, so neither is ever broadcast.
+    marked = stage(rows.join(_suspects(rows, window, radius).hint("merge"), "key", "left"))
+    doubtful = marked.where(F.col("suspects").isNotNull())
+    judged = doubtful.join(_repeats(doubtful).hint("merge"), "key", "left")
 
     repeats = F.col("repeats")
     breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
     removed = F.aggregate(repeats, F.lit(0), lambda total, span: total + span.end - span.start)
     return source.result(
-        marked,
+        judged.unionByName(marked.where(F.col("suspects").isNull()), allowMissingColumns=True),
         text=F.when(repeats.isNull(), F.col("text")).otherwise(_without(F.col("text"), repeats)),
         n_lines=F.coalesce(breaks + 1, F.lit(0)).cast("long"),
         n_removed_lines=F.coalesce(removed, F.lit(0)).cast("long"),
     )
 
 
-def _computed_once(value: Column) -> Column:
-    """Keeps Catalyst from inlining an array into a lambda, which would rebuild it per element."""
-    return F.explode(F.array(value))
-
-
 def _chunks(rows: DataFrame, window: int, radius: int) -> DataFrame:
-    """One row per multi-line chunk: its ``place`` in lines, its ``body`` and the body's hash."""
+    """One row per multi-line chunk: its ``start`` and ``end`` in lines, and its hash."""
     lines, hashes, rolled, ends = map(F.col, ("lines", "hashes", "rolled", "ends"))
 
     def roll(_: Column, line: Column) -> Column:
@@ -64,35 +63,49 @@ def _chunks(rows: DataFrame, window: int, radius: int) -> DataFrame:
         start = F.coalesce(F.get(ends, index - 1), F.lit(0))
         return F.struct(start.alias("start"), end.alias("end"), _between(lines, start, end))
 
+    # Inlined into the lambda that reads it, each array would be rebuilt for every line.
     spans = (
-        rows.select("key", _computed_once(F.split("text", "\n")).alias("lines"))
-        .withColumn("hashes", _computed_once(F.transform(lines, lambda line: F.xxhash64(line))))
-        .withColumn("rolled", _computed_once(F.transform(hashes, roll)))
-        .withColumn("ends", _computed_once(F.array_compact(F.transform(rolled, end_after))))
+        rows.select("key", once(F.split("text", "\n")).alias("lines"))
+        .withColumn("hashes", once(F.transform(lines, lambda line: F.xxhash64(line))))
+        .withColumn("rolled", once(F.transform(hashes, roll)))
+        .withColumn("ends", once(F.array_compact(F.transform(rolled, end_after))))
         .select("key", F.inline(F.transform(ends, span)).alias("start", "end", "lines"))
     )
-    body = F.array_join(lines, "\n").cast("binary")
-    return spans.where(F.size(F.filter(lines, lambda line: line.rlike(r"\S"))) > 1).select(
-        F.struct("key", "start", "end").alias("place"),
-        body.alias("body"),
-        F.xxhash64(body).alias("body_hash"),
-    )
+    chunks = spans.where(F.size(F.filter(lines, lambda line: line.rlike(r"\S"))) > 1)
+    return chunks.select("key", "start", "end", F.xxhash64(lines).alias("chunk_hash"))
 
 
-def _repeats(chunks: DataFrame) -> DataFrame:
-    """For each document, the spans of the chunks whose bytes were seen before."""
-    counts = chunks.groupBy("body_hash").count()
-    common = stage(counts.where(F.col("count") > 1).drop("count"))
-    suspects = stage(lookup(chunks, common, ["body_hash"], salt_by=["place"]))
-    content = ["body_hash", "body"]
-    origins = stage(suspects.groupBy(*content).agg(F.min("place").alias("origin")))
-    later = lookup(suspects, origins, content, salt_by=["place"]).where("place != origin")
-    spans = F.sort_array(F.collect_set(F.struct("start", "end")))
-    repeats = stage(later.select("place.*").groupBy("key").agg(spans.alias("repeats")))
-    unpin(common, suspects, origins)
+def _suspects(rows: DataFrame, window: int, radius: int) -> DataFrame:
+    """For each document, the spans of the chunks whose hash repeats. No text is shuffled."""
+    chunks = stage(_chunks(rows, window, radius))
+    common = stage(chunks.groupBy("chunk_hash").count().where(F.col("count") > 1).drop("count"))
+    suspects = stage(_spans_by_document(lookup(chunks, common, ["chunk_hash"]), "suspects"))
+    unpin(chunks, common)
+    return suspects
+
+
+def _repeats(doubtful: DataFrame) -> DataFrame:
+    """For each document, the spans of the suspects whose bytes were seen before."""
+
+    def with_body(span: Column) -> Column:
+        body = F.array_join(_between(F.col("lines"), span.start, span.end), "\n").cast("binary")
+        place = F.struct("key", span.start.alias("start"), span.end.alias("end"))
+        return F.struct(place.alias("place"), body.alias("body"))
+
+    split = doubtful.withColumn("lines", once(F.split("text", "\n")))
+    chunks = stage(split.select(F.inline(F.transform("suspects", with_body))))
+    origins = stage(chunks.groupBy("body").agg(F.min("place").alias("origin")))
+    later = lookup(chunks, origins, ["body"], salt_by=["place"]).where("place != origin")
+    repeats = stage(_spans_by_document(later.select("place.*"), "repeats"))
+    unpin(chunks, origins)
     return repeats
 
 
+def _spans_by_document(chunks: DataFrame, name: str) -> DataFrame:
+    spans = F.sort_array(F.collect_set(F.struct("start", "end")))
+    return chunks.groupBy("key").agg(spans.alias(name))
+
+
 def _between(lines: Column, start: Column, end: Column) -> Column:
     return F.slice(lines, start + 1, end - start)
 
