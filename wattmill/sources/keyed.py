@@ -62,7 +62,7 @@ class KeyedTable:
     def filed(self) -> DataFrame:
         """All committed rows, with the period and the segment in which they lie."""
         schema = StructType([*self.schema, *self._folders])
-        if not files.exists(self.spark, self.path):
+        if not self._exists():
             return files.no_rows(self.spark, schema)
         with files.listing_many_folders(self.spark):
             rows = self._scan(schema).where(F.col(self.key[0]).isNotNull())
@@ -71,7 +71,8 @@ class KeyedTable:
 
     def near(self, probes: DataFrame) -> DataFrame:
         """The rows in the periods of the probes and within their range of the leading key."""
-        return self._near(probes).drop(*self._folders.names)
+        rows = self._narrowed(self.filed(), probes) if self._exists() else self.filed()
+        return rows.drop(*self._folders.names)
 
     def holding(self, keys: DataFrame) -> DataFrame:
         """The rows of the given distinct keys, which may leave out the later key columns."""
@@ -95,19 +96,19 @@ class KeyedTable:
 
     def delete(self, keys: DataFrame) -> None:
         """Remove the rows of the given distinct keys, from the table and from its files."""
-        if files.exists(self.spark, self.path):
+        if self._exists():
             self.replace(keys, files.no_rows(self.spark, self.schema))
 
     @temporary_pins()
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Make ``rows`` the only rows of the given distinct ``keys``, all at once or not at all."""
-        marks = keys.select(*self.key, F.lit(True).alias("_replaced"))
-        holders = self._segments_holding(marks)
+        stored, marks = self.filed(), keys.select(*self.key, F.lit(True).alias("_replaced"))
+        holders = self._segments_holding(stored, marks) if self._exists() else []
         name, outdated = token_hex(8), [holder[SEGMENT] for holder in holders]
         written = self._segmented(name, rows, holders)
         if outdated:
-            stored = self.filed().where(F.col(SEGMENT).isin(outdated))
-            marked = lookup(stored, marks, self.key, "left", salt_by=self.key)
+            rewritten = stored.where(F.col(SEGMENT).isin(outdated))
+            marked = lookup(rewritten, marks, self.key, "left", salt_by=self.key)
             kept = marked.where(F.col("_replaced").isNull()).drop("_replaced")
             written = written.unionByName(kept.withColumn(SEGMENT, _twin(F.col(SEGMENT))))
         self._commit(name, written, outdated)
@@ -132,22 +133,21 @@ class KeyedTable:
         is_date = rows.schema[self.dated_by].dataType == DATE
         return F.trunc(self.dated_by if is_date else utc_day(self.dated_by), self.period)
 
-    def _near(self, probes: DataFrame) -> DataFrame:
+    def _exists(self) -> bool:
+        return files.exists(self.spark, self.path)
+
+    def _narrowed(self, rows: DataFrame, probes: DataFrame) -> DataFrame:
         """Periods prune folders, and the key range prunes files by their statistics."""
-        rows = self.filed()
-        if not files.exists(self.spark, self.path):
-            return rows
         leading = F.col(self.key[0]) if self.key[0] in probes.columns else F.lit(0)
         extent = F.min(leading), F.max(leading), F.collect_set(self._period_of(probes))
         lowest, highest, periods = probes.agg(*extent).first()
         rows = rows.where(leading.between(F.lit(lowest), F.lit(highest)))
         return rows.where(F.col(self.period).isin(periods)) if periods else rows
 
-    def _segments_holding(self, keys: DataFrame) -> list[Row]:
+    def _segments_holding(self, stored: DataFrame, keys: DataFrame) -> list[Row]:
         """One row for each segment that the change touches, with the size of a file in it."""
-        if not files.exists(self.spark, self.path):
-            return []
-        held = self._near(keys).select(*self.key, *self._folders.names, "_metadata.file_size")
+        held = self._narrowed(stored, keys)
+        held = held.select(*self.key, *self._folders.names, "_metadata.file_size")
         if not fits_broadcast(keys):
             held = held.distinct()
         found = held.join(keys, list(self.key), "left_semi").groupBy(*self._folders.names)
