@@ -69,6 +69,13 @@ def stage(rows: DataFrame) -> DataFrame:
         return pin(rows, compression="zstd")
 
 
+def drawn(rows: DataFrame, most: int, *by: Column | str) -> DataFrame:
+    """At most ``most`` distinct rows, chosen by a hash. Only about twice as many leave the scan."""
+    draw, share = F.xxhash64(*by), 2 * most / max(rows.count(), 1)
+    thinned = rows.where(draw / 2.0**64 + 0.5 <= share).distinct()
+    return thinned.orderBy(draw, *rows.columns).limit(most)
+
+
 def runs(values: np.ndarray) -> Iterator[slice]:
     """The stretches over which ``values`` stay the same."""
     cuts = (np.flatnonzero(values[1:] != values[:-1]) + 1).tolist()

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from wattmill.llm.frames import Input, packed, runs, stage, unpacked
+from wattmill.llm.frames import Input, drawn, packed, runs, stage, unpacked
 
 _CODES = "code binary, scale double, shift double, error double"
 
@@ -82,11 +82,11 @@ def build_index(
 ) -> Index:
     """Encode every row (``vec_id``, ``embedding``).
 
-    The centre is the mean of at most ``centre_sample`` rows, chosen by a hash of their id. It only
-    tightens the error bounds.
+    The centre is the mean of at most ``centre_sample`` rows, chosen by a hash. It only tightens
+    the error bounds.
     """
     rows = _usable(vectors)
-    sample = rows.orderBy(F.xxhash64("vec_id"), "embedding").limit(centre_sample).toArrow()
+    sample = drawn(rows, centre_sample, "vec_id", "embedding").toArrow()
     by_length = _by_length(sample.sort_by("length"))
     centres = {matrix.shape[1]: _unit(matrix).mean(axis=0) for _, matrix in by_length}
     quantiser = Quantiser(bits, seed, centres)

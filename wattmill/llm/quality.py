@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from wattmill.core.sizing import spread
-from wattmill.llm.frames import Input, bounds_of, packed, ranges, text_function, unpacked
+from wattmill.llm.frames import Input, bounds_of, drawn, packed, ranges, text_function, unpacked
 from wattmill.llm.words import Words
 
 # Kinds of bytes whose share in a text is a statistic.
@@ -31,7 +31,7 @@ _BYTE_KINDS = (
     "\n",
     string.whitespace,
 )
-_STATISTICS = len(_BYTE_KINDS) + 6
+_STATISTICS = len(_BYTE_KINDS) + 7
 
 # A statistic lies between 0 and 1 and is shared between the two nearest of this many features.
 _KNOTS = 16
@@ -146,9 +146,8 @@ def train_quality_model(
     """
     source = Input(documents, ("doc_id", "text", *metadata))
     known = labels.groupBy("doc_id").agg(F.avg("quality").alias("label")).dropna()
-    draw = (F.xxhash64(F.lit(training.seed), "doc_id"), "doc_id")
     present = known.join(source.rows.select("doc_id").distinct(), "doc_id")
-    chosen = F.broadcast(present.orderBy(*draw).limit(training.max_examples))
+    chosen = F.broadcast(drawn(present, training.max_examples, F.lit(training.seed), "doc_id"))
     rows = source.rows.select("doc_id", "text", _metadata(documents, metadata).alias("metadata"))
     encode = text_function(_encoded_features, "features binary, weights binary")
     encoded = spread(rows).join(chosen, "doc_id").withColumn("x", encode("text", "metadata"))
@@ -228,6 +227,7 @@ def _statistics(words: Words, owners: np.ndarray, shares: np.ndarray) -> np.ndar
     firsts, triples = words.windows(3)
     _, unseen = np.unique(triples + words.owners[firsts].astype(np.uint64), return_index=True)
     repeated_triples = np.delete(words.owners[firsts], unseen)
+    stutters = (np.diff(words.hashes) == 0) & (np.diff(words.owners) == 0)
     by_word = [
         np.log1p(words.counts) / 12,
         np.bincount(words.owners, lengths, total) / counts / 16,
@@ -235,6 +235,7 @@ def _statistics(words: Words, owners: np.ndarray, shares: np.ndarray) -> np.ndar
         np.bincount(owners, minlength=total) / counts,
         np.sqrt(np.bincount(owners, shares**2, total)),
         np.bincount(repeated_triples, minlength=total) / counts,
+        np.bincount(words.owners[1:], stutters, total) / counts,
     ]
     by_byte = []
     for kind in _BYTE_KINDS:
