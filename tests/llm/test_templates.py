@@ -62,6 +62,7 @@ def test_odd_pages_and_pages_without_a_template(spark):
     pages = [
         (None, None, ""),
         ("not a url", "", ""),
+        (None, "<div class=page-with-sidebar>text<p class=sidebar>aside", "text"),
         (None, "plain 1 < 2 text", "plain 1 < 2 text"),
         ("http://long.example", "<p>word</p>" * 50_000, " ".join(["word"] * 50_000)),
         ("http://deep.example", "<div><b>" * 20_000 + "deep", "deep"),

@@ -49,7 +49,7 @@ _FURNITURE_WORDS = frozenset(
 )
 
 # A class such as "has-sidebar" or "tag-search" describes an element's content and not its part.
-_DESCRIPTIVE = re.compile(r"(?:has|with|without|no|is|tag|category)[-_]")
+_DESCRIPTIVE = re.compile(r"(?:is|tag|category|(?:.*[-_])?(?:has|with|without|no))[-_]")
 
 
 class Token(NamedTuple):

@@ -69,6 +69,7 @@ def write_tokens(documents: DataFrame, path: str, vocabulary: Vocabulary) -> Non
     with freeing_shuffles(spark):
         shards.write.options(**_LARGE_ROWS).parquet(f"{path}/shards")
 
+    # All shards have ids of one width, so they are one group.
     in_order = Ordering(group=["id_bytes"], order=["shard"])
     sizes = in_order.sliced(_read_shards(spark, path).select("id_bytes", "shard", "n_tokens"))
     starts = in_order.earlier(sizes, start=(F.sum, "n_tokens")).select("shard", "start")
