@@ -40,7 +40,8 @@ def test_the_scanners_match_like_a_plain_search():
 
 
 def test_matches_that_fail_their_check_are_dropped():
-    text = "1.2.3.256, 1.2.3.0255, 4111 1111 1111 1112, 4111-1111-1111-1111, +1 555 010, +1 555 01000"
+    text = "1.2.3.256, 1.2.3.0255, 4111 1111 1111 1112, 4111-1111-1111-1111, "
+    text += "+1 555 010, +1 555 01000"
     found = [text[start:end] for _, start, end in pattern_spans(text)]
     assert found == ["1.2.3.0255", "4111-1111-1111-1111", "+1 555 01000"]
     assert pattern_spans("a" * 500_000 + " @ " + "9" * 500_000 + ".1.1.1") == []
@@ -66,7 +67,8 @@ def test_reconciled_windows_give_the_best_tagging_of_the_whole_text():
         in_order = np.split(scores.transpose(2, 0, 1).reshape(-1, 3), [8])
         for tags, own in zip(decode(scores, np.array([4, 1]), transitions), in_order, strict=True):
             paths = np.array([(0, *path) for path in product(range(3), repeat=len(own))])
-            gains = own[np.arange(len(own)), paths[:, 1:]] + transitions[paths[:, :-1], paths[:, 1:]]
+            gains = own[np.arange(len(own)), paths[:, 1:]]
+            gains += transitions[paths[:, :-1], paths[:, 1:]]
             assert tags.tolist() == paths[gains.sum(axis=1).argmax(), 1:].tolist()
 
 
@@ -90,9 +92,19 @@ def test_unseen_values_in_unseen_texts_are_found_and_nothing_else(spark, plentif
         at = carrier.find(" ", random.randrange(CORE - 40, CORE + 10)) + 1
         texts.append(f"{carrier[:at]}{value} {carrier[at:]}")
         planted.append((kind, at, at + len(value), False))
-    found = find_personal_data(documents(spark, texts + carriers), tagger).orderBy("doc_id").collect()
-    assert np.mean([list(map(tuple, row.spans)) == [span] for row, span in zip(found, planted)]) > 0.9
-    assert not any(row.spans for row in found[len(texts) :])
+    rows = find_personal_data(documents(spark, texts + carriers), tagger).orderBy("doc_id")
+    found = [list(map(tuple, row.spans)) for row in rows.collect()]
+    assert np.mean([spans == [span] for spans, span in zip(found, planted)]) > 0.9
+    assert not any(found[len(texts) :])
+
+
+def test_harmless_numbers_are_left_alone(spark, tagger):
+    harmless = [
+        *("2025-06-24 08:16:38", "1,234,567,890", "3.14159265358", "1234 5678 9012 3456"),
+        *("999.1.1.1", "v10.2.33", "a0e990881234567890c1", "1234567890123456", "+1 555 010"),
+    ]
+    texts = [f"the figure {value} was in the report" for value in harmless]
+    assert find_personal_data(documents(spark, texts), tagger).where("size(spans) > 0").isEmpty()
 
 
 def test_odd_rows_are_read_whole_and_masked(spark, tagger):

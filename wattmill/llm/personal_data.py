@@ -73,7 +73,7 @@ def find_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
     """Add ``spans``: kind, start, exclusive end in code points, and whether a pattern found it.
 
     They are ordered by kind, as in ``KINDS``, and start. Every pattern match is there. A span of
-    the tagger is added if it touches none of those and passes the check of its kind.
+    the tagger is added if it touches none of those, splits no word and passes its kind's check.
 
     A null or empty text has no spans. Ids are not read, equal texts get equal spans, and a text of
     any length is read whole. Nothing is shuffled.
@@ -118,7 +118,8 @@ def _find(tagger: Tagger, column: pa.Array) -> pa.Array:
         spans = [(*span, True) for span in matched]
         for tag, start, end in tagged:
             is_new = reached[bisect_left(places, (end, 0))] <= start
-            if is_new and is_plausible(KINDS[tag - 1], text[start:end]):
+            is_whole = not (text[start - 1 : start].isalnum() or text[end : end + 1].isalnum())
+            if is_new and is_whole and is_plausible(KINDS[tag - 1], text[start:end]):
                 spans.append((KINDS[tag - 1], start, end, False))
         found.append(sorted(spans, key=lambda span: (KINDS.index(span[0]), span[1])))
     return pa.array(found, pa.list_(_SPAN))

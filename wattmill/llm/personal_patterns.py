@@ -47,6 +47,8 @@ def is_plausible(kind: str, value: str) -> bool:
     """Whether a value, however it is spelled, has the parts and checksum of its kind."""
     if kind == "email":
         return "@" in value and "." in value.partition("@")[2] or bool(_AT_AND_DOT.search(value))
+    if any(map(str.isalpha, value)):
+        return False
     numbers = _NUMBER.findall(value)
     if kind == "ip":
         return len(numbers) == 4 and all(int(part.lstrip("0")[:4] or 0) <= 255 for part in numbers)
