@@ -106,7 +106,7 @@ def test_a_saved_report_is_ordered_and_replaces_the_last(spark, samples, activit
     folder = ReportFolder(spark, str(tmp_path))
     reports.publish_weekly_distributions(folder, samples.limit(1), activities, 1, AS_OF)
     reports.publish_weekly_distributions(folder, samples, activities, 1, AS_OF)
-    lines = saved_lines(tmp_path / "weekly-dists-1-weeks")
+    lines = saved_lines(tmp_path / "pooled" / "name=weekly-dists-1-weeks")
     keys = [(line["series"], line["week_start"], line["zone_idx"]) for line in lines]
     assert len(keys) == 17
     assert keys == sorted(set(keys))
@@ -120,6 +120,8 @@ def test_rewriting_an_archived_week_leaves_the_others(spark, samples, activities
     assert folder.weeks() == [THIRD, SECOND, FIRST, date(2023, 12, 25)]
     assert values(folder.archived(FIRST)) == first_week
     assert values(folder.archived(SECOND), "week_start", "zone") == [(SECOND, "(106, 140]")]
+    reports.publish_archive(folder, samples, activities.where("id = 4"), rebuild=True)
+    assert folder.weeks() == [SECOND]
 
 
 def test_sorted_tables_come_in_order(spark, ordinary):

@@ -51,9 +51,12 @@ def publish_latest_week(
     return folder.save("dists-latest-week", report)
 
 
-def publish_archive(folder: ReportFolder, samples: DataFrame, activities: DataFrame) -> DataFrame:
-    """Save one time-in-zones report for every week that the samples reach, and withdraw others."""
-    folder.save_weeks(distributions.zone_hours(samples, activities), folder.weeks())
+def publish_archive(
+    folder: ReportFolder, samples: DataFrame, activities: DataFrame, rebuild: bool = False
+) -> DataFrame:
+    """Save a report for every week that the samples reach. A ``rebuild`` withdraws all others."""
+    covered = folder.weeks() if rebuild else []
+    folder.save_weeks(distributions.zone_hours(samples, activities), covered)
     return folder.archived()
 
 

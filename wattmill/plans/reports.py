@@ -116,7 +116,7 @@ def report_latest_week(spark: SparkSession, folder: str) -> DataFrame:
 def report_week_archive(spark: SparkSession, folder: str) -> DataFrame:
     """One saved report for every week of history; ``week_rank`` 1 is the newest."""
     tables, archive = Tables(spark, folder), new_report_folder(spark)
-    reports.publish_archive(archive, tables.samples, tables.activities)
+    reports.publish_archive(archive, tables.samples, tables.activities, rebuild=True)
     return _ranked_weeks(archive)
 
 
