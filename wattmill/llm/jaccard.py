@@ -7,7 +7,7 @@ join's condition, and each surviving pair is verified once on its whole sets.
 
 Shingles are runs of words, split at ASCII white space with A-Z lower-cased, and are compared by
 64-bit hashes. A text with fewer words than a shingle is one shingle. A null or blank text has
-none and is similar to nothing. No text is too long.
+none and is similar to nothing. A long text is read whole.
 """
 
 from collections.abc import Iterator

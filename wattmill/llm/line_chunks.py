@@ -24,7 +24,7 @@ def remove_repeated_chunks(documents: DataFrame, window: int = 2, radius: int =
 
     A null text stays null and has no lines; an empty one has one. Null ids come last, and rows
     with one id are ordered by a hash of their text. Identical rows are one document, and each gets
-    its result. No text is too long.
+    its result. A long text is read whole.
     """
     if window < 1 or radius < 1:
         raise ValueError("the window and the radius are at least one line")

@@ -45,7 +45,7 @@ def plan_mix(documents: DataFrame, mixture: Mixture) -> DataFrame:
 
     Null is a source like any other. A null or blank text has size 0 and is repeated at its
     source's rate; a source without any words gets no copies. Every row counts, whatever its id,
-    and identical rows share their draw. No text is too long.
+    and identical rows share their draw. A long text is read whole.
     """
     source = Input(documents, ("doc_id", "text", "source"))
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")

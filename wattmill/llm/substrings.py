@@ -37,8 +37,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20) -> DataFram
     and ``n_removed``, and ``removed``: the spans cut, in word positions from 0, end exclusive.
 
     A null text stays null and has no words. Null ids come last, and rows with one id are ordered
-    by a hash of their text; of identical rows one keeps its text. No text is too long. A repeat is
-    overlooked only if two different ways into an edge agree in a 32-bit hash.
+    by a hash of their text; of identical rows one keeps its text. A long text is read whole. A
+    repeat is overlooked only if two different ways into an edge agree in a 32-bit hash.
     """
     if window < 1:
         raise ValueError("a window has at least one word")

@@ -68,7 +68,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, tiling: Tiling = Tili
     share of a leaked item, or 0. Words are runs of letters and digits, in any case.
 
     Null and blank texts on either side match nothing. Ids may be null or repeated; every row is
-    judged by its own text, and an item id is listed once. No text is too long.
+    judged by its own text, and an item id is listed once. A long text is read whole.
     """
     source = Input(documents)
     rows = source.rows.withColumn("key", document_key())
