@@ -12,7 +12,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, kept_clashes, with_clashes
 from wattmill.llm import personal_data, queries
 from wattmill.llm.personal_data import Training, find_personal_data, masked
 from wattmill.llm.personal_patterns import is_plausible, pattern_spans
-from wattmill.llm.tagger import CORE, Tagger, decode
+from wattmill.llm.tagger import CORE, Tagger, decode, may_end_span
 
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -72,6 +72,15 @@ def test_reconciled_windows_give_the_best_tagging_of_the_whole_text():
             assert tags.tolist() == paths[gains.sum(axis=1).argmax(), 1:].tolist()
 
 
+def test_only_texts_without_a_span_are_spared_the_decoding():
+    random = np.random.default_rng(0)
+    scores = random.normal([[3.5], [0], [0]], 1.5, (12, 3, 2_000))
+    transitions = 2 * np.eye(3) + random.normal(0, 0.5, (3, 3))
+    has_span = np.any(decode(scores, np.full(1_000, 2), transitions), axis=1)
+    is_spared = ~may_end_span(scores, transitions).reshape(-1, 2).any(axis=1)
+    assert has_span.any() and is_spared.any() and not (has_span & is_spared).any()
+
+
 def test_unseen_values_in_unseen_texts_are_found_and_nothing_else(spark, plentiful, tagger):
     clean = queries.read_table(spark, plentiful, "documents").where("text NOT RLIKE '[0-9@]'")
     carriers = [row.text for row in clean.where("n_chars > 900").orderBy("doc_id").tail(600)]

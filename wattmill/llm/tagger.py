@@ -108,10 +108,8 @@ class Tagger:
     def spans(self, texts: Sequence[str]) -> list[list[tuple[int, int, int]]]:
         """Each text's spans, as tag, start and exclusive end in code points."""
         scores, bounds = self.scores(texts)
-        # Where no tag can make up for its score by its transitions, outside is best throughout.
-        bonus = (self.transitions.max(axis=0) + self.transitions[:, 0].max())[1:, None]
-        lead = scores[:, 1:] + (bonus - 2 * self.transitions[0, 0]) >= scores[:, :1]
-        doubtful = np.flatnonzero(np.diff(bounds_of(lead.any(axis=(0, 1)))[bounds]))
+        promising = bounds_of(may_end_span(scores, self.transitions))
+        doubtful = np.flatnonzero(np.diff(promising[bounds]))
         counts = np.diff(bounds)[doubtful]
         windows = scores[:, :, ranges(bounds[doubtful], counts)]
         found: list[list[tuple[int, int, int]]] = [[] for _ in texts]
@@ -161,6 +159,20 @@ class Tagger:
             yield inputs, gates, cells, hidden
 
 
+def may_end_span(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """The windows in which a span could end. A text without any is best left untagged.
+
+    A span gains at most the lead of the best tag over outside at each of its characters, and must
+    gain more than it costs to enter it. Leaving is free at the end of a text.
+    """
+    outside, inside = transitions[0, 0], transitions[1:, 1:].max()
+    toll = inside - transitions[0, 1:].max() + min(outside - transitions[1:, 0].max(), 0)
+    leads = scores[:, 1:].max(axis=1) - scores[:, 0] + (inside - outside)
+    running = np.cumsum(leads.T, dtype=np.float64)
+    gains = running - np.minimum(np.minimum.accumulate(running), 0)
+    return (gains >= toll).reshape(leads.T.shape).any(axis=1)
+
+
 def decode(scores: np.ndarray, counts: np.ndarray, transitions: np.ndarray) -> list[np.ndarray]:
     """The best tags of texts that have ``counts`` windows each and are entered from outside."""
     if not len(counts):
