@@ -13,11 +13,11 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.core.sizing import spread
-from wattmill.llm.frames import Input, text_function
+from wattmill.llm.frames import Input, drawn, text_function
 from wattmill.llm.personal_examples import made_up_examples
 from wattmill.llm.personal_patterns import HINT, KINDS, Span, is_plausible, pattern_spans
 from wattmill.llm.tagger import Tagger
@@ -56,15 +56,16 @@ def train_tagger(labelled: DataFrame, training: Training = Training()) -> Tagger
     excerpts = rows.withColumn("offset", F.explode(offsets)).select(
         F.substring("text", offset + 1, width).alias("text"), shifted.alias("spans")
     )
-    drawn = _drawn(excerpts, training)
-    return _fit([(text, [Span(*span) for span in spans or []]) for text, spans in drawn], training)
+    chosen = drawn(excerpts, training.max_examples, F.lit(training.seed), "text").collect()
+    return _fit([(text, [Span(*span) for span in spans or []]) for text, spans in chosen], training)
 
 
 def bootstrap_tagger(documents: DataFrame, training: Training = Training()) -> Tagger:
     """Learn without annotations, from made-up values set into excerpts of the corpus."""
     excerpt = F.substring("text", _anywhere(training.width) + 1, training.width)
-    excerpts = documents.select(excerpt.alias("text")).where(F.col("text") != "")
-    texts = [row.text for row in _drawn(excerpts, training)]
+    excerpts = documents.select(excerpt.alias("text"))
+    chosen = drawn(excerpts, training.max_examples, F.lit(training.seed), "text").collect()
+    texts = [row.text for row in chosen if row.text]
     examples = made_up_examples(texts, training.max_examples, training.width, training.seed)
     return _fit(examples, training)
 
@@ -92,11 +93,6 @@ def _anywhere(width: int) -> Column:
     return F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - width + 1, F.lit(1)))
 
 
-def _drawn(excerpts: DataFrame, training: Training) -> list[Row]:
-    order = F.xxhash64(F.lit(training.seed), "text")
-    return excerpts.orderBy(order, *excerpts.columns).limit(training.max_examples).collect()
-
-
 def _fit(examples: Sequence[tuple[str, Sequence[Span]]], training: Training) -> Tagger:
     examples = examples or [("", [])]
     tags = np.zeros((len(examples), training.width), np.int8)
