@@ -166,11 +166,13 @@ class KeyedTable:
         task, homes = F.col("_task"), F.from_json(F.lit(json.dumps(roomy)), "map<string, string>")
         home = F.when(task == 0, _twin(F.try_element_at(homes, period))) if roomy else F.lit(None)
         fresh = F.concat_ws("-", F.lit(name), task, F.unix_date(self.period), F.lit(_SIDES[0]))
+        undated_key = F.when(F.col(self.period).isNull(), F.col(self.key[0]))
         return (
-            dated.hint("rebalance", self.period if self.dated_by else self.key[0])
+            dated.withColumn("_undated_key", undated_key)
+            .hint("rebalance", self.period, "_undated_key")
             .withColumn("_task", F.spark_partition_id())
             .withColumn(SEGMENT, F.coalesce(home, fresh))
-            .drop("_task", *([] if self.dated_by else [self.period]))
+            .drop("_task", "_undated_key", *([] if self.dated_by else [self.period]))
         )
 
     def _commit(self, name: str, rows: DataFrame, outdated: list[str]) -> None:
