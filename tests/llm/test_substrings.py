@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, bag, documents, kept_clashes, prose, with_clashes, words_of
+from wattmill.llm import census
 from wattmill.llm.substrings import remove_repeated_passages
 from wattmill.llm.words import Words
 
@@ -49,6 +50,14 @@ def test_the_same_words_go_as_by_brute_force(spark, at_scale, window, vocabulary
     assert kept_clashes(found)
 
 
+def test_counting_in_several_hops_changes_nothing(spark, monkeypatch):
+    monkeypatch.setattr(census, "_BLOCK_BYTES", 500)
+    monkeypatch.setattr(census, "_MOST_SENDERS", 6)
+    texts = [*tangled_texts(5_000), *ODD_TEXTS]
+    found = remove_repeated_passages(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [words_of(row.text) for row in found] == list(kept_by_brute_force(texts, 20))
+
+
 def test_what_stays_keeps_its_white_space(spark):
     found = remove_repeated_passages(documents(spark, ["a b c", " x\n\na  b\tc y\n"]), window=3)
     row = found.where("doc_id = 1").first()
@@ -67,7 +76,8 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_words_hash_alike_exactly_if_they_are_equal():
-    spellings = [stem * size + end for stem in "aß\0" for size in range(1, 40) for end in ("", "b")]
+    stems = [letter * size for letter in "aß\0" for size in range(1, 40)]
+    spellings = stems + [f"{stem}b" for stem in stems]
     hashes = Words(pa.array([" ".join(spellings), None, "\n".join(spellings)])).hashes
     assert len(set(hashes)) == len(spellings)
     assert np.array_equal(*np.split(hashes, 2))

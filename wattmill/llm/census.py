@@ -2,67 +2,133 @@
 
 A corpus has as many windows as words, so one Spark row for each would shuffle many times the
 corpus. Instead documents are grouped into blocks of a few megabytes. A block sums its own windows
-and sends every hash bucket one row of packed 32-bit fingerprints; the bucket answers with those
-that occur more than once anywhere. However common a window is, a block mentions it once.
+and sends every hash bucket one parcel, a row of packed 32-bit fingerprints. The bucket answers
+with those that occur more than once anywhere.
+
+With very many blocks the parcels would run thin, and a common window would bring one from every
+block to its bucket. So they are summed in as many hops as it takes, each of which merges a bounded
+number of senders and narrows the hash range. The counts are the same for any number of hops.
 
 Windows that share a fingerprint are counted together, which happens to about one in 4,000. A
 count is therefore never too low, and the operators confirm on the texts whatever it suggests.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wattmill.core.scratch import unpin
 from wattmill.core.session import shuffle_partitions
 from wattmill.core.sizing import spread
-from wattmill.llm.frames import document_key, packed, runs, stage, unpacked
+from wattmill.functions.arithmetic import whole_quotient
+from wattmill.llm.frames import bounds_of, document_key, packed, runs, stage, unpacked
 
 # The context of a window whose occurrences do not all have the same one.
 MIXED = 0
 
 _BLOCK_BYTES = 2 << 20
-_TEXT_BYTES_PER_BUCKET = 6 << 20
-_PARCEL = "block long, bucket long, prints binary, counts binary, contexts binary"
+_BLOCKS_PER_BUCKET = 3
+
+# What a row counts for besides its text, so that a block of empty texts is bounded too.
+_ROW_BYTES = 32
+
+# No more parcels than this meet in one group. That makes one hop up to 8 GB and two up to 32 TB.
+_MOST_SENDERS = 4096
+
+_PARCEL = "sender long, lane long, prints binary, counts binary, contexts binary"
 
 # From texts to the hashes of their windows, and a 32-bit context for each.
 WindowsOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
+@dataclass(frozen=True)
+class _Hop:
+    """Merges ``fan_in`` senders into one, and cuts their hash range into ``fan_out`` lanes.
+
+    The lanes of the last hop, which has none ``remaining`` after it, are the buckets.
+    """
+
+    fan_in: int
+    fan_out: int
+    remaining: int
+    tasks: int
+
+    @property
+    def _lane_width(self) -> int:
+        return self.fan_out**self.remaining << 32
+
+    @property
+    def _print_type(self) -> type:
+        return np.int64 if self.remaining else np.uint32
+
+    def parcels(self, sender: int, *windows: np.ndarray) -> pa.Table:
+        """Sum the fingerprints, counts and contexts of some windows, and pack them by lane."""
+        prints, _, counts, contexts = _combine(*windows)
+        lanes, prints = np.divmod(prints, self._lane_width)
+        firsts = np.flatnonzero(np.diff(lanes, prepend=-1))
+        address = {"sender": np.full(len(firsts), sender), "lane": lanes[firsts]}
+        return self._packed(address, np.append(firsts, len(lanes)), prints, counts, contexts)
+
+    def opened(self, parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The fingerprints, counts and contexts in some parcels."""
+        prints, bounds = unpacked(parcels["prints"], self._print_type)
+        prints = np.repeat(parcels["lane"].to_numpy(), np.diff(bounds)) * self._lane_width + prints
+        counts, _ = unpacked(parcels["counts"], np.int64)
+        return prints, counts, unpacked(parcels["contexts"], np.uint32)[0]
+
+    def replies(self, parcels: pa.Table, totals: np.ndarray, contexts: np.ndarray) -> pa.Table:
+        """The parcels with the corpus's totals in them, less the windows that occur only once."""
+        prints, bounds = unpacked(parcels["prints"], self._print_type)
+        kept = np.flatnonzero(totals > 1)
+        bounds = np.searchsorted(kept, bounds)
+        address = {"sender": parcels["sender"], "lane": parcels["lane"]}
+        replies = self._packed(address, bounds, prints[kept], totals[kept], contexts[kept] != MIXED)
+        return replies.filter(np.diff(bounds) > 0)
+
+    def dealt(self, rows: DataFrame, sender: Column, lane: Column) -> GroupedData:
+        """Groups are of about equal size, so they are dealt out in turn and not by a hash."""
+        task = ((sender * self.fan_out + lane) % self.tasks).cast("int")
+        place = {"task": task, "group_sender": sender, "group_lane": lane.cast("long")}
+        return rows.withColumns(place).repartitionById(self.tasks, "task").groupBy(*place)
+
+    def _packed(self, address: dict, bounds: np.ndarray, *columns: np.ndarray) -> pa.Table:
+        types = {"prints": self._print_type, "counts": np.int64, "contexts": np.uint32}
+        typed = (values.astype(kind, copy=False) for values, kind in zip(columns, types.values()))
+        return pa.table(address | {name: packed(own, bounds) for name, own in zip(types, typed)})
+
+
 @dataclass(frozen=True)
 class Counts:
     """What the whole corpus says about the windows of one block."""
 
     answers: pa.Table
-    buckets: int
+    hop: _Hop
 
     def of(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How often each window occurs, and whether it repeats with one and the same context."""
-        prints, bounds = unpacked(self.answers["prints"], np.uint32)
-        known = np.repeat(self.answers["bucket"].to_numpy(), np.diff(bounds)) << 32 | prints
-        found = pc.index_in(_fingerprints(hashes, self.buckets), pa.array(known))
-        at = found.fill_null(len(known)).to_numpy()
-        counts = np.append(unpacked(self.answers["counts"], np.int64)[0], 1)
-        contexts = np.append(unpacked(self.answers["contexts"], np.bool_)[0], False)
-        return counts[at], contexts[at]
+        totals, contexts = _look_up(_fingerprints(hashes, self.hop), *self.hop.opened(self.answers))
+        return totals, contexts != MIXED
 
 
 def in_blocks(documents: DataFrame) -> DataFrame:
-    """Stage documents with a unique ``row``, their ``key``, their ``bytes`` and their ``block``."""
+    """Stage documents with a unique ``row``, their ``key``, their ``split`` and its ``block``."""
     numbered = spread(documents).withColumns(
         {
             "row": F.monotonically_increasing_id(),
             "key": document_key(),
-            "bytes": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"),
+            "split": F.spark_partition_id(),
         }
     )
-    return stage(numbered.withColumn("block", F.arrow_udf(_first_rows, "long")("row", "bytes")))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
+    offset = F.arrow_udf(_offsets, "long")(size)
+    return stage(numbered.withColumn("block", whole_quotient(offset, _BLOCK_BYTES)))
 
 
 def map_with_counts(
@@ -72,29 +138,84 @@ def map_with_counts(
     schema: str,
 ) -> DataFrame:
     """Count all windows, then stage what ``function`` makes of each block's row, key and text."""
-    text_bytes = blocks.agg(F.sum("bytes")).first()[0] or 0
-    buckets = max(text_bytes // _TEXT_BYTES_PER_BUCKET, 4 * shuffle_partitions(blocks.sparkSession))
-    parcels = blocks.select("block", "text").mapInArrow(partial(_ask, windows_of, buckets), _PARCEL)
-    answers = stage(parcels.groupBy("bucket").applyInArrow(_answer, _PARCEL))
+    sizes = dict(blocks.groupBy("split").agg(F.max("block") + 1).collect())
+    firsts = bounds_of([sizes.get(split, 0) for split in range(max(sizes, default=0) + 1)])
+    first = F.from_json(F.lit(str(firsts.tolist())), "array<long>")[F.col("split")]
+    texts = blocks.select((first + F.col("block")).alias("block"), "row", "key", "text")
+    hop = _first_hop(max(int(firsts[-1]), 1), shuffle_partitions(blocks.sparkSession))
 
     def apply(documents: pa.Table, answered: pa.Table) -> pa.Table:
-        return function(documents, Counts(answered, buckets))
+        return function(documents, Counts(answered, hop))
 
-    texts = blocks.select("block", "row", "key", "text").groupBy("block")
-    result = stage(texts.cogroup(answers.groupBy("block")).applyInArrow(apply, schema))
+    parcels = texts.select("block", "text").mapInArrow(partial(_ask, windows_of, hop), _PARCEL)
+    answers = _answers(parcels, hop)
+    answered = hop.dealt(texts, F.col("block"), F.lit(0)).cogroup(_by_origin(answers, hop))
+    result = stage(answered.applyInArrow(apply, schema))
     unpin(answers)
     return result
 
 
-def _first_rows(rows: pa.Array, sizes: pa.Array) -> pa.Array:
-    """A block is named after its first row."""
-    blocks = (np.cumsum(sizes.to_numpy()) - sizes.to_numpy()) // _BLOCK_BYTES
-    return rows.take(np.searchsorted(blocks, blocks))
+def _first_hop(blocks: int, tasks: int) -> _Hop:
+    hops = max(ceil(log(blocks, _MOST_SENDERS)), 1)
+    fan_in, fan_out = (ceil(count ** (1 / hops)) for count in (blocks, blocks / _BLOCKS_PER_BUCKET))
+    return _Hop(fan_in, fan_out, hops - 1, min(blocks, tasks))
+
+
+def _ask(
+    windows_of: WindowsOf, hop: _Hop, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        blocks = batch["block"].to_numpy()
+        for block in runs(blocks):
+            hashes, contexts = windows_of(batch["text"][block])
+            windows = _fingerprints(hashes, hop), np.ones(len(hashes)), contexts
+            yield from hop.parcels(blocks[block.start], *windows).to_batches()
+
+
+def _answers(parcels: DataFrame, hop: _Hop) -> DataFrame:
+    """Take parcels through the remaining hops, and stage the replies that come back for them."""
+    onward = replace(hop, remaining=hop.remaining - 1)
 
+    def count(received: pa.Table) -> pa.Table:
+        _, places, totals, contexts = _combine(*hop.opened(received))
+        return hop.replies(received, totals[places], contexts[places])
 
-def _fingerprints(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    def pass_on(received: pa.Table) -> pa.Table:
+        return onward.parcels(received["sender"][0].as_py() // hop.fan_in, *hop.opened(received))
+
+    def pass_back(received: pa.Table, answers: pa.Table) -> pa.Table:
+        return hop.replies(received, *_look_up(hop.opened(received)[0], *onward.opened(answers)))
+
+    if not hop.remaining:
+        return stage(_by_destination(parcels, hop).applyInArrow(count, _PARCEL))
+    parcels = stage(parcels)
+    received = _by_destination(parcels, hop)
+    further = _answers(received.applyInArrow(pass_on, _PARCEL), onward)
+    answers = stage(received.cogroup(_by_origin(further, onward)).applyInArrow(pass_back, _PARCEL))
+    unpin(parcels, further)
+    return answers
+
+
+def _by_destination(parcels: DataFrame, hop: _Hop) -> GroupedData:
+    return hop.dealt(parcels, whole_quotient("sender", hop.fan_in), F.col("lane"))
+
+
+def _by_origin(parcels: DataFrame, hop: _Hop) -> GroupedData:
+    return hop.dealt(parcels, F.col("sender"), whole_quotient("lane", hop.fan_out))
+
+
+def _offsets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    done = 0
+    for sizes in batches:
+        starts = done + bounds_of(sizes.to_numpy())
+        yield pa.array(starts[:-1])
+        done = starts[-1]
+
+
+def _fingerprints(hashes: np.ndarray, first: _Hop) -> np.ndarray:
     """The bucket in the upper half, and 32 further bits of the hash in the lower."""
-    return ((hashes >> 32) * np.uint64(buckets) >> 32 << 32 | hashes & 0xFFFFFFFF).view(np.int64)
+    buckets = np.uint64(first.fan_out ** (first.remaining + 1))
+    return ((hashes >> 32) * buckets >> 32 << 32 | hashes & 0xFFFFFFFF).view(np.int64)
 
 
 def _combine(keys: np.ndarray, counts: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -107,39 +228,9 @@ def _combine(keys: np.ndarray, counts: np.ndarray, contexts: np.ndarray) -> tupl
     return distinct, places, totals, agreed
 
 
-def _ask(
-    windows_of: WindowsOf, buckets: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        blocks = batch["block"].to_numpy()
-        for block in runs(blocks):
-            hashes, contexts = windows_of(batch["text"][block])
-            keys = _fingerprints(hashes, buckets)
-            keys, _, counts, contexts = _combine(keys, np.ones(len(keys)), contexts)
-            firsts = np.flatnonzero(np.diff(keys >> 32, prepend=-1))
-            bounds = np.append(firsts, len(keys))
-            yield pa.record_batch(
-                {
-                    "block": np.full(len(firsts), blocks[block.start]),
-                    "bucket": keys[firsts] >> 32,
-                    "prints": packed(keys.astype(np.uint32), bounds),
-                    "counts": packed(counts.astype(np.uint32), bounds),
-                    "contexts": packed(contexts, bounds),
-                }
-            )
-
-
-def _answer(parcels: pa.Table) -> pa.Table:
-    prints, bounds = unpacked(parcels["prints"], np.uint32)
-    counts, contexts = (unpacked(parcels[name], np.uint32)[0] for name in ("counts", "contexts"))
-    _, places, totals, agreed = _combine(prints, counts, contexts)
-    repeated = np.flatnonzero((totals > 1)[places])
-    bounds = np.searchsorted(repeated, bounds)
-    answers = {
-        "block": parcels["block"],
-        "bucket": parcels["bucket"],
-        "prints": packed(prints[repeated], bounds),
-        "counts": packed(totals[places[repeated]], bounds),
-        "contexts": packed(agreed[places[repeated]] != MIXED, bounds),
-    }
-    return pa.table(answers).filter(np.diff(bounds) > 0)
+def _look_up(
+    keys: np.ndarray, repeated: np.ndarray, totals: np.ndarray, contexts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The total and the context of each key. One that is not among the repeated occurs once."""
+    at = pc.index_in(keys, pa.array(repeated)).fill_null(len(repeated)).to_numpy()
+    return np.append(totals, 1)[at], np.append(contexts, MIXED)[at]
