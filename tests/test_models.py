@@ -160,8 +160,8 @@ def test_energy_estimates_are_good_without_seeing_the_answer(spark, plentiful):
 
 def test_completed_weeks_add_the_estimates_to_the_reported_energy(spark, odd):
     workouts = ask(odd, "SELECT id AS activity_id, * FROM workouts")
-    estimates = models.impute_missing_energy(spark, odd).select("activity_id", "predicted")
-    workouts = workouts.merge(estimates.toPandas(), "left")
+    estimates = imputation.estimate_energy(Tables(spark, odd).activities)
+    workouts = workouts.merge(estimates.select("activity_id", "predicted").toPandas(), "left")
     energy = workouts.kilojoules.fillna(workouts.predicted)
     weeks = ordered(models.weekly_energy_completed(spark, odd), "athlete_id", "week_start")
     expected = energy.groupby([workouts.athlete_id, workouts.start_week]).sum()
