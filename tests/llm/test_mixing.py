@@ -1,5 +1,8 @@
 """Mixing sources, against targets worked out by hand."""
 
+from dataclasses import replace
+from random import Random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,6 +42,30 @@ def test_sources_without_a_weight_go_and_limits_hold_even_if_the_budget_is_not_u
     assert bag(mixed, "source") == {("B",): 3_000, ("a",): 12_000}
 
 
+def test_more_trials_bring_small_sources_of_uneven_documents_near_their_targets(spark, at_scale):
+    random = Random(0)
+    rows = [(at, "w " * int(random.lognormvariate(3, 1.2)), f"s{at % 12}") for at in range(600)]
+    uneven, tried = spark.createDataFrame(rows, SCHEMA), replace(MIXTURE, trials=32)
+
+    def misses(plan):
+        miss = F.expr("abs(sum(size * copies) / target - 1)")
+        return [row[-1] for row in sorted(plan.groupBy("source", "target").agg(miss).collect())]
+
+    plan = plan_mix(uneven, tried)
+    first, nearest = misses(plan_mix(uneven, MIXTURE)), misses(plan)
+    assert all(after <= before for before, after in zip(first, nearest, strict=True))
+    assert max(nearest) < 0.02 < 0.05 < max(first)
+    again = plan_mix(uneven.repartition(7), tried)
+    assert bag(plan, "doc_id", "copies") == bag(again, "doc_id", "copies")
+
+
+def test_trials_keep_the_odds_of_an_extra_copy_for_short_and_long_documents(spark):
+    rows = [(at, "w " * (1 + at % 2 * 20), "only") for at in range(8_000)]
+    plan = plan_mix(spark.createDataFrame(rows, SCHEMA), Mixture([1], volume=1.3, trials=32))
+    for _, copies in plan.groupBy("size").avg("copies").collect():
+        assert copies == pytest.approx(1.3, abs=0.03)
+
+
 def test_odd_rows_are_sized_and_planned(spark):
     rows = [(None, text, "odd") for text in ODD_TEXTS] * 2 + [(1, None, "wordless")]
     found = plan_mix(with_clashes(spark.createDataFrame(rows, SCHEMA), "Size"), MIXTURE).collect()

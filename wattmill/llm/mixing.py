@@ -2,18 +2,18 @@
 
 Words are summed per source, the weights give each source a target and with it a repetition rate,
 and a document is emitted ``floor(rate)`` times, plus once more with the probability of the rate's
-fraction. That draw is a hash of the document, so reruns and retried tasks agree.
+fraction. That draw is a hash of the document and a seed, so reruns and retried tasks agree.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.core.joins import lookup
 from wattmill.core.ordered import number_rows
-from wattmill.core.scratch import pin
+from wattmill.core.scratch import pin, unpin
 from wattmill.llm.frames import Input
 from wattmill.llm.words import WORD_PATTERN
 
@@ -27,17 +27,24 @@ class Mixture:
     ``weights`` is a mapping by source, in which a missing source weighs 0, or a sequence that is
     dealt out again and again over the sources in code point order, null last. No target exceeds
     ``max_repeats`` times its source's size; the excess is shared out among the others by weight.
+
+    A few long documents can take a small source far from its target. With several ``trials``,
+    each source tries as many seeds from ``seed`` on and keeps the one that comes nearest. That
+    shifts the odds only of documents long enough to decide the outcome.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
     volume: float = 1.0
     max_repeats: float = 4.0
     seed: int = 0
+    trials: int = 1
 
     def __post_init__(self) -> None:
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
         if not weights or min(*weights, self.volume, self.max_repeats) < 0:
             raise ValueError("a mixture needs weights, and none of its numbers may be negative")
+        if self.trials < 1:
+            raise ValueError("a mixture needs at least one trial")
 
 
 def plan_mix(documents: DataFrame, mixture: Mixture) -> DataFrame:
@@ -50,18 +57,21 @@ def plan_mix(documents: DataFrame, mixture: Mixture) -> DataFrame:
     source = Input(documents, ("doc_id", "text", "source"))
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
     # Wrapped in a struct, a null source is a key that joins.
-    rows = source.rows.withColumns({"size": size, "origin": F.struct("source")})
-    totals = pin(rows.groupBy("source").agg(F.sum("size").alias("source_size")))
+    rows = source.rows.withColumns(
+        {"size": size, "origin": F.struct("source"), "ticket": F.xxhash64("doc_id", "text")}
+    )
+    sizes = pin(rows.select("origin", "size", "ticket"))
+    totals = pin(sizes.groupBy("origin.source").agg(F.sum("size").alias("source_size")))
     targets = _targets(_weighted(totals, mixture.weights), mixture)
-    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    drawn = F.xxhash64(F.lit(mixture.seed), "doc_id", "text")
-    draw = F.shiftrightunsigned(drawn, 64 - _DRAW_BITS) / float(1 << _DRAW_BITS)
+    seeded = pin(_nearest_seeds(lookup(sizes, targets, ["origin"]), mixture))
+    planned = lookup(rows, seeded, ["origin"], salt_by=["doc_id"], typical_rows=sizes)
+    unpin(sizes, totals)
     return source.result(
-        lookup(rows, targets, ["origin"], salt_by=["doc_id"]),
+        planned,
         size=F.col("size"),
         source_size=F.col("source_size"),
         target=F.col("target"),
-        copies=F.floor(rate) + (draw < rate - F.floor(rate)).cast("long"),
+        copies=_copies(F.col("seed")),
     )
 
 
@@ -73,6 +83,24 @@ def mix(documents: DataFrame, mixture: Mixture) -> DataFrame:
     return source.result(repeated, copy=F.col("copy"))
 
 
+def _copies(seed: Column) -> Column:
+    """The whole part of a document's rate, and one more if its draw falls below the fraction."""
+    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    drawn = F.xxhash64(seed.cast("long"), "ticket")
+    draw = F.shiftrightunsigned(drawn, 64 - _DRAW_BITS) / float(1 << _DRAW_BITS)
+    return F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
+
+
+def _nearest_seeds(sizes: DataFrame, mixture: Mixture) -> DataFrame:
+    """Each source with the ``seed`` whose draws miss its target least; ties go to the smallest."""
+    by_source = ("origin", "source_size", "target")
+    seeds = F.sequence(F.lit(mixture.seed), F.lit(mixture.seed + mixture.trials - 1))
+    taken = F.sum(F.col("size") * _copies(F.col("seed"))).alias("taken")
+    tried = sizes.withColumn("seed", F.explode(seeds)).groupBy(*by_source, "seed").agg(taken)
+    miss = F.struct(F.abs(F.col("taken") - F.col("target")), "seed")
+    return tried.groupBy(*by_source).agg(F.min_by("seed", miss).alias("seed"))
+
+
 def _weighted(totals: DataFrame, weights: Mapping | Sequence) -> DataFrame:
     if isinstance(weights, Mapping):
         named = (F.when(F.col("source").eqNullSafe(name), float(weights[name])) for name in weights)

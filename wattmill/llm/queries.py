@@ -25,7 +25,7 @@ from wattmill.llm import (
 from wattmill.llm.personal_patterns import KINDS
 from wattmill.llm.tokenizing import Vocabulary
 
-MIXTURE = mixing.Mixture(weights=(5, 2, 1), volume=1.5, max_repeats=2)
+MIXTURE = mixing.Mixture(weights=(5, 2, 1), volume=1.5, max_repeats=2, trials=32)
 
 # A document is kept from this score on. It lies below one half, as losing good text costs more.
 QUALITY_THRESHOLD = 0.3
