@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from wattmill.operators.totals import sum_by_week
 from wattmill.plans import ingest, recordings, reports, timeline
 
 
@@ -28,6 +30,25 @@ def test_reports_scan_four_sample_columns_once_and_skip_old_ids(spark, ordinary,
     assert "GreaterThanOrEqual(activity_id" in scan
 
 
+@pytest.mark.parametrize("sunday_nights", [[], [3, 70]])
+def test_without_broadcasts_only_workouts_that_cross_a_monday_are_read_again(
+    spark, at_scale, tmp_path, plan_of, sunday_nights
+):
+    path = str(tmp_path / "samples")
+    spark.range(10_000).selectExpr("id div 100 AS activity_id", "id % 100 AS time").write.save(path)
+    start = F.when(F.col("id").isin(sunday_nights), "2025-06-15 23:59:00Z")
+    start = start.otherwise("2025-06-11 12:00:00Z").cast("timestamp")
+    activities = spark.range(100).withColumn("start_date", start)
+    weeks = sum_by_week(spark.read.parquet(path), activities, {"seconds": F.lit(1)})
+
+    scans = sample_scans(plan_of(weeks))
+    assert len(scans) == bool(sunday_nights)
+    for workout in sunday_nights:
+        assert f"LessThanOrEqual(activity_id,{workout})" in scans[0]
+    expected = [9_920, 80] if sunday_nights else [10_000]
+    assert [row.seconds for row in weeks.orderBy("week_start").collect()] == expected
+
+
 def test_enriching_samples_needs_no_sort_and_no_python(spark, ordinary, plan_of):
     plan = plan_of(timeline.enriched_samples(spark, ordinary))
     assert "GreaterThanOrEqual(start_date" in plan

@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from wattmill.core.joins import lookup, probably_in
 from wattmill.core.scratch import pin
 from wattmill.core.sizing import fits_broadcast, sized_for_join
-from wattmill.functions.arithmetic import floor_to, named
+from wattmill.functions.arithmetic import any_of, floor_to, named
 from wattmill.functions.dates import SECONDS_PER_HOUR, sample_timestamp, week_start
 
 _BLOCK_SECONDS = 4 * SECONDS_PER_HOUR
 _BLOCK = ["activity_id", "_block"]
 
+# A scan is given about this many ranges of ids at most, however many workouts it must find.
+_PUSHED_RANGES = 32
+
 
 def records(activities: DataFrame, *columns: Column | str) -> DataFrame:
     """Some columns of each workout's record, keyed like its samples by ``activity_id``."""
@@ -85,7 +88,7 @@ def _placed_by_block(
     """Join rows to their starts, a few hours of a recording at a time.
 
     A block that lies within one week is represented by its sums. Only the rare blocks that hold a
-    Monday midnight are read again and joined second by second.
+    Monday midnight are read again, if there are any, and joined second by second.
     """
     rows = rows.withColumn("_block", floor_to("time", _BLOCK_SECONDS))
     block = Window.partitionBy(*_BLOCK)
@@ -97,10 +100,20 @@ def _placed_by_block(
     blocks = pin(sums.join(starts, "activity_id"))
     in_one_week = week_start(sample_timestamp()) == week_start(sample_timestamp(time="_last"))
     divided = pin(blocks.where(~in_one_week).select(*starts.columns, "_block").distinct())
-    seconds = probably_in(rows, divided, _BLOCK).groupBy(*_BLOCK, "time", *within)
+    nearby = rows.where(_around(divided))
+    seconds = probably_in(nearby, divided, _BLOCK).groupBy(*_BLOCK, "time", *within)
     seconds = seconds.agg(*_sums(amounts)).join(divided, _BLOCK)
     return blocks.where(in_one_week).drop("_last").unionByName(seconds)
 
 
+def _around(blocks: DataFrame) -> Column:
+    """A few ranges of ids that cover the blocks, by which a scan can skip files and pages."""
+    ids = F.col("activity_id")
+    extent = (blocks.agg(end(ids)).scalar() for end in (F.min, F.max))
+    stretches = blocks.withColumn("stretch", F.width_bucket(ids, *extent, _PUSHED_RANGES))
+    ranges = stretches.groupBy("stretch").agg(F.min(ids), F.max(ids)).collect()
+    return any_of([F.lit(False), *(ids.between(low, high) for _, low, high in ranges)])
+
+
 def _sums(amounts: Mapping[str, Column]) -> list[Column]:
     return [F.sum(name).alias(name) for name in amounts]
