@@ -211,4 +211,7 @@ class KeyedTable:
 
 
 def _twin(segment: Column) -> Column:
-    return F.translate(segment, _SIDES, _SIDES[::-1])
+    """This runs for every rewritten row, where ``translate`` would cost as much as the write."""
+    one, other = map(F.lit, _SIDES)
+    swapped = F.when(segment.endswith(one), F.replace(segment, one, other))
+    return swapped.otherwise(F.replace(segment, other, one))
