@@ -1,6 +1,8 @@
 """The techniques that keep hot keys apart, against their plain counterparts."""
 
+from functools import partial
 from random import Random
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -105,6 +107,18 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "anything")
 
 
+def test_concurrent_actions_inherit_job_properties_and_do_not_share_them(spark):
+    context, both_have_set = spark.sparkContext, Barrier(2, timeout=30)
+
+    def extended(suffix):
+        context.setLocalProperty("label", context.getLocalProperty("label") + suffix)
+        both_have_set.wait()
+        return context.getLocalProperty("label")
+
+    context.setLocalProperty("label", "job ")
+    assert concurrently(spark, partial(extended, "a"), partial(extended, "b")) == ["job a", "job b"]
+
+
 def test_a_failure_among_concurrent_actions_is_raised(spark):
     assert concurrently(spark, lambda: 1, lambda: 2) == [1, 2]
     with pytest.raises(ZeroDivisionError):

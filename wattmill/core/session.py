@@ -80,7 +80,8 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that the tail of one leaves no executor idle."""
+    # Job properties carry a query's id and settings to its tasks, so each action needs its own.
+    in_session = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
-        in_session = inheritable_thread_target(spark)
-        futures = [pool.submit(copy_context().run, in_session(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, action) for action in in_session]
         return [future.result() for future in futures]
