@@ -79,6 +79,15 @@ def test_a_run_that_stopped_after_its_samples_is_completed(warehouse, feed, bund
     assert stored(warehouse) == ([11, 12, 14], [11, 11, 12, 12, 14, 14])
 
 
+def test_no_record_counts_if_its_samples_were_not_written(warehouse, feed, bundles, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Increment, "write_samples", lambda _: 1 / 0)
+        ingest(warehouse, feed, bundles)
+    assert stored(warehouse) == ([], [])
+    ingest(warehouse, feed, bundles)
+    assert stored(warehouse) == ([11, 12, 14], [11, 11, 12, 12, 14, 14])
+
+
 def test_a_damaged_store_stops_the_ingest(warehouse, feed, bundles, tmp_path):
     segment = tmp_path / "activities" / "month=2025-01-01" / "segment=1"
     segment.mkdir(parents=True)

@@ -137,6 +137,44 @@ def test_the_newest_records_are_found_behind_an_emptied_month(spark, two_seasons
     assert values(two_seasons.records.newest(), "id") == [(1,), (3,)]
 
 
+def test_a_record_without_a_start_is_never_among_the_newest(spark, two_seasons):
+    two_seasons.records.append(frame(spark, schemas.ACTIVITY, [{"id": 4, "athlete_id": 1}]))
+    assert values(two_seasons.records.newest(), "id") == [(2,)]
+
+
+def test_a_lookback_lists_only_its_own_weeks_and_the_undated_samples(spark, two_seasons):
+    two_seasons.samples.append(readings(spark, (4, 4)))
+    recent = two_seasons.recent_samples(1, utc("2025-06-18"))
+    assert values(recent, "watts") == [(2,), (4,)]
+    assert len(recent.inputFiles()) == 2
+
+
+def test_periods_without_a_folder_have_no_rows(spark, two_seasons):
+    assert values(two_seasons.recent_samples(1, utc("2026-01-01"))) == []
+    march = frame(spark, schemas.ACTIVITY, [activity(2, "2025-03-03")])
+    assert values(two_seasons.records.near(march)) == []
+    assert two_seasons.records.near(march).columns == schemas.ACTIVITY.names
+
+
+def test_a_prepared_change_is_seen_only_once_it_is_committed(spark, two_seasons):
+    store = two_seasons.records
+    edit = frame(spark, schemas.ACTIVITY, [activity(2, "2025-06-10", 5.0)])
+    before = values(store.read(), "id", "kilojoules"), values(store.lines())
+    commit = store.prepare(edit, edit)
+    assert (values(store.read(), "id", "kilojoules"), values(store.lines())) == before
+    commit()
+    assert values(store.read().where("id = 2"), "kilojoules") == [(5.0,)]
+
+
+def test_a_change_that_another_write_discarded_cannot_be_committed(spark, store):
+    before = content(store)
+    commit = store.prepare(ids(spark, 1), readings(spark, (1, 7)))
+    store.append(readings(spark, (9, 9)))
+    with pytest.raises(RuntimeError, match="discarded"):
+        commit()
+    assert content(store) == [*before, (9, 9)]
+
+
 def test_repeated_replacements_do_not_pile_up_folders(spark, store, tmp_path):
     for watts in range(4):
         store.upsert(readings(spark, (3, watts)))

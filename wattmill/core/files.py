@@ -1,12 +1,20 @@
 """File system access through Hadoop, so that any path Spark can read works here too."""
 
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import RLock
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wattmill.core.session import overridden
+from wattmill.core.session import is_local, overridden
+
+# On one machine, starting a job to list folders takes longer than listing this many directly.
+_FOLDERS_LISTED_DIRECTLY = 1024
+
+# Settings belong to the whole session, so threads that change them for a listing take turns.
+_LISTING = RLock()
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -48,10 +56,15 @@ def partition_files(spark: SparkSession, path: str, column: str) -> dict[str, st
     }
 
 
-def listing_many_folders(spark: SparkSession) -> AbstractContextManager[None]:
+@contextmanager
+def listing_many_folders(spark: SparkSession) -> Iterator[None]:
     """Within this block a scan lists its folders in a few tasks per core, not in one task each."""
-    tasks = str(4 * spark.sparkContext.defaultParallelism)
-    return overridden(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+    discovery = "spark.sql.sources.parallelPartitionDiscovery"
+    settings = {f"{discovery}.parallelism": str(4 * spark.sparkContext.defaultParallelism)}
+    if is_local(spark):
+        settings[f"{discovery}.threshold"] = str(_FOLDERS_LISTED_DIRECTLY)
+    with _LISTING, overridden(spark, settings):
+        yield
 
 
 def read_text(spark: SparkSession, path: str) -> str:

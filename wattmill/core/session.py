@@ -14,8 +14,9 @@ from pyspark.sql import SparkSession
 # Settings that only affect speed, memory and display. Results are the same in any session.
 PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Readings compress to about four bytes a row, so even small files are worth splitting.
+    # Readings compress to about four bytes a row, so small files and shuffles are worth splitting.
     "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A store write gives each task one folder; open writers save it a sort by folder name.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Unlike the legacy default, this type has min/max statistics for a lookback to skip by.

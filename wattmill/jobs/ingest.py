@@ -1,12 +1,13 @@
 """The batch ingest: store the workouts that start after the newest stored one.
 
-The cursor comes from the stored records alone, and records are written last and all at once. A run
+The cursor comes from the stored records alone, and records are committed last, all at once. A run
 that stops early therefore leaves the cursor where it was, and the next run does its work again.
 
 By design a cursor misses backdated uploads, edits and deletions. ``jobs.maintenance`` and
 ``streaming.ingest`` take those up.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -97,9 +98,14 @@ class Increment:
 
         With ``before``, only workouts that start earlier are stored; the next run takes the rest.
         """
+        commit = self.prepare_records(before)
+        commit()
+
+    def prepare_records(self, before: datetime | None = None) -> Callable[[], None]:
+        """Write the records out of readers' sight, and return the function that commits them."""
         due = self.due if before is None else self.due.where(F.col("start_date") < instant(before))
         ids = due.select(F.col("activity_id").alias("id"))
-        self.warehouse.records.replace(ids, feed_ops.as_activities(due))
+        return self.warehouse.records.prepare(ids, feed_ops.as_activities(due))
 
 
 def ingest(
@@ -112,14 +118,15 @@ def ingest(
     every account resumes from its own newest workout.
     """
     increment = Increment.find(warehouse, feed, bundles, per_athlete)
-    concurrently(
+    commit_records, *_ = concurrently(
         warehouse.spark,
+        increment.prepare_records,
         increment.write_samples,
         lambda: warehouse.held_back.replace(increment.new, increment.held_back),
         lambda: warehouse.rejected_deliveries.insert_missing(increment.unreadable),
         lambda: warehouse.rejected_bundles.insert_missing(increment.ragged),
     )
-    increment.write_records()
+    commit_records()
     return increment
 
 

@@ -11,11 +11,11 @@ table must have one writer at a time.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from secrets import token_hex
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,10 +24,13 @@ from wattmill.core.joins import lookup, probably_in
 from wattmill.core.scratch import temporary_pins
 from wattmill.core.sizing import fits_broadcast
 from wattmill.functions.dates import utc_day
-from wattmill.schemas import DATE, STRING, struct
+from wattmill.schemas import DATE, LONG, STRING, struct
 
 SEGMENT = "segment"
 
+# What Spark calls the folder of the null period. It sorts after every date.
+UNDATED = "__HIVE_DEFAULT_PARTITION__"
+
 # The last letter of a segment's name tells the twins apart.
 _SIDES = "xy"
 
@@ -52,27 +55,30 @@ class KeyedTable:
     period: str = "month"
 
     def read(self, since: Column | None = None) -> DataFrame:
-        """All committed rows. With a date ``since``, folders of earlier periods are not opened."""
-        rows = self.filed()
-        if since is not None:
-            period = F.col(self.period)
-            rows = rows.where((period >= F.trunc(since, self.period)) | period.isNull())
-        return rows.drop(*self._folders.names)
-
-    def filed(self) -> DataFrame:
-        """All committed rows, with the period and the segment in which they lie."""
-        schema = StructType([*self.schema, *self._folders])
-        if not self._exists():
-            return files.no_rows(self.spark, schema)
-        with files.listing_many_folders(self.spark):
-            rows = self._scan(schema).where(F.col(self.key[0]).isNotNull())
-        skipped = self._skipped()
-        return rows if skipped is None else rows.where(~skipped)
+        """All committed rows. With a date ``since``, folders of earlier periods are not listed."""
+        if since is None:
+            return self.filed().drop(*self._filing.names)
+        period, start = F.col(self.period), F.trunc(since, self.period)
+        [first] = self.spark.sql("VALUES (0)").select(start.cast(STRING)).first()
+        rows = self.filed([name for name in self.periods() if name >= first])
+        return rows.where((period >= start) | period.isNull()).drop(*self._filing.names)
+
+    def periods(self) -> list[str]:
+        """The first day of every period that has a folder, in order, with ``UNDATED`` last."""
+        return files.partition_values(self.spark, self.path, self.period)
+
+    def filed(self, periods: Collection[str] | None = None) -> DataFrame:
+        """The committed rows of some or all periods, with their folders and their file's size."""
+        if not (paths := self._paths(periods)):
+            return files.no_rows(self.spark, StructType([*self.schema, *self._filing]))
+        rows = self._load(self._reader().schema(StructType([*self.schema, *self._folders])), paths)
+        rows = rows.withColumn("file_size", F.col("_metadata.file_size"))
+        return self._committed(rows.where(F.col(self.key[0]).isNotNull()))
 
     def near(self, probes: DataFrame) -> DataFrame:
         """The rows in the periods of the probes and within their range of the leading key."""
-        rows = self._narrowed(self.filed(), probes) if self._exists() else self.filed()
-        return rows.drop(*self._folders.names)
+        rows = self._narrowed(probes) if self._exists() else self.filed()
+        return rows.drop(*self._filing.names)
 
     def holding(self, keys: DataFrame) -> DataFrame:
         """The rows of the given distinct keys, which may leave out the later key columns."""
@@ -83,7 +89,8 @@ class KeyedTable:
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at the stored ones."""
         name = token_hex(8)
-        self._commit(name, self._segmented(name, rows, []), [])
+        commit = self._write(name, self._segmented(name, rows, []), [])
+        commit()
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet."""
@@ -99,22 +106,30 @@ class KeyedTable:
         if self._exists():
             self.replace(keys, files.no_rows(self.spark, self.schema))
 
-    @temporary_pins()
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Make ``rows`` the only rows of the given distinct ``keys``, all at once or not at all."""
-        stored, marks = self.filed(), keys.select(*self.key, F.lit(True).alias("_replaced"))
-        holders = self._segments_holding(stored, marks) if self._exists() else []
-        name, outdated = token_hex(8), [holder[SEGMENT] for holder in holders]
+        commit = self.prepare(keys, rows)
+        commit()
+
+    @temporary_pins()
+    def prepare(self, keys: DataFrame, rows: DataFrame) -> Callable[[], None]:
+        """Do the work of ``replace``, and return the function that makes readers see it.
+
+        If the table is written again before that is called, the prepared change is discarded.
+        """
+        name, marks = token_hex(8), keys.select(*self.key, F.lit(True).alias("_replaced"))
+        holders = self._segments_holding(marks) if self._exists() else []
         written = self._segmented(name, rows, holders)
-        if outdated:
-            rewritten = stored.where(F.col(SEGMENT).isin(outdated))
+        if holders:
+            stored = self.filed(self._periods_of(holders)).drop("file_size")
+            rewritten = stored.where(F.col(SEGMENT).isin([holder[SEGMENT] for holder in holders]))
             marked = lookup(rewritten, marks, self.key, "left", salt_by=self.key)
             kept = marked.where(F.col("_replaced").isNull()).drop("_replaced")
             written = written.unionByName(kept.withColumn(SEGMENT, _twin(F.col(SEGMENT))))
-        self._commit(name, written, outdated)
+        return self._write(name, written, holders)
 
-    def _scan(self, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path)
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format("parquet")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet")
@@ -127,6 +142,22 @@ class KeyedTable:
     def _folders(self) -> StructType:
         return struct(**({self.period: DATE} if self.dated_by else {}), segment=STRING)
 
+    @property
+    def _filing(self) -> StructType:
+        return self._folders.add("file_size", LONG)
+
+    def _paths(self, periods: Collection[str] | None) -> list[str]:
+        if periods is None:
+            return [self.path] if self._exists() else []
+        return [f"{self.path}/{self.period}={name}" for name in self.periods() if name in periods]
+
+    def _load(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
+        with files.listing_many_folders(self.spark):
+            return reader.load(paths, basePath=self.path)
+
+    def _periods_of(self, holders: list[Row]) -> set[str] | None:
+        return {holder[self.period] or UNDATED for holder in holders} if self.dated_by else None
+
     def _period_of(self, rows: DataFrame) -> Column:
         if self.dated_by not in rows.columns:
             return F.lit(None).cast(DATE)
@@ -136,22 +167,23 @@ class KeyedTable:
     def _exists(self) -> bool:
         return files.exists(self.spark, self.path)
 
-    def _narrowed(self, rows: DataFrame, probes: DataFrame) -> DataFrame:
+    def _narrowed(self, probes: DataFrame) -> DataFrame:
         """Periods prune folders, and the key range prunes files by their statistics."""
         leading = F.col(self.key[0]) if self.key[0] in probes.columns else F.lit(0)
-        extent = F.min(leading), F.max(leading), F.collect_set(self._period_of(probes))
-        lowest, highest, periods = probes.agg(*extent).first()
-        rows = rows.where(leading.between(F.lit(lowest), F.lit(highest)))
-        return rows.where(F.col(self.period).isin(periods)) if periods else rows
-
-    def _segments_holding(self, stored: DataFrame, keys: DataFrame) -> list[Row]:
-        """One row for each segment that the change touches, with the size of a file in it."""
-        held = self._narrowed(stored, keys)
-        held = held.select(*self.key, *self._folders.names, "_metadata.file_size")
+        names = F.collect_set(self._period_of(probes)).cast("array<string>")
+        lowest, highest, periods = probes.agg(F.min(leading), F.max(leading), names).first()
+        if lowest is None:
+            return self.filed([])
+        return self.filed(periods or None).where(leading.between(F.lit(lowest), F.lit(highest)))
+
+    def _segments_holding(self, keys: DataFrame) -> list[Row]:
+        """The folder names of each segment that holds a key, and the size of a file in it."""
+        held = self._narrowed(keys).select(*self.key, *self._filing.names)
         if not fits_broadcast(keys):
             held = held.distinct()
         found = held.join(keys, list(self.key), "left_semi").groupBy(*self._folders.names)
-        return found.agg(F.max("file_size").alias("file_size")).collect()
+        names = {name: F.col(name).cast(STRING) for name in self._folders.names}
+        return found.agg(F.max("file_size").alias("file_size")).withColumns(names).collect()
 
     def _segmented(self, name: str, rows: DataFrame, holders: list[Row]) -> DataFrame:
         """New rows with their folders. Each task makes one segment for each of its periods."""
@@ -159,7 +191,7 @@ class KeyedTable:
         dated = dated.to(StructType([*self.schema, *struct(**{self.period: DATE})]))
         period = F.coalesce(F.col(self.period).cast(STRING), F.lit(""))
         roomy = {
-            str(holder.asDict().get(self.period) or ""): holder[SEGMENT]
+            holder.asDict().get(self.period) or "": holder[SEGMENT]
             for holder in holders
             if holder.file_size <= _ROOMY_FILE_BYTES
         }
@@ -175,15 +207,25 @@ class KeyedTable:
             .drop("_task", "_undated_key", *([] if self.dated_by else [self.period]))
         )
 
-    def _commit(self, name: str, rows: DataFrame, outdated: list[str]) -> None:
+    def _write(self, name: str, rows: DataFrame, holders: list[Row]) -> Callable[[], None]:
         self._blank_skipped()
-        write = json.dumps({"name": name, "outdated": outdated})
+        write = json.dumps({"name": name, "outdated": [holder[SEGMENT] for holder in holders]})
         files.write_text(self.spark, f"{self.path}/_begun", write)
         self._overwrite(self._writer(rows.sortWithinPartitions(*self._folders.names, *self.key)))
-        files.write_text(self.spark, f"{self.path}/_committed", name)
-        if outdated:
-            self._blank_skipped()
-        files.write_text(self.spark, f"{self.path}/_begun", "")
+
+        def commit() -> None:
+            if files.read_text(self.spark, f"{self.path}/_begun") != write:
+                raise RuntimeError(f"another write to {self.path} has discarded this one")
+            files.write_text(self.spark, f"{self.path}/_committed", name)
+            if holders:
+                self._blank_skipped(self._periods_of(holders))
+            files.write_text(self.spark, f"{self.path}/_begun", "")
+
+        return commit
+
+    def _committed(self, rows: DataFrame) -> DataFrame:
+        skipped = self._skipped()
+        return rows if skipped is None else rows.where(~skipped)
 
     def _skipped(self) -> Column | None:
         """The segments that an unfinished write hides from readers. A torn marker says nothing."""
@@ -196,10 +238,9 @@ class KeyedTable:
             return segment.isin(write["outdated"])
         return _twin(segment).isin(write["outdated"]) | segment.startswith(write["name"])
 
-    def _blank_skipped(self) -> None:
+    def _blank_skipped(self, periods: Collection[str] | None = None) -> None:
         if (skipped := self._skipped()) is not None:
-            with files.listing_many_folders(self.spark):
-                listing = self.spark.read.format("binaryFile").load(self.path)
+            listing = self._load(self.spark.read.format("binaryFile"), self._paths(periods))
             if SEGMENT in listing.columns:
                 folders = (F.col(folder.name).cast(folder.dataType) for folder in self._folders)
                 self._overwrite(self._blank_writer(listing.where(skipped).select(*folders)))

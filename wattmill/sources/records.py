@@ -1,13 +1,11 @@
 """Workout records as JSON, one to a line."""
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wattmill import schemas
-from wattmill.core import files
 from wattmill.functions.dates import format_instant, format_wall_clock
-from wattmill.sources.keyed import KeyedTable
+from wattmill.sources.keyed import UNDATED, KeyedTable
 
 _READ_OPTIONS = {
     # A damaged store must stop a job, not look like a store with fewer records.
@@ -18,11 +16,9 @@ _READ_OPTIONS = {
 }
 
 
-def read_records(
-    spark: SparkSession, path: str, schema: StructType = schemas.ACTIVITY
-) -> DataFrame:
+def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of JSON records, whether each has a file of its own or many share one."""
-    return spark.read.schema(schema).options(**_READ_OPTIONS).json(path)
+    return spark.read.schema(schemas.ACTIVITY).options(**_READ_OPTIONS).json(path)
 
 
 class RecordStore(KeyedTable):
@@ -32,19 +28,20 @@ class RecordStore(KeyedTable):
         super().__init__(spark, path, schemas.ACTIVITY, ["id"], dated_by="start_date")
 
     def newest(self) -> DataFrame:
-        """The records of the last month that has any. No older record is parsed."""
-        for month in reversed(files.partition_values(self.spark, self.path, self.period)):
-            records = self.read(since=F.lit(month).try_cast(schemas.DATE))
+        """The records of the last month that has any. No older or undated record is parsed."""
+        for month in reversed([name for name in self.periods() if name != UNDATED]):
+            records = self.filed([month]).drop(*self._filing.names)
             if not records.isEmpty():
                 return records
         return self.read()
 
     def lines(self) -> DataFrame:
         """The stored text, one record per row, in a column named ``value``."""
-        return self.spark.read.text(self.path).select("value").where(F.col("value") != "")
+        lines = self._committed(self._load(self.spark.read.format("text"), [self.path]))
+        return lines.select("value").where(F.col("value") != "")
 
-    def _scan(self, schema: StructType) -> DataFrame:
-        return read_records(self.spark, self.path, schema)
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format("json").options(**_READ_OPTIONS)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         times = {

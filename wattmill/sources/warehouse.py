@@ -30,7 +30,7 @@ class Warehouse:
     """The two stores under ``root``, with the reports built from them and the rejected input.
 
     A record is what makes a workout count: reports ignore samples that have none. Jobs therefore
-    write samples before their record, and remove a record before its samples.
+    commit samples before their record, and remove a record before its samples.
     """
 
     spark: SparkSession
@@ -95,7 +95,7 @@ class Warehouse:
         concurrently(self.spark, *loads)
 
     def recent_samples(self, lookback_weeks: int, as_of: datetime | None = None) -> DataFrame:
-        """The samples that may belong to a lookback. Folders of earlier weeks are not opened."""
+        """The samples that may belong to a lookback. Folders of earlier weeks are not listed."""
         return self.samples.read(since=utc_day(lookback_cutoff(as_of, lookback_weeks)))
 
     def announce(self, workouts: DataFrame) -> None:

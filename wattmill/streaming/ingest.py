@@ -5,13 +5,16 @@ the ids of each workout's newest delivery and newest bundle. Their content is fe
 both have come, so landed files must be kept.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wattmill.core.scratch import pin, temporary_pins
+from wattmill.core.session import concurrently
 from wattmill.operators import bundles as bundle_ops
 from wattmill.operators import feed as feed_ops
 from wattmill.sources.keyed import KeyedTable
@@ -46,15 +49,22 @@ class IngestStream:
         complete = workouts.where(F.col("delivery").isNotNull() & F.col("bundle").isNotNull())
         newest = ("delivery.delivery_id", "delivery.start_date", "bundle.bundle_id")
         due = pin(complete.select("activity_id", *newest, "needs_samples"))
-        refetched, edited = due.where("needs_samples"), due.where(~F.col("needs_samples"))
         warehouse.announce(due)
+        writes = partial(self._prepare_records, due), partial(self._write_samples, due)
+        commit_records, _ = concurrently(warehouse.spark, *writes)
+        commit_records()
+        warehouse.held_back.delete(due)
+
+    def _write_samples(self, due: DataFrame) -> None:
+        refetched, edited = due.where("needs_samples"), due.where(~F.col("needs_samples"))
         bundles = _in_id_range(self.bundles, refetched, "bundle_id")
-        warehouse.samples.replace(refetched, bundle_ops.dated_samples(bundles, refetched))
-        warehouse.refile_samples(edited)
+        self.warehouse.samples.replace(refetched, bundle_ops.dated_samples(bundles, refetched))
+        self.warehouse.refile_samples(edited)
+
+    def _prepare_records(self, due: DataFrame) -> Callable[[], None]:
         deliveries = _in_id_range(self.feed, due, "delivery_id").join(due, "delivery_id", "semi")
         ids = due.select(F.col("activity_id").alias("id"))
-        warehouse.records.replace(ids, feed_ops.as_activities(deliveries))
-        warehouse.held_back.delete(due)
+        return self.warehouse.records.prepare(ids, feed_ops.as_activities(deliveries))
 
     def _newest(self) -> DataFrame:
         """Each workout's newest delivery and bundle. A mere edit of the record needs no samples."""
