@@ -4,6 +4,7 @@ import json
 from collections.abc import Iterable
 from datetime import UTC, datetime
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -70,3 +71,9 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     collected = map(tuple, (rows.select(*columns) if columns else rows).collect())
     return sorted(collected, key=lambda row: [(value is not None, value) for value in row])
+
+
+def row_group_sizes(stored: DataFrame) -> list[int]:
+    """The number of rows in each row group of a table's Parquet files."""
+    footers = [pq.read_metadata(urlparse(file).path) for file in stored.inputFiles()]
+    return [own.row_group(at).num_rows for own in footers for at in range(own.num_row_groups)]

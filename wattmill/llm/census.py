@@ -98,6 +98,10 @@ class _Hop:
         place = {"task": task, "group_sender": sender, "group_lane": lane.cast("long")}
         return rows.withColumns(place).repartitionById(self.tasks, "task").groupBy(*place)
 
+    def staged(self, parcels: DataFrame) -> DataFrame:
+        """Stage parcels so that a scan holds only as many at a time as meet in one group."""
+        return stage(parcels, batch_rows=self.fan_in)
+
     def _packed(self, address: dict, bounds: np.ndarray, *columns: np.ndarray) -> pa.Table:
         types = {"prints": self._print_type, "counts": np.int64, "contexts": np.uint32}
         typed = (values.astype(kind, copy=False) for values, kind in zip(columns, types.values()))
@@ -187,11 +191,12 @@ def _answers(parcels: DataFrame, hop: _Hop) -> DataFrame:
         return hop.replies(received, *_look_up(hop.opened(received)[0], *onward.opened(answers)))
 
     if not hop.remaining:
-        return stage(_by_destination(parcels, hop).applyInArrow(count, _PARCEL))
-    parcels = stage(parcels)
+        return hop.staged(_by_destination(parcels, hop).applyInArrow(count, _PARCEL))
+    parcels = hop.staged(parcels)
     received = _by_destination(parcels, hop)
     further = _answers(received.applyInArrow(pass_on, _PARCEL), onward)
-    answers = stage(received.cogroup(_by_origin(further, onward)).applyInArrow(pass_back, _PARCEL))
+    answered = received.cogroup(_by_origin(further, onward))
+    answers = hop.staged(answered.applyInArrow(pass_back, _PARCEL))
     unpin(parcels, further)
     return answers
 

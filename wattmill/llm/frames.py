@@ -63,10 +63,10 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, batch_rows: int | None = None) -> DataFrame:
     """Write a step's result to the shared folder and free the shuffle files that led to it."""
     with freeing_shuffles(rows.sparkSession):
-        return pin(rows, compression="zstd")
+        return pin(rows, compression="zstd", batch_rows=batch_rows)
 
 
 def drawn(rows: DataFrame, most: int, *by: Column | str) -> DataFrame:
