@@ -4,6 +4,7 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, prose
 from tests.rows import row_group_sizes, values
@@ -34,3 +35,9 @@ def test_counting_in_two_hops_reads_parcels_one_group_at_a_time(spark, monkeypat
     blocks = census.in_blocks(Input(documents(spark, texts)).rows.coalesce(1))
     assert values(census.map_with_counts(blocks, windows_of, totals, "total long")) == [(3,)] * 30
     assert max(batches) <= 6
+
+
+def test_blocks_are_dealt_to_all_tasks_when_lanes_and_tasks_share_a_factor(spark):
+    hop = census._first_hop(blocks=24, tasks=4)
+    dealt = hop.dealt(spark.range(24), F.col("id"), F.lit(0)).count()
+    assert values(dealt.groupBy("task").count()) == [(task, 6) for task in range(4)]

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.effort import effort_of
 from tests.rows import frame, values
 from wattmill.core.components import smallest_connected
 from wattmill.core.joins import lookup, probably_in
@@ -48,6 +49,12 @@ def test_a_salted_lookup_survives_the_loss_of_its_shuffle_output(spark, skewed,
     assert sorted(row.id for row in (first, *rows)) == list(range(3_000))
 
 
+def test_a_salted_lookup_hardly_copies_the_table_when_no_key_stands_out(spark, at_scale):
+    keys = spark.range(10_000).toDF("key")
+    effort = effort_of(spark, lookup(keys, keys.withColumn("found", F.lit(1)), ["key"]).collect)
+    assert 20_000 <= effort.shuffled_rows < 20_100
+
+
 def test_a_bloom_filter_keeps_every_match_and_drops_the_rest(spark, skewed, at_scale):
     table = spark.range(1, 100, 7).selectExpr("int(id) AS key")
     assert values(probably_in(skewed, table, ["key"])) == values(skewed.where("key % 7 = 1"))

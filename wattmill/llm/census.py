@@ -16,7 +16,7 @@ count is therefore never too low, and the operators confirm on the texts whateve
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from math import ceil, log
+from math import ceil, gcd, log
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +68,12 @@ class _Hop:
     def _print_type(self) -> type:
         return np.int64 if self.remaining else np.uint32
 
+    @property
+    def _stride(self) -> int:
+        """The step between senders. One that shared a factor with ``tasks`` would skip most."""
+        steps = range(self.fan_out, self.fan_out + self.tasks)
+        return next(step for step in steps if gcd(step, self.tasks) == 1)
+
     def parcels(self, sender: int, *windows: np.ndarray) -> pa.Table:
         """Sum the fingerprints, counts and contexts of some windows, and pack them by lane."""
         prints, _, counts, contexts = _combine(*windows)
@@ -94,7 +100,7 @@ class _Hop:
 
     def dealt(self, rows: DataFrame, sender: Column, lane: Column) -> GroupedData:
         """Groups are of about equal size, so they are dealt out in turn and not by a hash."""
-        task = ((sender * self.fan_out + lane) % self.tasks).cast("int")
+        task = ((sender * self._stride + lane) % self.tasks).cast("int")
         place = {"task": task, "group_sender": sender, "group_lane": lane.cast("long")}
         return rows.withColumns(place).repartitionById(self.tasks, "task").groupBy(*place)
 
