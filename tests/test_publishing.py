@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import LANDED, activity, bundle, delivery, frame, payload, sample, utc, values
 from wattmill import schemas
+from wattmill.core import files
 from wattmill.jobs import reports
 from wattmill.jobs.rollups import WeekArchive
 from wattmill.sources.reports import ReportFolder
@@ -36,6 +37,15 @@ def test_a_failed_run_keeps_the_last_report_and_an_empty_one_replaces_it(spark,
     assert folder.save("main", report.where("zone_idx < 0")).isEmpty()
 
 
+def test_a_report_is_saved_while_another_is_being_swapped(spark, tmp_path, monkeypatch):
+    folder, listed = ReportFolder(spark, str(tmp_path)), files.partition_values
+    folder.save("main", spark.range(1))
+    # The other report's folder is there when the reports are listed, and gone a moment later.
+    monkeypatch.setattr(files, "partition_values", lambda *place: [*listed(*place), "other"])
+    assert values(folder.save("main", spark.range(2))) == [(0,), (1,)]
+    assert folder.save("main", spark.range(0)).isEmpty()
+
+
 def test_an_athletes_reports_are_looked_up_and_withdrawn(spark, stores, tmp_path):
     folder, (samples, activities) = ReportFolder(spark, str(tmp_path)), stores
     reports.publish_per_athlete(folder, samples, activities, as_of=AS_OF)
