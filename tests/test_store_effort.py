@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.effort import effort_of
-from tests.rows import bundle, frame, values
+from tests.rows import activity, bundle, frame, values
 from wattmill import schemas
 from wattmill.core import files
 from wattmill.core.folding import fold, unfold
@@ -26,6 +26,12 @@ def samples(spark):
     return spark.range(3 * SECONDS).selectExpr(*columns).to(schemas.SAMPLE)
 
 
+@pytest.fixture
+def activities(spark):
+    days = ["2025-01-07", "2025-01-08", "2025-01-14"]
+    return frame(spark, schemas.ACTIVITY, [activity(key, day) for key, day in enumerate(days)])
+
+
 @pytest.fixture
 def refetch(spark):
     readings = {"time": list(range(SECONDS)), "watts": [7] * SECONDS}
@@ -67,3 +73,9 @@ def test_new_readings_are_not_shuffled_one_by_one(spark, warehouse, samples, ref
     effort = effort_of(spark, lambda: maintenance.replace_samples(warehouse, refetch))
     assert effort.shuffled_rows < 500
     assert content(warehouse) == [(0, 100, SECONDS), (1, 7, SECONDS), (2, 100, SECONDS)]
+
+
+def test_a_history_meets_its_records_folded(spark, warehouse, activities, samples, at_scale):
+    assert effort_of(spark, lambda: warehouse.load(activities, samples)).shuffled_rows < 500
+    weeks = warehouse.samples.filed().groupBy(F.col("week").cast("string")).count()
+    assert values(weeks) == [("2025-01-06", 2 * SECONDS), ("2025-01-13", SECONDS)]
