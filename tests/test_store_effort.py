@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.effort import effort_of
-from tests.rows import activity, bundle, frame, values
+from tests.rows import activity, bundle, frame, utc, values
 from wattmill import schemas
 from wattmill.core import files
 from wattmill.core.folding import fold, unfold
@@ -79,3 +79,15 @@ def test_a_history_meets_its_records_folded(spark, warehouse, activities, sample
     assert effort_of(spark, lambda: warehouse.load(activities, samples)).shuffled_rows < 500
     weeks = warehouse.samples.filed().groupBy(F.col("week").cast("string")).count()
     assert values(weeks) == [("2025-01-06", 2 * SECONDS), ("2025-01-13", SECONDS)]
+
+
+def test_a_deletion_moves_the_kept_readings_folded_and_leaves_one_file_per_segment(
+    spark, warehouse, samples, tmp_path, at_scale
+):
+    many = samples.withColumn("activity_id", F.col("time") % 20)
+    warehouse.samples.append(many.withColumn("start_date", F.lit(utc("2025-01-07"))))
+    notices = spark.range(1).toDF("activity_id")
+    effort = effort_of(spark, lambda: maintenance.delete_workouts(warehouse, notices))
+    assert effort.shuffled_rows < 500
+    assert content(warehouse) == [(key, 100, 3_000) for key in range(1, 20)]
+    assert len(list(tmp_path.glob("samples/*/segment=*y/part-*"))) == 1
