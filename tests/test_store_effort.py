@@ -91,3 +91,15 @@ def test_a_deletion_moves_the_kept_readings_folded_and_leaves_one_file_per_segme
     assert effort.shuffled_rows < 500
     assert content(warehouse) == [(key, 100, 3_000) for key in range(1, 20)]
     assert len(list(tmp_path.glob("samples/*/segment=*y/part-*"))) == 1
+
+
+def test_replacing_a_workout_takes_no_more_memory_in_a_larger_store(spark, tmp_path):
+    def memory(readings):
+        store = Warehouse(spark, str(tmp_path / str(readings))).samples
+        rows = spark.range(readings).selectExpr("id % 50 AS activity_id", "id % 1000 AS time")
+        store.append(rows.withColumn("start_date", F.lit(utc("2025-01-07"))))
+        effort = effort_of(spark, lambda: store.upsert(rows.limit(1)))
+        assert store.read().count() == readings - readings // 50 + 1
+        return effort.stage_memory
+
+    assert memory(2_000_000) < memory(20_000) + (32 << 20)
