@@ -9,6 +9,7 @@ from wattmill import schemas
 from wattmill.core import files
 from wattmill.core.folding import fold, unfold
 from wattmill.jobs import maintenance
+from wattmill.jobs.rollups import WeekArchive
 from wattmill.sources.warehouse import Warehouse
 
 SECONDS = 20_000
@@ -103,3 +104,11 @@ def test_replacing_a_workout_takes_no_more_memory_in_a_larger_store(spark, tmp_p
         return effort.stage_memory
 
     assert memory(2_000_000) < memory(20_000) + (32 << 20)
+
+
+def test_the_archive_sums_readings_before_it_shuffles_them(
+    spark, warehouse, activities, samples, at_scale
+):
+    warehouse.load(activities, samples)
+    assert effort_of(spark, WeekArchive(warehouse).update).shuffled_rows < 2_000
+    assert values(warehouse.reports.archived(), "seconds") == [(SECONDS,), (2 * SECONDS,)]

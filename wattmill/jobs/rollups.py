@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from wattmill.core import files
-from wattmill.core.joins import lookup
+from wattmill.core.joins import lookup, probably_in
 from wattmill.core.scratch import pin, temporary_pins
 from wattmill.functions.dates import week_start
 from wattmill.functions.zones import POWER
@@ -165,9 +165,12 @@ class WeekArchive(Rollup):
             files.write_text(warehouse.spark, self._started, "")
         changed = pin(warehouse.unarchived.read().distinct())
         if not changed.isEmpty():
-            workouts = warehouse.records.holding(changed.toDF("id"))
-            parts = seconds_per_workout(warehouse.samples.holding(changed), workouts)
-            self._apply(changed, pin(parts))
+            ids = changed.toDF("id")
+            starts = warehouse.records.near(ids).select("id", "start_date")
+            workouts = pin(starts.join(ids, "id", "left_semi"))
+            # Readings are summed in the scan. Sums of other workouts then find no start and go.
+            samples = probably_in(warehouse.samples.near(changed), changed, ["activity_id"])
+            self._apply(changed, pin(seconds_per_workout(samples, workouts)))
             warehouse.unarchived.delete(changed)
 
     def _store(self, touched: DataFrame, totals: DataFrame) -> None:
