@@ -4,11 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.effort import effort_of
-from tests.rows import activity, bundle, frame, utc, values
+from tests.rows import activity, bundle, delivery, frame, payload, utc, values
 from wattmill import schemas
 from wattmill.core import files
 from wattmill.core.folding import fold, unfold
-from wattmill.jobs import maintenance
+from wattmill.jobs import maintenance, reports
 from wattmill.jobs.rollups import WeekArchive
 from wattmill.sources.warehouse import Warehouse
 
@@ -112,3 +112,17 @@ def test_the_archive_sums_readings_before_it_shuffles_them(
     warehouse.load(activities, samples)
     assert effort_of(spark, WeekArchive(warehouse).update).shuffled_rows < 2_000
     assert values(warehouse.reports.archived(), "seconds") == [(SECONDS,), (2 * SECONDS,)]
+
+
+def test_the_daily_run_shuffles_no_single_readings(
+    spark, warehouse, activities, samples, refetch, at_scale
+):
+    warehouse.load(activities, samples)
+    feed, saved = frame(spark, schemas.DELIVERY, [delivery(1, 1, payload("2025-01-21"))]), {}
+
+    def daily_run():
+        saved.update(reports.refresh(warehouse, feed, refetch, as_of=utc("2025-01-22")))
+
+    assert effort_of(spark, daily_run).shuffled_rows < 2_000
+    assert content(warehouse) == [(0, 100, SECONDS), (1, 7, SECONDS), (2, 100, SECONDS)]
+    assert values(saved["latest_week"], "seconds") == [(SECONDS,)]
