@@ -10,11 +10,12 @@ from pyspark.sql import SparkSession
 @dataclass(frozen=True)
 class Effort:
     shuffled_rows: int
+    shuffled_bytes: int
     stage_memory: int
 
 
 def effort_of(spark: SparkSession, action: Callable[[], object]) -> Effort:
-    """The rows that an action shuffles, and the most bytes that the tasks of one stage reserve."""
+    """What an action shuffles, and the most bytes that the tasks of one stage reserve."""
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -28,5 +29,6 @@ def effort_of(spark: SparkSession, action: Callable[[], object]) -> Effort:
     stages = list(map(store.lastStageAttempt, known))
     return Effort(
         sum(stage.shuffleWriteRecords() for stage in stages),
+        sum(stage.shuffleWriteBytes() for stage in stages),
         max(stage.peakExecutionMemory() for stage in stages),
     )

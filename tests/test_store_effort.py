@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tests.effort import effort_of
 from tests.rows import activity, bundle, delivery, frame, payload, utc, values
 from wattmill import schemas
-from wattmill.core import files
+from wattmill.core import files, joins
 from wattmill.core.folding import fold, unfold
 from wattmill.jobs import maintenance, reports
 from wattmill.jobs.rollups import WeekArchive
+from wattmill.operators.bundles import dated_samples
 from wattmill.sources.warehouse import Warehouse
 
 SECONDS = 20_000
@@ -126,3 +127,68 @@ def test_the_daily_run_shuffles_no_single_readings(
     assert effort_of(spark, daily_run).shuffled_rows < 2_000
     assert content(warehouse) == [(0, 100, SECONDS), (1, 7, SECONDS), (2, 100, SECONDS)]
     assert values(saved["latest_week"], "seconds") == [(SECONDS,)]
+
+
+def test_the_daily_run_shuffles_no_more_in_a_larger_store(
+    spark, tmp_path, activities, refetch, at_scale
+):
+    feed = frame(spark, schemas.DELIVERY, [delivery(1, 1, payload("2025-01-21"))])
+
+    def shuffled(kept):
+        warehouse = Warehouse(spark, str(tmp_path / str(kept)))
+        columns = ("bigint(id < 0) AS activity_id", "id % 1000 AS time", "rand(0) AS altitude")
+        warehouse.load(activities, spark.range(-100, kept).selectExpr(*columns))
+        effort = effort_of(
+            spark, lambda: reports.refresh(warehouse, feed, refetch, as_of=utc("2025-01-22"))
+        )
+        assert content(warehouse) == [(0, None, kept), (1, 7, SECONDS)]
+        return effort.shuffled_bytes
+
+    assert shuffled(100_000) < shuffled(1_000) + 20_000
+
+
+def test_a_deletion_does_not_shuffle_the_kept_records(spark, warehouse, at_scale):
+    warehouse.records.append(spark.range(5_000).withColumn("start_date", F.lit(utc("2025-01-07"))))
+    assert effort_of(spark, lambda: warehouse.records.delete(spark.range(3))).shuffled_rows < 500
+    assert values(warehouse.records.read(), "id") == [(key,) for key in range(3, 5_000)]
+
+
+def test_superseded_bundles_are_not_shuffled(spark, warehouse, at_scale):
+    noise = "transform(sequence(1, 2000), at -> xxhash64(id, at)) AS watts"
+    fetches = spark.range(50).selectExpr("id AS bundle_id", "1L AS activity_id", noise)
+    bundles = fetches.to(schemas.BUNDLE)
+    effort = effort_of(spark, lambda: maintenance.replace_samples(warehouse, bundles))
+    assert effort.shuffled_bytes < 100_000
+    assert warehouse.samples.read().count() == 2_000
+
+
+def test_a_crowded_bloom_filter_loses_and_doubles_nothing(spark, warehouse, monkeypatch, at_scale):
+    monkeypatch.setattr(joins, "_FILTER_WORDS", 1)
+    rows = spark.range(4_000).selectExpr("id % 100 AS activity_id", "id AS time")
+    even = spark.range(0, 100, 2).toDF("activity_id")
+    doubtful, cleared = joins.screened(rows, even, ["activity_id"])
+    assert 2_000 < doubtful.count() == 4_000 - cleared.count() < 4_000
+
+    warehouse.samples.append(rows)
+    landed = frame(spark, schemas.BUNDLE, [bundle(key, key, time=[-1] * 40) for key in range(100)])
+    choice = even.selectExpr("activity_id AS bundle_id", "TIMESTAMP '2025-01-07' AS start_date")
+    warehouse.samples.replace(even, dated_samples(landed, choice))
+    new = [(key, -1) for key in range(0, 100, 2) for _ in range(40)]
+    kept = values(rows.where("activity_id % 2 = 1"))
+    assert values(warehouse.samples.read(), "activity_id", "time") == sorted(new + kept)
+
+
+def test_a_steady_clock_folds_to_almost_nothing(spark):
+    rows = spark.range(0, SECONDS, numPartitions=1).selectExpr("1 AS key", "id AS time")
+    [size] = fold(rows, ["time"]).agg(F.sum(F.length("_fold"))).first()
+    assert size < SECONDS / 4
+
+
+def test_extreme_readings_come_back_from_a_fold_unchanged(spark):
+    rows = spark.range(0, 101, numPartitions=1).selectExpr(
+        "1 AS key",
+        f"if(id % 2 = 0, {2**63 - 1}L, {-(2**63)}L) AS time",
+        "double(array('NaN', '-0.0', '-Infinity', '4.9E-324')[id % 4]) AS watts",
+    )
+    restored = unfold(fold(rows, ["time", "watts"]), ["time", "watts"])
+    assert repr(restored.collect()) == repr(rows.collect())
